@@ -1,0 +1,119 @@
+"""What all streaming jobs share: a file source, a checkpoint, and sinks that tolerate a restart."""
+
+from __future__ import annotations
+
+import posixpath
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from typing import ClassVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from pawledger.schema import TABLE_SCHEMAS
+from pawledger.storage.batches import BatchTable, MergeRule
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# In a stream the current time is that of the batch. Spark records it, so a redelivered batch has the same.
+_BATCH_TIME = "batch_time"
+
+
+class StreamJob(ABC):
+    """A job that reads one input table as a stream and keeps its results under `path`.
+
+    After a stop, Spark delivers the unfinished batch again under the same id, and a `BatchTable`
+    takes each id once. Together they lose and repeat nothing.
+    """
+
+    source_table: ClassVar[str]
+    source_columns: ClassVar[Sequence[str]] = ("*",)
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._path = path
+        self._tables: list[BatchTable] = []
+
+    @abstractmethod
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Add one micro-batch to the job's tables."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The result as it stands, read from the job's tables."""
+
+    def start(self, source_path: str, files_per_batch: int, interval: str | None = None) -> StreamingQuery:
+        """Follow a folder of Parquet files at the given interval or, without one, until all are read."""
+        stream = (
+            self.spark.readStream.schema(TABLE_SCHEMAS[self.source_table])
+            .option("maxFilesPerTrigger", files_per_batch)
+            # By default, files that are a week older than the newest one would be passed over.
+            .option("maxFileAge", "36500d")
+            .parquet(source_path)
+            .select(*self.source_columns)
+        )
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = self._prepare(stream).writeStream.outputMode("update").trigger(**trigger)
+        return writer.foreachBatch(self._deliver).start(checkpointLocation=posixpath.join(self._path, "checkpoint"))
+
+    def catch_up(self, source_path: str, files_per_batch: int) -> DataFrame:
+        """Process the files that have not been read yet, and return the result."""
+        self.start(source_path, files_per_batch).awaitTermination()
+        return self.result()
+
+    def compact(self) -> None:
+        """Fold each table's batches together, which keeps reading them quick."""
+        for table in self._tables:
+            table.compact()
+
+    def _table(self, name: str, schema: str, keys: Sequence[str] = (), merge: MergeRule | None = None) -> BatchTable:
+        self._tables.append(BatchTable(self.spark, posixpath.join(self._path, name), schema, keys, merge))
+        return self._tables[-1]
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def _deliver(self, batch: DataFrame, batch_id: int) -> None:
+        self.store(batch, batch_id)
+
+
+class AggregatingJob(StreamJob):
+    """A job whose batches are the groups that changed in a streaming aggregation.
+
+    Without a watermark that state is kept for good, so it lives in RocksDB instead of on the heap.
+    """
+
+    @abstractmethod
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        """The streaming aggregation."""
+
+    def start(self, source_path: str, files_per_batch: int, interval: str | None = None) -> StreamingQuery:
+        # A query takes a copy of the session's settings as it starts.
+        if self.spark.conf.get(_STATE_STORE_SETTING, None):
+            return super().start(source_path, files_per_batch, interval)
+        self.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+        try:
+            return super().start(source_path, files_per_batch, interval)
+        finally:
+            self.spark.conf.unset(_STATE_STORE_SETTING)
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return self.aggregate(stream.withColumn(_BATCH_TIME, F.current_timestamp()))
+
+    def _deliver(self, batch: DataFrame, batch_id: int) -> None:
+        if all(table.has_batch(batch_id) for table in self._tables):
+            # The state is saved only if the batch is computed, even when there is nothing left to store.
+            batch.write.format("noop").mode("append").save()
+        else:
+            self.store(batch, batch_id)
+
+
+def is_new_group() -> Column:
+    """Aggregate for an `AggregatingJob`: whether all of the group's rows came in the current batch.
+
+    Grouping by a key and keeping the new groups removes repeated deliveries, as `dropDuplicates`
+    does. Unlike it, this combines copies before the shuffle, so a flood of them overloads no task.
+    """
+    return F.min(_BATCH_TIME) == F.max(_BATCH_TIME)
