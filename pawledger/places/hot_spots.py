@@ -43,15 +43,16 @@ def frequent_places(notices: DataFrame, share: float = 0.001) -> DataFrame:
     placed = cases(notices).filter(all_filled("orgnm", "happenplace"))
     place = F.to_json(F.struct("orgnm", "happenplace"))
     # Sketches are merged in two stages, so that no task has to take in those of all others.
+    # The last stage has a group too, because Spark fails on merging no sketches at all.
     merged = (
         placed.withColumn("merge_group", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
         .groupBy("merge_group")
         .agg(F.call_function("approx_top_k_accumulate", place, counters).alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit("nation"))
         .agg(F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"), F.sum("rows").alias("rows"))
     )
     return (
-        merged.filter(F.col("rows") > 0)
-        .select(F.inline(F.call_function("approx_top_k_estimate", "sketch", counters)), "rows")
+        merged.select(F.inline(F.call_function("approx_top_k_estimate", "sketch", counters)), "rows")
         .filter(F.col("count") >= F.col("rows") * (0.75 * share))
         .withColumn("place", F.from_json("item", _PLACE_TYPE))
         .select("place.*", F.col("count").alias("estimated_cases"), F.col("rows").alias("total_rows"))
