@@ -11,7 +11,7 @@ from pawledger.cleaning.clean import cases
 from pawledger.functions.columns import all_of
 from pawledger.functions.labels import cube_level
 from pawledger.functions.notice import age_group, stay_days, weight_kg
-from pawledger.functions.numbers import percent
+from pawledger.functions.numbers import share_within
 from pawledger.functions.outcomes import has_outcome, outcome_counts, outcome_label, outcome_rates, summed_counts
 from pawledger.functions.text import empty_to_null
 from pawledger.operators.ranking import overall
@@ -26,10 +26,11 @@ def by_breed(notices: DataFrame) -> DataFrame:
     """Weight, notice length and outcome rates per species, breed and age band."""
     outcomes = (ADOPTION, EUTHANASIA, NATURAL_DEATH)
     keys = ("upkindnm", "kindnm", "age_group")
+    means = (F.avg(weight_kg()).alias("avg_weight"), F.avg(stay_days()).alias("avg_stay_days"))
     return (
         _cases_with_age(notices)
         .groupBy(*keys)
-        .agg(*outcome_counts(outcomes), F.avg(weight_kg()).alias("avg_weight"), F.avg(stay_days()).alias("avg_stay_days"))
+        .agg(*outcome_counts(outcomes), *means)
         .select(*keys, "total_cases", "avg_weight", "avg_stay_days", *outcome_rates(outcomes))
     )
 
@@ -39,7 +40,7 @@ def by_sex_and_neutering(notices: DataFrame) -> DataFrame:
     keys = ("sexcd", "neuteryn")
     pairs = cases(notices).groupBy(*keys).agg(*outcome_counts())
     groups = pairs.cube(*keys).agg(cube_level("both", "sex", "neuter", "all").alias("breakdown"), *summed_counts())
-    share = percent("total_cases", F.sum("total_cases").over(Window.partitionBy("breakdown")))
+    share = share_within("total_cases", "breakdown")
     return groups.select("breakdown", *keys, "total_cases", share.alias("case_share"), *outcome_rates())
 
 

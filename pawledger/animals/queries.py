@@ -38,6 +38,11 @@ def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.usual_weights(read_table(spark, data_dir, "notices"))
 
 
+def weight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List implausible weights, which distort the published means, with a correction where one is evident."""
+    return weights.implausible_weights(read_table(spark, data_dir, "notices"))
+
+
 def litter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find litters and mass abandonments: like animals found together at one place on one day."""
     return related.litters(read_table(spark, data_dir, "notices"))

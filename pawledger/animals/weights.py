@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.cleaning.clean import cases
-from pawledger.functions.notice import weight_kg
+from pawledger.functions.notice import age_group, weight_kg
+from pawledger.functions.numbers import first_decimal
 from pawledger.functions.outcomes import outcome_counts, outcome_rates, summed_counts
-from pawledger.operators.ranking import with_positions
+from pawledger.operators.joins import join_lookup
+from pawledger.operators.ranking import median, with_positions
+from pawledger.schema import NOTICE_KEY
+from pawledger.storage.workspace import materialize
 
 _QUANTILES = {"p05_kg": 0.05, "p50_kg": 0.5, "p95_kg": 0.95}
+_PEERS = ("upkindnm", "kindnm", "age_group")
+_GRAMS_PER_KG = 1_000
 
 
 def outcomes_by_decile(notices: DataFrame) -> DataFrame:
@@ -35,7 +41,37 @@ def usual_weights(notices: DataFrame, accuracy: int = 1_000) -> DataFrame:
         cases(notices)
         .withColumn("kg", weight_kg())
         .groupBy("upkindnm", "kindnm")
-        .agg(F.count("kg").alias("total_cases"), F.percentile_approx("kg", list(_QUANTILES.values()), accuracy).alias("kg"))
+        .agg(
+            F.count("kg").alias("total_cases"),
+            F.percentile_approx("kg", list(_QUANTILES.values()), accuracy).alias("kg"),
+        )
     )
     quantiles = [F.get("kg", index).alias(name) for index, name in enumerate(_QUANTILES)]
     return breeds.filter(F.col("total_cases") > 0).select("upkindnm", "kindnm", "total_cases", *quantiles)
+
+
+def implausible_weights(notices: DataFrame, factor: float = 10, min_peers: int = 20) -> DataFrame:
+    """The cases whose weight is over `factor` times, or under 1 / `factor` of, their peers' median.
+
+    Peers have the same species, breed and age band. A few such weights are enough to move a
+    published mean. `suggested_kg` reads a comma as the decimal point, or else the number as grams,
+    if that gives a plausible weight.
+    """
+    weighed = cases(notices).withColumns({"age_group": age_group(), "kg": weight_kg()}).filter(F.isnotnull("kg"))
+    medians = (
+        with_positions(weighed.groupBy(*_PEERS, "kg").count(), _PEERS, "kg", "count")
+        .filter(F.col("observations") >= min_peers)
+        .groupBy(*_PEERS)
+        .agg(median("kg").alias("median_kg"))
+    )
+
+    def if_plausible(kg: Column) -> Column:
+        return F.when((kg <= F.col("median_kg") * factor) & (kg * factor >= F.col("median_kg")), kg)
+
+    with_point = first_decimal(F.translate("weight", ",", "."))
+    suggested = F.coalesce(if_plausible(with_point), if_plausible(F.col("kg") / _GRAMS_PER_KG))
+    return (
+        join_lookup(weighed, materialize(medians, "median-weights"), _PEERS)
+        .filter(if_plausible(F.col("kg")).isNull())
+        .select(NOTICE_KEY, *_PEERS, "weight", "kg", "median_kg", suggested.alias("suggested_kg"))
+    )

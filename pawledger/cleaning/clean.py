@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.functions.dates import parse_day
+from pawledger.functions.dates import day_of
 from pawledger.functions.notice import has_valid_period
 from pawledger.functions.numbers import first_decimal, first_integer
 from pawledger.schema import NOTICE_COLUMNS, NOTICE_SCHEMA, require_columns
@@ -51,7 +51,7 @@ def clean(notices: DataFrame) -> DataFrame:
         {
             "calculated_age": F.when(age_is_unknown, 0).otherwise(F.try_subtract("happenyear", "birthyear")),
             "cleaned_weight": first_decimal("weight", "float"),
-            "start_date": parse_day("noticesdt"),
-            "end_date": parse_day("noticeedt"),
+            "start_date": day_of("noticesdt"),
+            "end_date": day_of("noticeedt"),
         }
     ).withColumn("stay_days", F.datediff("end_date", "start_date"))

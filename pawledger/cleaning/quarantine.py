@@ -11,6 +11,7 @@ from pawledger.cleaning.clean import cases
 from pawledger.functions.dates import is_day
 from pawledger.functions.labels import first_label
 from pawledger.functions.text import empty_to_null
+from pawledger.session import side_by_side
 from pawledger.storage.outputs import replace_parquet
 
 log = logging.getLogger(__name__)
@@ -36,9 +37,13 @@ def rejects(notices: DataFrame) -> DataFrame:
 
 def quarantine(notices: DataFrame, accepted_path: str, rejected_path: str) -> DataFrame:
     """Store accepted and rejected rows apart, check that none was lost, and return the rejected."""
-    accepted = replace_parquet(cases(notices), accepted_path)
-    rejected = replace_parquet(rejects(notices), rejected_path)
-    input_rows, accepted_rows, rejected_rows = notices.count(), accepted.count(), rejected.count()
+    spark = notices.sparkSession
+    accepted, rejected = side_by_side(
+        spark,
+        lambda: replace_parquet(cases(notices), accepted_path),
+        lambda: replace_parquet(rejects(notices), rejected_path),
+    )
+    input_rows, accepted_rows, rejected_rows = side_by_side(spark, notices.count, accepted.count, rejected.count)
     if accepted_rows + rejected_rows != input_rows:
         raise RuntimeError(f"{accepted_rows} accepted and {rejected_rows} rejected rows don't add up to {input_rows}")
     log.info("accepted %d rows and quarantined %d", accepted_rows, rejected_rows)

@@ -10,14 +10,14 @@ from pawledger.cleaning.quarantine import quarantine
 from pawledger.cleaning.yearly import replace_year, store_by_year
 from pawledger.sources.csv_folder import land_csv_files, read_csv_folder
 from pawledger.sources.csv_text import csv_notices
-from pawledger.sources.tables import read_table
+from pawledger.sources.tables import read_spread, read_table
 from pawledger.storage.outputs import replace_parquet
 from pawledger.storage.workspace import new_folder, scratch_scope
 
 
 def clean_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed, cleaned table that every mart reads."""
-    return replace_parquet(clean(read_table(spark, data_dir, "notices")), new_folder(spark, "cleaned"))
+    return replace_parquet(clean(read_spread(spark, data_dir, "notices")), new_folder(spark, "cleaned"))
 
 
 def preprocess_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def preprocess_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned_path = new_folder(spark, "cleaned")
     with scratch_scope(spark):
         raw_path = new_folder(spark, "raw")
-        land_csv_files(read_table(spark, data_dir, "csv_files"), raw_path)
+        land_csv_files(read_spread(spark, data_dir, "csv_files"), raw_path)
         return replace_parquet(clean(read_csv_folder(spark, raw_path)), cleaned_path)
 
 
@@ -36,12 +36,12 @@ def backfill_old_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the rows that cleaning drops, each with its reason."""
-    notices = read_table(spark, data_dir, "notices")
+    notices = read_spread(spark, data_dir, "notices")
     return quarantine(notices, new_folder(spark, "accepted"), new_folder(spark, "quarantine"))
 
 
 def rebuild_one_year(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """Replace one year of the stored cleaned table with the CSV delivery, and count the change."""
     path = new_folder(spark, "cleaned-by-year")
-    store_by_year(clean(read_table(spark, data_dir, "notices")), path)
-    return replace_year(clean(csv_notices(read_table(spark, data_dir, "csv_files"))), path, year)
+    store_by_year(clean(read_spread(spark, data_dir, "notices")), path)
+    return replace_year(clean(csv_notices(read_spread(spark, data_dir, "csv_files"))), path, year)

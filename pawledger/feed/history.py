@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.feed.versions import VERSION_ORDER, VERSION_SCHEMA, versions
 from pawledger.functions.dates import MICROS_PER_DAY
-from pawledger.functions.numbers import percent
+from pawledger.functions.numbers import share_within
+from pawledger.functions.text import all_filled
 from pawledger.operators.ordered import Scan, scan_in_order
 from pawledger.schema import NOTICE_KEY
 from pawledger.storage.batches import BatchTable, newest_batch_wins
@@ -72,21 +73,40 @@ class StateHistory:
 
 def transitions(updates: DataFrame) -> DataFrame:
     """Count the moves from one state to another, and the mean days spent in the old state before."""
+    moves = _moves(updates, F.coalesce("processstate", F.lit(UNKNOWN_STATE)))
+    return moves.select(
+        F.col("origin").alias("from_state"),
+        F.col("target").alias("to_state"),
+        F.col("moves").alias("transitions"),
+        "notice_count",
+        share_within("moves", "origin").alias("from_share"),
+        "avg_days",
+    )
+
+
+def transfers(updates: DataFrame) -> DataFrame:
+    """Count the moves from one shelter to another, and the mean days spent in the old shelter before.
+
+    A version that names no shelter leaves the animal where it was.
+    """
+    moves = _moves(updates.filter(all_filled("careregno")), F.col("careregno"))
+    return moves.withColumnsRenamed({"origin": "from_shelter", "target": "to_shelter", "moves": "transfers"})
+
+
+def _moves(updates: DataFrame, value: Column) -> DataFrame:
+    """How often, for how many notices and after how many days a non-null value changes to another."""
 
     def steps(rows: DataFrame, scan: Scan) -> DataFrame:
-        entries = scan.neighbours(rows, F.col("to_state")).filter(~F.col("previous").eqNullSafe(F.col("to_state")))
-        return scan.neighbours(entries, F.struct("to_state", "changed_at")).filter(F.isnotnull("previous"))
+        entries = scan.neighbours(rows, F.col("target")).filter(~F.col("previous").eqNullSafe(F.col("target")))
+        return scan.neighbours(entries, F.struct("target", "changed_at")).filter(F.isnotnull("previous"))
 
-    states = versions(updates, F.coalesce("processstate", F.lit(UNKNOWN_STATE)).alias("to_state"))
     days = (F.unix_micros("changed_at") - F.unix_micros("previous.changed_at")) / MICROS_PER_DAY
-    moves = (
-        scan_in_order(states, [NOTICE_KEY], VERSION_ORDER, steps)
-        .groupBy(F.col("previous.to_state").alias("from_state"), "to_state")
+    return (
+        scan_in_order(versions(updates, value.alias("target")), [NOTICE_KEY], VERSION_ORDER, steps)
+        .groupBy(F.col("previous.target").alias("origin"), "target")
         .agg(
-            F.count("*").alias("transitions"),
+            F.count("*").alias("moves"),
             F.count_distinct(NOTICE_KEY).alias("notice_count"),
             F.avg(days).alias("avg_days"),
         )
     )
-    from_share = percent("transitions", F.sum("transitions").over(Window.partitionBy("from_state")))
-    return moves.select("from_state", "to_state", "transitions", "notice_count", from_share.alias("from_share"), "avg_days")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.feed import history, latest, waits
+from pawledger.feed.delays import monthly_delays
 from pawledger.feed.region_counts import RegionCounts
 from pawledger.feed.versions import arrival_batches
-from pawledger.sources.tables import read_table
+from pawledger.sources.tables import read_spread, read_table
 from pawledger.storage.workspace import new_folder
 
 _BATCHES = 3
@@ -16,7 +17,7 @@ _BATCHES = 3
 def upsert_latest_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed to the stored raw table, so that each notice shows its latest version."""
     table = latest.LatestNotices(spark, new_folder(spark, "latest-notices"))
-    table.load(read_table(spark, data_dir, "notices"))
+    table.load(read_spread(spark, data_dir, "notices"))
     return _after_feed(table, _feed(spark, data_dir))
 
 
@@ -40,6 +41,16 @@ def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.transitions(_feed(spark, data_dir))
 
 
+def shelter_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the animals that shelters pass on to each other, and how soon they do."""
+    return history.transfers(_feed(spark, data_dir))
+
+
+def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how late each month's changes arrive, to tell when its figures can be taken as final."""
+    return monthly_delays(_feed(spark, data_dir))
+
+
 def time_to_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long animals really wait for each outcome, beside the notice period."""
     return waits.waits_by_outcome(_feed(spark, data_dir))

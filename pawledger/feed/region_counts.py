@@ -11,7 +11,7 @@ from pawledger.feed.versions import VERSION_SCHEMA, last_versions, replacements,
 from pawledger.functions.columns import holds
 from pawledger.functions.dates import utc_month
 from pawledger.functions.notice import has_valid_period
-from pawledger.functions.outcomes import count_columns, has_outcome, summed_counts
+from pawledger.functions.outcomes import count_columns, outcome_flags, summed_counts
 from pawledger.operators.ranking import overall
 from pawledger.schema import NOTICE_KEY
 from pawledger.storage.batches import BatchTable, newest_batch_wins
@@ -44,7 +44,7 @@ class RegionCounts:
         stored = self.counts.read(before=batch_id)
         open_month = self.counts.entries(before=batch_id).agg(F.max("batch_month")).first()[0]
         month = F.greatest(utc_month("received_at"), F.lit(open_month).cast("date")).alias("batch_month")
-        arrived = versions(updates, month, "orgnm", "processstate", holds(has_valid_period()).alias("is_case"))
+        arrived = versions(updates, month, "orgnm", "processstate", has_valid_period().alias("is_case"))
         with scratch_scope(updates.sparkSession):
             monthly = materialize(last_versions(arrived, [NOTICE_KEY, "batch_month"]), "monthly-versions")
             known = self.standing.lookup(monthly.select(NOTICE_KEY), before=batch_id)
@@ -59,9 +59,8 @@ class RegionCounts:
 
 
 def _count_changes(signed: DataFrame) -> DataFrame:
-    sign = F.col("sign")
-    per_outcome = [(sign * has_outcome(outcome).cast("int")).alias(outcome.count_column) for outcome in OUTCOMES]
-    return signed.filter("is_case").select(*_CELL, sign.alias("total_cases"), *per_outcome)
+    counted = signed.filter("is_case").select(*_CELL, "sign", *outcome_flags(OUTCOMES))
+    return counted.select(*_CELL, *((F.col("sign") * F.col(name)).alias(name) for name in _COUNTS))
 
 
 def _levels(changes: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -74,5 +73,6 @@ def _levels(changes: DataFrame, arrivals: DataFrame) -> DataFrame:
         .withColumn("next_change", F.lead("batch_month").over(by_month))
         .withColumn("months", overall(arrivals, F.collect_set("batch_month")))
     )
-    lasts_for = F.filter("months", lambda month: (month >= F.col("batch_month")) & ~holds(month >= F.col("next_change")))
+    since, until = F.col("batch_month"), F.col("next_change")
+    lasts_for = F.filter("months", lambda month: (month >= since) & ~holds(month >= until))
     return levels.select(F.explode(lasts_for).alias("batch_month"), "orgnm", *_COUNTS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pawledger.feed.versions import first_versions, in_version_order, is_version, versions
 from pawledger.functions.columns import holds
 from pawledger.functions.dates import parse_day, utc_day, utc_month
-from pawledger.functions.notice import stay_days
+from pawledger.functions.notice import has_valid_period, stay_days
 from pawledger.functions.outcomes import is_closed, outcome_label
 from pawledger.functions.text import contains_any
 from pawledger.operators.ranking import lower_percentile, overall, with_positions
@@ -26,7 +26,7 @@ def waits_by_outcome(updates: DataFrame) -> DataFrame:
     )
     histogram = (
         closings.withColumns({"wait": _days_after_start(), "period": stay_days()})
-        .filter((F.col("wait") >= 0) & (F.col("period") >= 0))
+        .filter(has_valid_period() & (F.col("wait") >= 0))
         .groupBy("upkindnm", "outcome", "wait")
         .agg(F.count("*").alias("cases"), F.sum("period").alias("period_days"))
     )
@@ -133,7 +133,7 @@ def cumulative_incidence(updates: DataFrame) -> DataFrame:
     days = courses.groupBy(F.col("opening.upkindnm").alias("upkindnm"), day_no.alias("day_no")).agg(
         F.count("*").alias("leaving"),
         F.count("closing").alias("closings"),
-        *(F.count_if(F.col("closing.outcome") == outcome.label).alias(outcome.count_column) for outcome in MAIN_OUTCOMES),
+        *(F.count_if(F.col("closing.outcome") == each.label).alias(each.count_column) for each in MAIN_OUTCOMES),
     )
     species = Window.partitionBy("upkindnm")
     so_far = species.orderBy("day_no")
@@ -145,8 +145,8 @@ def cumulative_incidence(updates: DataFrame) -> DataFrame:
         .withColumn("open_before", F.lag("still_open", default=1.0).over(so_far))
     )
     incidences = [
-        F.sum(F.col("open_before") * F.col(outcome.count_column) / at_risk).over(so_far).alias(f"{outcome.count_column}_by")
-        for outcome in MAIN_OUTCOMES
+        F.sum(F.col("open_before") * F.col(name) / at_risk).over(so_far).alias(f"{name}_by")
+        for name in (outcome.count_column for outcome in MAIN_OUTCOMES)
     ]
     return curve.select("upkindnm", "day_no", "at_risk", "closings", "still_open", *incidences)
 

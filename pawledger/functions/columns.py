@@ -35,3 +35,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, in alphabetical order and joined by commas."""
     return F.concat_ws(",", *(F.when(conditions[name], name) for name in sorted(conditions)))
+
+
+def computed_once(*columns: Column) -> Column:
+    """The named columns, for a `select`, in a form that later filters cannot be moved below.
+
+    Spark would otherwise copy a costly expression into a filter wherever the filter mentions it.
+    """
+    return F.inline(F.array(F.struct(*columns)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pawledger.functions.columns import ColumnOrName, as_column
+from pawledger.functions.columns import ColumnOrName, as_column, holds
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -14,19 +14,28 @@ _LEAP_YEAR = "[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][
 _REAL_DAY = rf"\A(?!0000)(?:[0-9]{{4}}(?:{_ANY_YEARS_DAY})|(?:{_LEAP_YEAR})0229)\z"
 
 
-def is_day(text: ColumnOrName) -> Column:
-    """Whether the text is exactly eight digits that name a day of the years 1 to 9999.
+def is_day(name: str) -> Column:
+    """Whether the column's text is exactly eight digits that name a day of the years 1 to 9999.
 
-    Nearly every job filters on this. A pattern decides it several times faster than Spark's date
-    parser, which signals each bad value with an exception.
+    Nearly every job filters on this, and Spark's date parser is slow. Arithmetic accepts the days
+    that every month has, and a pattern decides the rest. Null is no day.
     """
-    return as_column(text).rlike(_REAL_DAY)
+    number = f"try_cast({name} AS int)"
+    in_every_month = F.expr(
+        f"octet_length({name}) = 8 AND {number} >= 10000000"
+        f" AND ({number} - 101) % 10000 < 1200 AND ({number} - 1) % 100 < 28"
+    )
+    return holds(in_every_month | F.col(name).rlike(_REAL_DAY))
 
 
-def parse_day(text: ColumnOrName) -> Column:
-    """The date that yyyyMMdd text names, or null."""
-    iso = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
-    return F.when(is_day(text), iso.try_cast("date"))
+def day_of(name: str) -> Column:
+    """The date in a column that has passed `is_day`. For other text the result means nothing."""
+    return F.expr(f"try_cast(concat_ws('-', substr({name}, 1, 4), substr({name}, 5, 2), substr({name}, 7, 2)) AS date)")
+
+
+def parse_day(name: str) -> Column:
+    """The date that a column's yyyyMMdd text names, or null."""
+    return F.when(is_day(name), day_of(name))
 
 
 def utc_day(instant: ColumnOrName) -> Column:

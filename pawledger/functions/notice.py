@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pawledger.functions.columns import holds
-from pawledger.functions.dates import is_day, parse_day
+from pawledger.functions.dates import day_of, is_day
 from pawledger.functions.labels import band
 from pawledger.functions.numbers import first_decimal, first_integer
 from pawledger.vocabulary import AGE_BANDS, MIXED_BREED, UNKNOWN_AGE
@@ -18,13 +18,13 @@ def has_valid_period() -> Column:
 
 
 def stay_days() -> Column:
-    """The length of the notice period in days, which is not the time the animal really stayed."""
-    return F.datediff(parse_day("noticeedt"), parse_day("noticesdt"))
+    """The length of a case's notice period in days, which is not the time the animal really stayed."""
+    return F.datediff(day_of("noticeedt"), day_of("noticesdt"))
 
 
 def found_on() -> Column:
-    """The day the animal was found, or null."""
-    return parse_day("happendt")
+    """The day the animal was found, for a row whose `happendt` has passed `is_day`."""
+    return day_of("happendt")
 
 
 def age_years() -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from pawledger.functions.columns import ColumnOrName, as_column
@@ -24,6 +24,11 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(as_column(part) * 100.0, whole)
 
 
+def share_within(count: str, *keys: ColumnOrName) -> Column:
+    """A count as a percentage of its sum over the rows with the same keys. For use on aggregated rows."""
+    return percent(count, F.sum(count).over(Window.partitionBy(*keys)))
+
+
 def rounded_quotient(dividend: ColumnOrName, divisor: ColumnOrName, places: int) -> Column:
     """The quotient of two whole numbers as a decimal, rounded half up; null if the divisor is zero.
 

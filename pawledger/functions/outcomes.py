@@ -44,6 +44,12 @@ def outcome_counts(outcomes: Sequence[Outcome] = MAIN_OUTCOMES) -> list[Column]:
     return [F.count("*").alias("total_cases"), *per_outcome]
 
 
+def outcome_flags(outcomes: Sequence[Outcome] = MAIN_OUTCOMES) -> list[Column]:
+    """The columns of `outcome_counts` for a single case: each is 1 or 0."""
+    per_outcome = [has_outcome(outcome).cast("int").alias(outcome.count_column) for outcome in outcomes]
+    return [F.lit(1).alias("total_cases"), *per_outcome]
+
+
 def summed_counts(outcomes: Sequence[Outcome] = MAIN_OUTCOMES) -> list[Column]:
     """Aggregates that roll the columns of `outcome_counts` up to coarser groups."""
     return [F.sum(name).alias(name) for name in count_columns(outcomes)]

@@ -7,61 +7,90 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.labels import first_label
 from pawledger.functions.text import empty_to_null
+from pawledger.operators.joins import join_lookup
 from pawledger.operators.ranking import overall
-from pawledger.sources.csv_text import data_records, header_names, split_fields, unquote
+from pawledger.sources.csv_text import record_count, split_fields
 from pawledger.storage.workspace import materialize
 
 BYTES_PER_MB = 1024 * 1024
 VOLUME_TARGET_MB = 100
 
+# The types that inference tries, from the narrowest, and what a value must look like to fit.
+_NUMBER_PATTERNS = {"integer": r"\A-?[0-9]++\z", "decimal": r"\A-?[0-9]++(?:\.[0-9]++)?\z"}
 
-def check_volume(files: DataFrame, target_mb: float = VOLUME_TARGET_MB) -> DataFrame:
+
+def text_sizes(files: DataFrame) -> DataFrame:
+    """The `file_size` and `record_count` of each file that a table holds as `csv_text`."""
+    return files.withColumns({"file_size": F.octet_length("csv_text"), "record_count": record_count("csv_text")})
+
+
+def folder_sizes(records: DataFrame) -> DataFrame:
+    """The `file_size` and `record_count` of each file that `read_csv_records` has read."""
+    return records.groupBy("file_path", "file_size").agg(F.count("record").alias("record_count"))
+
+
+def check_volume(sizes: DataFrame, target_mb: float = VOLUME_TARGET_MB) -> DataFrame:
     """One row with the files, records and bytes delivered. Missing the target is reported, not raised."""
-    totals = files.agg(
+    totals = sizes.agg(
         F.count("*").alias("file_count"),
-        F.sum(F.size(data_records("csv_text"))).alias("record_count"),
-        F.sum(F.octet_length("csv_text")).alias("total_bytes"),
+        F.sum("record_count").alias("record_count"),
+        F.sum("file_size").alias("total_bytes"),
     ).fillna(0)
     return totals.withColumn("size_mb", F.col("total_bytes") / BYTES_PER_MB).withColumn(
         "passed", (F.col("size_mb") >= target_mb) & (F.col("record_count") > 0)
     )
 
 
-def profile_files(files: DataFrame) -> DataFrame:
+def profile_records(records: DataFrame) -> DataFrame:
     """One row per column name in any header: how filled it is, and what type inference would do to it.
 
-    A column inferred as 'integer' that has `leading_zero_values` holds ids that inference damages.
+    `records` comes from `csv_records` or `read_csv_records`. A column inferred as 'integer' that
+    has `leading_zero_values` holds ids that inference damages.
     """
-    records = files.select(header_names("csv_text").alias("header"), "csv_text").select(
-        "header", F.posexplode_outer(data_records("csv_text")).alias("record_index", "record")
-    )
-    # A file without records keeps one row, with null fields, so that its header still counts.
     cells = (
-        records.select("header", "record_index", split_fields("record").alias("fields"))
+        records.select("header", F.isnull("record").alias("is_header"), split_fields("record").alias("fields"))
         .select("*", F.posexplode("header").alias("position", "column_name"))
-        .withColumn("value", empty_to_null(unquote(F.get("fields", F.col("position")))))
+        .withColumn("value", empty_to_null(F.get("fields", F.col("position"))))
     )
-    value = F.col("value")
-    opens_file = F.coalesce("record_index", F.lit(0)) == 0
+    value, is_header = F.col("value"), F.col("is_header")
     is_first_of_name = F.array_position("header", F.col("column_name")) == F.col("position") + 1
     columns = materialize(
         cells.groupBy("column_name").agg(
-            F.count_if(opens_file & is_first_of_name).alias("file_count"),
-            F.count_if(F.isnotnull("record_index") & (F.col("position") == 0)).alias("records_opened"),
+            F.count_if(is_header & is_first_of_name).alias("file_count"),
+            F.count_if(~is_header & (F.col("position") == 0)).alias("records_opened"),
             F.count(value).alias("filled_values"),
-            F.bool_and(value.rlike(r"\A-?[0-9]+\z")).alias("all_integers"),
-            F.bool_and(value.rlike(r"\A-?[0-9]+(\.[0-9]+)?\z")).alias("all_decimals"),
-            F.count_if(value.rlike(r"\A0[0-9]+\z")).alias("leading_zero_values"),
+            F.count_if(value.startswith("0") & value.rlike(r"\A0[0-9]++\z")).alias("leading_zero_values"),
+            *(F.bool_and(value.rlike(pattern)).alias(kind) for kind, pattern in _NUMBER_PATTERNS.items()),
         ),
         "raw-columns",
     )
-    inferred = first_label({"integer": F.col("all_integers"), "decimal": F.col("all_decimals")}, "string")
     return columns.select(
         "column_name",
         overall(columns, F.sum("records_opened")).alias("row_count"),
         overall(columns, F.count("*")).cast("int").alias("column_count"),
         "file_count",
         "filled_values",
-        inferred.alias("inferred_type"),
+        first_label({kind: F.col(kind) for kind in _NUMBER_PATTERNS}, "string").alias("inferred_type"),
         "leading_zero_values",
     )
+
+
+def copies(files: DataFrame) -> DataFrame:
+    """The files whose whole text repeats an earlier file's, with that original and the records repeated.
+
+    Cleaning keeps repeats, so the marts count these records again. Only digests are shuffled.
+    """
+    digests = materialize(
+        text_sizes(files).select(
+            "file_id", "file_name", "written_at", "record_count", F.sha2("csv_text", 256).alias("digest")
+        ),
+        "file-digests",
+    )
+    originals = digests.groupBy("digest").agg(
+        F.min_by("file_id", F.struct("written_at", "file_id")).alias("original_file_id")
+    )
+    return (
+        join_lookup(digests, originals, ["digest"])
+        .filter((F.col("file_id") != F.col("original_file_id")) & (F.col("record_count") > 0))
+        .select("file_id", "file_name", "original_file_id", "record_count")
+    )

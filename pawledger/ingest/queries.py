@@ -11,28 +11,29 @@ from pawledger.ingest.raw_table import RawTable
 from pawledger.operators.dedup import drop_later_duplicates
 from pawledger.schema import NOTICE_KEY, NOTICE_SCHEMA
 from pawledger.sources.csv_folder import land_csv_files, read_csv_folder, read_notices_csv, write_notices_csv
+from pawledger.sources.csv_text import csv_records
 from pawledger.sources.pages import page_records
-from pawledger.sources.tables import empty_table, read_table
+from pawledger.sources.tables import empty_table, read_spread, read_table
 from pawledger.storage.workspace import new_folder
 
 
 def collect_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the landed pages into the raw CSV, one record per notice, and read it back."""
     path = new_folder(spark, "raw")
-    delivery = collect_to_csv(read_table(spark, data_dir, "api_pages"), path)
+    delivery = collect_to_csv(read_spread(spark, data_dir, "api_pages"), path)
     return read_notices_csv(spark, path) if delivery.rows else empty_table(spark, NOTICE_SCHEMA)
 
 
 def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unwrap every landed page into flat records that remember where they came from."""
-    return page_records(read_table(spark, data_dir, "api_pages"))
+    return page_records(read_spread(spark, data_dir, "api_pages"))
 
 
 def append_new_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the notices that only the landed pages have to the stored raw table, and list them."""
     table = RawTable(spark, new_folder(spark, "raw-table"))
-    table.load(read_table(spark, data_dir, "notices"))
-    return table.append_new(read_table(spark, data_dir, "api_pages"))
+    table.load(read_spread(spark, data_dir, "notices"))
+    return table.append_new(read_spread(spark, data_dir, "api_pages"))
 
 
 def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,28 +59,33 @@ def refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the keys that the API really sends, to expose new, missing and mistyped fields."""
-    return page_log.key_usage(read_table(spark, data_dir, "api_pages"))
+    return page_log.key_usage(read_spread(spark, data_dir, "api_pages"))
 
 
 def volume_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the CSV delivery against the 100 MB volume target."""
-    return deliveries.check_volume(read_table(spark, data_dir, "csv_files"))
+    return deliveries.check_volume(deliveries.text_sizes(read_table(spark, data_dir, "csv_files")))
 
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the CSV delivery: its shape, the types a reader would infer and the ids that would suffer."""
-    return deliveries.profile_files(read_table(spark, data_dir, "csv_files"))
+    return deliveries.profile_records(csv_records(read_spread(spark, data_dir, "csv_files")))
+
+
+def copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the CSV files that repeat an earlier file, whose records the marts would count twice."""
+    return deliveries.copies(read_table(spark, data_dir, "csv_files"))
 
 
 def load_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV files and read them, whatever their headers, into one all-text table."""
     path = new_folder(spark, "raw")
-    land_csv_files(read_table(spark, data_dir, "csv_files"), path, keep_ids=True)
+    land_csv_files(read_spread(spark, data_dir, "csv_files"), path, keep_ids=True)
     return read_csv_folder(spark, path).to(StructType.fromDDL(f"file_id bigint, {NOTICE_SCHEMA}"))
 
 
 def export_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw table as CSV that other tools can read, and return what reads back."""
     path = new_folder(spark, "export")
-    write_notices_csv(read_table(spark, data_dir, "notices"), path)
+    write_notices_csv(read_spread(spark, data_dir, "notices"), path)
     return read_notices_csv(spark, path)

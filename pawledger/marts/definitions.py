@@ -11,24 +11,24 @@ from pyspark.sql import functions as F
 from pawledger.functions.numbers import short_decimal_text
 from pawledger.marts import measures
 from pawledger.storage.outputs import replace_parquet
+from pawledger.vocabulary import ADOPTION, EUTHANASIA, NATURAL_DEATH, RETURN
 
 TABLE_PREFIX = "hive_"
 
-# These figures are published without a second decimal of zero; all others keep their places.
-_SHORT_DECIMALS = ("avg_weight", "euthanasia_to_natural_ratio")
-
 
 @dataclass(frozen=True)
 class Mart:
-    """A mart. `keys` and `values` map column names to published types; fractions go out as text.
+    """A mart: its typed `keys`, the count of cases in the column `count`, and its `figures` as text.
 
-    Rows are sorted by the SQL expression `ranked_by`, if there is one, and then by the keys.
+    `scope` narrows down the groups to show. Rows are sorted by the SQL expression `ranked_by`, if
+    there is one, and then by the keys.
     """
 
     name: str
-    measure: Callable[[DataFrame], DataFrame]
     keys: dict[str, str]
-    values: dict[str, str]
+    count: str
+    figures: dict[str, Callable[[], Column]]
+    scope: Callable[[DataFrame], DataFrame] | None = None
     ranked_by: str | None = None
 
     @property
@@ -39,12 +39,19 @@ class Mart:
     @property
     def schema(self) -> str:
         """The declared schema."""
-        return ", ".join(f"{name} {kind}" for name, kind in (self.keys | self.values).items())
+        columns = {**self.keys, self.count: "bigint", **dict.fromkeys(self.figures, "string")}
+        return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
-    def build(self, cleaned: DataFrame) -> DataFrame:
+    def build(self, cleaned: DataFrame, unknown_ages_apart: bool = False) -> DataFrame:
         """Compute the mart from the cleaned table, in its published types and order."""
-        columns = [_published(name, kind) for name, kind in (self.keys | self.values).items()]
-        return self._in_order(self.measure(cleaned).select(*columns))
+        cases = measures.labelled(cleaned, unknown_ages_apart)
+        return self.from_sums(cases.groupBy(*self.keys).agg(*measures.sums()))
+
+    def from_sums(self, groups: DataFrame) -> DataFrame:
+        """The mart, given `measures.sums` for each value of its keys."""
+        shown = self.scope(groups) if self.scope else groups
+        figures = [figure().cast("string").alias(name) for name, figure in self.figures.items()]
+        return self._in_order(shown.select(*self.keys, F.col("total_cases").alias(self.count), *figures))
 
     def store(self, cleaned: DataFrame, path: str) -> DataFrame:
         """Write the mart to its own Parquet folder, in place of earlier output, and return it."""
@@ -55,70 +62,68 @@ class Mart:
         return rows.orderBy(*rank, *self.keys)
 
 
-def _published(name: str, kind: str) -> Column:
-    return (short_decimal_text(name) if name in _SHORT_DECIMALS else F.col(name).cast(kind)).alias(name)
-
-
 REGION_STATS = Mart(
     "region_stats",
-    measures.by_region,
     keys={"orgnm": "string"},
-    values={
-        "total_cases": "bigint",
-        "adoption_rate": "string",
-        "euthanasia_rate": "string",
-        "return_owner_rate": "string",
-        "euthanasia_to_natural_ratio": "string",
+    count="total_cases",
+    figures={
+        "adoption_rate": lambda: measures.rate(ADOPTION),
+        "euthanasia_rate": lambda: measures.rate(EUTHANASIA),
+        "return_owner_rate": lambda: measures.rate(RETURN),
+        "euthanasia_to_natural_ratio": lambda: short_decimal_text(measures.ratio(EUTHANASIA, NATURAL_DEATH)),
     },
     ranked_by="-total_cases",
 )
 
 REGION_HEATMAP = Mart(
     "region_heatmap",
-    measures.by_region_and_month,
     keys={"orgnm": "string", "happenmonth": "string"},
-    values={"case_count": "bigint"},
+    count="case_count",
+    figures={},
+    scope=measures.in_busiest_regions,
 )
 
 KIND_STATS = Mart(
     "kind_stats",
-    measures.by_kind,
     keys={"upkindnm": "string", "is_mixed": "string", "age_group": "string"},
-    values={
-        "total_cases": "bigint",
-        "avg_weight": "string",
-        "avg_stay_days": "string",
-        "adoption_rate": "string",
-        "euthanasia_rate": "string",
-        "natural_death_rate": "string",
+    count="total_cases",
+    figures={
+        "avg_weight": lambda: short_decimal_text(measures.mean_weight()),
+        "avg_stay_days": measures.mean_period,
+        "adoption_rate": lambda: measures.rate(ADOPTION),
+        "euthanasia_rate": lambda: measures.rate(EUTHANASIA),
+        "natural_death_rate": lambda: measures.rate(NATURAL_DEATH),
     },
 )
 
 KEYWORD_STATS = Mart(
     "keyword_stats",
-    measures.by_trait,
     keys={"detailed_trait": "string"},
-    values={
-        "total_cases": "bigint",
-        "avg_stay_days": "string",
-        "adoption_rate": "string",
-        "euthanasia_probability": "string",
+    count="total_cases",
+    figures={
+        "avg_stay_days": measures.mean_period,
+        "adoption_rate": lambda: measures.rate(ADOPTION),
+        "euthanasia_probability": lambda: measures.rate(EUTHANASIA),
     },
     ranked_by="double(avg_stay_days)",
 )
 
 TIMELINE_STATS = Mart(
     "timeline_stats",
-    measures.by_notice_length,
     keys={"stay_days": "int", "status_group": "string"},
-    values={"animal_count": "bigint"},
+    count="animal_count",
+    figures={},
+    scope=measures.decided,
 )
 
 LEGAL_ZONE_STATS = Mart(
     "legal_zone_stats",
-    measures.by_legal_zone,
     keys={"legal_period_zone": "string"},
-    values={"zone_total_cases": "bigint", "zone_adoption_rate": "string", "zone_euthanasia_rate": "string"},
+    count="zone_total_cases",
+    figures={
+        "zone_adoption_rate": lambda: measures.rate(ADOPTION),
+        "zone_euthanasia_rate": lambda: measures.rate(EUTHANASIA),
+    },
 )
 
 MARTS = (REGION_STATS, REGION_HEATMAP, KIND_STATS, KEYWORD_STATS, TIMELINE_STATS, LEGAL_ZONE_STATS)

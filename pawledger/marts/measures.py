@@ -1,4 +1,4 @@
-"""The marts' figures as numbers, each computed from the cleaned table by one aggregation."""
+"""The marts' figures as numbers: label the cleaned cases, add them up, and take rates of the sums."""
 
 from __future__ import annotations
 
@@ -8,80 +8,84 @@ from pyspark.sql import functions as F
 from pawledger.functions.labels import band, classify, first_label
 from pawledger.functions.notice import is_mixed_breed
 from pawledger.functions.numbers import rounded_quotient
-from pawledger.functions.outcomes import outcome_counts, outcome_label
-from pawledger.functions.text import contains_any
+from pawledger.functions.outcomes import outcome_flags, outcome_label, summed_counts
 from pawledger.operators.joins import join_null_safe
-from pawledger.vocabulary import AGE_BANDS, LEGAL_ZONES, MAIN_OUTCOMES, NO_TRAIT, OUTCOMES, TRAIT_KEYWORDS
+from pawledger.vocabulary import (
+    AGE_BANDS,
+    LEGAL_ZONES,
+    MAIN_OUTCOMES,
+    NO_TRAIT,
+    OTHER_OUTCOME,
+    OUTCOMES,
+    TRAIT_KEYWORDS,
+    UNKNOWN_AGE,
+    Outcome,
+)
 
 HEATMAP_REGIONS = 15
 
 
-def outcome_summary(cleaned: DataFrame, *keys: Column | str) -> DataFrame:
-    """Every measure that a mart can report, per group of the keys, rounded half up.
+def labelled(cleaned: DataFrame, unknown_ages_apart: bool = False) -> DataFrame:
+    """The cleaned cases with every label that a mart groups by. Spark computes only those in use.
 
-    A mart selects the measures it wants; Spark neither computes the others nor reads their columns.
+    A remark's keywords count even where negated, and a state that names adoption and euthanasia is
+    an adoption. Ages that cleaning made up fall in the three age bands unless they are kept apart.
     """
-    sums = cleaned.groupBy(*keys).agg(
-        *outcome_counts(OUTCOMES),
-        F.sum("stay_days").alias("total_stay_days"),
-        F.round(F.avg("cleaned_weight"), 2).alias("avg_weight"),
-    )
-    rates = {
-        outcome.rate_column: rounded_quotient(F.col(outcome.count_column) * 100, "total_cases", 2)
-        for outcome in OUTCOMES
-    }
-    return sums.withColumns(
-        {
-            **rates,
-            "avg_stay_days": rounded_quotient("total_stay_days", "total_cases", 1),
-            "euthanasia_to_natural_ratio": rounded_quotient("euthanised", "died", 2),
-        }
+    age_group = band("calculated_age", AGE_BANDS)
+    if unknown_ages_apart:
+        is_known = (F.col("birthyear") > 0) & (F.col("birthyear") <= F.col("happenyear"))
+        age_group = F.when(is_known, age_group).otherwise(UNKNOWN_AGE)
+    return cleaned.select(
+        "*",
+        *outcome_flags(OUTCOMES),
+        first_label({"Mixed": is_mixed_breed()}, "Purebred").alias("is_mixed"),
+        age_group.alias("age_group"),
+        classify("specialmark", TRAIT_KEYWORDS, NO_TRAIT).alias("detailed_trait"),
+        outcome_label(MAIN_OUTCOMES).alias("status_group"),
+        band("stay_days", LEGAL_ZONES).alias("legal_period_zone"),
     )
 
 
-def by_region(cleaned: DataFrame) -> DataFrame:
-    """Cases and outcome rates per jurisdiction."""
-    return outcome_summary(cleaned, "orgnm")
+def sums() -> list[Column]:
+    """Aggregates over `labelled` cases from which every published figure follows."""
+    return [
+        *summed_counts(OUTCOMES),
+        F.sum("stay_days").alias("period_days"),
+        F.avg("cleaned_weight").alias("mean_weight"),
+    ]
 
 
-def by_region_and_month(cleaned: DataFrame) -> DataFrame:
-    """Cases per calendar month, all years together, in the 15 busiest jurisdictions.
+def rate(outcome: Outcome) -> Column:
+    """The percentage of a group's cases with the outcome, as a decimal rounded half up to two places."""
+    return rounded_quotient(F.col(outcome.count_column) * 100, "total_cases", 2)
 
-    Ties go to the smaller name. Rows without a jurisdiction can take a place but are not shown.
-    """
-    cells = cleaned.groupBy("orgnm", "happenmonth").agg(F.count("*").alias("case_count"))
-    totals = cells.groupBy("orgnm").agg(F.sum("case_count").alias("total_cases"))
-    busiest = totals.orderBy(F.desc("total_cases"), "orgnm").limit(HEATMAP_REGIONS).select("orgnm").dropna()
-    # A null-safe join adds no filter below `cells`, so both of its uses share one scan and shuffle.
-    return join_null_safe(cells, F.broadcast(busiest), ["orgnm"])
-
-
-def by_kind(cleaned: DataFrame) -> DataFrame:
-    """Weight, notice length and outcome rates by species, mixed or pure breed, and age band."""
-    return outcome_summary(
-        cleaned,
-        "upkindnm",
-        first_label({"Mixed": is_mixed_breed()}, "Purebred").alias("is_mixed"),
-        band("calculated_age", AGE_BANDS).alias("age_group"),
-    )
 
+def ratio(outcome: Outcome, other: Outcome) -> Column:
+    """A group's cases with one outcome per case with another, to two places; null without any of the other."""
+    return rounded_quotient(outcome.count_column, other.count_column, 2)
 
-def by_trait(cleaned: DataFrame) -> DataFrame:
-    """Notice length and outcome rates by the trait that the remarks suggest, even where negated."""
-    summary = outcome_summary(cleaned, classify("specialmark", TRAIT_KEYWORDS, NO_TRAIT).alias("detailed_trait"))
-    return summary.withColumnRenamed("euthanasia_rate", "euthanasia_probability")
 
+def mean_period() -> Column:
+    """The mean length of a group's notice periods in days, to one place."""
+    return rounded_quotient("period_days", "total_cases", 1)
 
-def by_notice_length(cleaned: DataFrame) -> DataFrame:
-    """Adoptions and euthanasia per length of the notice period; a state with both is an adoption."""
-    decided = cleaned.filter(contains_any("processstate", [outcome.word for outcome in MAIN_OUTCOMES]))
-    groups = decided.groupBy("stay_days", outcome_label(MAIN_OUTCOMES).alias("status_group"))
-    return groups.agg(F.count("*").alias("animal_count"))
 
+def mean_weight() -> Column:
+    """The mean of a group's readable weights, to two places."""
+    return F.round("mean_weight", 2)
 
-def by_legal_zone(cleaned: DataFrame) -> DataFrame:
-    """Outcome rates for notices that end within, shortly after and long after the legal period."""
-    summary = outcome_summary(cleaned, band("stay_days", LEGAL_ZONES).alias("legal_period_zone"))
-    return summary.withColumnsRenamed(
-        {name: f"zone_{name}" for name in ("total_cases", "adoption_rate", "euthanasia_rate")}
-    )
+
+def in_busiest_regions(groups: DataFrame) -> DataFrame:
+    """The groups of the 15 jurisdictions with the most cases.
+
+    Ties go to the smaller name. Cases without a jurisdiction can take a place but are not shown.
+    """
+    totals = groups.groupBy("orgnm").agg(F.sum("total_cases").alias("region_cases"))
+    busiest = totals.orderBy(F.desc("region_cases"), "orgnm").limit(HEATMAP_REGIONS).select("orgnm").dropna()
+    # A null-safe join adds no filter below `groups`, so both of its uses share one scan and shuffle.
+    return join_null_safe(groups, F.broadcast(busiest), ["orgnm"])
+
+
+def decided(groups: DataFrame) -> DataFrame:
+    """The groups of adoptions and of euthanasia."""
+    return groups.filter(F.col("status_group") != OTHER_OUTCOME)

@@ -9,23 +9,48 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.marts.definitions import MARTS
+from pawledger.functions.labels import first_label
+from pawledger.marts import measures
+from pawledger.marts.definitions import MARTS, Mart
 from pawledger.session import side_by_side
 from pawledger.storage.catalog import register_external_table
+from pawledger.storage.outputs import replace_parquet
+from pawledger.storage.workspace import materialize, scratch_scope
 
 _KEY_SLOTS = max(len(mart.keys) for mart in MARTS)
 
 
-def publish(cleaned: DataFrame, path: str, database: str | None = None) -> dict[str, DataFrame]:
-    """Write each mart to `<path>/<mart>` and register it as an external table.
+def publish(
+    cleaned: DataFrame, path: str, database: str | None = None, unknown_ages_apart: bool = False
+) -> dict[str, DataFrame]:
+    """Write each mart to `<path>/<mart>`, register it as an external table, and return the tables by mart name.
 
-    No table is registered until all marts are written. Returns the tables by mart name.
+    The cleaned table is read once, so all marts describe the same cases. No earlier mart is
+    replaced until that has succeeded, and no table is registered until all marts are written.
     """
     spark = cleaned.sparkSession
-    side_by_side(spark, *(partial(mart.store, cleaned, posixpath.join(path, mart.name)) for mart in MARTS))
+    with scratch_scope(spark):
+        groups = materialize(sums_of_all_marts(cleaned, unknown_ages_apart), "mart-sums")
+
+        def store(mart: Mart) -> None:
+            replace_parquet(mart.from_sums(groups.filter(F.col("mart") == mart.name)), posixpath.join(path, mart.name))
+
+        side_by_side(spark, *(partial(store, mart) for mart in MARTS))
     return register(spark, path, database)
 
 
+def sums_of_all_marts(cleaned: DataFrame, unknown_ages_apart: bool = False) -> DataFrame:
+    """The groups of every mart with their sums, from one aggregation. `mart` tells whose each group is."""
+    keys = list(dict.fromkeys(key for mart in MARTS for key in mart.keys))
+    left_out = F.array(*(F.grouping(key).cast("boolean") for key in keys))
+    owner = first_label({mart.name: left_out == F.lit([key not in mart.keys for key in keys]) for mart in MARTS})
+    return (
+        measures.labelled(cleaned, unknown_ages_apart)
+        .groupingSets([list(mart.keys) for mart in MARTS], *keys)
+        .agg(owner.alias("mart"), *measures.sums())
+    )
+
+
 def register(spark: SparkSession, path: str, database: str | None = None) -> dict[str, DataFrame]:
     """Register the marts stored under the path as external tables, and return them by mart name."""
     return {
@@ -61,10 +86,11 @@ def long_form(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for mart in MARTS:
         keys = [F.col(name) for name in mart.keys] + [F.lit(None)] * (_KEY_SLOTS - len(mart.keys))
+        values = [mart.count, *mart.figures]
         as_text = tables[mart.name].select(
             F.lit(mart.name).alias("mart"),
             *(key.cast("string").alias(f"key_{number}") for number, key in enumerate(keys, start=1)),
-            *(F.col(name).cast("string") for name in mart.values),
+            *(F.col(name).cast("string") for name in values),
         )
-        parts.append(as_text.unpivot(as_text.columns[: 1 + _KEY_SLOTS], list(mart.values), "measure", "measure_value"))
+        parts.append(as_text.unpivot(as_text.columns[: 1 + _KEY_SLOTS], values, "measure", "measure_value"))
     return reduce(DataFrame.unionByName, parts)

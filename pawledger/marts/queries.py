@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.cleaning.clean import clean
 from pawledger.marts import definitions, publishing
-from pawledger.sources.tables import read_table
+from pawledger.sources.tables import read_spread, read_table
 from pawledger.storage.workspace import new_folder
 
 
@@ -42,7 +42,7 @@ def legal_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the six marts as external tables of the current database, and describe their columns."""
-    cleaned = clean(read_table(spark, data_dir, "notices"))
+    cleaned = clean(read_spread(spark, data_dir, "notices"))
     return publishing.describe(publishing.publish(cleaned, new_folder(spark, "marts")))
 
 

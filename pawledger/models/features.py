@@ -66,4 +66,5 @@ def intake_tokens(**more_facts: Column) -> Column:
     }
     words = terms("specialmark")
     word_pairs = F.regexp_extract_all(F.array_join(words, " "), F.lit(r"(?<![^ ])(?=([^ ]+ [^ ]+))"), 1)
-    return F.concat(F.array(*(F.concat_ws("", F.lit(f"{name}="), fact) for name, fact in facts.items())), words, word_pairs)
+    named_facts = F.array(*(F.concat_ws("", F.lit(f"{name}="), fact) for name, fact in facts.items()))
+    return F.concat(named_facts, words, word_pairs)

@@ -69,8 +69,10 @@ def _national_forecast(past: DataFrame, holidays: DataFrame, year: int) -> DataF
     if history.isEmpty():
         predicted = coming.withColumn("prediction", F.lit(0.0))
     else:
-        predicted = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-4).fit(history).transform(coming)
-    return predicted.groupBy(F.trunc("found_on", "month").alias("month_start")).agg(F.sum("prediction").alias("national"))
+        model = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-4).fit(history)
+        predicted = model.transform(coming)
+    by_month = predicted.groupBy(F.trunc("found_on", "month").alias("month_start"))
+    return by_month.agg(F.sum("prediction").alias("national"))
 
 
 def _with_calendar_features(days: DataFrame, holidays: DataFrame, year: int) -> DataFrame:

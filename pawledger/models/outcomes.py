@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pawledger.cleaning.backfill import backfilled_columns
 from pawledger.feed.versions import in_version_order, is_version
 from pawledger.functions.dates import utc_day
-from pawledger.functions.notice import stay_days
+from pawledger.functions.notice import has_valid_period, stay_days
 from pawledger.functions.outcomes import has_outcome, is_closed, outcome_label
 from pawledger.functions.text import terms
 from pawledger.models.features import FIRST_SCORED_YEAR, intake_tokens, unambiguous_notices
@@ -41,7 +41,11 @@ def adoption_chances(notices: DataFrame, model_path: str, first_scored_year: int
     """
     adopted = F.when(is_closed(), has_outcome(ADOPTION))
     examples = unambiguous_notices(notices).select(
-        NOTICE_KEY, "year", adopted.alias("adopted"), adopted.cast("double").alias("label"), intake_tokens().alias("tokens")
+        NOTICE_KEY,
+        "year",
+        adopted.alias("adopted"),
+        adopted.cast("double").alias("label"),
+        intake_tokens().alias("tokens"),
     )
     scored = _learn_and_score(_ADOPTION, examples, model_path, first_scored_year)
     chance = F.get(vector_to_array("probability"), 1) if "probability" in scored.columns else F.lit(0.5)
@@ -62,9 +66,10 @@ def chance_quality(chances: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("cases"), F.count_if("adopted").alias("hits"), F.sum(error * error).alias("squares"))
     )
     misses = F.col("cases") - F.col("hits")
+    rightly_ordered_pairs = F.sum(F.col("hits") * F.col("misses_below"))
     return steps.withColumn("misses_below", F.sum(misses).over(Window.orderBy("step")) - misses / 2).agg(
         F.coalesce(F.sum("cases"), F.lit(0)).alias("closed_cases"),
-        F.try_divide(F.sum(F.col("hits") * F.col("misses_below")), F.sum("hits") * 1.0 * F.sum(misses)).alias("roc_area"),
+        F.try_divide(rightly_ordered_pairs, F.sum("hits") * 1.0 * F.sum(misses)).alias("roc_area"),
         (F.sum("squares") / F.sum("cases")).alias("brier_score"),
     )
 
@@ -101,7 +106,7 @@ def expected_stays(updates: DataFrame, model_path: str, first_scored_year: int =
         .filter(~is_closed())
         .withColumns(backfilled_columns())
     )
-    period = F.when(stay_days() >= 0, F.least(stay_days(), F.lit(_LONGEST_PERIOD)))
+    period = F.when(has_valid_period(), F.least(stay_days(), F.lit(_LONGEST_PERIOD)))
     examples = openings.select(
         NOTICE_KEY,
         F.year(utc_day("changed_at")).alias("year"),

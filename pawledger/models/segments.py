@@ -33,11 +33,15 @@ def segment_shelters(notices: DataFrame, segments: int = 4, min_cases: int = 20)
         .select("careregno", "total_cases", *outcome_rates(OUTCOMES)),
         "shelter-rates",
     )
-    if shelters.isEmpty():
+    rates = [outcome.rate_column for outcome in OUTCOMES]
+    # Spark's k-means fails if it is asked for more clusters than there are distinct points.
+    segments = shelters.select(*rates).distinct().limit(segments).count()
+    if segments < 2:
         return shelters.withColumn("segment", F.lit(1))
-    points = shelters.withColumn("features", array_to_vector(F.array(*(outcome.rate_column for outcome in OUTCOMES))))
+    points = shelters.withColumn("features", array_to_vector(F.array(*rates)))
     fits = side_by_side(notices.sparkSession, *(partial(KMeans(k=segments, seed=seed).fit, points) for seed in _SEEDS))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [sorted(centres, reverse=True).index(centre) + 1 for centre in centres]
-    return model.transform(points).select(*shelters.columns, F.get(F.lit(numbers), F.col("prediction")).alias("segment"))
+    segment = F.get(F.lit(numbers), F.col("prediction"))
+    return model.transform(points).select(*shelters.columns, segment.alias("segment"))

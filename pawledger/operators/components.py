@@ -1,14 +1,14 @@
 """Connected components by repeated contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): every
-node takes the name of its lowest-ranked neighbour, or keeps its own, and edges between equal names
-vanish. Ranking by a fresh hash in each pass shrinks any graph, even one long chain, by a constant
-factor on average. Passes are thus logarithmic in number, and each is cheaper than the one before.
+node takes the name of its best-ranked neighbour, or keeps its own, and edges between equal names
+vanish. Here nodes rank by their number of edges, so a hub swallows all its neighbours at once. Ties
+fall by a fresh hash in each pass, which shrinks even one long chain by a constant factor on average.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.operators.joins import join_lookup
@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = _stored_edges(edges.toDF("a", "b"))
     renamings = []
     while not renamings or not remaining.isEmpty():
-        names = materialize(_lowest_neighbours(remaining, len(renamings)), "component-names")
+        names = materialize(_best_neighbours(remaining, len(renamings)), "component-names")
         renamings.append(names)
         remaining = _stored_edges(_renamed(_renamed(remaining, "a", names), "b", names))
 
@@ -43,14 +43,12 @@ def _stored_edges(edges: DataFrame) -> DataFrame:
     return materialize(undirected, "component-edges")
 
 
-def _lowest_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        # Callers link each group to its smallest member. Natural order settles those stars at once.
-        rank = F.xxhash64(F.lit(pass_no), end) if pass_no else F.lit(0)
-        return F.struct(rank.alias("rank"), F.col(end).alias("name"))
-
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("lower"))
-    return ends.groupBy("node").agg(F.min("lower")["name"].alias("name"))
+def _best_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
+    links = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "name"))
+    degrees = links.groupBy("name").agg(F.count("*").alias("degree"))
+    offers = links.join(degrees, "name").unionByName(degrees.withColumn("node", F.col("name")))
+    rank = F.struct("degree", F.xxhash64(F.lit(pass_no), "name"), "name")
+    return offers.groupBy("node").agg(F.max(rank)["name"].alias("name"))
 
 
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:

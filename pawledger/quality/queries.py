@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pawledger.quality import keys, values
+from pawledger.quality import distortions, keys, values
 from pawledger.sources.tables import read_table
 
 
@@ -31,3 +31,13 @@ def reconcile_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def notice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find gaps in each office's running notice numbers, which point to notices never collected."""
     return keys.serial_gaps(read_table(spark, data_dir, "notices"))
+
+
+def age_band_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each published age band rests on ages that cleaning made up."""
+    return distortions.age_sources(read_table(spark, data_dir, "notices"))
+
+
+def repeat_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far repeated notices inflate each jurisdiction's published cases and shift its adoption rate."""
+    return distortions.repeats_by_region(read_table(spark, data_dir, "notices"))

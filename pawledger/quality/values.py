@@ -38,8 +38,8 @@ def faults_by_region(notices: DataFrame) -> DataFrame:
     """Per jurisdiction, the rows with each of seven faults and the rows with none of them."""
     faults = {
         "null_key": F.isnull(NOTICE_KEY),
-        "bad_found_date": ~holds(is_day("happendt")),
-        "bad_period": ~holds(has_valid_period()),
+        "bad_found_date": ~is_day("happendt"),
+        "bad_period": ~has_valid_period(),
         "null_age": F.isnull("age"),
         "bad_age": F.isnotnull("age") & ~holds(age_years() >= 0),
         "bad_weight": weight_kg().isNull(),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pawledger.cleaning.clean import cases
 from pawledger.functions.labels import first_label
-from pawledger.functions.numbers import percent
+from pawledger.functions.numbers import percent, share_within
 from pawledger.functions.outcomes import count_columns, outcome_counts, outcome_rates, summed_counts
 from pawledger.functions.text import first_word
 from pawledger.operators.ranking import overall, top_k
@@ -38,8 +38,8 @@ def drill_down(notices: DataFrame, jurisdictions: DataFrame) -> DataFrame:
         .rollup("province", "orgnm")
         .agg(level.alias("area_level"), *summed_counts())
     )
-    siblings = Window.partitionBy("area_level", F.when(F.col("area_level") == "jurisdiction", F.col("province")))
-    share = F.when(F.col("area_level") != "nation", percent("total_cases", F.sum("total_cases").over(siblings)))
+    parent = F.when(F.col("area_level") == "jurisdiction", F.col("province"))
+    share = F.when(F.col("area_level") != "nation", share_within("total_cases", "area_level", parent))
     return areas.select("area_level", "province", "orgnm", "total_cases", share.alias("parent_share"), *outcome_rates())
 
 
@@ -50,7 +50,7 @@ def flows_between_provinces(notices: DataFrame) -> DataFrame:
         .groupBy(first_word("orgnm").alias("from_province"), first_word("careaddr").alias("to_province"))
         .agg(*outcome_counts(), F.count_distinct("careregno").alias("shelter_count"))
     )
-    share = percent("total_cases", F.sum("total_cases").over(Window.partitionBy("from_province")))
+    share = share_within("total_cases", "from_province")
     return flows.select(
         "from_province", "to_province", "total_cases", "shelter_count", share.alias("origin_share"), *outcome_rates()
     )

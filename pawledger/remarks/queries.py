@@ -20,6 +20,11 @@ def keyword_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.keyword_pairs(read_table(spark, data_dir, "notices"))
 
 
+def negated_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many cases the trait mart mislabels because their remark denies the keyword."""
+    return words.denied_traits(read_table(spark, data_dir, "notices"))
+
+
 def remark_term_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find words that go with adoption or euthanasia, as candidates for the keyword list."""
     return words.term_lift(read_table(spark, data_dir, "notices"))

@@ -51,7 +51,8 @@ def _match_inline(notices: DataFrame, rules: list[Row]) -> DataFrame:
 def _match_by_join(notices: DataFrame, rules: DataFrame) -> DataFrame:
     """Test each distinct remark only against the rules whose first characters occur in it."""
     remarks = notices.filter(all_filled("specialmark")).select("specialmark").distinct()
-    pieces = [F.regexp_extract_all("specialmark", F.lit(f"(?s)(?=(.{{{n}}}))"), 1) for n in range(1, _ANCHOR_LENGTH + 1)]
+    lengths = range(1, _ANCHOR_LENGTH + 1)
+    pieces = [F.regexp_extract_all("specialmark", F.lit(f"(?s)(?=(.{{{length}}}))"), 1) for length in lengths]
     hits = (
         remarks.withColumn("anchor", F.explode(F.array_distinct(F.concat(*pieces))))
         .join(rules.withColumn("anchor", F.substring("keyword", 1, _ANCHOR_LENGTH)), "anchor")

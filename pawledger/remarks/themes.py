@@ -47,14 +47,17 @@ def find_themes(notices: DataFrame, themes: int = 8, words_per_theme: int = 8, m
 
 
 def _word_counts(remarks: DataFrame, *keys: str) -> DataFrame:
-    return remarks.withColumn("word", F.explode("words")).groupBy(*keys, "word").agg(F.sum("total_cases").alias("cases"))
+    mentions = remarks.withColumn("word", F.explode("words"))
+    return mentions.groupBy(*keys, "word").agg(F.sum("total_cases").alias("cases"))
 
 
 def _with_strongest_theme(remarks: DataFrame, vocabulary: list[str], themes: int) -> DataFrame:
     if not vocabulary:
         return remarks.withColumn("topic_no", F.lit(None).cast("int"))
     documents = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(remarks)
-    learner = LDA(k=themes, seed=1, maxIter=20, subsamplingRate=0.25, learningOffset=1.0, optimizeDocConcentration=False)
+    learner = LDA(
+        k=themes, seed=1, maxIter=20, subsamplingRate=0.25, learningOffset=1.0, optimizeDocConcentration=False
+    )
     mix = F.col("mix")
     strongest = F.when(F.array_max(mix) > 0, F.array_position(mix, F.array_max(mix))).cast("int")
     mixes = learner.fit(documents).transform(documents).withColumn("mix", vector_to_array("topicDistribution"))

@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.cleaning.clean import cases
+from pawledger.functions.labels import classify
+from pawledger.functions.numbers import share_within
 from pawledger.functions.outcomes import outcome_counts, outcome_rates, summed_counts
 from pawledger.functions.text import terms
-from pawledger.vocabulary import TRAIT_KEYWORDS
+from pawledger.vocabulary import NO_TRAIT, TRAIT_KEYWORDS
+
+# What follows a word to deny it: "has none", "is not", "does not" in two spellings, and "is no".
+NEGATIONS = ("없", "않", "안 함", "안함", "아님")
+
+_KEYWORDS = sorted(chain.from_iterable(TRAIT_KEYWORDS.values()))
 
 
 def keyword_pairs(notices: DataFrame) -> DataFrame:
@@ -19,8 +27,7 @@ def keyword_pairs(notices: DataFrame) -> DataFrame:
     A keyword paired with itself stands for all cases that have it. Cases are first counted by their
     set of keywords, so pairs are formed from at most 4,096 rows however many notices there are.
     """
-    keywords = sorted(chain.from_iterable(TRAIT_KEYWORDS.values()))
-    present = F.array(*(F.when(F.col("specialmark").contains(word), word) for word in keywords))
+    present = F.array(*(F.when(F.col("specialmark").contains(word), word) for word in _KEYWORDS))
     return (
         cases(notices)
         .groupBy(present.alias("keywords"))
@@ -34,6 +41,26 @@ def keyword_pairs(notices: DataFrame) -> DataFrame:
     )
 
 
+def denied_traits(notices: DataFrame) -> DataFrame:
+    """Cases and outcome rates by the published trait and the trait left once denied keywords are ignored.
+
+    The trait mart takes "no biting" for a behaviour problem. A keyword is denied if a negation
+    follows it, after at most two more syllables such as a particle.
+    """
+    denied = f"(?:{'|'.join(map(re.escape, _KEYWORDS))})[가-힣]{{0,2}} ?(?:{'|'.join(NEGATIONS)})"
+    groups = (
+        cases(notices)
+        .withColumn("affirmed", F.regexp_replace("specialmark", denied, " "))
+        .groupBy(
+            classify("specialmark", TRAIT_KEYWORDS, NO_TRAIT).alias("published_trait"),
+            classify("affirmed", TRAIT_KEYWORDS, NO_TRAIT).alias("affirmed_trait"),
+        )
+        .agg(*outcome_counts())
+    )
+    share = share_within("total_cases", "published_trait").alias("trait_share")
+    return groups.select("published_trait", "affirmed_trait", "total_cases", share, *outcome_rates())
+
+
 def term_lift(notices: DataFrame, min_cases: int = 20) -> DataFrame:
     """Outcome rates for each word found in at least `min_cases` remarks, and their ratio to the overall rates."""
     everyone = cases(notices).agg(*outcome_counts()).select(F.struct(*outcome_rates())).scalar()

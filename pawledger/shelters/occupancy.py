@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pawledger.cleaning.clean import cases
-from pawledger.functions.dates import parse_day
-from pawledger.functions.outcomes import has_outcome, outcome_rates, summed_counts
+from pawledger.functions.dates import day_of
+from pawledger.functions.outcomes import outcome_flags, outcome_rates, summed_counts
 from pawledger.schema import NOTICE_KEY
-from pawledger.vocabulary import MAIN_OUTCOMES
 
 # Load is told in quarters of capacity, up to twice the capacity.
 _BANDS_PER_CAPACITY = 4
@@ -64,12 +63,7 @@ def outcomes_by_crowding(notices: DataFrame, shelters: DataFrame) -> DataFrame:
     outcomes travel in the same timeline as the changes in occupancy, which spares a range join.
     """
     stays = _stays(notices)
-    endings = stays.select(
-        "careregno",
-        F.col("last_day").alias("day"),
-        F.lit(1).alias("total_cases"),
-        *(has_outcome(outcome).cast("int").alias(outcome.count_column) for outcome in MAIN_OUTCOMES),
-    )
+    endings = stays.select("careregno", F.col("last_day").alias("day"), *outcome_flags())
     timeline = (
         _arrivals_and_departures(stays)
         .unionByName(endings, allowMissingColumns=True)
@@ -90,7 +84,7 @@ def outcomes_by_crowding(notices: DataFrame, shelters: DataFrame) -> DataFrame:
 
 def _stays(notices: DataFrame) -> DataFrame:
     sheltered = cases(notices).dropna(subset=[NOTICE_KEY, "careregno"])
-    return sheltered.withColumns({"first_day": parse_day("noticesdt"), "last_day": parse_day("noticeedt")})
+    return sheltered.withColumns({"first_day": day_of("noticesdt"), "last_day": day_of("noticeedt")})
 
 
 def _arrivals_and_departures(stays: DataFrame) -> DataFrame:
@@ -100,7 +94,8 @@ def _arrivals_and_departures(stays: DataFrame) -> DataFrame:
     ones end, so overlapping rows count once.
     """
     periods = stays.groupBy("careregno", NOTICE_KEY, "first_day").agg(F.date_add(F.max("last_day"), 1).alias("gone_on"))
-    earlier = Window.partitionBy("careregno", NOTICE_KEY).orderBy("first_day").rowsBetween(Window.unboundedPreceding, -1)
+    by_start = Window.partitionBy("careregno", NOTICE_KEY).orderBy("first_day")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
     return (
         periods.withColumn("counts_from", F.greatest("first_day", F.max("gone_on").over(earlier)))
         .filter(F.col("counts_from") < F.col("gone_on"))

@@ -35,7 +35,9 @@ def load(notices: DataFrame, shelters: DataFrame) -> DataFrame:
     return (
         register.join(active, "careregno", "full")
         .fillna({"is_registered": False, "total_cases": 0, "regions_served": 0})
-        .select(*register.columns, "total_cases", "regions_served", "avg_stay_days", "median_stay_days", *outcome_rates())
+        .select(
+            *register.columns, "total_cases", "regions_served", "avg_stay_days", "median_stay_days", *outcome_rates()
+        )
     )
 
 

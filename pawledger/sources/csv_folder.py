@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.functions.text import empty_to_null
 from pawledger.schema import NOTICE_COLUMNS, NOTICE_SCHEMA, SOURCE_NAMES, require_columns, text_schema
-from pawledger.sources.csv_text import BYTE_ORDER_MARK, column_positions, csv_notices, field_of, header_names
+from pawledger.sources.csv_lines import LINE_ORDER, has_open_quote, located, read_lines, records_of_lines
+from pawledger.sources.csv_text import BYTE_ORDER_MARK, notices_of_records, pick_notice_columns, with_header
 from pawledger.storage.outputs import replacing_writer
 from pawledger.storage.workspace import materialize
 
@@ -23,6 +23,10 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Reading a file as lines is several times the work, and takes a few more stages.
+_SPLIT_COST = 4
+_MIN_SPLIT_BYTES = 128 * 1024 * 1024
+
 
 def land_csv_files(files: DataFrame, path: str, keep_ids: bool = False) -> None:
     """Write each `csv_text` as a file of its own, in place of an earlier landing.
@@ -34,30 +38,34 @@ def land_csv_files(files: DataFrame, path: str, keep_ids: bool = False) -> None:
     replacing_writer(files.select(*ids, "csv_text"), path).partitionBy(*ids).option("maxRecordsPerFile", 1).text(path)
 
 
-def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_folder(spark: SparkSession, path: str, split_above_bytes: int | None = None) -> DataFrame:
     """Read CSV files with differing headers: any partition columns, then the all-text notice columns.
 
     Spark applies one schema to all files by position. The files are therefore read by position,
     and each record is joined with the positions that its own file's header gives. The plan is the
     same however many layouts there are. `path` is a folder or a glob.
+
+    Files above `split_above_bytes` are read as lines, by many tasks. By default these are the
+    files so large that one task would still be at them long after all others have finished.
     """
-    lines = spark.read.schema("value string").text(path, lineSep="\n")
+    lines = read_lines(spark, path)
     partitions = lines.columns[1:]
-    layouts = materialize(_file_layouts(lines), "csv-layouts")
-    width, largest_irregular = layouts.agg(F.max("width"), F.max(F.when(~F.col("regular"), F.col("bytes")))).first()
-
-    notices = _read_by_position(spark, path, layouts.filter("regular"), width or 1, partitions)
-    if largest_irregular is None:
+    layouts = materialize(_file_layouts(located(lines)), "csv-layouts")
+    size, regular = F.col("file_size"), F.col("regular")
+    extremes = layouts.agg(F.max("width"), F.sum(size), F.max(size), F.max(F.when(~regular, size))).first()
+    width, total_size, largest, largest_irregular = (value or 0 for value in extremes)
+    if split_above_bytes is None:
+        split_above_bytes = max(_MIN_SPLIT_BYTES, _SPLIT_COST * total_size // spark.sparkContext.defaultParallelism)
+
+    fits_one_task = regular & (size <= split_above_bytes)
+    notices = _read_by_position(spark, path, layouts.filter(fits_one_task), max(width, 1), partitions)
+    if not largest_irregular and largest <= split_above_bytes:
         return notices
 
-    irregular = (
-        spark.read.schema("csv_text string")
-        .text(path, wholetext=True)
-        .filter(F.col("_metadata.file_size") <= largest_irregular)
-        .withColumn("file_key", _file_key())
-        .join(layouts.filter(~F.col("regular")), "file_key", "left_semi")
-    )
-    return notices.unionByName(csv_notices(irregular, keep=partitions))
+    # A condition on the size spares opening most files that the join would turn away.
+    candidates = lines.filter(~F.col("_metadata.file_size").between(largest_irregular + 1, split_above_bytes))
+    others = located(candidates).join(layouts.filter(~fits_one_task).select("file_path"), "file_path", "left_semi")
+    return notices.unionByName(notices_of_records(records_of_lines(others), keep=partitions))
 
 
 def write_notices_csv(notices: DataFrame, path: str, byte_order_mark: bool = False) -> None:
@@ -79,33 +87,22 @@ def read_notices_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(NOTICE_SCHEMA).options(**DIALECT).csv(path)
 
 
-def _file_key() -> Column:
-    return F.col("_metadata.file_path").alias("file_key")
-
-
 def _file_layouts(lines: DataFrame) -> DataFrame:
     """One row per file: its size, the width and column positions of its header, and `regular`.
 
-    A file is irregular, and is read whole instead of by Spark's CSV reader, if its first line is
-    not its whole header, or if a quoted value may end in CR and so look like the end of a record.
+    Spark's CSV reader is right only for regular files: their first line is their whole header, and
+    none of their quoted values ends in CR, which would look like the end of a record.
     """
-    line = F.col("value")
-    numbered = lines.select(
-        _file_key(),
-        F.col("_metadata.file_size").alias("bytes"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id(), line).alias("numbered_line"),
-        line.contains('\r"').alias("has_quoted_return"),
+    files = lines.groupBy("file_path", "file_size").agg(
+        F.min(F.struct(*LINE_ORDER, "line"))["line"].alias("line"),
+        F.max(F.col("line").contains('\r"')).alias("has_quoted_return"),
     )
-    files = numbered.groupBy("file_key", "bytes").agg(
-        F.min("numbered_line")["value"].alias("value"), F.max("has_quoted_return").alias("has_quoted_return")
-    )
-    quotes_are_closed = F.regexp_count(line, F.lit('"')).bitwiseAND(1) == 0
-    return files.withColumn("header", header_names(F.concat(line, F.lit("\n")))).select(
-        "file_key",
-        "bytes",
+    return with_header(files.withColumn("line", F.rtrim("line", F.lit("\r"))), "line").select(
+        "file_path",
+        "file_size",
         F.array_size("header").alias("width"),
-        column_positions("header").alias("positions"),
-        (F.isnotnull("header") & quotes_are_closed & ~F.col("has_quoted_return")).alias("regular"),
+        "positions",
+        (F.isnotnull("header") & ~has_open_quote("line") & ~F.col("has_quoted_return")).alias("regular"),
     )
 
 
@@ -119,11 +116,10 @@ def _read_by_position(
         spark.read.schema(text_schema([*slots, "unread"]))
         .options(**DIALECT)
         .csv(path)
-        .select(*partitions, _file_key(), F.array(*slots).alias("fields"))
-        .join(layouts.select("file_key", "positions"), "file_key")
+        .select(*partitions, "_metadata.file_path", F.array(*slots).alias("fields"))
+        .join(layouts.select("file_path", "positions"), "file_path")
     )
     # Records are split at LF, so CRLF leaves a CR at the end of the last field or alone on a blank line.
-    named = records.filter(~F.get("fields", 0).eqNullSafe("\r")).select(
-        *partitions, *(field_of(name).alias(name) for name in NOTICE_COLUMNS)
-    )
-    return named.select(*partitions, *(empty_to_null(F.rtrim(name, F.lit("\r"))).alias(name) for name in NOTICE_COLUMNS))
+    line_end = F.lit("\r")
+    filled = records.filter(~F.get("fields", 0).eqNullSafe(line_end))
+    return pick_notice_columns(filled, partitions, lambda field: F.rtrim(field, line_end))

@@ -7,43 +7,41 @@ one record of a known width, so it cannot read these; patterns split them instea
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.functions.columns import ColumnOrName, as_column
+from pawledger.functions.columns import ColumnOrName, as_column, computed_once
 from pawledger.functions.text import empty_to_null
 from pawledger.schema import NOTICE_COLUMNS
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # All quantifiers are possessive, so neither long values nor broken quoting cause backtracking.
-_QUOTED = r'"[^"]*+"?+'
-_RECORD = rf'(?:\A{BYTE_ORDER_MARK}|(?!\A{BYTE_ORDER_MARK}))((?:[^"\r\n]++|{_QUOTED}|\r(?!\n))++)'
-_FIELD = rf',((?:[^",]++|{_QUOTED})*+)'
+_RECORD = rf'(?:\A{BYTE_ORDER_MARK}|(?!\A{BYTE_ORDER_MARK}))((?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++)'
+_FIELD = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)[^,]*+'
 
 
 def split_fields(record: ColumnOrName) -> Column:
-    """The fields of one record as an array, still in their quotes."""
+    """The fields of one record as an array, without their outer quotes. Inner ones are still doubled."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
 
 
-def unquote(field: Column) -> Column:
-    """The value that a field stands for."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def undouble_quotes(field: Column) -> Column:
+    """The value that an element of `split_fields` stands for."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def header_names(text: ColumnOrName) -> Column:
     """The lower-cased names in the first record of a file's text; null if it has no record."""
     first_record = empty_to_null(F.regexp_extract(text, _RECORD, 1))
-    return F.transform(split_fields(first_record), lambda field: F.lower(unquote(field)))
+    return F.transform(split_fields(first_record), lambda field: F.lower(undouble_quotes(field)))
 
 
-def data_records(text: ColumnOrName) -> Column:
-    """The records of a file's text that follow its header, as an array of texts."""
-    return F.slice(F.regexp_extract_all(text, F.lit(_RECORD), 1), 2, 2**30)
+def record_count(text: ColumnOrName) -> Column:
+    """The number of records in a file's text, not counting its header."""
+    return F.greatest(F.regexp_count(text, F.lit(_RECORD)) - 1, F.lit(0)).cast("bigint")
 
 
 def column_positions(header: ColumnOrName) -> Column:
@@ -52,15 +50,34 @@ def column_positions(header: ColumnOrName) -> Column:
     return F.transform(names, lambda name: (F.array_position(as_column(header), name) - 1).cast("int"))
 
 
-def field_of(name: str) -> Column:
-    """The element of `fields` that holds the notice column according to `positions`, or null."""
-    return F.get("fields", F.get("positions", NOTICE_COLUMNS.index(name)))
+def with_header(files: DataFrame, text: str) -> DataFrame:
+    """Add the `header` that the named text column begins with, and the notice columns' `positions` in it."""
+    return files.withColumn("header", header_names(text)).withColumn("positions", column_positions("header"))
 
 
-def csv_fields(files: DataFrame) -> DataFrame:
-    """One row per record of `csv_text`: the file's other columns and the record's `fields`."""
-    records = files.withColumn("record", F.explode(data_records("csv_text")))
-    return records.withColumn("fields", split_fields("record")).drop("csv_text", "record")
+def csv_records(files: DataFrame) -> DataFrame:
+    """One row per `record` of `csv_text`, with the file's other columns and those of `with_header`.
+
+    Each file also has one row with a null `record`, which stands for its header.
+    """
+    texts = F.regexp_extract_all("csv_text", F.lit(_RECORD), 1)
+    numbered = with_header(files, "csv_text").select("*", F.posexplode_outer(texts).alias("record_no", "record"))
+    return numbered.withColumn("record", F.when(F.col("record_no") > 0, F.col("record"))).drop("csv_text", "record_no")
+
+
+def notices_of_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The columns in `keep` and the notice columns, for each record of rows shaped like `csv_records`."""
+    split = records.filter(F.isnotnull("record")).withColumn("fields", split_fields("record"))
+    return pick_notice_columns(split, keep, undouble_quotes)
+
+
+def pick_notice_columns(records: DataFrame, keep: Sequence[str], tidy: Callable[[Column], Column]) -> DataFrame:
+    """Take each notice column out of `fields` according to `positions`; absent and empty values are null."""
+    values = [
+        empty_to_null(tidy(F.expr(f"get(fields, get(positions, {index}))"))).alias(name)
+        for index, name in enumerate(NOTICE_COLUMNS)
+    ]
+    return records.select(*keep, computed_once(*values))
 
 
 def csv_notices(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -68,6 +85,4 @@ def csv_notices(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Columns match by name, ignoring case. Unknown ones are dropped; absent and empty values are null.
     """
-    located = files.withColumn("header", header_names("csv_text")).withColumn("positions", column_positions("header"))
-    quoted = csv_fields(located).select(*keep, *(field_of(name).alias(name) for name in NOTICE_COLUMNS))
-    return quoted.select(*keep, *(empty_to_null(unquote(F.col(name))).alias(name) for name in NOTICE_COLUMNS))
+    return notices_of_records(csv_records(files), keep)

@@ -25,6 +25,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, for jobs that do much work per row, such as parsing pages or writing files.
+
+    A table stored in so few pieces that most cores would idle is dealt out to all of them first.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table.repartition(cores) if 0 < table.rdd.getNumPartitions() < cores / 2 else table
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -17,6 +17,8 @@ from pawledger.storage.outputs import replacing_writer
 
 BATCH_ID = "batch_id"
 
+_BASE_TO_BATCHES = 10
+
 MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
@@ -96,6 +98,16 @@ class BatchTable:
         """Like `read`, for the rows that match `keys` on its columns. Only those are merged."""
         return self._merged(join_null_safe(self.entries(before), keys, keys.columns, "left_semi"))
 
+    def needs_compacting(self, max_batches: int) -> bool:
+        """Whether there are more than `max_batches`, and they are large enough to be worth rewriting the base.
+
+        With this rule the bytes that compacting ever writes are a fixed multiple of those added.
+        """
+        bases, batches = self._live(None)
+        if len(batches) <= max_batches:
+            return False
+        return self._size("batch", batches) * _BASE_TO_BATCHES >= self._size("base", bases)
+
     def compact(self) -> None:
         """Fold all batches but the newest into a new base.
 
@@ -121,6 +133,9 @@ class BatchTable:
         markers = self._folder.find(f"{kind}_*/{SUCCESS_MARKER}")
         return {int(posixpath.dirname(marker).rpartition("_")[2]) for marker in markers}
 
+    def _size(self, kind: str, numbers: set[int]) -> int:
+        return sum(self._folder.size(f"{kind}_{number}/part-*") for number in numbers)
+
     def _path(self, kind: str, number: int) -> str:
         return posixpath.join(self._folder.path, f"{kind}_{number}")
 

@@ -69,7 +69,3 @@ class Folder:
             stream.close()
         if self._fs.exists(self._locate(name)) or not self._fs.rename(draft, self._locate(name)):
             raise FileExistsError(f"cannot add {name} to {self.path}")
-
-    def remove(self) -> None:
-        """Remove the folder with its contents. Only for folders that this run made up itself."""
-        self._fs.delete(self._locate(), True)

@@ -19,7 +19,7 @@ from pawledger.storage.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_made_in_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -38,26 +38,36 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class _ScratchFolder(Folder):
+    """A folder whose name is made up here, which makes it the only kind that is safe to remove."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, posixpath.join(shared_root(spark), f"{purpose}-{uuid.uuid4().hex}"))
+
+    def remove(self) -> None:
+        self._fs.delete(self._locate(), True)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name a folder under the shared root that nothing else uses."""
-    path = posixpath.join(shared_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+    folder = _ScratchFolder(spark, purpose)
     made = _made_in_scope.get()
     if made is not None:
-        made.append(path)
-    return path
+        made.append(folder)
+    return folder.path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the folders that `new_folder` named within it, and no others."""
-    made: list[str] = []
+    made: list[_ScratchFolder] = []
     token = _made_in_scope.set(made)
     try:
         yield
     finally:
         _made_in_scope.reset(token)
-        for path in made:
-            Folder(spark, path).remove()
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

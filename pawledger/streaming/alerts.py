@@ -13,7 +13,7 @@ from pawledger.functions.dates import MICROS_PER_DAY, days_later
 from pawledger.functions.outcomes import has_outcome, is_closed
 from pawledger.schema import NOTICE_KEY
 from pawledger.storage.batches import newest_batch_wins
-from pawledger.streaming.job import StreamJob
+from pawledger.streaming.base import StreamJob
 from pawledger.vocabulary import ADOPTION, IN_CARE, OVERDUE_DAYS
 
 

@@ -25,15 +25,17 @@ class StreamJob(ABC):
     """A job that reads one input table as a stream and keeps its results under `path`.
 
     After a stop, Spark delivers the unfinished batch again under the same id, and a `BatchTable`
-    takes each id once. Together they lose and repeat nothing.
+    takes each id once. Together they lose and repeat nothing. After every `compact_every` batches,
+    the tables that need it are compacted, so a long-running job doesn't slow down.
     """
 
     source_table: ClassVar[str]
     source_columns: ClassVar[Sequence[str]] = ("*",)
+    compact_every = 32
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path = path
+        self.path = path
         self._tables: list[BatchTable] = []
 
     @abstractmethod
@@ -56,20 +58,15 @@ class StreamJob(ABC):
         )
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._prepare(stream).writeStream.outputMode("update").trigger(**trigger)
-        return writer.foreachBatch(self._deliver).start(checkpointLocation=posixpath.join(self._path, "checkpoint"))
+        return writer.foreachBatch(self._deliver).start(checkpointLocation=posixpath.join(self.path, "checkpoint"))
 
     def catch_up(self, source_path: str, files_per_batch: int) -> DataFrame:
         """Process the files that have not been read yet, and return the result."""
         self.start(source_path, files_per_batch).awaitTermination()
         return self.result()
 
-    def compact(self) -> None:
-        """Fold each table's batches together, which keeps reading them quick."""
-        for table in self._tables:
-            table.compact()
-
     def _table(self, name: str, schema: str, keys: Sequence[str] = (), merge: MergeRule | None = None) -> BatchTable:
-        self._tables.append(BatchTable(self.spark, posixpath.join(self._path, name), schema, keys, merge))
+        self._tables.append(BatchTable(self.spark, posixpath.join(self.path, name), schema, keys, merge))
         return self._tables[-1]
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
@@ -77,6 +74,10 @@ class StreamJob(ABC):
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         self.store(batch, batch_id)
+        if batch_id and batch_id % self.compact_every == 0:
+            for table in self._tables:
+                if table.needs_compacting(self.compact_every):
+                    table.compact()
 
 
 class AggregatingJob(StreamJob):
@@ -107,7 +108,7 @@ class AggregatingJob(StreamJob):
             # The state is saved only if the batch is computed, even when there is nothing left to store.
             batch.write.format("noop").mode("append").save()
         else:
-            self.store(batch, batch_id)
+            super()._deliver(batch, batch_id)
 
 
 def is_new_group() -> Column:

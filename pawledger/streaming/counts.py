@@ -15,7 +15,7 @@ from pawledger.functions.outcomes import is_closed, outcome_counts, outcome_rate
 from pawledger.schema import NOTICE_KEY
 from pawledger.shelters.occupancy import known_capacities
 from pawledger.storage.batches import batches_add_up
-from pawledger.streaming.job import AggregatingJob, StreamJob, is_new_group
+from pawledger.streaming.base import AggregatingJob, StreamJob, is_new_group
 
 
 class DailyIntake(AggregatingJob):
@@ -36,10 +36,12 @@ class DailyIntake(AggregatingJob):
         self.days = self._table("days", schema, self._DAY, self._combined)
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        deliveries = cases(stream).filter(F.isnotnull(NOTICE_KEY) & is_day("happendt")).withColumn("found_on", found_on())
+        deliveries = cases(stream).filter(F.isnotnull(NOTICE_KEY) & is_day("happendt"))
+        dated = deliveries.withColumn("found_on", found_on())
         is_animal = F.grouping(NOTICE_KEY) == 0
-        return deliveries.groupingSets([[*self._DAY, NOTICE_KEY], self._DAY], *self._DAY, NOTICE_KEY).agg(
-            (is_animal & is_new_group()).cast("int").alias("animals"), F.when(~is_animal, F.count("*")).alias("deliveries")
+        return dated.groupingSets([[*self._DAY, NOTICE_KEY], self._DAY], *self._DAY, NOTICE_KEY).agg(
+            (is_animal & is_new_group()).cast("int").alias("animals"),
+            F.when(~is_animal, F.count("*")).alias("deliveries"),
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -73,7 +75,8 @@ class WeeklyOutcomes(AggregatingJob):
         return closings.groupBy(*VERSION_ORDER, "orgnm", "processstate").agg(is_new_group().alias("is_new"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        days = batch.filter("is_new").groupBy(F.window("changed_at", "1 day").alias("day"), "orgnm").agg(*outcome_counts())
+        day = F.window("changed_at", "1 day").alias("day")
+        days = batch.filter("is_new").groupBy(day, "orgnm").agg(*outcome_counts())
         weeks = (
             days.join(self._provinces, "orgnm", "left")
             .groupBy(F.window("day.start", "7 days", "1 day"), "province")
@@ -82,7 +85,8 @@ class WeeklyOutcomes(AggregatingJob):
         self.weeks.add(batch_id, weeks.withColumn("week_start", utc_day("window.start")))
 
     def result(self) -> DataFrame:
-        return self.weeks.read().select("week_start", "province", F.col("total_cases").alias("closings"), *outcome_rates())
+        closings = F.col("total_cases").alias("closings")
+        return self.weeks.read().select("week_start", "province", closings, *outcome_rates())
 
 
 class ShelterCensus(StreamJob):
@@ -103,7 +107,8 @@ class ShelterCensus(StreamJob):
         self.census = self._table("census", census, ["careregno"], batches_add_up)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.standing.add(batch_id, last_versions(versions(batch, "careregno", is_closed().alias("is_closed"))))
+        offered = versions(batch, "careregno", is_closed().alias("is_closed"))
+        arrived = self.standing.add(batch_id, last_versions(offered))
         known = self.standing.lookup(arrived.select(NOTICE_KEY), before=batch_id)
         candidates = arrived.withColumn("step", F.lit(batch_id)).unionByName(known, allowMissingColumns=True)
         sign, closed = F.col("sign"), F.col("is_closed").cast("int")

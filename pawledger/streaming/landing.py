@@ -16,7 +16,7 @@ from pawledger.session import cached, side_by_side
 from pawledger.sources.csv_text import csv_notices
 from pawledger.sources.pages import FAILED_STATUSES, explode_records, parse_pages, record_columns, record_type
 from pawledger.storage.batches import newest_batch_wins
-from pawledger.streaming.job import AggregatingJob, StreamJob
+from pawledger.streaming.base import AggregatingJob, StreamJob
 
 
 class PageIngest(StreamJob):
@@ -37,7 +37,8 @@ class PageIngest(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_failed = F.col("page_status").isin(*FAILED_STATUSES)
-        parsed = parse_pages(batch, record_type()).withColumn("response_text", F.when(is_failed, F.col("response_text")))
+        text_if_failed = F.when(is_failed, F.col("response_text"))
+        parsed = parse_pages(batch, record_type()).withColumn("response_text", text_if_failed)
         with cached(parsed) as pages:
             records = explode_records(pages).select("page_id", "record_no", *record_columns())
             keyed = self._first_records(records.filter(F.isnotnull(NOTICE_KEY)), [NOTICE_KEY])

@@ -4,56 +4,52 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pawledger.sources.tables import read_table, table_path
+from pawledger.sources.tables import table_path
 from pawledger.storage.workspace import new_folder
-from pawledger.streaming.alerts import FailedAdoptions, OverdueAlerts
-from pawledger.streaming.counts import DailyIntake, ShelterCensus, WeeklyOutcomes
-from pawledger.streaming.job import StreamJob
-from pawledger.streaming.landing import CollectorHealth, FileCleaning, PageIngest
+from pawledger.streaming.jobs import JOBS
 from pawledger.streaming.replay import replay
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest pages as they land, keeping the first record of each notice."""
-    return _replayed(PageIngest(spark, new_folder(spark, "page-ingest")), data_dir)
+    return _replayed("page_ingest", spark, data_dir)
 
 
 def stream_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean raw CSV files as they arrive, and account for every record."""
-    return _replayed(FileCleaning(spark, new_folder(spark, "file-cleaning")), data_dir)
+    return _replayed("clean_files", spark, data_dir)
 
 
 def stream_collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the collector hour by hour for timeouts, errors and falling yield."""
-    return _replayed(CollectorHealth(spark, new_folder(spark, "collector-health")), data_dir)
+    return _replayed("collector_health", spark, data_dir)
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily intake counts per jurisdiction that repeated deliveries don't inflate."""
-    return _replayed(DailyIntake(spark, new_folder(spark, "daily-intake")), data_dir)
+    return _replayed("daily_intake", spark, data_dir)
 
 
 def stream_weekly_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow adoption and euthanasia per province over a sliding week."""
-    jurisdictions = read_table(spark, data_dir, "jurisdictions")
-    return _replayed(WeeklyOutcomes(spark, new_folder(spark, "weekly-outcomes"), jurisdictions), data_dir)
+    return _replayed("weekly_outcomes", spark, data_dir)
 
 
 def stream_shelter_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live count of the animals in each shelter's care, against its capacity."""
-    shelters = read_table(spark, data_dir, "shelters")
-    return _replayed(ShelterCensus(spark, new_folder(spark, "shelter-census"), shelters), data_dir)
+    return _replayed("shelter_census", spark, data_dir)
 
 
 def stream_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on each animal that has no outcome 20 days after its notice first appeared."""
-    return _replayed(OverdueAlerts(spark, new_folder(spark, "overdue-alerts")), data_dir)
+    return _replayed("overdue_alerts", spark, data_dir)
 
 
 def stream_failed_adoptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match adoptions with later messages that show the animal back in care within 30 days."""
-    return _replayed(FailedAdoptions(spark, new_folder(spark, "failed-adoptions")), data_dir)
+    return _replayed("failed_adoptions", spark, data_dir)
 
 
-def _replayed(job: StreamJob, data_dir: str) -> DataFrame:
+def _replayed(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    job = JOBS[name](spark, new_folder(spark, name), data_dir)
     return replay(job, table_path(data_dir, job.source_table))

@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 import math
+import posixpath
 
 from pyspark.sql import DataFrame
 
 from pawledger.storage.files import Folder
-from pawledger.storage.workspace import new_folder, scratch_scope
-from pawledger.streaming.job import StreamJob
+from pawledger.storage.outputs import replacing_writer
+from pawledger.streaming.base import StreamJob
 
 
 def replay(job: StreamJob, table_path: str, batches: int = 3) -> DataFrame:
     """Stream a whole Parquet table through the job in about `batches` batches, and return the result.
 
     Batches consist of whole files. A table with enough files is read in place; one with fewer is
-    first copied into more of them.
+    first copied into more of them. The copy stays with the job, so a stopped replay can be resumed.
     """
-    spark = job.spark
-    table = spark.read.parquet(table_path)
+    table = job.spark.read.parquet(table_path)
     files = len(table.inputFiles())
     if files >= batches:
         return job.catch_up(table_path, math.ceil(files / batches))
-    with scratch_scope(spark):
-        copy_path = new_folder(spark, "replay")
+    copy = Folder(job.spark, posixpath.join(job.path, "replayed"))
+    if not copy.is_complete():
         rows_per_file = math.ceil(table.count() / (batches * max(table.rdd.getNumPartitions(), 1)))
-        table.select(*job.source_columns).write.option("maxRecordsPerFile", rows_per_file).parquet(copy_path)
-        return job.catch_up(copy_path, math.ceil(Folder(spark, copy_path).count("part-*") / batches))
+        writer = replacing_writer(table.select(*job.source_columns), copy.path)
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(copy.path)
+    return job.catch_up(copy.path, math.ceil(copy.count("part-*") / batches))

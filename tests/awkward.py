@@ -106,8 +106,8 @@ def _notice(random: Random, keys: int) -> dict:
 
 
 def _update(random: Random, update_id: int) -> dict:
-    offset = timedelta(random.choice([0, 0, 10, 11, 20, 21, 30, 31, 62, 150]), microseconds=random.choice([-1, 0, 0, 1]))
-    changed_at = at("2024-12-01") + offset
+    days = random.choice([0, 0, 10, 11, 20, 21, 30, 31, 62, 150])
+    changed_at = at("2024-12-01") + timedelta(days, microseconds=random.choice([-1, 0, 0, 1]))
     return {
         "update_id": update_id,
         "received_at": changed_at + timedelta(random.choice([0, 0, 1, 45, 300])),
@@ -119,7 +119,8 @@ def _update(random: Random, update_id: int) -> dict:
 
 def _page(random: Random, page_id: int) -> dict:
     def record() -> dict:
-        sent = {name: value for name, value in zip(SOURCE_NAMES, _notice(random, 500).values()) if random.random() < 0.9}
+        fields = zip(SOURCE_NAMES, _notice(random, 500).values())
+        sent = {name: value for name, value in fields if random.random() < 0.9}
         return sent | random.choice([{}, {}, {"desertionNo": 7}, {"AGE": "1", "tags": [1], "ok": True, "n": "1"}])
 
     listed = envelope({"item": [record() for _ in range(random.choice([1, 2, 2, 2, 3]))]}, random.randrange(12))

@@ -109,6 +109,11 @@ def files_under(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+def values(rows: DataFrame, *names: str) -> list[tuple]:
+    """The rows as tuples in a fixed order, optionally cut to the named columns."""
+    return sorted(map(tuple, rows.select(*names or "*").collect()), key=lambda row: [(v is not None, v) for v in row])
+
+
 def column(rows: DataFrame, name: str) -> list:
     """One column's values, in the order of the rows."""
     return [row[name] for row in rows.collect()]
