@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pawledger.functions.text import empty_to_null
 from pawledger.operators.dedup import last_per_key
 from pawledger.operators.ordered import scan_in_order
 from pawledger.schema import SOURCE_NAMES
@@ -93,12 +94,12 @@ def key_usage(pages: DataFrame) -> DataFrame:
     """Per year and key that the API sends: how often it is present, absent, blank or not text."""
     records = explode_records(parse_pages(pages, "map<string, variant>"))
     entries = records.select("request_year", F.posexplode_outer("record").alias("position", "key_name", "value"))
-    as_json = F.coalesce(F.to_json("value"), F.lit("null"))
+    is_blank = empty_to_null(F.col("value").cast("string")).isNull()
     counts = materialize(
         entries.groupBy("request_year", "key_name").agg(
             F.count("*").alias("present"),
-            F.count_if(as_json.isin("null", '""')).alias("blank"),
-            F.count_if((as_json != "null") & ~as_json.startswith('"')).alias("non_text"),
+            F.count_if(is_blank).alias("blank"),
+            F.count_if(~is_blank & (F.schema_of_variant("value") != "STRING")).alias("non_text"),
             # Every record has one first entry; that of a record without keys has a null key.
             F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("records"),
         ),

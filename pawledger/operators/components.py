@@ -46,7 +46,7 @@ def _stored_edges(edges: DataFrame) -> DataFrame:
 def _best_neighbours(edges: DataFrame, pass_no: int) -> DataFrame:
     links = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "name"))
     degrees = links.groupBy("name").agg(F.count("*").alias("degree"))
-    offers = links.join(degrees, "name").unionByName(degrees.withColumn("node", F.col("name")))
+    offers = join_lookup(links, degrees, ["name"]).unionByName(degrees.withColumn("node", F.col("name")))
     rank = F.struct("degree", F.xxhash64(F.lit(pass_no), "name"), "name")
     return offers.groupBy("node").agg(F.max(rank)["name"].alias("name"))
 

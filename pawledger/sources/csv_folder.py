@@ -27,6 +27,9 @@ DIALECT = {
 _SPLIT_COST = 4
 _MIN_SPLIT_BYTES = 128 * 1024 * 1024
 
+# The paths and column positions of so many files take about 150 MB. With more, the records are shuffled.
+_MAX_BROADCAST_FILES = 500_000
+
 
 def land_csv_files(files: DataFrame, path: str, keep_ids: bool = False) -> None:
     """Write each `csv_text` as a file of its own, in place of an earlier landing.
@@ -52,13 +55,16 @@ def read_csv_folder(spark: SparkSession, path: str, split_above_bytes: int | Non
     partitions = lines.columns[1:]
     layouts = materialize(_file_layouts(located(lines)), "csv-layouts")
     size, regular = F.col("file_size"), F.col("regular")
-    extremes = layouts.agg(F.max("width"), F.sum(size), F.max(size), F.max(F.when(~regular, size))).first()
-    width, total_size, largest, largest_irregular = (value or 0 for value in extremes)
+    summary = layouts.agg(F.count("*"), F.max("width"), F.sum(size), F.max(size), F.max(F.when(~regular, size)))
+    files, width, total_size, largest, largest_irregular = (value or 0 for value in summary.first())
     if split_above_bytes is None:
         split_above_bytes = max(_MIN_SPLIT_BYTES, _SPLIT_COST * total_size // spark.sparkContext.defaultParallelism)
 
     fits_one_task = regular & (size <= split_above_bytes)
-    notices = _read_by_position(spark, path, layouts.filter(fits_one_task), max(width, 1), partitions)
+    positions = layouts.filter(fits_one_task).select("file_path", "positions")
+    if files <= _MAX_BROADCAST_FILES:
+        positions = F.broadcast(positions)
+    notices = _read_by_position(spark, path, positions, max(width, 1), partitions, split_above_bytes)
     if not largest_irregular and largest <= split_above_bytes:
         return notices
 
@@ -107,7 +113,7 @@ def _file_layouts(lines: DataFrame) -> DataFrame:
 
 
 def _read_by_position(
-    spark: SparkSession, path: str, layouts: DataFrame, width: int, partitions: list[str]
+    spark: SparkSession, path: str, positions: DataFrame, width: int, partitions: list[str], max_bytes: int
 ) -> DataFrame:
     slots = [f"field_{index}" for index in range(width)]
     # With one declared column left unread, the parser pads and cuts records to the right width
@@ -116,8 +122,9 @@ def _read_by_position(
         spark.read.schema(text_schema([*slots, "unread"]))
         .options(**DIALECT)
         .csv(path)
+        .filter(F.col("_metadata.file_size") <= max_bytes)
         .select(*partitions, "_metadata.file_path", F.array(*slots).alias("fields"))
-        .join(layouts.select("file_path", "positions"), "file_path")
+        .join(positions, "file_path")
     )
     # Records are split at LF, so CRLF leaves a CR at the end of the last field or alone on a blank line.
     line_end = F.lit("\r")

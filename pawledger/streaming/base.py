@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pawledger.schema import TABLE_SCHEMAS
+from pawledger.session import defaults
 from pawledger.storage.batches import BatchTable, MergeRule
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State in RocksDB, of which each batch saves only its changes. The session's own settings come first.
+_STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 # In a stream the current time is that of the batch. Spark records it, so a redelivered batch has the same.
 _BATCH_TIME = "batch_time"
@@ -92,13 +98,8 @@ class AggregatingJob(StreamJob):
 
     def start(self, source_path: str, files_per_batch: int, interval: str | None = None) -> StreamingQuery:
         # A query takes a copy of the session's settings as it starts.
-        if self.spark.conf.get(_STATE_STORE_SETTING, None):
+        with defaults(self.spark, _STATE_STORE_DEFAULTS):
             return super().start(source_path, files_per_batch, interval)
-        self.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            return super().start(source_path, files_per_batch, interval)
-        finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return self.aggregate(stream.withColumn(_BATCH_TIME, F.current_timestamp()))
