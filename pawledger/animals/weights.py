@@ -57,7 +57,8 @@ def implausible_weights(notices: DataFrame, factor: float = 10, min_peers: int =
     published mean. `suggested_kg` reads a comma as the decimal point, or else the number as grams,
     if that gives a plausible weight.
     """
-    weighed = cases(notices).withColumns({"age_group": age_group(), "kg": weight_kg()}).filter(F.isnotnull("kg"))
+    parsed = cases(notices).withColumns({"age_group": age_group(), "kg": weight_kg()})
+    weighed = materialize(parsed.select(NOTICE_KEY, *_PEERS, "weight", "kg"), "weights").filter(F.isnotnull("kg"))
     medians = (
         with_positions(weighed.groupBy(*_PEERS, "kg").count(), _PEERS, "kg", "count")
         .filter(F.col("observations") >= min_peers)

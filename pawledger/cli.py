@@ -17,6 +17,7 @@ from pawledger.cleaning.quarantine import rejects
 from pawledger.cleaning.yearly import replace_year, store_by_year
 from pawledger.ingest import deliveries, page_log
 from pawledger.ingest.collector import collect_to_csv
+from pawledger.ingest.raw_table import RawTable
 from pawledger.marts import publishing
 from pawledger.marts.definitions import TABLE_PREFIX
 from pawledger.plans.runs import Layout, RunFailed, run_from_csv, run_from_pages
@@ -70,6 +71,14 @@ def _collect(spark: SparkSession, options: Options) -> None:
     print(collect_to_csv(_pages(spark, options), options.raw, options.target_mb, options.byte_order_mark))
 
 
+def _append(spark: SparkSession, options: Options) -> None:
+    """Add the notices of freshly landed pages that a stored raw table doesn't hold yet."""
+    table = RawTable(spark, options.table)
+    if options.start_with:
+        table.load(spark.read.parquet(options.start_with))
+    print(f"{table.append_new(_pages(spark, options)).count():,} notices added")
+
+
 def _audit(spark: SparkSession, options: Options) -> None:
     """Show for each run and year of landed pages whether collection was complete."""
     _deliver(page_log.year_completeness(_pages(spark, options)).orderBy("is_complete", *page_log.RUN_YEAR), options)
@@ -174,6 +183,9 @@ def _parser() -> argparse.ArgumentParser:
 
     collecting = command("collect", _collect, pages, raw, volume)
     collecting.add_argument("--byte-order-mark", action="store_true", help="for spreadsheet programs")
+    appending = command("append", _append, pages)
+    appending.add_argument("table", help="folder of the stored raw table")
+    appending.add_argument("--start-with", metavar="NOTICES", help="Parquet notices to begin a new table with")
     command("audit", _audit, pages, result)
     command("profile", _profile, raw, volume, result)
 

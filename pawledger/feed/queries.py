@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pawledger.feed import history, latest, waits
 from pawledger.feed.delays import monthly_delays
 from pawledger.feed.region_counts import RegionCounts
-from pawledger.feed.versions import arrival_batches
+from pawledger.feed.versions import FeedTable, arrival_batches
 from pawledger.sources.tables import read_spread, read_table
 from pawledger.storage.workspace import new_folder
 
@@ -75,7 +75,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "notice_updates")
 
 
-def _after_feed(table: latest.LatestNotices | RegionCounts | history.StateHistory, updates: DataFrame) -> DataFrame:
+def _after_feed(table: FeedTable, updates: DataFrame) -> DataFrame:
     for batch_id, batch in enumerate(arrival_batches(updates, _BATCHES)):
         table.apply(batch_id, batch)
     return table.read()

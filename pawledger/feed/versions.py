@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import pairwise
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,16 @@ VERSION_ORDER = ("changed_at", "update_id")
 VERSION_SCHEMA = f"{NOTICE_KEY} string, changed_at timestamp, update_id bigint"
 
 
+class FeedTable(Protocol):
+    """A stored table that the feed keeps current."""
+
+    def apply(self, batch_id: int, updates: DataFrame) -> None:
+        """Merge a batch of the feed. Ids must rise; a batch whose id was applied before changes nothing."""
+
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+
+
 def is_version() -> Column:
     """Whether a message says which notice it belongs to and when it was made."""
     return F.isnotnull(NOTICE_KEY) & F.isnotnull("changed_at")

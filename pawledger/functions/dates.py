@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pawledger.functions.columns import ColumnOrName, as_column, holds
+from pawledger.functions.columns import ColumnOrName, as_column
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -17,20 +17,14 @@ _REAL_DAY = rf"\A(?!0000)(?:[0-9]{{4}}(?:{_ANY_YEARS_DAY})|(?:{_LEAP_YEAR})0229)
 def is_day(name: str) -> Column:
     """Whether the column's text is exactly eight digits that name a day of the years 1 to 9999.
 
-    Nearly every job filters on this, and Spark's date parser is slow. Arithmetic accepts the days
-    that every month has, and a pattern decides the rest. Null is no day.
+    Nearly every job filters on this, and a pattern decides it faster than Spark's date parser. Null is no day.
     """
-    number = f"try_cast({name} AS int)"
-    in_every_month = F.expr(
-        f"octet_length({name}) = 8 AND {number} >= 10000000"
-        f" AND ({number} - 101) % 10000 < 1200 AND ({number} - 1) % 100 < 28"
-    )
-    return holds(in_every_month | F.col(name).rlike(_REAL_DAY))
+    return F.isnotnull(name) & F.col(name).rlike(_REAL_DAY)
 
 
 def day_of(name: str) -> Column:
     """The date in a column that has passed `is_day`. For other text the result means nothing."""
-    return F.expr(f"try_cast(concat_ws('-', substr({name}, 1, 4), substr({name}, 5, 2), substr({name}, 7, 2)) AS date)")
+    return F.concat_ws("-", F.substring(name, 1, 4), F.substring(name, 5, 2), F.substring(name, 7, 2)).try_cast("date")
 
 
 def parse_day(name: str) -> Column:

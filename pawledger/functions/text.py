@@ -43,3 +43,8 @@ def terms(text: ColumnOrName) -> Column:
     """
     folded = F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
     return F.regexp_extract_all(folded, F.lit("[가-힣a-z]+"), 0)
+
+
+def adjacent_pairs(words: ColumnOrName) -> Column:
+    """Each two consecutive words of an array, joined by a space."""
+    return F.regexp_extract_all(F.array_join(words, " "), F.lit(r"(?<![^ ])(?=([^ ]+ [^ ]+))"), 1)

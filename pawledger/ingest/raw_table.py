@@ -9,12 +9,14 @@ from pawledger.operators.dedup import first_per_key
 from pawledger.schema import NOTICE_KEY, NOTICE_SCHEMA
 from pawledger.sources.pages import page_records
 from pawledger.storage.batches import BatchTable
+from pawledger.storage.workspace import materialize, scratch_scope
 
 
 class RawTable:
     """An append-only table of raw notices; `page_id` tells which page brought a row, if any."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._table = BatchTable(spark, path, f"page_id bigint, {NOTICE_SCHEMA}")
 
     def load(self, notices: DataFrame) -> None:
@@ -24,13 +26,14 @@ class RawTable:
     def append_new(self, pages: DataFrame) -> DataFrame:
         """Add the first record of each notice that the table lacks, and return the rows added.
 
-        Only the key column of the stored table is read, and none of its files is rewritten.
-        Offering the same pages again, also after a stop, adds nothing twice.
+        Only the key column of the stored table is read, a small delivery doesn't make Spark shuffle
+        it, and no file is rewritten. Offering the same pages again, also after a stop, adds nothing twice.
         """
         records = page_records(pages).filter(F.isnotnull(NOTICE_KEY)).drop("run_id", "request_year", "page_no")
-        offered = first_per_key(records, [NOTICE_KEY], ["page_id", "record_no"])
-        held = self._table.read().select(NOTICE_KEY).distinct()
-        return self._table.add(self._table.next_batch_id(), offered.join(held, NOTICE_KEY, "left_anti"))
+        with scratch_scope(self._spark):
+            offered = materialize(first_per_key(records, [NOTICE_KEY], ["page_id", "record_no"]), "offered-notices")
+            held = self._table.lookup(offered.select(NOTICE_KEY)).select(NOTICE_KEY).distinct()
+            return self._table.add(self._table.next_batch_id(), offered.join(held, NOTICE_KEY, "left_anti"))
 
     def read(self) -> DataFrame:
         """All stored rows."""

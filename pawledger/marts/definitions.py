@@ -54,8 +54,10 @@ class Mart:
         return self._in_order(shown.select(*self.keys, F.col("total_cases").alias(self.count), *figures))
 
     def store(self, cleaned: DataFrame, path: str) -> DataFrame:
-        """Write the mart to its own Parquet folder, in place of earlier output, and return it."""
-        return self._in_order(replace_parquet(self.build(cleaned), path))
+        """Write the mart to its own Parquet folder, in place of earlier output, and return it in order."""
+        stored = replace_parquet(self.build(cleaned), path)
+        reads_as_written = len(stored.inputFiles()) == stored.rdd.getNumPartitions() == 1
+        return stored if reads_as_written else self._in_order(stored)
 
     def _in_order(self, rows: DataFrame) -> DataFrame:
         rank = [F.expr(self.ranked_by)] if self.ranked_by else []

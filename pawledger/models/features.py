@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pawledger.cleaning.backfill import backfilled_columns
 from pawledger.functions.dates import is_day
 from pawledger.functions.notice import age_group, age_years, found_on, is_mixed_breed, weight_kg
-from pawledger.functions.text import terms
+from pawledger.functions.text import adjacent_pairs, terms
 from pawledger.schema import NOTICE_COLUMNS, NOTICE_KEY
 
 FIRST_SCORED_YEAR = 2025
@@ -65,6 +65,5 @@ def intake_tokens(**more_facts: Column) -> Column:
         **more_facts,
     }
     words = terms("specialmark")
-    word_pairs = F.regexp_extract_all(F.array_join(words, " "), F.lit(r"(?<![^ ])(?=([^ ]+ [^ ]+))"), 1)
     named_facts = F.array(*(F.concat_ws("", F.lit(f"{name}="), fact) for name, fact in facts.items()))
-    return F.concat(named_facts, words, word_pairs)
+    return F.concat(named_facts, words, adjacent_pairs(words))

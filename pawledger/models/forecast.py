@@ -18,7 +18,7 @@ from pawledger.storage.workspace import materialize
 
 HOLIDAY_KINDS = ("festival", "holiday", "vacation")
 
-# A month with less than this share of the busiest month's rows was not collected: its rows have mistyped dates.
+# A month with less than this share of a usual recent month's rows was not collected: its dates are mistyped.
 _MIN_MONTH_SHARE = 0.1
 
 
@@ -57,7 +57,8 @@ def forecast_intake(
 
 def _national_forecast(past: DataFrame, holidays: DataFrame, year: int) -> DataFrame:
     monthly = past.groupBy("month_start").agg(F.sum("cases").alias("cases"))
-    collected_days = monthly.filter(F.col("cases") >= overall(monthly, F.max("cases")) * _MIN_MONTH_SHARE).select(
+    usual = overall(monthly.orderBy(F.desc("month_start")).limit(12), F.median("cases"))
+    collected_days = monthly.filter(F.col("cases") >= usual * _MIN_MONTH_SHARE).select(
         F.explode(each_day("month_start", F.last_day("month_start"))).alias("found_on")
     )
     counts = past.groupBy("found_on").agg(F.sum("cases").alias("label"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.ml.classification import LogisticRegression
@@ -19,6 +20,7 @@ from pawledger.functions.text import terms
 from pawledger.models.features import FIRST_SCORED_YEAR, intake_tokens, unambiguous_notices
 from pawledger.models.token_model import TokenModel, apply_stored_model
 from pawledger.schema import CONTACT_COLUMNS, NOTICE_COLUMNS, NOTICE_KEY
+from pawledger.storage.files import Folder
 from pawledger.storage.workspace import materialize
 from pawledger.vocabulary import ADOPTION, OTHER_OUTCOME, OUTCOMES
 
@@ -37,7 +39,7 @@ def adoption_chances(notices: DataFrame, model_path: str, first_scored_year: int
     """Each later notice's chance of adoption, learnt from the closed notices of the years before.
 
     `adopted` is the true outcome, null while the case is open. Without anything to learn from, all
-    chances are even.
+    chances are even. Their `chance_quality` is logged, and kept with the model in `quality.json`.
     """
     adopted = F.when(is_closed(), has_outcome(ADOPTION))
     examples = unambiguous_notices(notices).select(
@@ -50,7 +52,9 @@ def adoption_chances(notices: DataFrame, model_path: str, first_scored_year: int
     scored = _learn_and_score(_ADOPTION, examples, model_path, first_scored_year)
     chance = F.get(vector_to_array("probability"), 1) if "probability" in scored.columns else F.lit(0.5)
     chances = materialize(scored.select(NOTICE_KEY, "adopted", chance.alias("adoption_chance")), "adoption-chances")
-    log.info("adoption model from %d on: %s", first_scored_year, chance_quality(chances).first().asDict())
+    quality = json.dumps({"first_scored_year": first_scored_year, **chance_quality(chances).first().asDict()})
+    Folder(notices.sparkSession, model_path).add_text("quality.json", quality)
+    log.info("adoption model: %s", quality)
     return chances
 
 

@@ -12,12 +12,16 @@ from pawledger.storage.files import Folder
 
 @dataclass(frozen=True)
 class Entry:
-    """One event: a step 'started', 'finished' or 'failed', or the run 'completed'."""
+    """One event: a step 'started', 'finished' or 'failed', or the run 'completed'.
+
+    `source` identifies the input from which a step was finished.
+    """
 
     attempt: int
     event: str
     step: str | None = None
     rows: int | None = None
+    source: str | None = None
     error: str | None = None
 
 
@@ -37,12 +41,12 @@ class Journal:
         """The number of the attempt that would follow those on record."""
         return max((entry.attempt for entry in self.entries), default=0) + 1
 
-    def finished(self, steps: list[str]) -> dict[str, Entry]:
-        """The 'finished' entries that still stand. Starting a step voids its own and all later steps'."""
+    def finished(self, steps: list[str], source: str | None) -> dict[str, Entry]:
+        """The 'finished' entries that stand for this input. Starting a step voids its own and all later steps'."""
         standing: dict[str, Entry] = {}
         for entry in self.entries:
             if entry.event == "started":
                 standing = {name: standing[name] for name in steps[: steps.index(entry.step)] if name in standing}
-            elif entry.event == "finished":
+            elif entry.event == "finished" and entry.source == source:
                 standing[entry.step] = entry
         return standing

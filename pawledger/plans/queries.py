@@ -5,15 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.marts.publishing import long_form
-from pawledger.plans.runs import Layout, run_from_csv
-from pawledger.sources.csv_folder import land_csv_files
+from pawledger.plans.runs import run_from_texts
 from pawledger.sources.tables import read_spread
 from pawledger.storage.workspace import new_folder
 
 
 def run_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and clean the CSV files, publish all six marts, and list every published figure."""
-    output = new_folder(spark, "run")
-    raw_path = Layout(output).raw
-    land_csv_files(read_spread(spark, data_dir, "csv_files"), raw_path)
-    return long_form(run_from_csv(spark, raw_path, output))
+    return long_form(run_from_texts(read_spread(spark, data_dir, "csv_files"), new_folder(spark, "run")))

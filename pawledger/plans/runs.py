@@ -1,4 +1,4 @@
-"""The two entry points: a full run from raw CSV, and a restartable run from landed pages."""
+"""The entry points: a full run from raw CSV, and a restartable run from landed pages."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pawledger.cleaning.clean import clean
 from pawledger.ingest.collector import collect_to_csv
@@ -16,7 +17,7 @@ from pawledger.marts.definitions import MARTS, Mart
 from pawledger.marts.publishing import publish
 from pawledger.plans.journal import Entry, Journal
 from pawledger.schema import NOTICE_SCHEMA
-from pawledger.sources.csv_folder import read_csv_folder, read_notices_csv
+from pawledger.sources.csv_folder import land_csv_files, read_csv_folder, read_notices_csv
 from pawledger.sources.tables import empty_table, literal_table
 from pawledger.storage.files import Folder
 from pawledger.storage.outputs import replace_parquet
@@ -60,13 +61,27 @@ def run_from_csv(spark: SparkSession, raw_path: str, output: str, database: str
         return publish(cleaned, layout.marts, database)
 
 
+def run_from_texts(files: DataFrame, output: str, database: str | None = None) -> dict[str, DataFrame]:
+    """Like `run_from_csv`, for files that a table holds as `csv_text`. They are landed under `output` first."""
+    raw_path = Layout(output).raw
+    with _step("landing"):
+        land_csv_files(files, raw_path)
+    return run_from_csv(files.sparkSession, raw_path, output, database)
+
+
 def run_from_pages(pages: DataFrame, output: str) -> DataFrame:
     """Collect, clean and build the marts, or finish doing so if an earlier attempt stopped.
 
-    One output location serves one delivery of pages. Returns the report of `run_steps`.
+    If other pages have landed since, the run starts over. Returns the report of `run_steps`.
     """
     layout = Layout(output)
-    return run_steps(pages.sparkSession, steps_from_pages(pages, layout), layout.journal)
+    return run_steps(pages.sparkSession, steps_from_pages(pages, layout), layout.journal, fingerprint(pages))
+
+
+def fingerprint(pages: DataFrame) -> str:
+    """Text that changes when requests are added or replaced. The responses themselves are not read."""
+    count, digest = pages.agg(F.count("*"), F.bit_xor(F.xxhash64("page_id", "fetched_at"))).first()
+    return f"{count} pages, digest {digest}"
 
 
 def steps_from_pages(pages: DataFrame, layout: Layout) -> list[Step]:
@@ -88,17 +103,18 @@ def steps_from_pages(pages: DataFrame, layout: Layout) -> list[Step]:
     ]
 
 
-def run_steps(spark: SparkSession, steps: Sequence[Step], journal_path: str) -> DataFrame:
+def run_steps(spark: SparkSession, steps: Sequence[Step], journal_path: str, source: str | None = None) -> DataFrame:
     """Run the steps in order, beginning with the first that is not finished.
 
-    A step is finished if the journal says so and its output is still complete; half-written output
-    is replaced. Returns, per step, the attempt that finished it and its rows, or raises `RunFailed`.
+    A step is finished if the journal says so for the same `source`, and its output is still
+    complete; half-written output is replaced. Returns, per step, the attempt that finished it and
+    its rows, or raises `RunFailed`.
     """
     journal = Journal(spark, journal_path)
     attempt = journal.next_attempt()
     names = [step.name for step in steps]
     for step in steps:
-        rows_of = {name: entry.rows for name, entry in journal.finished(names).items()}
+        rows_of = {name: entry.rows for name, entry in journal.finished(names, source).items()}
         # A step without rows may have had nothing to write.
         if step.name in rows_of and (rows_of[step.name] == 0 or Folder(spark, step.output).is_complete()):
             continue
@@ -109,10 +125,10 @@ def run_steps(spark: SparkSession, steps: Sequence[Step], journal_path: str) ->
         except RunFailed as failure:
             journal.record(Entry(attempt, "failed", step.name, error=str(failure.__cause__)))
             raise
-        journal.record(Entry(attempt, "finished", step.name, rows))
+        journal.record(Entry(attempt, "finished", step.name, rows, source))
     journal.record(Entry(attempt, "completed"))
 
-    finished = journal.finished(names)
+    finished = journal.finished(names, source)
     report = [(number, name, finished[name].attempt, finished[name].rows) for number, name in enumerate(names, start=1)]
     return literal_table(spark, report, "step_no int, step_name string, finished_in_attempt int, row_count bigint")
 

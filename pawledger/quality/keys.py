@@ -72,9 +72,10 @@ def serial_gaps(notices: DataFrame) -> DataFrame:
     Serials are gathered in blocks of fixed width, and only each block's highest is passed on to the
     next block, so a series of any length is shared among many tasks.
     """
-    numbered = notices.filter(F.col("noticeno").rlike(r"(?s).-[0-9]{1,9}\z")).select(
-        F.regexp_replace("noticeno", r"-[0-9]+\z", "").alias("series"),
-        F.substring_index("noticeno", "-", -1).try_cast("bigint").alias("serial"),
+    digits = F.substring_index("noticeno", "-", -1)
+    series = F.left("noticeno", F.length("noticeno") - F.length(digits) - 1)
+    numbered = notices.filter(digits.rlike(r"\A[0-9]{1,9}\z") & all_filled(series)).select(
+        series.alias("series"), digits.try_cast("bigint").alias("serial")
     )
     blocks = numbered.groupBy("series", F.floor(F.col("serial") / _SERIALS_PER_BLOCK).alias("block")).agg(
         F.sort_array(F.collect_set("serial")).alias("serials")

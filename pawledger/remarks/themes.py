@@ -1,73 +1,93 @@
-"""Recurring themes in the remarks, found without a keyword list."""
+"""Recurring themes in the remarks, found without a keyword list.
+
+A remark is a short list of unrelated observations, such as "red collar, matted coat". Words that
+merely share a remark therefore say little, and topic models blend them arbitrarily. Words that
+keep standing next to each other do belong together: "red", "blue", "collar", "wears", "harness".
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.cleaning.clean import cases
+from pawledger.functions.labels import classify
 from pawledger.functions.numbers import percent
 from pawledger.functions.outcomes import outcome_counts, outcome_rates, summed_counts
-from pawledger.functions.text import terms
-from pawledger.operators.ranking import overall, top_k_per_group
+from pawledger.functions.text import adjacent_pairs, terms
+from pawledger.operators.components import connected_components
+from pawledger.operators.joins import join_lookup
+from pawledger.operators.ranking import top_k_per_group
 from pawledger.storage.workspace import materialize
-from pawledger.vocabulary import OUTCOMES
-
-# Words that only hold a phrase together: "has", "has not", "does", "not", "very", "much", "severe",
-# "suspected", "rather", "while", and the counter for examinations.
-FILLER_WORDS = ("있음", "있었음", "없음", "함", "안", "매우", "많음", "심함", "의심", "편", "중", "채", "차")
+from pawledger.vocabulary import OUTCOMES, TRAIT_KEYWORDS
 
-# The model holds a weight per theme and word and is broadcast, so the vocabulary's size is fixed.
-MAX_VOCABULARY = 20_000
+# Words that only hold a phrase together: "has", "had", "has not", "does", "not", "very", "slightly",
+# "much", "severe", "suspected", "rather", and three for "while".
+FILLER_WORDS = ("있음", "있었음", "없음", "함", "안", "매우", "조금", "많음", "심함", "의심", "편", "중", "채", "때")
 
 
-def find_themes(notices: DataFrame, themes: int = 8, words_per_theme: int = 8, min_word_cases: int = 5) -> DataFrame:
-    """One row per theme, with the words that set it apart, its cases and their outcome rates.
+def find_themes(notices: DataFrame, min_share: float = 0.002, min_cases: int = 5, words_shown: int = 8) -> DataFrame:
+    """One row per theme, named by its commonest word, with its words, cases and outcome rates.
 
-    Themes come from latent Dirichlet allocation over the distinct sets of words, so a remark that
-    was pasted a million times weighs no more in them than any other. Every case counts once, under
-    its strongest theme; cases without a usable word form the row with a null `topic_no`.
+    Words count if at least `min_cases` and `min_share` of all cases have them. Two are in one theme
+    if they are neighbours in most cases of the rarer one, directly or through a chain. A case counts
+    once for each theme that it mentions. `known_trait` is null if the trait keywords miss the theme.
     """
-    words = F.sort_array(F.array_except(terms("specialmark"), F.lit(list(FILLER_WORDS))))
-    remarks = materialize(cases(notices).groupBy(words.alias("words")).agg(*outcome_counts(OUTCOMES)), "word-sets")
-    frequent = _word_counts(remarks).filter(F.col("cases") >= min_word_cases).orderBy(F.desc("cases"), "word")
-    vocabulary = [row.word for row in frequent.limit(MAX_VOCABULARY).collect()]
-    assigned = materialize(_with_strongest_theme(remarks, vocabulary, themes), "themed-remarks")
+    remarks = materialize(_distinct_remarks(notices), "distinct-remarks")
+    all_cases = remarks.agg(F.sum("total_cases")).first()[0] or 0
+    enough = max(min_cases, min_share * all_cases)
 
-    share = percent("total_cases", overall(assigned, F.sum("total_cases")))
+    mentions = remarks.withColumn("word", F.explode(F.array_distinct("words"))).drop("words")
+    counts = mentions.groupBy("word").agg(F.sum("total_cases").alias("word_cases"))
+    words = materialize(counts.filter(F.col("word_cases") >= enough), "frequent-words")
+    groups = connected_components(_close_neighbours(remarks, words, enough)).withColumnRenamed("node", "word")
+    themed = materialize(
+        words.join(groups, "word", "left").select(*words.columns, F.coalesce("component", "word").alias("theme")),
+        "themed-words",
+    )
     return (
-        assigned.groupBy("topic_no")
+        join_lookup(mentions, themed.select("word", "theme"), ["word"])
+        .drop("word")
+        .distinct()
+        .groupBy("theme")
         .agg(*summed_counts(OUTCOMES))
-        .join(_telling_words(assigned, words_per_theme), "topic_no", "left")
-        .select("topic_no", "top_words", "total_cases", share.alias("case_share"), *outcome_rates(OUTCOMES))
+        .join(_leading_words(themed, words_shown), "theme")
+        .select(
+            F.get("leading", 0).alias("topic"),
+            F.array_join("leading", ", ").alias("top_words"),
+            classify(F.array_join("leading", " "), TRAIT_KEYWORDS).alias("known_trait"),
+            "total_cases",
+            percent("total_cases", F.lit(all_cases)).alias("case_share"),
+            *outcome_rates(OUTCOMES),
+        )
     )
 
 
-def _word_counts(remarks: DataFrame, *keys: str) -> DataFrame:
-    mentions = remarks.withColumn("word", F.explode("words"))
-    return mentions.groupBy(*keys, "word").agg(F.sum("total_cases").alias("cases"))
+def _distinct_remarks(notices: DataFrame) -> DataFrame:
+    """Each remark once, with its counts and its words in order. The ids are settled by storing the rows."""
+    words = F.filter(terms("specialmark"), lambda word: ~word.isin(*FILLER_WORDS))
+    remarks = cases(notices).groupBy("specialmark").agg(*outcome_counts(OUTCOMES))
+    return remarks.withColumns({"remark_id": F.monotonically_increasing_id(), "words": words}).drop("specialmark")
 
 
-def _with_strongest_theme(remarks: DataFrame, vocabulary: list[str], themes: int) -> DataFrame:
-    if not vocabulary:
-        return remarks.withColumn("topic_no", F.lit(None).cast("int"))
-    documents = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(remarks)
-    learner = LDA(
-        k=themes, seed=1, maxIter=20, subsamplingRate=0.25, learningOffset=1.0, optimizeDocConcentration=False
+def _close_neighbours(remarks: DataFrame, words: DataFrame, enough: float) -> DataFrame:
+    """The pairs of frequent words that follow each other in more than half of the rarer one's cases."""
+    pairs = (
+        remarks.withColumn("pair", F.explode(F.array_distinct(adjacent_pairs("words"))))
+        .groupBy("pair")
+        .agg(F.sum("total_cases").alias("pair_cases"))
+        .filter(F.col("pair_cases") * 2 > enough)
+        .withColumns({"first": F.substring_index("pair", " ", 1), "second": F.substring_index("pair", " ", -1)})
+    )
+    return (
+        pairs.join(words.toDF("first", "first_cases"), "first")
+        .join(words.toDF("second", "second_cases"), "second")
+        .filter(F.col("pair_cases") * 2 > F.least("first_cases", "second_cases"))
+        .select("first", "second")
     )
-    mix = F.col("mix")
-    strongest = F.when(F.array_max(mix) > 0, F.array_position(mix, F.array_max(mix))).cast("int")
-    mixes = learner.fit(documents).transform(documents).withColumn("mix", vector_to_array("topicDistribution"))
-    return mixes.select(*remarks.columns, strongest.alias("topic_no"))
 
 
-def _telling_words(assigned: DataFrame, count: int) -> DataFrame:
-    """Each theme's best words, by their cases in the theme times the share of their cases that it has."""
-    exclusiveness = F.col("cases") / F.sum("cases").over(Window.partitionBy("word"))
-    scored = _word_counts(assigned, "topic_no").withColumn("score", F.col("cases") * exclusiveness)
+def _leading_words(themed: DataFrame, count: int) -> DataFrame:
+    best = top_k_per_group(themed, ["theme"], [F.desc("word_cases"), "word"], count)
     ranked = F.sort_array(F.collect_list(F.struct("rank_no", "word")))
-    best = top_k_per_group(scored, ["topic_no"], [F.desc("score"), "word"], count)
-    return best.groupBy("topic_no").agg(F.array_join(ranked["word"], ", ").alias("top_words"))
+    return best.groupBy("theme").agg(ranked["word"].alias("leading"))

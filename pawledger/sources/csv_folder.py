@@ -23,8 +23,9 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Reading a file as lines is several times the work, and takes a few more stages.
-_SPLIT_COST = 4
+# Reading a file as lines is about three times the work. It pays for a large file that also exceeds
+# two of the shares that the cores would get of the whole folder.
+_TOLERATED_SHARES = 2
 _MIN_SPLIT_BYTES = 128 * 1024 * 1024
 
 # The paths and column positions of so many files take about 150 MB. With more, the records are shuffled.
@@ -58,7 +59,8 @@ def read_csv_folder(spark: SparkSession, path: str, split_above_bytes: int | Non
     summary = layouts.agg(F.count("*"), F.max("width"), F.sum(size), F.max(size), F.max(F.when(~regular, size)))
     files, width, total_size, largest, largest_irregular = (value or 0 for value in summary.first())
     if split_above_bytes is None:
-        split_above_bytes = max(_MIN_SPLIT_BYTES, _SPLIT_COST * total_size // spark.sparkContext.defaultParallelism)
+        fair_share = total_size // spark.sparkContext.defaultParallelism
+        split_above_bytes = max(_MIN_SPLIT_BYTES, _TOLERATED_SHARES * fair_share)
 
     fits_one_task = regular & (size <= split_above_bytes)
     positions = layouts.filter(fits_one_task).select("file_path", "positions")

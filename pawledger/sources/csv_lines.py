@@ -17,6 +17,8 @@ from pawledger.storage.workspace import materialize
 # Where a line stands in its file: the first byte of the block that a task read, then its place in that.
 LINE_ORDER = ("block", "line_no")
 
+_LINES_PER_STRETCH = 10_000
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per `line` of the files in a folder or glob, with any partition columns. A CR stays on its line."""
@@ -83,20 +85,23 @@ def _with_group(lines: DataFrame) -> DataFrame:
 
     A quote that is never closed takes no further lines with it, so a broken file forms no endless group.
     """
-    # Both counts below must see the same blocks, which two scans of the files would not guarantee.
-    lines = materialize(lines.withColumn("turn", has_open_quote("line").cast("int")), "csv-lines")
+    counted = lines.withColumns(
+        {"turn": has_open_quote("line").cast("int"), "stretch": F.expr(f"line_no div {_LINES_PER_STRETCH}")}
+    )
+    # Both sums below must see the same blocks, which two scans of the files would not guarantee.
+    lines = materialize(counted, "csv-lines")
+    stretch = ["file_path", "block", "stretch"]
     file = Window.partitionBy("file_path")
-    blocks = (
-        lines.groupBy("file_path", "block")
-        .agg(F.sum("turn").alias("block_turns"))
-        .withColumn("earlier_turns", F.sum("block_turns").over(file.orderBy("block")) - F.col("block_turns"))
-        .withColumn("file_turns", F.sum("block_turns").over(file))
+    totals = (
+        lines.groupBy(*stretch)
+        .agg(F.sum("turn").alias("own_turns"))
+        .withColumn("earlier_turns", F.sum("own_turns").over(file.orderBy("block", "stretch")) - F.col("own_turns"))
+        .withColumn("file_turns", F.sum("own_turns").over(file))
     )
-    in_block = Window.partitionBy("file_path", "block").orderBy("line_no")
-    turns = F.col("earlier_turns") + F.col("turns_in_block")
+    turns = F.col("earlier_turns") + F.col("turns_in_stretch")
     ends_in_quotes = (turns.bitwiseAND(1) == 1) & (turns < F.col("file_turns"))
     return (
-        lines.withColumn("turns_in_block", F.sum("turn").over(in_block))
-        .join(blocks, ["file_path", "block"])
+        lines.withColumn("turns_in_stretch", F.sum("turn").over(Window.partitionBy(*stretch).orderBy("line_no")))
+        .join(totals, stretch)
         .withColumn("group", F.when((F.col("turn") == 1) | ends_in_quotes, F.ceil(turns / 2)))
     )

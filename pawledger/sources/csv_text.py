@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.functions.columns import ColumnOrName, as_column, computed_once
+from pawledger.functions.columns import ColumnOrName, as_column, computed_once, holds
 from pawledger.functions.text import empty_to_null
 from pawledger.schema import NOTICE_COLUMNS
 
@@ -22,6 +22,8 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _RECORD = rf'(?:\A{BYTE_ORDER_MARK}|(?!\A{BYTE_ORDER_MARK}))((?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++)'
 _FIELD = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)[^,]*+'
 
+_LARGE_TEXT_BYTES = 8 * 1024 * 1024
+
 
 def split_fields(record: ColumnOrName) -> Column:
     """The fields of one record as an array, without their outer quotes. Inner ones are still doubled."""
@@ -55,14 +57,20 @@ def with_header(files: DataFrame, text: str) -> DataFrame:
     return files.withColumn("header", header_names(text)).withColumn("positions", column_positions("header"))
 
 
-def csv_records(files: DataFrame) -> DataFrame:
+def csv_records(files: DataFrame, spread_above_bytes: int = _LARGE_TEXT_BYTES) -> DataFrame:
     """One row per `record` of `csv_text`, with the file's other columns and those of `with_header`.
 
-    Each file also has one row with a null `record`, which stands for its header.
+    Each file also has one row with a null `record`, which stands for its header. The records of a
+    text above `spread_above_bytes` are dealt out to all tasks; no others are shuffled.
     """
-    texts = F.regexp_extract_all("csv_text", F.lit(_RECORD), 1)
-    numbered = with_header(files, "csv_text").select("*", F.posexplode_outer(texts).alias("record_no", "record"))
-    return numbered.withColumn("record", F.when(F.col("record_no") > 0, F.col("record"))).drop("csv_text", "record_no")
+    records = F.posexplode_outer(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1)).alias("record_no", "record")
+    is_large = holds(F.octet_length("csv_text") > spread_above_bytes)
+    ordinary, large = (
+        with_header(files.filter(chosen), "csv_text").select("*", records).drop("csv_text")
+        for chosen in (~is_large, is_large)
+    )
+    numbered = ordinary.unionByName(large.repartition("record_no"))
+    return numbered.withColumn("record", F.when(F.col("record_no") > 0, F.col("record"))).drop("record_no")
 
 
 def notices_of_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

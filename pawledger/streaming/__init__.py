@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-Nothing bounds how late a message can be, so no job sets a watermark, which would drop rows. The
-stored results are the same for any order of arrival and any split into batches.
+Nothing bounds how late a message can be, so no job sets a watermark, which would drop rows. Apart
+from counts by month of arrival, results are the same for any order and any split into batches.
 """

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from pawledger.sources.tables import read_tables
+from pawledger.streaming import upkeep
 from pawledger.streaming.alerts import FailedAdoptions, OverdueAlerts
 from pawledger.streaming.base import StreamJob
 from pawledger.streaming.counts import DailyIntake, ShelterCensus, WeeklyOutcomes
@@ -29,4 +30,7 @@ JOBS: dict[str, JobFactory] = {
     "shelter_census": _factory(ShelterCensus, "shelters"),
     "overdue_alerts": _factory(OverdueAlerts),
     "failed_adoptions": _factory(FailedAdoptions),
+    "latest_notices": _factory(upkeep.latest_notices, "notices"),
+    "state_history": _factory(upkeep.state_history),
+    "region_counts": _factory(upkeep.region_counts),
 }

@@ -15,12 +15,12 @@ from pawledger.streaming.base import StreamJob
 def replay(job: StreamJob, table_path: str, batches: int = 3) -> DataFrame:
     """Stream a whole Parquet table through the job in about `batches` batches, and return the result.
 
-    Batches consist of whole files. A table with enough files is read in place; one with fewer is
+    Batches consist of whole files. A folder with enough files is read in place; anything else is
     first copied into more of them. The copy stays with the job, so a stopped replay can be resumed.
     """
     table = job.spark.read.parquet(table_path)
     files = len(table.inputFiles())
-    if files >= batches:
+    if files >= batches and not Folder(job.spark, table_path).is_file():
         return job.catch_up(table_path, math.ceil(files / batches))
     copy = Folder(job.spark, posixpath.join(job.path, "replayed"))
     if not copy.is_complete():

@@ -52,10 +52,11 @@ def test_profile_shows_the_ids_that_inference_would_damage(spark, run, raw, tmp_
     assert values(damaged, "column_name", "row_count", "column_count") == [("desertionno", 2, 22)]
 
 
-def test_audit_and_collect_read_page_files(run, tmp_path):
+def test_audit_collect_and_append_read_page_files(run, tmp_path):
     (tmp_path / "2024_1.json").write_text(json.dumps(json.loads(envelope({"item": {"desertionNo": "01"}})), indent=2))
     assert "short|" in run("audit", tmp_path, "--json-page-size", 10)
     assert "misses the target of 100 MB" in run("collect", tmp_path, tmp_path / "raw", "--json-page-size", 10)
+    assert run("append", tmp_path, tmp_path / "table", "--json-page-size", 10) == "1 notices added\n"
 
 
 def test_query_saves_its_whole_result(spark, run, tmp_path, small_data):

@@ -9,7 +9,7 @@ from pawledger.ingest.deliveries import check_volume, folder_sizes, profile_reco
 from pawledger.schema import NOTICE_COLUMNS, SOURCE_NAMES
 from pawledger.sources.csv_folder import read_csv_folder, read_notices_csv, write_notices_csv
 from pawledger.sources.csv_lines import read_csv_records
-from pawledger.sources.csv_text import BYTE_ORDER_MARK, csv_notices
+from pawledger.sources.csv_text import BYTE_ORDER_MARK, csv_records, notices_of_records
 from tests.awkward import awkward_tables
 from tests.building import csv_file, csv_text, notice, table, values
 from tests.comparing import assert_matches_statement, assert_same_rows
@@ -42,16 +42,18 @@ def two_layouts(tmp_path):
     return notices, texts
 
 
-def test_files_held_in_a_table(spark, two_layouts):
+@pytest.mark.parametrize("spread_above_bytes", [10**9, 10_000], ids=["none spread", "one spread"])
+def test_files_held_in_a_table(spark, two_layouts, spread_above_bytes):
     notices, texts = two_layouts
     files = table(spark, "csv_files", [csv_file(*numbered) for numbered in enumerate([*texts, "", BYTE_ORDER_MARK])])
-    assert_same_rows(csv_notices(files).collect(), as_rows(notices))
+    assert_same_rows(notices_of_records(csv_records(files, spread_above_bytes)).collect(), as_rows(notices))
 
 
 @pytest.mark.parametrize("split_above_bytes", [None, 10_000, 0], ids=["none split", "one split", "both split"])
 def test_files_in_a_folder_with_blocks_that_end_inside_values(
-    spark, tmp_path, set_option, two_layouts, split_above_bytes
+    spark, tmp_path, set_option, monkeypatch, two_layouts, split_above_bytes
 ):
+    monkeypatch.setattr("pawledger.sources.csv_lines._LINES_PER_STRETCH", 7)
     set_option("spark.sql.files.maxPartitionBytes", 1_500)
     notices, _ = two_layouts
     assert_same_rows(read_csv_folder(spark, f"{tmp_path}/*.csv", split_above_bytes).collect(), as_rows(notices))

@@ -1,5 +1,6 @@
 """Models against held-out years and against fits worked out by brute force."""
 
+import json
 import math
 from collections import Counter
 from random import Random
@@ -102,6 +103,15 @@ def test_the_year_to_be_forecast_does_not_leak(spark, awkward_data):
     assert_same_rows(with_it, without_it)
 
 
+def test_neither_a_mass_rescue_nor_a_mistyped_year_distorts_other_months(spark):
+    days = [f"{day:%Y%m%d}" for day in pd.date_range("2024-01-01", "2024-12-31")] + ["20240301"] * 500 + ["20140601"]
+    notices = table(spark, "notices", [notice(happendt=day) for day in days])
+    jurisdictions = table(spark, "jurisdictions", [{"orgnm": "가도 나시", "province": "가도"}])
+    forecast = forecast_intake(notices, jurisdictions, table(spark, "holiday_periods", [])).collect()
+    other_months = [row.forecast_cases for row in forecast if row.month_start.month != 3]
+    assert other_months == pytest.approx([30.5] * 11, rel=0.2)
+
+
 def test_segments_explain_most_of_the_spread_between_shelters(spark, large_data):
     shelters = queries.shelter_segments(spark, large_data).toPandas()
     points = shelters.filter(like="_rate")
@@ -156,6 +166,7 @@ def test_chances_exist_with_next_to_nothing_to_learn_from(spark, tmp_path, earli
     rows = [notice("new", happendt="20250101"), *(notice("old", processstate=state) for state in earlier_states)]
     [(_, _, chance)] = values(outcomes.adoption_chances(table(spark, "notices", rows), f"{tmp_path}/model"))
     assert 0 <= chance <= 0.5
+    assert json.loads((tmp_path / "model" / "quality.json").read_text())["closed_cases"] == 0
 
 
 def test_odds_ratios_are_where_the_penalised_likelihood_is_flat(spark, awkward_data):

@@ -49,11 +49,13 @@ def test_all_marts_together_take_one_scan_and_one_shuffle_of_partial_sums(plan,
     assert (text.count("FileScan"), text.count("Exchange"), text.count("HashAggregate")) == (1, 1, 2)
 
 
-def test_cleaning_splits_each_csv_record_once_and_shuffles_nothing(spark, plan, small_data):
+def test_cleaning_splits_each_csv_record_once_and_shuffles_only_large_files(spark, plan, small_data):
     notices = csv_notices(read_table(spark, small_data, "csv_files"))
     text = plan(clean(notices))
     assert text.count("regexp_extract_all") == plan(notices).count("regexp_extract_all")
-    assert "Exchange" not in text and "Python" not in text
+    _, shuffled = text.split("Exchange")
+    assert "octet_length(csv_text" in shuffled and "NOT coalesce" not in shuffled
+    assert "Python" not in text
 
 
 def test_each_page_is_parsed_once(spark, plan, small_data):

@@ -6,10 +6,10 @@ import pytest
 
 from pawledger.marts.definitions import MARTS
 from pawledger.plans.journal import Journal
-from pawledger.plans.runs import Layout, RunFailed, Step, run_from_csv, run_from_pages, run_steps
+from pawledger.plans.runs import Layout, RunFailed, Step, fingerprint, run_from_csv, run_from_pages, run_steps
 from pawledger.sources.tables import read_table
 from pawledger.statements import statement
-from tests.building import column, files_under
+from tests.building import column, files_under, page, table
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -37,7 +37,10 @@ def test_a_stopped_run_resumes_without_redoing_finished_steps(spark, tmp_path, a
     assert {file.parent.name for file, _ in files_under(tmp_path).items() - complete.items()} == {"journal"}
 
 
-def test_damaged_output_is_rebuilt_with_everything_after_it(spark, tmp_path):
+@pytest.fixture
+def attempt(spark, tmp_path):
+    """Run three steps that only mark their folders, and tell in which attempt each was finished."""
+
     def step(name: str) -> Step:
         def write(_) -> int:
             (tmp_path / name).mkdir(exist_ok=True)
@@ -47,9 +50,21 @@ def test_damaged_output_is_rebuilt_with_everything_after_it(spark, tmp_path):
         return Step(name, str(tmp_path / name), write)
 
     steps = [step(name) for name in "abc"]
-    run_steps(spark, steps, f"{tmp_path}/journal")
+    return lambda source=None: column(run_steps(spark, steps, f"{tmp_path}/journal", source), "finished_in_attempt")
+
+
+def test_damaged_output_is_rebuilt_with_everything_after_it(attempt, tmp_path):
+    attempt()
     (tmp_path / "b" / "_SUCCESS").unlink()
-    assert column(run_steps(spark, steps, f"{tmp_path}/journal"), "finished_in_attempt") == [1, 2, 2]
+    assert attempt() == [1, 2, 2]
+
+
+def test_other_pages_start_the_run_over(spark, attempt):
+    def landed(*page_ids: int) -> str:
+        return fingerprint(table(spark, "api_pages", [page(page_id, []) for page_id in page_ids]))
+
+    assert attempt(landed(1, 2)) == attempt(landed(2, 1)) == [1, 1, 1]
+    assert attempt(landed(1, 3)) == [3, 3, 3]
 
 
 def test_nothing_is_published_if_cleaning_fails(spark, tmp_path, database):

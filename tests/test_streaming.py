@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pawledger.sources.tables import table_path
+from pawledger.statements import has_statement
 from pawledger.storage.batches import BatchTable
 from pawledger.streaming.alerts import OverdueAlerts
 from pawledger.streaming.jobs import JOBS
@@ -14,8 +15,14 @@ from pawledger.streaming.replay import replay
 from tests.building import arrow_table, update, values
 from tests.comparing import assert_matches_statement
 
+STATEMENTS = {
+    **{name: f"stream_{name}" for name in JOBS if has_statement(f"stream_{name}")},
+    "latest_notices": "upsert_latest_notices",
+    "state_history": "state_history",
+}
 
-@pytest.mark.parametrize("name", JOBS)
+
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_a_job_stopped_in_the_middle_of_a_batch_resumes(spark, tmp_path, monkeypatch, awkward_data, name):
     def run():
         job = JOBS[name](spark, str(tmp_path), awkward_data)
@@ -32,7 +39,13 @@ def test_a_job_stopped_in_the_middle_of_a_batch_resumes(spark, tmp_path, monkeyp
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
         patch.setattr(BatchTable, "add", add_and_stop)
         run()
-    assert_matches_statement(run(), f"stream_{name}", awkward_data)
+    assert_matches_statement(run(), STATEMENTS[name], awkward_data)
+
+
+def test_region_counts_take_many_months_in_one_batch(spark, tmp_path, awkward_data):
+    job = JOBS["region_counts"](spark, str(tmp_path), awkward_data)
+    counts = replay(job, table_path(awkward_data, job.source_table), batches=1)
+    assert_matches_statement(counts, "refresh_region_stats", awkward_data)
 
 
 def test_an_alert_is_raised_by_the_passing_of_time_and_withdrawn_by_late_news(spark, tmp_path):

@@ -3,6 +3,8 @@
 import unicodedata
 from random import Random
 
+import pytest
+
 from pawledger.places.spellings import merge_spellings
 from pawledger.remarks.rules import apply_rules
 from pawledger.remarks.themes import find_themes
@@ -28,18 +30,28 @@ def test_only_the_denied_mention_is_ignored(spark):
     ]
 
 
-def test_planted_themes_are_found_and_every_case_counts_once(spark):
+def test_planted_themes_are_found_with_their_exact_cases_and_rates(spark):
+    planted = {
+        "착용": ["빨간 목줄 착용", "파란 목줄 착용", "하네스 착용"],
+        "골절": ["뒷다리 골절 의심", "골절 골절"],
+        "탈수": ["탈수 의심"],
+        "cpv": ["CPV 양성", "cpv"],
+        "얌전함": ["매우 얌전함"],
+    }
     random = Random(5)
-    planted = {"종료(입양)": ["목줄", "하네스", "미용", "이름표", "옷"], "종료(자연사)": ["탈수", "저체온", "설사", "구토", "출혈"]}
-    rows = [
-        notice(processstate=state, specialmark=", ".join(random.sample(words, random.choice([2, 3, 4]))) + " 있음")
-        for state, words in planted.items()
-        for _ in range(100)
-    ]
-    rows += [notice(specialmark=remark) for remark in (None, "", "123", "한번만")]
-    themes = find_themes(table(spark, "notices", rows), themes=2).collect()
-    found = {(row.total_cases, row.adoption_rate): row.top_words and set(row.top_words.split(", ")) for row in themes}
-    assert found == {(100, 100): set(planted["종료(입양)"]), (100, 0): set(planted["종료(자연사)"]), (4, 0): None}
+    remarks = [", ".join(map(random.choice, random.sample([*planted.values()], 1 + n % 3))) for n in range(300)]
+    remarks += [None, "", "123", "한번만", "하네스 착용 / 파란 목줄 착용", "긴 글 " * 3_000 + "탈수 의심"]
+    rows = [notice(specialmark=remark, processstate=random.choice(["종료(입양)", None])) for remark in remarks]
+
+    expected = {}
+    for topic, phrases in planted.items():
+        words = set(" ".join(phrases).lower().split()) - {"의심", "매우"}
+        states = [row["processstate"] for row in rows if any(part in (row["specialmark"] or "") for part in phrases)]
+        expected[topic] = (words, len(states), pytest.approx(100 * states.count("종료(입양)") / len(states)))
+    themes = find_themes(table(spark, "notices", rows)).collect()
+    found = {row.topic: (set(row.top_words.split(", ")), row.total_cases, row.adoption_rate) for row in themes}
+    assert found == expected
+    assert {row.topic: row.known_trait for row in themes if row.known_trait} == {"골절": "Medical_Issue"}
 
 
 def test_spellings_of_one_place_merge_and_neighbouring_places_do_not(spark):
