@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.cleaning.clean import cases
@@ -47,7 +47,7 @@ def by_sex_and_neutering(notices: DataFrame) -> DataFrame:
 def effect_sizes(notices: DataFrame) -> DataFrame:
     """How strongly each attribute bears on adoption (chi-square, Cramér's V) and notice length (eta squared)."""
     stay = F.col("stay")
-    levels = (
+    levels = materialize(
         _cases_with_age(notices)
         .withColumns({"is_adopted": has_outcome(ADOPTION).cast("int"), "stay": stay_days()})
         .unpivot(["is_adopted", "stay"], list(ATTRIBUTES), "factor", "level")
@@ -57,12 +57,13 @@ def effect_sizes(notices: DataFrame) -> DataFrame:
             F.sum("is_adopted").alias("adopted"),
             F.sum(stay).alias("days"),
             (F.var_pop(stay) * F.count("*")).alias("stay_within"),
-        )
+        ),
+        "factor-levels",
     )
-    factor = Window.partitionBy("factor")
 
     def squares_between(total: str) -> Column:
-        grand_mean = F.sum(total).over(factor) / F.sum("rows").over(factor)
+        # Every factor divides up the same cases, so all have the same grand mean.
+        grand_mean = overall(levels, F.sum(total) / F.sum("rows"))
         return F.col("rows") * (F.col(total) / F.col("rows") - grand_mean) ** 2
 
     # With two outcomes, chi-square is the squares between levels divided by the variance of the outcome.

@@ -10,7 +10,7 @@ from pawledger.functions.notice import age_group, weight_kg
 from pawledger.functions.numbers import first_decimal
 from pawledger.functions.outcomes import outcome_counts, outcome_rates, summed_counts
 from pawledger.operators.joins import join_lookup
-from pawledger.operators.ranking import median, with_positions
+from pawledger.operators.ranking import median, with_positions_in_slices
 from pawledger.schema import NOTICE_KEY
 from pawledger.storage.workspace import materialize
 
@@ -28,7 +28,7 @@ def outcomes_by_decile(notices: DataFrame) -> DataFrame:
     weighed = histogram.withColumn("weighed", F.when(F.isnotnull("kg"), F.col("total_cases")))
     decile = F.expr("1 + 10 * (at_most - weighed) div observations").cast("int")
     return (
-        with_positions(weighed, ["upkindnm"], "kg", "weighed")
+        with_positions_in_slices(weighed, ["upkindnm"], "kg", "weighed")
         .groupBy("upkindnm", decile.alias("decile"))
         .agg(F.min("kg").alias("min_kg"), F.max("kg").alias("max_kg"), *summed_counts())
         .select("upkindnm", "decile", "min_kg", "max_kg", "total_cases", *outcome_rates())
@@ -60,7 +60,7 @@ def implausible_weights(notices: DataFrame, factor: float = 10, min_peers: int =
     parsed = cases(notices).withColumns({"age_group": age_group(), "kg": weight_kg()})
     weighed = materialize(parsed.select(NOTICE_KEY, *_PEERS, "weight", "kg"), "weights").filter(F.isnotnull("kg"))
     medians = (
-        with_positions(weighed.groupBy(*_PEERS, "kg").count(), _PEERS, "kg", "count")
+        with_positions_in_slices(weighed.groupBy(*_PEERS, "kg").count(), _PEERS, "kg", "count")
         .filter(F.col("observations") >= min_peers)
         .groupBy(*_PEERS)
         .agg(median("kg").alias("median_kg"))

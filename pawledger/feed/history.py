@@ -14,6 +14,7 @@ from pawledger.functions.text import all_filled
 from pawledger.operators.ordered import Scan, scan_in_order
 from pawledger.schema import NOTICE_KEY
 from pawledger.storage.batches import BatchTable, newest_batch_wins
+from pawledger.storage.workspace import materialize, scratch_scope
 from pawledger.vocabulary import UNKNOWN_STATE
 
 _TRACKED = ("processstate", "careregno")
@@ -64,7 +65,9 @@ class StateHistory:
         """Merge a batch of the feed."""
         arrived = self.log.add(batch_id, versions(updates, *_TRACKED))
         earlier = self.log.lookup(arrived.select(NOTICE_KEY).distinct(), before=batch_id)
-        self.spells.add(batch_id, spells(arrived.unionByName(earlier)))
+        with scratch_scope(updates.sparkSession):
+            # `spells` reads its input more than once, which must not mean searching the whole log again.
+            self.spells.add(batch_id, spells(materialize(arrived.unionByName(earlier), "affected-versions")))
 
     def read(self) -> DataFrame:
         """The history as it stands."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pawledger.functions.notice import weight_kg
 from pawledger.models.features import FIRST_SCORED_YEAR, life_stage, unambiguous_notices
 from pawledger.operators.joins import join_lookup
-from pawledger.operators.ranking import median, overall, with_positions
+from pawledger.operators.ranking import median, overall, with_positions_in_slices
 from pawledger.schema import NOTICE_KEY
 from pawledger.storage.workspace import materialize
 
@@ -48,7 +48,7 @@ def _usual_weights(animals: DataFrame, first_scored_year: int) -> DataFrame:
     log_kg = F.when(F.col("year") < first_scored_year, F.log("known_kg"))
     histogram = animals.groupBy(*_KIND, log_kg.alias("log_kg")).agg(F.count(log_kg).alias("weighed"))
     kinds = (
-        with_positions(histogram, _KIND, "log_kg", "weighed")
+        with_positions_in_slices(histogram, _KIND, "log_kg", "weighed")
         .groupBy(*_KIND)
         .agg(F.sum("weighed").alias("weighed"), F.coalesce(median("log_kg"), F.lit(0.0)).alias("typical"))
     )

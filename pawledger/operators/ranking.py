@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pawledger.functions.columns import ColumnOrName
+from pawledger.operators.joins import join_null_safe
+from pawledger.storage.workspace import materialize
 
 
 def top_k(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
@@ -34,7 +36,8 @@ def with_positions(histogram: DataFrame, keys: Sequence[str], value: str, weight
     """Place the bars of a histogram among the observations of their group, in order of `value`.
 
     Adds `observations`, the group's summed weight, and `at_most`, the weight of the group's bars
-    up to and including this value. The window sorts distinct values, never the observations.
+    up to and including this value. One task sorts a group's bars, so this is for values such as
+    days, of which there can only be so many.
     """
     group = Window.partitionBy(*keys)
     return histogram.withColumns(
@@ -42,6 +45,18 @@ def with_positions(histogram: DataFrame, keys: Sequence[str], value: str, weight
     )
 
 
+def with_positions_in_slices(histogram: DataFrame, keys: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Like `with_positions`, for measurements, where every observation may have a bar of its own.
+
+    The bars are cut into slices of about equal length, and only the slices' totals meet in one task.
+    """
+    bars = materialize(histogram.repartitionByRange(*keys, value).withColumn("_slice", F.spark_partition_id()), "bars")
+    slices = with_positions(bars.groupBy(*keys, "_slice").agg(F.sum(weight).alias("_total")), keys, "_slice", "_total")
+    within_slice = F.sum(weight).over(Window.partitionBy(*keys, "_slice").orderBy(value))
+    placed = join_null_safe(bars, slices, [*keys, "_slice"])
+    return placed.withColumn("at_most", F.col("at_most") - F.col("_total") + within_slice).drop("_slice", "_total")
+
+
 def lower_percentile(value: str, percent: int) -> Column:
     """Aggregate over `with_positions`: the smallest value that `percent` of the group don't exceed."""
     return F.min(F.when(F.col("at_most") * 100 >= F.col("observations") * percent, F.col(value)))

@@ -87,20 +87,23 @@ def _folded(text: Column) -> Column:
 def _slips(spellings: DataFrame) -> DataFrame:
     """Links between forms at one address whose landmarks agree once each loses at most one letter.
 
-    Every form is filed under those shortened landmarks and linked to the smallest form filed with
-    it. The work grows with the length of the texts, not with the number of pairs.
+    Every form is filed under digests of those shortened landmarks and linked to the smallest form
+    filed with it. The work grows with the length of the texts, not with the number of pairs.
     """
     landmark = F.col("landmark")
 
+    def stem(text: Column) -> Column:
+        return F.when(F.length(text) >= _MIN_LANDMARK_LENGTH, F.xxhash64(text))
+
     def without_letter(position: Column) -> Column:
         is_letter = ~landmark.substr(position, F.lit(1)).between("0", "9")
-        return F.when(is_letter, F.overlay(landmark, F.lit(""), position, 1))
+        return F.when(is_letter, stem(F.overlay(landmark, F.lit(""), position, 1)))
 
-    shortened = F.array_append(F.transform(F.sequence(F.lit(1), F.length(landmark)), without_letter), landmark)
+    stems = F.array_append(F.transform(F.sequence(F.lit(1), F.length(landmark)), without_letter), stem(landmark))
     filed = (
         spellings.filter(all_filled("address", landmark))
-        .select("form", "site", F.explode(F.array_distinct(shortened)).alias("stem"))
-        .filter(F.length("stem") >= _MIN_LANDMARK_LENGTH)
+        .select("form", "site", F.explode(F.array_distinct(stems)).alias("stem"))
+        .filter(F.isnotnull("stem"))
     )
     shared = filed.groupBy("site", "stem").agg(F.min("form").alias("smallest"), F.max("form").alias("largest"))
     shared = materialize(shared.filter(F.col("smallest") != F.col("largest")), "shared-stems")

@@ -39,7 +39,8 @@ def land_csv_files(files: DataFrame, path: str, keep_ids: bool = False) -> None:
     back into a column. A flat folder is quicker to write and to list.
     """
     ids = ["file_id"] if keep_ids else []
-    replacing_writer(files.select(*ids, "csv_text"), path).partitionBy(*ids).option("maxRecordsPerFile", 1).text(path)
+    writer = replacing_writer(files.select(*ids, "csv_text"), path, "txt")
+    writer.partitionBy(*ids).option("maxRecordsPerFile", 1).text(path)
 
 
 def read_csv_folder(spark: SparkSession, path: str, split_above_bytes: int | None = None) -> DataFrame:
@@ -87,7 +88,7 @@ def write_notices_csv(notices: DataFrame, path: str, byte_order_mark: bool = Fal
     if byte_order_mark:
         header[0] = BYTE_ORDER_MARK + header[0]
     renamed = notices.select(*NOTICE_COLUMNS).toDF(*header)
-    replacing_writer(renamed, path).options(**DIALECT, emptyValue="").csv(path)
+    replacing_writer(renamed, path, "csv").options(**DIALECT, emptyValue="").csv(path)
 
 
 def read_notices_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -15,8 +15,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path)
-        self._jvm = spark.sparkContext._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._locate().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _locate(self, *names: str):

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 from pawledger.storage.files import Folder
 
 
-def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+def replacing_writer(rows: DataFrame, path: str, extension: str = "parquet") -> DataFrameWriter:
     """A writer that replaces earlier output at the path and marks the folder once it is complete.
 
     Spark's overwrite mode empties whatever it is pointed at, so a mistyped path could cost data.
-    Anything but part files and partition folders at the path is therefore an error.
+    Anything at the path but partition folders and part files with this extension is therefore an error.
     """
     folder = Folder(rows.sparkSession, path)
-    if folder.exists() and (folder.is_file() or folder.count("*") > folder.count("{part-*,*=*,_*,.spark-staging-*}")):
-        raise FileExistsError(f"{path} holds files that are not the output of a Spark job; not replacing it")
+    earlier_output = f"{{part-*.{extension},*=*,_*,.spark-staging-*}}"
+    if folder.exists() and (folder.is_file() or folder.count("*") > folder.count(earlier_output)):
+        raise FileExistsError(f"{path} holds files that are not earlier output of this kind; not replacing it")
     return (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

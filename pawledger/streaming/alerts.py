@@ -13,6 +13,7 @@ from pawledger.functions.dates import MICROS_PER_DAY, days_later
 from pawledger.functions.outcomes import has_outcome, is_closed
 from pawledger.schema import NOTICE_KEY
 from pawledger.storage.batches import newest_batch_wins
+from pawledger.storage.workspace import materialize, scratch_scope
 from pawledger.streaming.base import StreamJob
 from pawledger.vocabulary import ADOPTION, IN_CARE, OVERDUE_DAYS
 
@@ -95,11 +96,11 @@ class FailedAdoptions(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         relevant = batch.filter(has_outcome(ADOPTION) | (F.col("processstate") == IN_CARE))
-        offered = versions(relevant, "careregno", has_outcome(ADOPTION).alias("is_adoption")).distinct()
-        redelivered = self.messages.lookup(offered.select("update_id"), before=batch_id)
-        new = self.messages.add(batch_id, offered.join(redelivered.select("update_id"), "update_id", "left_anti"))
-        old = self.messages.lookup(new.select(NOTICE_KEY).distinct(), before=batch_id)
-        self.matches.add(batch_id, self._matches(new, new.unionByName(old)).unionByName(self._matches(old, new)))
+        offered = versions(relevant, "careregno", has_outcome(ADOPTION).alias("is_adoption"))
+        with scratch_scope(self.spark):
+            old = materialize(self.messages.lookup(offered.select(NOTICE_KEY).distinct(), before=batch_id), "earlier")
+            new = self.messages.add(batch_id, offered.distinct().join(old, "update_id", "left_anti"))
+            self.matches.add(batch_id, self._matches(new, new.unionByName(old)).unionByName(self._matches(old, new)))
 
     def result(self) -> DataFrame:
         return self.matches.read()

@@ -84,7 +84,7 @@ def test_a_folder_has_the_same_profile_and_volume_as_its_table(spark, tmp_path,
 
 @pytest.mark.parametrize("byte_order_mark", [False, True])
 def test_other_tools_read_the_export_back(spark, tmp_path, byte_order_mark):
-    notices, path = tricky_notices(60), tmp_path / "export"
+    notices, path = [*tricky_notices(60), notice("#1", specialmark="a\rb", upkindnm="\r")], tmp_path / "export"
     write_notices_csv(table(spark, "notices", [notice("replaced")]), str(path))
     write_notices_csv(table(spark, "notices", notices), str(path), byte_order_mark)
     read = []

@@ -11,7 +11,13 @@ from pawledger.operators.components import connected_components
 from pawledger.operators.dedup import drop_later_duplicates, last_per_key
 from pawledger.operators.joins import HOT_KEY_ROWS_SETTING, hot_keys, join_lookup
 from pawledger.operators.ordered import scan_in_order
-from pawledger.operators.ranking import lower_percentile, median, top_k_per_group, with_positions
+from pawledger.operators.ranking import (
+    lower_percentile,
+    median,
+    top_k_per_group,
+    with_positions,
+    with_positions_in_slices,
+)
 from pawledger.sources.tables import literal_table
 from tests.building import values
 from tests.comparing import assert_same_rows
@@ -83,8 +89,9 @@ def test_top_k_per_group(skewed, skewed_rows):
     assert_same_rows(top_k_per_group(skewed, ["key"], ["position"], 2).collect(), expected)
 
 
-def test_percentiles_from_a_histogram_are_exact(skewed, skewed_rows):
-    placed = with_positions(skewed.groupBy("key", "amount").count(), ["key"], "amount", "count")
+@pytest.mark.parametrize("place", [with_positions, with_positions_in_slices])
+def test_percentiles_from_a_histogram_are_exact(skewed, skewed_rows, place):
+    placed = place(skewed.groupBy("key", "amount").count(), ["key"], "amount", "count")
     found = placed.groupBy("key").agg(median("amount"), lower_percentile("amount", 90))
     amounts = {key: sorted(row[2] for row in group) for key, group in by_key(skewed_rows).items()}
     expected = [(key, float(statistics.median(a)), a[(9 * len(a) - 1) // 10]) for key, a in amounts.items()]

@@ -58,12 +58,13 @@ def test_compacting_keeps_the_table_and_its_state_before_the_newest_batch(spark,
     assert stored.has_batch(0) and not stored.needs_compacting(2)
 
 
-def test_a_folder_with_foreign_files_is_not_replaced(tmp_path, rows):
-    (tmp_path / "notes.txt").write_text("keep me")
-    for path in (tmp_path, tmp_path / "notes.txt"):
+@pytest.mark.parametrize("name", ["notes.txt", "part-00000.csv"])
+def test_a_folder_with_foreign_files_is_not_replaced(tmp_path, rows, name):
+    (tmp_path / name).write_text("keep me")
+    for path in (tmp_path, tmp_path / name):
         with pytest.raises(FileExistsError):
             replace_parquet(rows(), str(path))
-    assert (tmp_path / "notes.txt").read_text() == "keep me"
+    assert (tmp_path / name).read_text() == "keep me"
 
 
 def test_a_scratch_scope_removes_only_its_own_folders(spark, rows):
