@@ -23,7 +23,7 @@ def clean_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw CSV files, read and clean them, and store the typed table."""
     cleaned_path = new_folder(spark, "cleaned")
-    with scratch_scope(spark):
+    with scratch_scope():
         raw_path = new_folder(spark, "raw")
         land_csv_files(read_spread(spark, data_dir, "csv_files"), raw_path)
         return replace_parquet(clean(read_csv_folder(spark, raw_path)), cleaned_path)

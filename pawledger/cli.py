@@ -47,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("pawledger").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
     try:
-        with scratch_scope(spark):
+        with scratch_scope():
             options.command(spark, options)
     except (RunFailed, SchemaError, FileExistsError, PySparkException) as error:
         log.error("%s", error)

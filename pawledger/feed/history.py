@@ -65,7 +65,7 @@ class StateHistory:
         """Merge a batch of the feed."""
         arrived = self.log.add(batch_id, versions(updates, *_TRACKED))
         earlier = self.log.lookup(arrived.select(NOTICE_KEY).distinct(), before=batch_id)
-        with scratch_scope(updates.sparkSession):
+        with scratch_scope():
             # `spells` reads its input more than once, which must not mean searching the whole log again.
             self.spells.add(batch_id, spells(materialize(arrived.unionByName(earlier), "affected-versions")))
 

@@ -45,7 +45,7 @@ class RegionCounts:
         open_month = self.counts.entries(before=batch_id).agg(F.max("batch_month")).first()[0]
         month = F.greatest(utc_month("received_at"), F.lit(open_month).cast("date")).alias("batch_month")
         arrived = versions(updates, month, "orgnm", "processstate", has_valid_period().alias("is_case"))
-        with scratch_scope(updates.sparkSession):
+        with scratch_scope():
             monthly = materialize(last_versions(arrived, [NOTICE_KEY, "batch_month"]), "monthly-versions")
             known = self.standing.lookup(monthly.select(NOTICE_KEY), before=batch_id)
             changes = _count_changes(replacements(monthly.unionByName(known, allowMissingColumns=True), "batch_month"))

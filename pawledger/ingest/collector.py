@@ -52,7 +52,7 @@ def collect_to_csv(
     records without a notice number share one key. If no record arrived, nothing is written.
     """
     spark = pages.sparkSession
-    with scratch_scope(spark):
+    with scratch_scope():
         wanted = materialize(pages_to_read(pages), "pages-to-read")
         if wanted.isEmpty():
             delivery = Delivery(0, 0, target_mb)

@@ -16,7 +16,6 @@ class RawTable:
     """An append-only table of raw notices; `page_id` tells which page brought a row, if any."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._table = BatchTable(spark, path, f"page_id bigint, {NOTICE_SCHEMA}")
 
     def load(self, notices: DataFrame) -> None:
@@ -30,7 +29,7 @@ class RawTable:
         it, and no file is rewritten. Offering the same pages again, also after a stop, adds nothing twice.
         """
         records = page_records(pages).filter(F.isnotnull(NOTICE_KEY)).drop("run_id", "request_year", "page_no")
-        with scratch_scope(self._spark):
+        with scratch_scope():
             offered = materialize(first_per_key(records, [NOTICE_KEY], ["page_id", "record_no"]), "offered-notices")
             held = self._table.lookup(offered.select(NOTICE_KEY)).select(NOTICE_KEY).distinct()
             return self._table.add(self._table.next_batch_id(), offered.join(held, NOTICE_KEY, "left_anti"))

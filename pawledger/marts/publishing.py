@@ -29,7 +29,7 @@ def publish(
     replaced until that has succeeded, and no table is registered until all marts are written.
     """
     spark = cleaned.sparkSession
-    with scratch_scope(spark):
+    with scratch_scope():
         groups = materialize(sums_of_all_marts(cleaned, unknown_ages_apart), "mart-sums")
 
         def store(mart: Mart) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.operators.joins import join_lookup
-from pawledger.storage.workspace import materialize
+from pawledger.storage.workspace import materialize, materialize_result
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     an edge to another one. Each pass is stored in the workspace. Both sides of the joins are thus
     plain tables, and adaptive execution splits the partition of a node with very many edges.
     """
-    remaining = _stored_edges(edges.toDF("a", "b"))
+    names = materialize_result(edges.sparkSession, lambda: _contract(edges.toDF("a", "b")), "component-names")
+    components = names.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
+    return join_lookup(names, components, ["name"]).drop("name")
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    """Contract until no edge is left, then follow each node's renamings back from the last pass."""
+    remaining = _stored_edges(edges)
     renamings = []
     while not renamings or not remaining.isEmpty():
         names = materialize(_best_neighbours(remaining, len(renamings)), "component-names")
@@ -32,9 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     names = renamings.pop()
     for earlier in reversed(renamings):
         names = _renamed(earlier, "name", names)
-    names = materialize(names, "component-names")
-    components = names.groupBy("name").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return join_lookup(names, components, ["name"]).drop("name")
+    return names
 
 
 def _stored_edges(edges: DataFrame) -> DataFrame:

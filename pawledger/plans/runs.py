@@ -55,7 +55,7 @@ def run_from_csv(spark: SparkSession, raw_path: str, output: str, database: str
     Everything is rebuilt. Returns the catalog tables by mart name, or raises `RunFailed`.
     """
     layout = Layout(output)
-    with _step("cleaning"), scratch_scope(spark):
+    with _step("cleaning"), scratch_scope():
         cleaned = replace_parquet(clean(read_csv_folder(spark, raw_path)), layout.cleaned)
     with _step("publishing"):
         return publish(cleaned, layout.marts, database)

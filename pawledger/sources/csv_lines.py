@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pawledger.operators.dedup import first_per_key
 from pawledger.sources.csv_text import with_header
-from pawledger.storage.workspace import materialize
+from pawledger.storage.workspace import materialize, materialize_result
 
 # Where a line stands in its file: the first byte of the block that a task read, then its place in that.
 LINE_ORDER = ("block", "line_no")
@@ -43,7 +43,7 @@ def has_open_quote(line: str) -> Column:
 
 def records_of_lines(lines: DataFrame) -> DataFrame:
     """Join `located` lines into records. The rows are shaped like those of `csv_records`."""
-    records = materialize(_joined_lines(lines), "csv-records")
+    records = materialize_result(lines.sparkSession, lambda: _joined_lines(lines), "csv-records")
     first_records = first_per_key(records.select("file_path", *LINE_ORDER, "record"), ["file_path"], LINE_ORDER)
     headers = with_header(first_records, "record").select(
         "file_path", "header", "positions", F.struct(*LINE_ORDER).alias("header_place")

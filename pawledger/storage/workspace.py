@@ -9,7 +9,7 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -58,7 +58,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """On leaving the block, remove the folders that `new_folder` named within it, and no others."""
     made: list[_ScratchFolder] = []
     token = _made_in_scope.set(made)
@@ -76,6 +76,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, computes a result with several readers once, and tells Spark its true
     size, so that a join broadcasts it if it is small and shuffles it if it is not.
     """
-    path = new_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return materialize_result(rows.sparkSession, lambda: rows, purpose)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Like `materialize`, for a computation with working folders of its own. Those are removed afterwards."""
+    path = new_folder(spark, purpose)
+    with scratch_scope():
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

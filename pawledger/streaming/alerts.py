@@ -97,7 +97,7 @@ class FailedAdoptions(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         relevant = batch.filter(has_outcome(ADOPTION) | (F.col("processstate") == IN_CARE))
         offered = versions(relevant, "careregno", has_outcome(ADOPTION).alias("is_adoption"))
-        with scratch_scope(self.spark):
+        with scratch_scope():
             old = materialize(self.messages.lookup(offered.select(NOTICE_KEY).distinct(), before=batch_id), "earlier")
             new = self.messages.add(batch_id, offered.distinct().join(old, "update_id", "left_anti"))
             self.matches.add(batch_id, self._matches(new, new.unionByName(old)).unionByName(self._matches(old, new)))

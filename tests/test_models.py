@@ -30,15 +30,20 @@ STAYS = f"""
 """
 
 
+@pytest.fixture(params=["small_data", "large_data"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
+
 def rows_of(sql: str, data: str) -> list[tuple]:
     return run_sql(sql, data)[1]
 
 
-def test_adoption_chances_rank_the_held_out_year(spark, large_data):
-    chances = queries.adoption_model(spark, large_data)
+def test_adoption_chances_rank_the_held_out_year(spark, data):
+    chances = queries.adoption_model(spark, data)
     scored = chances.collect()
     labels = f"SELECT desertionno, if(is_closed, is_adopted = 1, NULL) FROM ({UNAMBIGUOUS}) WHERE year(found_on) > 2024"
-    assert_same_rows([row[:2] for row in scored], rows_of(labels, large_data))
+    assert_same_rows([row[:2] for row in scored], rows_of(labels, data))
     closed = pd.DataFrame([row for row in scored if row.adopted is not None], columns=chances.columns)
     hits, misses = closed.adopted.sum(), (~closed.adopted).sum()
     roc_area = (closed.adoption_chance.rank()[closed.adopted].sum() - hits * (hits + 1) / 2) / (hits * misses)
@@ -46,11 +51,11 @@ def test_adoption_chances_rank_the_held_out_year(spark, large_data):
     assert outcomes.chance_quality(chances).first().roc_area == pytest.approx(roc_area, abs=1e-4)
 
 
-def test_remarks_predict_better_than_the_commonest_outcome(spark, large_data):
-    scored = queries.outcome_from_remarks(spark, large_data).collect()
+def test_remarks_predict_better_than_the_commonest_outcome(spark, data):
+    scored = queries.outcome_from_remarks(spark, data).collect()
     closed = f"FROM ({UNAMBIGUOUS}) WHERE is_closed AND year(found_on)"
-    assert_same_rows([row[:2] for row in scored], rows_of(f"SELECT desertionno, outcome {closed} > 2024", large_data))
-    [(commonest,)] = rows_of(f"SELECT mode(outcome) {closed} <= 2024", large_data)
+    assert_same_rows([row[:2] for row in scored], rows_of(f"SELECT desertionno, outcome {closed} > 2024", data))
+    [(commonest,)] = rows_of(f"SELECT mode(outcome) {closed} <= 2024", data)
     gain = np.mean([(row.outcome == row.predicted_outcome) - (row.outcome == commonest) for row in scored])
     assert gain >= 0.04
 
@@ -65,9 +70,9 @@ def test_predicted_stays_beat_the_median(spark, large_data):
     assert error_ratio <= 0.95
 
 
-def test_estimated_weights_halve_the_error_of_the_median(spark, large_data):
-    estimated = queries.impute_weight(spark, large_data).collect()
-    animals = rows_of(f"SELECT desertionno, nullif(kg, 0), year(found_on) FROM ({UNAMBIGUOUS})", large_data)
+def test_estimated_weights_halve_the_error_of_the_median(spark, data):
+    estimated = queries.impute_weight(spark, data).collect()
+    animals = rows_of(f"SELECT desertionno, nullif(kg, 0), year(found_on) FROM ({UNAMBIGUOUS})", data)
     assert_same_rows([row[:2] for row in estimated], [row[:2] for row in animals])
     assert all(row.filled_kg == (row.known_kg or row.estimated_kg) for row in estimated)
     median = np.median([kg for _, kg, year in animals if kg and year <= 2024])
@@ -112,8 +117,8 @@ def test_neither_a_mass_rescue_nor_a_mistyped_year_distorts_other_months(spark):
     assert other_months == pytest.approx([30.5] * 11, rel=0.2)
 
 
-def test_segments_explain_most_of_the_spread_between_shelters(spark, large_data):
-    shelters = queries.shelter_segments(spark, large_data).toPandas()
+def test_segments_explain_most_of_the_spread_between_shelters(spark, data):
+    shelters = queries.shelter_segments(spark, data).toPandas()
     points = shelters.filter(like="_rate")
     within = ((points - points.groupby(shelters.segment).transform("mean")) ** 2).to_numpy().sum()
     error_ratio = within / ((points - points.mean()) ** 2).to_numpy().sum()

@@ -70,7 +70,7 @@ def test_a_folder_with_foreign_files_is_not_replaced(tmp_path, rows, name):
 def test_a_scratch_scope_removes_only_its_own_folders(spark, rows):
     root = Path(spark.conf.get(SHARED_FOLDER_SETTING))
     outside = materialize(rows(("a", 1)), "outside")
-    with pytest.raises(ZeroDivisionError), scratch_scope(spark):
+    with pytest.raises(ZeroDivisionError), scratch_scope():
         materialize(outside, "inside")
         assert list(root.glob("inside-*"))
         raise ZeroDivisionError
