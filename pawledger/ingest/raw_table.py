@@ -31,7 +31,7 @@ class RawTable:
         records = page_records(pages).filter(F.isnotnull(NOTICE_KEY)).drop("run_id", "request_year", "page_no")
         with scratch_scope():
             offered = materialize(first_per_key(records, [NOTICE_KEY], ["page_id", "record_no"]), "offered-notices")
-            held = self._table.lookup(offered.select(NOTICE_KEY)).select(NOTICE_KEY).distinct()
+            held = self.read().select(NOTICE_KEY).distinct().join(offered.select(NOTICE_KEY), NOTICE_KEY, "left_semi")
             return self._table.add(self._table.next_batch_id(), offered.join(held, NOTICE_KEY, "left_anti"))
 
     def read(self) -> DataFrame:

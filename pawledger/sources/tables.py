@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,7 +32,11 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     A table stored in so few pieces that most cores would idle is dealt out to all of them first.
     """
     table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if 0 < table.rdd.getNumPartitions() < cores / 2 else table
+    pieces = table.rdd.getNumPartitions()
+    if len(table.inputFiles()) < cores / 2 <= pieces:
+        # Spark cuts files by bytes, but a Parquet row group goes whole to one piece and leaves others empty.
+        pieces = table.select(F.spark_partition_id()).distinct().count()
+    return table.repartition(cores) if 0 < pieces < cores / 2 else table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -87,12 +87,14 @@ class BatchTable:
         Only keys that occur in a batch are merged; the rest of the base is passed through.
         """
         bases, batches = self._live(before)
-        base, added = self._scan("base", bases), self._scan("batch", batches)
+        base, added = self._scan("base", bases).drop(BATCH_ID), self._scan("batch", batches)
         if self._merge and bases:
+            # Both joins take the same columns of the base, so they share one scan and shuffle of it.
             touched = added.select(*self._keys)
-            added = added.unionByName(join_null_safe(base, touched, self._keys, "left_semi"))
+            contested = join_null_safe(base, touched, self._keys, "left_semi")
+            added = added.unionByName(contested.withColumn(BATCH_ID, F.lit(max(bases))))
             base = join_null_safe(base, touched, self._keys, "left_anti")
-        return base.select(*self._columns).unionByName(self._merged(added))
+        return base.unionByName(self._merged(added))
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """Like `read`, for the rows that match `keys` on its columns. Only those are merged."""

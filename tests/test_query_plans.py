@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from pawledger.cleaning.clean import clean
 from pawledger.marts.definitions import REGION_HEATMAP, REGION_STATS, TIMELINE_STATS
@@ -11,6 +12,7 @@ from pawledger.places.queries import place_topk
 from pawledger.sources.csv_text import csv_notices
 from pawledger.sources.pages import page_records
 from pawledger.sources.tables import read_spread, read_table
+from pawledger.storage.batches import BatchTable, newest_batch_wins
 
 
 @pytest.fixture
@@ -70,3 +72,26 @@ def test_top_places_are_cut_before_their_shuffle(spark, plan, small_data):
 def test_a_table_in_enough_pieces_is_not_dealt_out_again(spark, plan, tmp_path):
     spark.range(100, numPartitions=spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/notices.parquet")
     assert "Exchange" not in plan(read_spread(spark, str(tmp_path), "notices"))
+
+
+def test_a_table_of_one_row_group_reaches_all_cores(spark, set_option, small_data):
+    set_option("spark.sql.files.maxPartitionBytes", 1_000)
+    cores = spark.sparkContext.defaultParallelism
+    busy = read_spread(spark, small_data, "notices").select(F.spark_partition_id()).distinct().count()
+    assert busy == (cores if cores > 2 else 1)
+
+
+def test_a_stored_table_is_shuffled_once_and_its_hot_key_is_split(spark, tmp_path, capsys, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_option("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    set_option("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 10_000)
+    set_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", 10_000)
+    rows = spark.range(50_000, numPartitions=8).selectExpr("if(id % 9 = 0, id, NULL) AS key", "id AS amount")
+    stored = BatchTable(spark, str(tmp_path), "key bigint, amount bigint", ["key"], newest_batch_wins)
+    stored.load(rows)
+    stored.add(0, rows.filter("amount < 90"))
+    merged = stored.read()
+    merged.collect()
+    merged.explain()
+    final_plan, _ = capsys.readouterr().out.split("Initial Plan")
+    assert (final_plan.count("skew=true"), final_plan.count("ReusedExchange")) == (2, 2)
