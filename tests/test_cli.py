@@ -1,6 +1,7 @@
 """The command line, run within the tests' session."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -34,6 +35,11 @@ def test_list_says_what_every_query_is_for(run):
     assert listed == {name: query.__doc__ for name, query in all_queries().items()}
 
 
+def test_the_readme_says_the_same():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name, query in all_queries().items() if f"| `{name}` | {query.__doc__} |" not in readme] == []
+
+
 def test_run_publishes_from_raw_csv(spark, run, raw, tmp_path, database):
     assert "hive_legal_zone_stats: 1 rows" in run("run", raw, tmp_path / "output", "--database", database)
     assert values(spark.table(f"{database}.hive_region_stats")) == [("가도 나시", 1, "100.00", "0.00", "0.00", None)]

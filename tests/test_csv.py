@@ -59,6 +59,12 @@ def test_files_in_a_folder_with_blocks_that_end_inside_values(
     assert_same_rows(read_csv_folder(spark, f"{tmp_path}/*.csv", split_above_bytes).collect(), as_rows(notices))
 
 
+def test_quoted_values_at_the_end_of_crlf_records(spark, tmp_path):
+    notices = tricky_notices(80)
+    (tmp_path / "raw.csv").write_bytes(csv_text([SOURCE_NAMES, *as_rows(notices)], "\r\n").encode())
+    assert_same_rows(read_csv_folder(spark, str(tmp_path)).collect(), as_rows(notices))
+
+
 def test_broken_files_cause_no_error_and_spoil_no_other_file(spark, tmp_path):
     # Made-up files, most of them damaged on purpose.
     texts = [
