@@ -43,16 +43,16 @@ def weight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.implausible_weights(read_table(spark, data_dir, "notices"))
 
 
-def litter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def litter_groups(spark: SparkSession, data_dir: str, min_animals: int = related.MIN_LITTER_ANIMALS) -> DataFrame:
     """Find litters and mass abandonments: like animals found together at one place on one day."""
-    return related.litters(read_table(spark, data_dir, "notices"))
+    return related.litters(read_table(spark, data_dir, "notices"), min_animals)
 
 
-def repeat_intakes(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_intakes(spark: SparkSession, data_dir: str, max_gap_days: int = related.MAX_GAP_DAYS) -> DataFrame:
     """Link each notice to the latest earlier one that seems to describe the same animal."""
-    return related.earlier_sightings(read_table(spark, data_dir, "notices"))
+    return related.earlier_sightings(read_table(spark, data_dir, "notices"), max_gap_days)
 
 
-def linked_notice_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_notice_clusters(spark: SparkSession, data_dir: str, max_sharers: int = related.MAX_SHARERS) -> DataFrame:
     """Group the notices of one case through chains of shared notice numbers and photos."""
-    return related.linked_clusters(read_table(spark, data_dir, "notices"))
+    return related.linked_clusters(read_table(spark, data_dir, "notices"), max_sharers)

@@ -17,12 +17,16 @@ from pawledger.schema import NOTICE_KEY
 from pawledger.storage.workspace import materialize
 from pawledger.vocabulary import ADOPTION, NATURAL_DEATH
 
+MIN_LITTER_ANIMALS = 3
+MAX_GAP_DAYS = 90
+MAX_SHARERS = 10
+
 _LITTER = ("orgnm", "found_on", "happenplace", "kindnm", "age")
 _DESCRIPTION = ("orgnm", "happenplace", "kindnm", "colornm", "sexcd", "age")
 _LINKING_COLUMNS = ("noticeno", "popfile")
 
 
-def litters(notices: DataFrame, min_animals: int = 3) -> DataFrame:
+def litters(notices: DataFrame, min_animals: int = MIN_LITTER_ANIMALS) -> DataFrame:
     """Groups of like animals found at one place on one day, with their outcomes and `members`.
 
     `members` is the one value that grows with its group. If it is not selected, Spark doesn't build it.
@@ -42,7 +46,7 @@ def litters(notices: DataFrame, min_animals: int = 3) -> DataFrame:
     return groups.filter(F.col("animals") >= min_animals)
 
 
-def earlier_sightings(notices: DataFrame, max_gap_days: int = 90) -> DataFrame:
+def earlier_sightings(notices: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
     """Link each notice to the latest other one with the same description, found up to `max_gap_days` before.
 
     Ties go to the smallest key. No pairs are formed: whichever notice asks, the answer for a
@@ -79,7 +83,7 @@ def earlier_sightings(notices: DataFrame, max_gap_days: int = 90) -> DataFrame:
     return first_per_key(links, [NOTICE_KEY, "found_on"], ["gap_days", "earlier_desertionno"])
 
 
-def linked_clusters(notices: DataFrame, max_sharers: int = 10) -> DataFrame:
+def linked_clusters(notices: DataFrame, max_sharers: int = MAX_SHARERS) -> DataFrame:
     """Cluster notices that are connected, through chains of any length, by a notice number or photo.
 
     A value that more than `max_sharers` notices have is a placeholder and links nothing. To tell,

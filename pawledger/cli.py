@@ -21,7 +21,6 @@ from pawledger.ingest.raw_table import RawTable
 from pawledger.marts import publishing
 from pawledger.marts.definitions import TABLE_PREFIX
 from pawledger.plans.runs import Layout, RunFailed, run_from_csv, run_from_pages
-from pawledger.schema import SchemaError
 from pawledger.session import build_session
 from pawledger.sources.csv_folder import read_csv_folder
 from pawledger.sources.csv_lines import read_csv_records
@@ -49,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope():
             options.command(spark, options)
-    except (RunFailed, SchemaError, FileExistsError, PySparkException) as error:
+    except (RunFailed, ValueError, FileExistsError, PySparkException) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -113,7 +112,8 @@ def _publish(spark: SparkSession, options: Options) -> None:
 
 def _query(spark: SparkSession, options: Options) -> None:
     """Run one of the named queries over a data folder."""
-    _deliver(registry.all_queries()[options.name](spark, options.data), options)
+    query = registry.all_queries()[options.name]
+    _deliver(query(spark, options.data, **registry.parse_parameters(query, dict(options.set))), options)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -129,6 +129,8 @@ def _list_queries() -> None:
         print(package)
         for name, query in registry.queries_of(package).items():
             print(f"  {name:27}{inspect.getdoc(query)}")
+            for parameter, default in registry.parameters(query).items():
+                print(f"  {'':27}--set {parameter}={default}")
 
 
 def _pages(spark: SparkSession, options: Options) -> DataFrame:
@@ -147,7 +149,7 @@ def _report_tables(tables: Mapping[str, DataFrame]) -> None:
         print(f"{TABLE_PREFIX}{name}: {table.count():,} rows")
 
 
-def _setting(text: str) -> tuple[str, str]:
+def _assignment(text: str) -> tuple[str, str]:
     name, has_value, value = text.partition("=")
     if not has_value:
         raise argparse.ArgumentTypeError(f"{text} is not of the form NAME=VALUE")
@@ -157,7 +159,8 @@ def _setting(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pawledger", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or all local cores")
-    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a setting")
+    assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    parser.add_argument("--conf", **assignments, help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     raw, pages, data, catalog, volume, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
@@ -205,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=1_000, metavar="N", help="most files in one batch")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, and look for files this often: '5 minutes'")
 
-    command("query", _query, query_name, data, result)
+    querying = command("query", _query, query_name, data, result)
+    querying.add_argument("--set", **assignments, help="a parameter of the query; times without a zone are UTC")
     commands.add_parser("list", help="List the named queries and what each is for.").set_defaults(command=None)
     return parser

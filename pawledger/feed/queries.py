@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.feed import history, latest, waits
@@ -31,9 +33,9 @@ def state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_feed(history.StateHistory(spark, new_folder(spark, "state-history")), _feed(spark, data_dir))
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_diff(spark: SparkSession, data_dir: str, since: datetime = latest.DEFAULT_SNAPSHOT_TIME) -> DataFrame:
     """List the notices added or changed since the start of 2025, to audit figures already published."""
-    return latest.changes_since(_feed(spark, data_dir))
+    return latest.changes_since(_feed(spark, data_dir), since)
 
 
 def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

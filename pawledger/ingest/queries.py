@@ -62,9 +62,9 @@ def page_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_log.key_usage(read_spread(spark, data_dir, "api_pages"))
 
 
-def volume_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_gate(spark: SparkSession, data_dir: str, target_mb: float = deliveries.VOLUME_TARGET_MB) -> DataFrame:
     """Check the CSV delivery against the 100 MB volume target."""
-    return deliveries.check_volume(deliveries.text_sizes(read_table(spark, data_dir, "csv_files")))
+    return deliveries.check_volume(deliveries.text_sizes(read_table(spark, data_dir, "csv_files")), target_mb)
 
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:

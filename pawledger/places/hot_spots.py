@@ -13,11 +13,13 @@ from pawledger.functions.text import all_filled, squeeze_spaces
 from pawledger.operators.joins import join_null_safe
 from pawledger.operators.ranking import top_k_per_group
 
+TOP_PLACES = 10
+
 _PLACE_TYPE = "orgnm string, happenplace string"
 _SKETCHES_PER_MERGE = 256
 
 
-def top_places(notices: DataFrame, k: int = 10) -> DataFrame:
+def top_places(notices: DataFrame, k: int = TOP_PLACES) -> DataFrame:
     """Each jurisdiction's `k` commonest places, exactly, with their share of its cases that name one."""
     counts = (
         cases(notices)

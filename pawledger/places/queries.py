@@ -9,9 +9,9 @@ from pawledger.places.spellings import merge_spellings
 from pawledger.sources.tables import read_table
 
 
-def place_topk(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_topk(spark: SparkSession, data_dir: str, k: int = hot_spots.TOP_PLACES) -> DataFrame:
     """List the ten places in each jurisdiction where animals are found most often."""
-    return hot_spots.top_places(read_table(spark, data_dir, "notices"))
+    return hot_spots.top_places(read_table(spark, data_dir, "notices"), k)
 
 
 def approx_frequent_places(spark: SparkSession, data_dir: str) -> DataFrame:

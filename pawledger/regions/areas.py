@@ -16,8 +16,10 @@ from pawledger.functions.text import first_word
 from pawledger.operators.ranking import overall, top_k
 from pawledger.vocabulary import ADOPTION
 
+TOP_REGIONS = 15
 
-def busiest_regions(notices: DataFrame, k: int = 15) -> DataFrame:
+
+def busiest_regions(notices: DataFrame, k: int = TOP_REGIONS) -> DataFrame:
     """The `k` jurisdictions with the most cases and their share of all; ties go to the smaller name."""
     counts = cases(notices).groupBy("orgnm").agg(F.count("*").alias("total_cases"))
     share = percent("total_cases", overall(counts, F.sum("total_cases")))

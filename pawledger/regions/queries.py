@@ -10,9 +10,9 @@ from pawledger.storage.outputs import replace_parquet
 from pawledger.storage.workspace import new_folder
 
 
-def top_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_regions(spark: SparkSession, data_dir: str, k: int = areas.TOP_REGIONS) -> DataFrame:
     """Rank the 15 jurisdictions with the most cases."""
-    return areas.busiest_regions(read_table(spark, data_dir, "notices"))
+    return areas.busiest_regions(read_table(spark, data_dir, "notices"), k)
 
 
 def region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +45,16 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.month_on_month(read_table(spark, data_dir, "notices"))
 
 
-def intake_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def intake_spikes(
+    spark: SparkSession,
+    data_dir: str,
+    baseline_days: int = seasons.BASELINE_DAYS,
+    min_cases: int = seasons.MIN_SPIKE_CASES,
+    deviations: float = seasons.SPIKE_DEVIATIONS,
+) -> DataFrame:
     """Flag days on which a jurisdiction took in far more animals than usual."""
-    return seasons.spikes(*read_tables(spark, data_dir, "notices", "holiday_periods"))
+    notices, holidays = read_tables(spark, data_dir, "notices", "holiday_periods")
+    return seasons.spikes(notices, holidays, baseline_days, min_cases, deviations)
 
 
 def approx_distinct_animals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,10 @@ from pawledger.functions.dates import each_day, is_day
 from pawledger.functions.notice import found_on
 from pawledger.functions.numbers import percent
 
+BASELINE_DAYS = 28
+MIN_SPIKE_CASES = 5
+SPIKE_DEVIATIONS = 3.0
+
 
 def daily_cases(notices: DataFrame, *keys: str) -> DataFrame:
     """Count the rows that have a real day found, per `found_on` and the given keys."""
@@ -77,11 +81,16 @@ def month_on_month(notices: DataFrame) -> DataFrame:
 
 
 def spikes(
-    notices: DataFrame, holidays: DataFrame, baseline_days: int = 28, min_cases: int = 5, deviations: float = 3
+    notices: DataFrame,
+    holidays: DataFrame,
+    baseline_days: int = BASELINE_DAYS,
+    min_cases: int = MIN_SPIKE_CASES,
+    deviations: float = SPIKE_DEVIATIONS,
 ) -> DataFrame:
-    """Days on which a jurisdiction's cases exceed the mean of the days before by `deviations` or more.
+    """Days on which a jurisdiction's cases exceed the mean of the days before by a wide margin.
 
-    The margin must be passed strictly, and days without cases count as zero in the baseline.
+    The margin is `deviations` standard deviations and must be passed strictly. Days without cases
+    count as zero in the baseline.
     """
     baseline = Window.partitionBy("orgnm").orderBy(F.unix_date("found_on")).rangeBetween(-baseline_days, -1)
     count = F.col("total_cases").cast("double")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import importlib
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import datetime, timezone
+from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,3 +42,21 @@ def queries_of(package: str) -> dict[str, Query]:
 def all_queries() -> dict[str, Query]:
     """Every query by name. Each takes a session and a data folder and returns a DataFrame."""
     return {name: query for package in PACKAGES for name, query in queries_of(package).items()}
+
+
+def parameters(query: Query) -> dict[str, Any]:
+    """A query's optional parameters with their defaults."""
+    return {name: each.default for name, each in list(inspect.signature(query).parameters.items())[2:]}
+
+
+def parse_parameters(query: Query, texts: Mapping[str, str]) -> dict[str, Any]:
+    """Convert values given as text to the types of the query's parameters, or raise a `ValueError`."""
+    if unknown := texts.keys() - parameters(query).keys():
+        raise ValueError(f"{query.__name__} has no parameter {', '.join(sorted(unknown))}")
+    kinds = get_type_hints(query)
+    return {name: _instant(text) if kinds[name] is datetime else kinds[name](text) for name, text in texts.items()}
+
+
+def _instant(text: str) -> datetime:
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)

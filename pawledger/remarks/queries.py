@@ -25,9 +25,9 @@ def negated_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.denied_traits(read_table(spark, data_dir, "notices"))
 
 
-def remark_term_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def remark_term_lift(spark: SparkSession, data_dir: str, min_cases: int = words.MIN_TERM_CASES) -> DataFrame:
     """Find words that go with adoption or euthanasia, as candidates for the keyword list."""
-    return words.term_lift(read_table(spark, data_dir, "notices"))
+    return words.term_lift(read_table(spark, data_dir, "notices"), min_cases)
 
 
 def remark_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ from pawledger.vocabulary import NO_TRAIT, TRAIT_KEYWORDS
 # What follows a word to deny it: "has none", "is not", "does not" in two spellings, and "is no".
 NEGATIONS = ("없", "않", "안 함", "안함", "아님")
 
+MIN_TERM_CASES = 20
+
 _KEYWORDS = sorted(chain.from_iterable(TRAIT_KEYWORDS.values()))
 
 
@@ -61,7 +63,7 @@ def denied_traits(notices: DataFrame) -> DataFrame:
     return groups.select("published_trait", "affirmed_trait", "total_cases", share, *outcome_rates())
 
 
-def term_lift(notices: DataFrame, min_cases: int = 20) -> DataFrame:
+def term_lift(notices: DataFrame, min_cases: int = MIN_TERM_CASES) -> DataFrame:
     """Outcome rates for each word found in at least `min_cases` remarks, and their ratio to the overall rates."""
     everyone = cases(notices).agg(*outcome_counts()).select(F.struct(*outcome_rates())).scalar()
     return (

@@ -9,8 +9,10 @@ from pawledger.operators.components import connected_components
 from pawledger.schema import NOTICE_KEY
 from pawledger.storage.workspace import materialize
 
+MIN_ANIMALS = 5
 
-def catchments(notices: DataFrame, min_animals: int = 5) -> DataFrame:
+
+def tied_jurisdictions(notices: DataFrame, min_animals: int = MIN_ANIMALS) -> DataFrame:
     """One row per jurisdiction, with the group that chains of shared shelters tie it to.
 
     A jurisdiction uses a shelter that has taken at least `min_animals` of its animals.

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pawledger.shelters import occupancy, performance
-from pawledger.shelters.catchments import catchments
+from pawledger.shelters import catchments, occupancy, performance
 from pawledger.sources.tables import read_table, read_tables
 
 
@@ -34,6 +33,6 @@ def crowding_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return occupancy.outcomes_by_crowding(*read_tables(spark, data_dir, "notices", "shelters"))
 
 
-def shelter_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
+def shelter_catchments(spark: SparkSession, data_dir: str, min_animals: int = catchments.MIN_ANIMALS) -> DataFrame:
     """Group the jurisdictions that are tied together by shared shelters."""
-    return catchments(read_table(spark, data_dir, "notices"))
+    return catchments.tied_jurisdictions(read_table(spark, data_dir, "notices"), min_animals)

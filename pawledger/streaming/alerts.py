@@ -17,6 +17,8 @@ from pawledger.storage.workspace import materialize, scratch_scope
 from pawledger.streaming.base import StreamJob
 from pawledger.vocabulary import ADOPTION, IN_CARE, OVERDUE_DAYS
 
+COMEBACK_DAYS = 30
+
 
 class OverdueAlerts(StreamJob):
     """Alert on each notice that has no outcome `days` after its first version.
@@ -84,7 +86,7 @@ class FailedAdoptions(StreamJob):
     source_table = "notice_updates"
     source_columns = (NOTICE_KEY, *VERSION_ORDER, "careregno", "processstate")
 
-    def __init__(self, spark: SparkSession, path: str, days: int = 30):
+    def __init__(self, spark: SparkSession, path: str, days: int = COMEBACK_DAYS):
         super().__init__(spark, path)
         self._days = days
         match = (

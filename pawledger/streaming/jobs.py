@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
-
 from pawledger.sources.tables import read_tables
 from pawledger.streaming import upkeep
 from pawledger.streaming.alerts import FailedAdoptions, OverdueAlerts
@@ -13,12 +11,12 @@ from pawledger.streaming.base import StreamJob
 from pawledger.streaming.counts import DailyIntake, ShelterCensus, WeeklyOutcomes
 from pawledger.streaming.landing import CollectorHealth, FileCleaning, PageIngest
 
-# Takes the session, the folder for the job's own files, and the data folder.
-JobFactory = Callable[[SparkSession, str, str], StreamJob]
+# Takes the session, the folder for the job's own files, the data folder, and the job's limits by name.
+JobFactory = Callable[..., StreamJob]
 
 
 def _factory(job: Callable[..., StreamJob], *lookups: str) -> JobFactory:
-    return lambda spark, path, data_dir: job(spark, path, *read_tables(spark, data_dir, *lookups))
+    return lambda spark, path, data_dir, **limits: job(spark, path, *read_tables(spark, data_dir, *lookups), **limits)
 
 
 JOBS: dict[str, JobFactory] = {

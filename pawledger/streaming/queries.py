@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.sources.tables import table_path
 from pawledger.storage.workspace import new_folder
+from pawledger.streaming.alerts import COMEBACK_DAYS
 from pawledger.streaming.jobs import JOBS
 from pawledger.streaming.replay import replay
 
@@ -45,11 +46,11 @@ def stream_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed("overdue_alerts", spark, data_dir)
 
 
-def stream_failed_adoptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failed_adoptions(spark: SparkSession, data_dir: str, days: int = COMEBACK_DAYS) -> DataFrame:
     """Match adoptions with later messages that show the animal back in care within 30 days."""
-    return _replayed("failed_adoptions", spark, data_dir)
+    return _replayed("failed_adoptions", spark, data_dir, days=days)
 
 
-def _replayed(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    job = JOBS[name](spark, new_folder(spark, name), data_dir)
+def _replayed(name: str, spark: SparkSession, data_dir: str, **limits: int) -> DataFrame:
+    job = JOBS[name](spark, new_folder(spark, name), data_dir, **limits)
     return replay(job, table_path(data_dir, job.source_table))

@@ -1,6 +1,7 @@
 """The command line, run within the tests' session."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from pawledger.cli import main
 from pawledger.registry import all_queries
 from pawledger.schema import SOURCE_NAMES
-from tests.building import csv_text, envelope, notice, table, update, values
+from tests.building import csv_text, envelope, notice, table, update, values, write_data_folder
 
 
 @pytest.fixture
@@ -31,7 +32,9 @@ def raw(tmp_path):
 
 
 def test_list_says_what_every_query_is_for(run):
-    listed = dict(line.split(maxsplit=1) for line in run("list").splitlines() if line.startswith(" "))
+    printed = run("list")
+    assert "--set baseline_days=28" in printed
+    listed = dict(re.findall(r"^  (\w+) +(.*)", printed, re.MULTILINE))
     assert listed == {name: query.__doc__ for name, query in all_queries().items()}
 
 
@@ -70,6 +73,14 @@ def test_query_saves_its_whole_result(spark, run, tmp_path, small_data):
     assert spark.read.parquet(str(tmp_path)).count() == 15
 
 
+def test_query_parameters_are_converted_and_checked(spark, run, tmp_path, caplog):
+    data = write_data_folder(tmp_path, notice_updates=[update(1, "recent", "2024-03-01")])
+    assert "recent|" in run("query", "snapshot_diff", data, "--set", "since=2024-03-01")
+    assert "recent|" not in run("query", "snapshot_diff", data, "--set", "since=2024-03-01T09:01+09:00")
+    assert main(["query", "top_regions", data, "--set", "kk=3"]) == 1
+    assert "top_regions has no parameter kk" in caplog.text
+
+
 def test_stream_reads_a_folder_of_the_data(spark, run, tmp_path):
     messages = [update(1, "returned", "2024-03-01", processstate="종료(입양)"), update(2, "returned", "2024-03-09")]
     table(spark, "notice_updates", messages).write.parquet(f"{tmp_path}/notice_updates.parquet")
