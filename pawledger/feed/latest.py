@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.feed.versions import VERSION_ORDER, in_version_order, is_version, last_versions, versions
-from pawledger.functions.columns import names_where
+from pawledger.functions.columns import computed_once, names_where
 from pawledger.schema import NOTICE_COLUMNS, NOTICE_KEY, NOTICE_SCHEMA, TABLE_SCHEMAS
 from pawledger.session import side_by_side
 from pawledger.storage.batches import BatchTable
@@ -61,7 +61,7 @@ def changes_since(updates: DataFrame, instant: datetime = DEFAULT_SNAPSHOT_TIME)
     return snapshots.select(
         NOTICE_KEY,
         F.when(old.isNull(), "added").otherwise("changed").alias("change_kind"),
-        F.when(old.isNotNull(), differing).alias("changed_columns"),
+        computed_once(F.when(old.isNotNull(), differing).alias("changed_columns")),
         old["processstate"].alias("old_state"),
         new["processstate"].alias("new_state"),
     ).filter(~F.col("changed_columns").eqNullSafe(""))

@@ -40,6 +40,7 @@ def names_where(conditions: Mapping[str, Column]) -> Column:
 def computed_once(*columns: Column) -> Column:
     """The named columns, for a `select`, in a form that later filters cannot be moved below.
 
-    Spark would otherwise copy a costly expression into a filter wherever the filter mentions it.
+    Spark would otherwise copy a costly expression into a filter wherever the filter mentions it, or
+    merge so many steps into one generated method that the JVM no longer compiles it.
     """
     return F.inline(F.array(F.struct(*columns)))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pawledger.cleaning.backfill import backfilled_columns
 from pawledger.feed.versions import in_version_order, is_version
+from pawledger.functions.columns import computed_once
 from pawledger.functions.dates import utc_day
 from pawledger.functions.notice import has_valid_period, stay_days
 from pawledger.functions.outcomes import has_outcome, is_closed, outcome_label
@@ -99,6 +100,7 @@ def expected_stays(updates: DataFrame, model_path: str, first_scored_year: int =
     typical stay instead of a mean that a few very long ones pull up.
     """
     predictors = [name for name in NOTICE_COLUMNS if name not in (NOTICE_KEY, *CONTACT_COLUMNS)]
+    period = F.when(has_valid_period(), F.least(stay_days(), F.lit(_LONGEST_PERIOD)))
     openings = (
         updates.filter(is_version())
         .groupBy(NOTICE_KEY)
@@ -109,13 +111,13 @@ def expected_stays(updates: DataFrame, model_path: str, first_scored_year: int =
         .select(NOTICE_KEY, "opening.*", "closed_at")
         .filter(~is_closed())
         .withColumns(backfilled_columns())
+        .select("*", computed_once(period.alias("period")))
     )
-    period = F.when(has_valid_period(), F.least(stay_days(), F.lit(_LONGEST_PERIOD)))
     examples = openings.select(
         NOTICE_KEY,
         F.year(utc_day("changed_at")).alias("year"),
         F.datediff(utc_day("closed_at"), utc_day("changed_at")).alias("actual_days"),
-        intake_tokens(announced_period=period).alias("tokens"),
+        intake_tokens(announced_period=F.col("period")).alias("tokens"),
     ).withColumn("label", F.sqrt("actual_days"))
     scored = _learn_and_score(_ROOT_OF_DAYS, examples, model_path, first_scored_year)
     return scored.select(NOTICE_KEY, "actual_days", (F.greatest("prediction", F.lit(0.0)) ** 2).alias("predicted_days"))

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.schema import NOTICE_COLUMNS, NOTICE_SCHEMA, SOURCE_NAMES, require_columns, text_schema
-from pawledger.sources.csv_lines import LINE_ORDER, has_open_quote, located, read_lines, records_of_lines
+from pawledger.sources.csv_lines import (
+    LINE_ORDER,
+    has_open_quote,
+    located,
+    read_lines,
+    records_of_lines,
+    without_return,
+)
 from pawledger.sources.csv_text import BYTE_ORDER_MARK, notices_of_records, pick_notice_columns, with_header
 from pawledger.storage.outputs import replacing_writer
 from pawledger.storage.workspace import materialize
@@ -106,7 +113,7 @@ def _file_layouts(lines: DataFrame) -> DataFrame:
         F.min(F.struct(*LINE_ORDER, "line"))["line"].alias("line"),
         F.max(F.col("line").contains('\r"')).alias("has_quoted_return"),
     )
-    return with_header(files.withColumn("line", F.rtrim("line", F.lit("\r"))), "line").select(
+    return with_header(files.withColumn("line", without_return(F.col("line"))), "line").select(
         "file_path",
         "file_size",
         F.array_size("header").alias("width"),
@@ -130,6 +137,5 @@ def _read_by_position(
         .join(positions, "file_path")
     )
     # Records are split at LF, so CRLF leaves a CR at the end of the last field or alone on a blank line.
-    line_end = F.lit("\r")
-    filled = records.filter(~F.get("fields", 0).eqNullSafe(line_end))
-    return pick_notice_columns(filled, partitions, lambda field: F.rtrim(field, line_end))
+    filled = records.filter(~F.get("fields", 0).eqNullSafe("\r"))
+    return pick_notice_columns(filled, partitions, without_return)

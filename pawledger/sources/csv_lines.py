@@ -41,6 +41,11 @@ def has_open_quote(line: str) -> Column:
     return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).bitwiseAND(1) == 1
 
 
+def without_return(text: Column) -> Column:
+    """The text without the CR that splitting at LF leaves of a CRLF. Testing first is much faster than trimming."""
+    return F.when(text.endswith("\r"), F.rtrim(text, F.lit("\r"))).otherwise(text)
+
+
 def records_of_lines(lines: DataFrame) -> DataFrame:
     """Join `located` lines into records. The rows are shaped like those of `csv_records`."""
     records = materialize_result(lines.sparkSession, lambda: _joined_lines(lines), "csv-records")
@@ -76,7 +81,7 @@ def _joined_lines(lines: DataFrame) -> DataFrame:
             F.array_join("parts.line", "\n").alias("record"),
         )
     )
-    records = single.unionByName(multiple).withColumn("record", F.rtrim("record", F.lit("\r")))
+    records = single.unionByName(multiple).withColumn("record", without_return(F.col("record")))
     return records.filter(F.col("record") != "")
 
 

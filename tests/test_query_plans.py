@@ -9,10 +9,12 @@ from pawledger.cleaning.clean import clean
 from pawledger.marts.definitions import REGION_HEATMAP, REGION_STATS, TIMELINE_STATS
 from pawledger.marts.publishing import sums_of_all_marts
 from pawledger.places.queries import place_topk
+from pawledger.sources.csv_folder import read_csv_folder
 from pawledger.sources.csv_text import csv_notices
 from pawledger.sources.pages import page_records
 from pawledger.sources.tables import read_spread, read_table
 from pawledger.storage.batches import BatchTable, newest_batch_wins
+from tests.building import csv_file, notice, table
 
 
 @pytest.fixture
@@ -60,6 +62,15 @@ def test_cleaning_splits_each_csv_record_once_and_shuffles_only_large_files(spar
     assert "Python" not in text
 
 
+def test_the_code_for_cleaning_csv_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, capsys, set_option):
+    set_option("spark.sql.adaptive.enabled", False)
+    file = csv_file(1, [notice()])
+    (tmp_path / "raw.csv").write_bytes(file["csv_text"].encode())
+    for notices in (read_csv_folder(spark, str(tmp_path)), csv_notices(table(spark, "csv_files", [file]))):
+        clean(notices).explain("codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8_000
+
+
 def test_each_page_is_parsed_once(spark, plan, small_data):
     records = page_records(read_table(spark, small_data, "api_pages")).filter("desertionno IS NOT NULL")
     assert plan(records).count("from_json") == 1
