@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.pawledger.hotKeyRows"
@@ -21,13 +21,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which a key has too many for one task."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys with too many rows for one task, ready to broadcast: `MAX_HOT_KEYS` at most.
 
     The list only decides which way a key's rows take through an operator, never the result. When
     it turns out empty, adaptive execution drops the way for hot keys from the plan.
     """
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    threshold = hot_key_rows(rows.sparkSession)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).filter(F.col("_rows") > threshold)
     return F.broadcast(sizes.orderBy(F.desc("_rows"), *keys).limit(MAX_HOT_KEYS).select(*keys))
 

@@ -27,11 +27,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like `read_table`, for jobs that do much work per row, such as parsing pages or writing files.
+    """Like `read_table`, for jobs that do much work per row, such as parsing pages or writing files."""
+    return spread(read_table(spark, data_dir, name))
 
-    A table stored in so few pieces that most cores would idle is dealt out to all of them first.
-    """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a stored table out to all cores if it has so few pieces that most of them would idle."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
     pieces = table.rdd.getNumPartitions()
     if len(table.inputFiles()) < cores / 2 <= pieces:
         # Spark cuts files by bytes, but a Parquet row group goes whole to one piece and leaves others empty.

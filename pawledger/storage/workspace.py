@@ -15,10 +15,14 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pawledger.session import defaults
 from pawledger.storage.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a result is stored, nothing reads the shuffles that led to it. Left alone, they wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("made_in_scope", default=None)
 
 
@@ -84,5 +88,6 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame], pu
     path = new_folder(spark, purpose)
     with scratch_scope():
         rows = compute()
-        rows.write.parquet(path)
+        with defaults(spark, _RELEASE_SHUFFLES):
+            rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
