@@ -20,7 +20,7 @@ Configuration = tuple[tuple[int, int], ...]
 """What one sequence holds, as pairs of a length and a number of pieces."""
 
 # Each length's price falls in steps. Together they take about this many, which bounds the running time.
-_PRICE_STEPS = 20_000
+_PRICE_STEPS = 2_500
 _TIE = 1 - 1e-9
 
 
@@ -38,7 +38,7 @@ def plan_packing(histogram: Mapping[int, int], capacity: int) -> list[tuple[Conf
 
 def solve_configuration_lp(histogram: Mapping[int, int], capacity: int) -> dict[Configuration, float]:
     """A fractional number of sequences per configuration, such that all pieces are covered."""
-    steps = min(max(_PRICE_STEPS // max(len(histogram), 1), 4), 400)
+    steps = min(max(_PRICE_STEPS // max(len(histogram), 1), 3), 400)
     factor = 1 - 1 / (2 * math.sqrt(steps))
     steps_left = dict.fromkeys(histogram, steps)
     until_step = {length: count / steps for length, count in histogram.items()}
