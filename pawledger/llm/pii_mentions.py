@@ -24,7 +24,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # An identifier is a group of numbers, or a word with a digit, an @ or an underscore in it.
 _SIGN_OF_IDENTIFIER = re.compile(r"[0-9@_]")
-_START_OF_IDENTIFIER = regex.compile(r"(?r)[^\W_][\w.%+-]*|\+|\((?=[0-9]{1,5}\))|")
+_START_OF_IDENTIFIER = regex.compile(r"(?r)[^\W_][\w.%+-]*|\+|")
+_AREA_CODE = re.compile(r"(?<=\()[0-9]{1,5}\) ?[0-9]")
 _IDENTIFIER = regex.compile(r"[+(]?[0-9]++(?:[ ()./-]{1,2}[0-9]++)*(?![\w@])|[+(]?[\w@](?:[.%+-]*+[\w@])*+")
 _IDENTIFIER_LENGTH = 5
 
@@ -56,6 +57,7 @@ def other_identifiers(text: str, known: list[Span]) -> Iterator[tuple[int, int]]
     end = 0
     while sign := _SIGN_OF_IDENTIFIER.search(text, end):
         start = _START_OF_IDENTIFIER.match(text, end, sign.start()).start()
+        start -= bool(_AREA_CODE.match(text, start))
         end = max(_IDENTIFIER.match(text, start).end(), sign.end())
         if end - start >= _IDENTIFIER_LENGTH and reach[bisect_left(known, (end,))] <= start:
             yield start, end
