@@ -2,7 +2,7 @@
 
 A corpus is a folder with `index.json` and, under `shards/`, files of this little-endian layout:
 
-    header       56 bytes, see `_Header`
+    header       48 bytes, see `_Header`
     ids          all documents' ids, one after another, 2 bytes each if all fit and else 4
     boundaries   Elias-Fano: where each document starts, and where the last one ends
     document ids Elias-Fano: each id less the first; documents without an id come first and have no entry
@@ -24,13 +24,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.llm.arrays import binary_array, flat_binary, offsets_of, slices
+from pawledger.llm.arrays import binary_array, flat_binary, offsets_of, sliced_batches, slices
+from pawledger.llm.columns import text_of
 from pawledger.llm.elias_fano import EliasFano, encode
-from pawledger.llm.tokenizing import ID_BYTES, ID_TYPE, token_ids
+from pawledger.llm.tokenizing import ID_BYTES, ID_TYPE, TextEncoder, share_tokenizer
 from pawledger.storage.files import Folder
 
 SHARD_TOKENS = 4_000_000
@@ -104,8 +105,12 @@ def write_token_files(
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     ordered = rows.withColumn("tie", F.xxhash64("text")).orderBy("id", "tie")
-    encoded = ordered.select("id", token_ids(spark, "text", tokenizer_path, end_id).alias("ids"))
-    shards = encoded.mapInArrow(lambda batches: _encode_part(batches, shard_tokens), "content binary")
+    definition = share_tokenizer(spark, tokenizer_path)
+
+    def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _shard_contents(_tokenized(batches, definition, end_id), shard_tokens)
+
+    shards = ordered.select("id", text_of("text").alias("text")).mapInArrow(encode_part, "content binary")
     # The text sink writes a value's bytes as they are. It reaches any file system and commits each task once.
     writer = shards.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(_shard_folder(path), compression="none")
@@ -148,7 +153,16 @@ def _read_header(content: bytes | memoryview) -> _Header:
     return _Header(*struct.unpack_from(_LAYOUT, content))
 
 
-def _encode_part(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.RecordBatch]:
+def _tokenized(batches: Iterator[pa.RecordBatch], definition: Broadcast[str], end_id: int) -> Iterator[pa.RecordBatch]:
+    encoder = None
+    for batch in sliced_batches(batches):
+        encoder = encoder or TextEncoder(definition.value)
+        ids, lengths = flat_binary(encoder.encode(batch["text"]), ID_TYPE)
+        ended = binary_array(np.insert(ids, np.cumsum(lengths), end_id), lengths + 1)
+        yield pa.record_batch({"id": batch["id"], "ids": ended})
+
+
+def _shard_contents(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.RecordBatch]:
     part, start = TaskContext.get().partitionId(), 0
     for documents in _in_shards(batches, shard_tokens * ID_BYTES):
         ids, lengths = flat_binary(documents["ids"], ID_TYPE)

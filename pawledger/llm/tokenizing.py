@@ -7,26 +7,33 @@ integers. Spark can cut, join and checksum that form itself, and a trainer can m
 from __future__ import annotations
 
 import os
-from itertools import chain
+import string
+import struct
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pawledger.llm.arrays import binary_array, flat_binary, row_sums
+from pawledger.llm.arrays import binary_array, flat_binary, offsets_of, row_sums
 from pawledger.llm.columns import convert_in_slices, text_of
 from pawledger.llm.words import split_words
 
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 500
-_SEPARATOR = "\x01"
-_PROBE = " It's 12  Words,\tor\n\nFEWER. <a> b \r\n"
+_REMEMBERED_WORDS = 400_000
+_WORDS_PER_CALL = 1_000
+
+_IS_LETTER, _IS_CAPITAL, _IS_MARK = (
+    np.isin(np.arange(256), list(characters.encode()))
+    for characters in (string.ascii_letters, string.ascii_uppercase, string.punctuation)
+)
+_PROBE = " It's 12  Words,\tor\n\nFEWER: Café b2b \r\n" + " ".join(f"Ab{mark}{mark}cd" for mark in string.punctuation)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -42,12 +49,17 @@ def token_count(ids: Column | str) -> Column:
     return (F.length(ids) / ID_BYTES).cast("long")
 
 
+def share_tokenizer(spark: SparkSession, tokenizer_path: str) -> Broadcast[str]:
+    """Read a vocabulary file here and broadcast it, so that executors need no copy."""
+    return spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+
+
 def token_ids(spark: SparkSession, text: Column | str, tokenizer_path: str, end_id: int) -> Column:
     """The ids of the whole text, without the tokenizer's added special tokens, followed by `end_id`.
 
-    A null or empty text gives the end id alone. The file is read here and broadcast, so executors need no copy.
+    A null or empty text gives the end id alone.
     """
-    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    definition = share_tokenizer(spark, tokenizer_path)
     ids = convert_in_slices(text_of(text), lambda: TextEncoder(definition.value).encode, "binary")
     return F.concat(ids, F.lit(end_id.to_bytes(ID_BYTES, "little")))
 
@@ -55,8 +67,9 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer_path: str, end_
 class TextEncoder:
     """Encodes batches of texts within one task.
 
-    A tokenizer that drops white space gives a word the same ids wherever it stands. It is asked only
-    once per distinct word, which saves most of its time. Any other tokenizer gets whole texts.
+    A tokenizer that lower-cases, drops white space and splits off punctuation gives a word the same ids
+    wherever it stands. It is asked only once per distinct word, which is several times faster. A probe
+    text tells whether the tokenizer is of that kind; any other gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -64,36 +77,57 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._special = [token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
-        whole, self._separator, *words = self._ids([_PROBE, _SEPARATOR, *_PROBE.split()])
-        self._by_word = whole == list(chain.from_iterable(words))
+        self._by_word = self._encode_by_word(pa.array([_PROBE])).to_pylist() == self._encode_whole([_PROBE])
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The ids of each text."""
-        if not self._by_word:
-            return self._encode_each(texts.to_pylist())
-        words, counts = split_words(texts)
+        if self._by_word:
+            return self._encode_by_word(texts)
+        return pa.array([self._encode_whole([text])[0] for text in texts.to_pylist()], pa.binary())
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.BinaryArray:
+        simplified, lowered = _simplified(texts), pc.ascii_lower(texts)
+        for token in self._special:
+            simplified = pc.if_else(pc.match_substring(lowered, token), texts, simplified)
+        words, counts = split_words(simplified)
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        unknown = [word for word in distinct if word not in self._known]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._encode_words(some).to_numpy(zero_copy_only=False)))
+        self._learn([word for word in distinct if word not in self._known])
         encoded = pa.array([self._known[word] for word in distinct], pa.large_binary())
         ids, lengths = flat_binary(encoded.take(words.indices), ID_TYPE)
         return binary_array(ids, row_sums(lengths, counts))
 
-    def _encode_words(self, words: list[str]) -> pa.BinaryArray:
-        """Encode the words as one text, which is cheaper, unless one of them could be taken for the separator."""
-        ids = np.array(self._ids([f" {_SEPARATOR} ".join([*words, ""])])[0], ID_TYPE)
-        ends = np.flatnonzero(np.isin(ids, self._separator))
-        if len(self._separator) != 1 or len(ends) != len(words):
-            return self._encode_each(words)
-        return binary_array(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
+    def _learn(self, words: list[str]) -> None:
+        """A word of the letters a-z needs neither normalising nor splitting, and goes straight to the model."""
+        tokenize, others = self._tokenizer.model.tokenize, []
+        for word in words:
+            if word.isascii() and word.isalpha() and word.islower():
+                self._known[word] = _packed([token.id for token in tokenize(word)])
+            else:
+                others.append(word)
+        for start in range(0, len(others), _WORDS_PER_CALL):
+            some = others[start : start + _WORDS_PER_CALL]
+            self._known.update(zip(some, self._encode_whole(some)))
+
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        return [_packed(each.ids) for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_each(self, texts: list[str]) -> pa.BinaryArray:
-        return pa.array([np.array(self._ids([text])[0], ID_TYPE).tobytes() for text in texts], pa.binary())
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _simplified(texts: pa.Array) -> pa.Array:
+    """Lower-case A-Z and part punctuation from the letter before it, which leaves fewer distinct words.
+
+    A capital before a non-ASCII character stays: with a combining mark, it may compose unlike its small letter.
+    """
+    content, lengths = flat_binary(texts)
+    lowered = np.where(_IS_CAPITAL[content] & (np.roll(content, -1) < 0x80), content | 0x20, content)
+    parted = _IS_MARK[content] & np.roll(_IS_LETTER[content], 1)
+    places = np.flatnonzero(parted)
+    added = np.diff(np.searchsorted(places, offsets_of(lengths)))
+    return binary_array(np.insert(lowered, places, ord(" ")), lengths + added).view(pa.string())
