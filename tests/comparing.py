@@ -5,12 +5,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-from pawledger.schema import TABLE_SCHEMAS
-from pawledger.sources.tables import table_path
 from pawledger.statements import statement
 
 _SPARK_TYPES = {
@@ -25,8 +24,8 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]
     """The columns, with Spark's names for their types, and the rows of a statement over a data folder."""
     connection = duckdb.connect()
     try:
-        for name in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
         described = connection.execute(f"DESCRIBE {sql}").fetchall()
         rows = connection.execute(sql).fetchall()
     finally:
