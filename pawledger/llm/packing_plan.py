@@ -66,31 +66,32 @@ class _Knapsack:
     def __init__(self, lengths: list[int], capacity: int):
         self.prices = np.zeros(capacity + 1)
         self.prices[lengths] = lengths
-        self._capacity = capacity
-        self._best = np.zeros(capacity + 1)
+        self._lengths, self._capacity = sorted(lengths), capacity
         self._rebuild()
 
     def most_valuable(self) -> Configuration:
         """The best configuration, preferring long pieces among equals; empty once all prices are 0."""
         while (lengths := self._trace()) is None:
             self._corrections += 1
-            if self._corrections > self._capacity // 16:
+            if self._corrections > len(self._lengths) // 32:
                 self._rebuild()
         return tuple(sorted(Counter(lengths).items(), reverse=True))
 
-    def _values(self, room: int) -> np.ndarray:
-        """The value of starting with a piece of each length, longest first. Without a price it is a gap."""
-        return self.prices[room:0:-1] + self._best[:room]
-
     def _rebuild(self) -> None:
+        """Offer each length in bundles of 1, 2, 4, ... pieces, unless shorter ones already fill its room as well."""
+        self._best = best = np.zeros(self._capacity + 1)
         self._corrections = 0
-        for room in range(1, self._capacity + 1):
-            self._best[room] = self._values(room).max()
+        for length, price in zip(self._lengths, self.prices[self._lengths].tolist()):
+            is_useful = price * _TIE > best[length]
+            while is_useful and length <= self._capacity:
+                np.maximum(best[length:], best[:-length] + price, out=best[length:])
+                length, price = 2 * length, 2 * price
 
     def _trace(self) -> list[int] | None:
         lengths, room = [], self._capacity
         while self._best[room] > 0:
-            values = self._values(room)
+            # The value of going on with a piece of each length, longest first. Without a price it is a gap.
+            values = self.prices[room:0:-1] + self._best[:room]
             top = values.max()
             if top < self._best[room] * _TIE:
                 self._best[room] = top
