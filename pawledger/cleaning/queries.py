@@ -1,4 +1,4 @@
-"""The cleaning jobs over the tables of a data folder. They store their output in the workspace."""
+"""The cleaning jobs over the tables of a data folder. They store their output in the output folder."""
 
 from __future__ import annotations
 
@@ -12,17 +12,17 @@ from pawledger.sources.csv_folder import land_csv_files, read_csv_folder
 from pawledger.sources.csv_text import csv_notices
 from pawledger.sources.tables import read_spread, read_table
 from pawledger.storage.outputs import replace_parquet
-from pawledger.storage.workspace import new_folder, scratch_scope
+from pawledger.storage.workspace import new_folder, new_output, scratch_scope
 
 
 def clean_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed, cleaned table that every mart reads."""
-    return replace_parquet(clean(read_spread(spark, data_dir, "notices")), new_folder(spark, "cleaned"))
+    return replace_parquet(clean(read_spread(spark, data_dir, "notices")), new_output(spark, "cleaned"))
 
 
 def preprocess_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the raw CSV files, read and clean them, and store the typed table."""
-    cleaned_path = new_folder(spark, "cleaned")
+    cleaned_path = new_output(spark, "cleaned")
     with scratch_scope():
         raw_path = new_folder(spark, "raw")
         land_csv_files(read_spread(spark, data_dir, "csv_files"), raw_path)
@@ -37,11 +37,11 @@ def backfill_old_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the rows that cleaning drops, each with its reason."""
     notices = read_spread(spark, data_dir, "notices")
-    return quarantine(notices, new_folder(spark, "accepted"), new_folder(spark, "quarantine"))
+    return quarantine(notices, new_output(spark, "accepted"), new_output(spark, "quarantine"))
 
 
 def rebuild_one_year(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
     """Replace one year of the stored cleaned table with the CSV delivery, and count the change."""
-    path = new_folder(spark, "cleaned-by-year")
+    path = new_output(spark, "cleaned-by-year")
     store_by_year(clean(read_spread(spark, data_dir, "notices")), path)
     return replace_year(clean(csv_notices(read_spread(spark, data_dir, "csv_files"))), path, year)

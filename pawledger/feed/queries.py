@@ -1,4 +1,4 @@
-"""The change-feed jobs over the tables of a data folder. Tables are stored in the workspace."""
+"""The change-feed jobs over the tables of a data folder. Tables are stored in the output folder."""
 
 from __future__ import annotations
 
@@ -11,26 +11,26 @@ from pawledger.feed.delays import monthly_delays
 from pawledger.feed.region_counts import RegionCounts
 from pawledger.feed.versions import FeedTable, arrival_batches
 from pawledger.sources.tables import read_spread, read_table
-from pawledger.storage.workspace import new_folder
+from pawledger.storage.workspace import new_output
 
 _BATCHES = 3
 
 
 def upsert_latest_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the feed to the stored raw table, so that each notice shows its latest version."""
-    table = latest.LatestNotices(spark, new_folder(spark, "latest-notices"))
+    table = latest.LatestNotices(spark, new_output(spark, "latest-notices"))
     table.load(read_spread(spark, data_dir, "notices"))
     return _after_feed(table, _feed(spark, data_dir))
 
 
 def refresh_region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each jurisdiction's counts current, month by month, as notices close, move or are corrected."""
-    return _after_feed(RegionCounts(spark, new_folder(spark, "region-counts")), _feed(spark, data_dir))
+    return _after_feed(RegionCounts(spark, new_output(spark, "region-counts")), _feed(spark, data_dir))
 
 
 def state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stored history of each notice's state and shelter, with validity intervals."""
-    return _after_feed(history.StateHistory(spark, new_folder(spark, "state-history")), _feed(spark, data_dir))
+    return _after_feed(history.StateHistory(spark, new_output(spark, "state-history")), _feed(spark, data_dir))
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str, since: datetime = latest.DEFAULT_SNAPSHOT_TIME) -> DataFrame:

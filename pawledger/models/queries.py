@@ -1,4 +1,4 @@
-"""The models over the tables of a data folder. Fitted models are stored in the workspace."""
+"""The models over the tables of a data folder. Fitted models are stored in the output folder."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pawledger.models.segments import segment_shelters
 from pawledger.models.shrinkage import smoothed_rates
 from pawledger.models.weights import estimate_weights
 from pawledger.sources.tables import read_table, read_tables
-from pawledger.storage.workspace import new_folder
+from pawledger.storage.workspace import new_output
 
 
 def adoption_odds_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,17 +31,17 @@ def shelter_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adoption_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each animal's chance of adoption, so that shelters can promote the least likely."""
-    return outcomes.adoption_chances(read_table(spark, data_dir, "notices"), new_folder(spark, "adoption-model"))
+    return outcomes.adoption_chances(read_table(spark, data_dir, "notices"), new_output(spark, "adoption-model"))
 
 
 def outcome_from_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the outcome from the remarks alone, as a successor to the fixed keyword classes."""
-    return outcomes.outcomes_from_remarks(read_table(spark, data_dir, "notices"), new_folder(spark, "remark-model"))
+    return outcomes.outcomes_from_remarks(read_table(spark, data_dir, "notices"), new_output(spark, "remark-model"))
 
 
 def days_to_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict how many days each animal will stay, for planning shelter space."""
-    return outcomes.expected_stays(read_table(spark, data_dir, "notice_updates"), new_folder(spark, "stay-model"))
+    return outcomes.expected_stays(read_table(spark, data_dir, "notice_updates"), new_output(spark, "stay-model"))
 
 
 def impute_weight(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The full run over the CSV files of a data folder. Output is stored in the workspace."""
+"""The full run over the CSV files of a data folder. Output is stored in the output folder."""
 
 from __future__ import annotations
 
@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pawledger.marts.publishing import long_form
 from pawledger.plans.runs import run_from_texts
 from pawledger.sources.tables import read_spread
-from pawledger.storage.workspace import new_folder
+from pawledger.storage.workspace import new_output
 
 
 def run_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and clean the CSV files, publish all six marts, and list every published figure."""
-    return long_form(run_from_texts(read_spread(spark, data_dir, "csv_files"), new_folder(spark, "run")))
+    return long_form(run_from_texts(read_spread(spark, data_dir, "csv_files"), new_output(spark, "run")))

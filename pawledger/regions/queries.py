@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pawledger.regions import areas, distinct_counts, seasons
 from pawledger.sources.tables import read_table, read_tables
 from pawledger.storage.outputs import replace_parquet
-from pawledger.storage.workspace import new_folder
+from pawledger.storage.workspace import new_output
 
 
 def top_regions(spark: SparkSession, data_dir: str, k: int = areas.TOP_REGIONS) -> DataFrame:
@@ -60,4 +60,4 @@ def intake_spikes(
 def approx_distinct_animals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store mergeable summaries, and estimate distinct animals and places from them."""
     summaries = distinct_counts.summarise(read_table(spark, data_dir, "notices"))
-    return distinct_counts.estimate(replace_parquet(summaries, new_folder(spark, "distinct-summaries")))
+    return distinct_counts.estimate(replace_parquet(summaries, new_output(spark, "distinct-summaries")))

@@ -38,6 +38,7 @@ SOURCE_NAMES = (
 
 # Tables spell the same fields in lower case.
 NOTICE_COLUMNS = tuple(name.lower() for name in SOURCE_NAMES)
+OLD_LAYOUT_COLUMNS = NOTICE_COLUMNS[:-3]
 NOTICE_KEY = "desertionno"
 
 # Names, phone numbers, addresses and photo links, which say nothing about the animal.
@@ -63,6 +64,7 @@ TABLE_SCHEMAS = {
     "jurisdictions": "orgnm string, province string, population bigint",
     "holiday_periods": "period_id bigint, period_name string, period_kind string, start_date date, end_date date",
     "trait_rules": "rule_id bigint, priority int, trait string, keyword string",
+    "found_reports": "report_id bigint, reported_at timestamp, orgnm string, happenplace string",
 }
 
 

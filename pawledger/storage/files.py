@@ -25,9 +25,14 @@ class Folder:
         literal_path = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
         return self._fs.globStatus(self._hadoop_path(posixpath.join(literal_path, pattern))) or []
 
-    def exists(self) -> bool:
-        """Tell whether there is anything at the path."""
-        return self._fs.exists(self._locate())
+    def exists(self, *names: str) -> bool:
+        """Tell whether there is anything at the path, or under these names within it."""
+        return self._fs.exists(self._locate(*names))
+
+    def create(self) -> str:
+        """Make the folder unless it is there, and return its full URI."""
+        self._fs.mkdirs(self._locate())
+        return self._fs.makeQualified(self._locate()).toUri().toASCIIString()
 
     def is_file(self) -> bool:
         """Tell whether the path names a plain file instead of a folder."""

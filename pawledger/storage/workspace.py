@@ -6,19 +6,24 @@ an executor loses nothing that a retried task cannot read again.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.session import defaults
 from pawledger.storage.files import Folder
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OUTPUT_FOLDER_SETTING = "spark.pawledger.outputDir"
 
 # Once a result is stored, nothing reads the shuffles that led to it. Left alone, they wait for a garbage collection.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -61,6 +66,17 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+def new_output(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder for what must outlast the job, such as a table or a model. No scope removes it.
+
+    It lies under the folder that the session names for output, or else under the shared root.
+    """
+    root = spark.conf.get(OUTPUT_FOLDER_SETTING, None) or posixpath.join(shared_root(spark), "output")
+    path = posixpath.join(root, f"{purpose}-{datetime.now(timezone.utc):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}")
+    log.info("output goes to %s", path)
+    return path
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving the block, remove the folders that `new_folder` named within it, and no others."""

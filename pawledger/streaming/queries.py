@@ -1,11 +1,11 @@
-"""The streaming jobs, replayed over the tables of a data folder. Results are stored in the workspace."""
+"""The streaming jobs, replayed over the tables of a data folder. Results are stored in the output folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.sources.tables import table_path
-from pawledger.storage.workspace import new_folder
+from pawledger.storage.workspace import new_output
 from pawledger.streaming.alerts import COMEBACK_DAYS
 from pawledger.streaming.jobs import JOBS
 from pawledger.streaming.replay import replay
@@ -52,5 +52,5 @@ def stream_failed_adoptions(spark: SparkSession, data_dir: str, days: int = COME
 
 
 def _replayed(name: str, spark: SparkSession, data_dir: str, **limits: int) -> DataFrame:
-    job = JOBS[name](spark, new_folder(spark, name), data_dir, **limits)
+    job = JOBS[name](spark, new_output(spark, name), data_dir, **limits)
     return replay(job, table_path(data_dir, job.source_table))
