@@ -21,13 +21,12 @@ from pawledger.ingest.raw_table import RawTable
 from pawledger.marts import publishing
 from pawledger.marts.definitions import TABLE_PREFIX
 from pawledger.plans.runs import Layout, RunFailed, run_from_csv, run_from_pages
-from pawledger.session import build_session
-from pawledger.sources.csv_folder import read_csv_folder
-from pawledger.sources.csv_lines import read_csv_records
+from pawledger.session import build_session, defaults
+from pawledger.sources.csv_folder import read_csv_folder, read_csv_records
 from pawledger.sources.page_files import read_page_files
 from pawledger.sources.tables import table_path
 from pawledger.storage.outputs import replace_parquet
-from pawledger.storage.workspace import scratch_scope
+from pawledger.storage.workspace import OUTPUT_FOLDER_SETTING, scratch_scope
 from pawledger.streaming.jobs import JOBS
 
 log = logging.getLogger(__name__)
@@ -113,7 +112,8 @@ def _publish(spark: SparkSession, options: Options) -> None:
 def _query(spark: SparkSession, options: Options) -> None:
     """Run one of the named queries over a data folder."""
     query = registry.all_queries()[options.name]
-    _deliver(query(spark, options.data, **registry.parse_parameters(query, dict(options.set))), options)
+    with defaults(spark, {OUTPUT_FOLDER_SETTING: options.output or spark.conf.get("spark.sql.warehouse.dir")}):
+        _deliver(query(spark, options.data, **registry.parse_parameters(query, dict(options.set))), options)
 
 
 def _stream(spark: SparkSession, options: Options) -> None:
@@ -164,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     raw, pages, data, catalog, volume, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
-    raw.add_argument("raw", help="folder of raw CSV files")
+    raw.add_argument("raw", help="folder whose *.csv files to read, or a glob")
     pages.add_argument("pages", help="Parquet table of landed pages")
     pages.add_argument("--json-page-size", type=int, metavar="N", help="read <year>_<page>.json files of N records")
     data.add_argument("data", help="folder with the input tables")
@@ -210,5 +210,6 @@ def _parser() -> argparse.ArgumentParser:
 
     querying = command("query", _query, query_name, data, result)
     querying.add_argument("--set", **assignments, help="a parameter of the query; times without a zone are UTC")
+    querying.add_argument("--output", metavar="FOLDER", help="for tables and models; by default Spark's warehouse")
     commands.add_parser("list", help="List the named queries and what each is for.").set_defaults(command=None)
     return parser

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.functions.labels import first_label
 from pawledger.functions.text import empty_to_null
 from pawledger.operators.joins import join_lookup
 from pawledger.operators.ranking import overall
+from pawledger.schema import NOTICE_COLUMNS
+from pawledger.sources.csv_folder import CSV_ENDING, read_csv_records
 from pawledger.sources.csv_text import record_count, split_fields
+from pawledger.sources.tables import literal_table
 from pawledger.storage.workspace import materialize
 
 BYTES_PER_MB = 1024 * 1024
@@ -94,3 +99,50 @@ def copies(files: DataFrame) -> DataFrame:
         .filter((F.col("file_id") != F.col("original_file_id")) & (F.col("record_count") > 0))
         .select("file_id", "file_name", "original_file_id", "record_count")
     )
+
+
+def audit_folder(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file of a raw folder: whether it is read and, if so, how it fits the notice columns.
+
+    Ragged records have more or fewer fields than their header. Leftovers are listed but never opened.
+    Files that Spark hides, whose names start with a dot or an underscore, are neither read nor listed.
+    """
+    known, header = F.lit(sorted(NOTICE_COLUMNS)), F.coalesce("header", F.array())
+    is_header = F.isnull("record")
+    records = read_csv_records(spark, path).select(
+        "file_name",
+        (F.size(split_fields("record")) != F.size(header)).alias("is_ragged"),
+        F.when(is_header, F.array_join(F.array_except(known, header), ",")).alias("missing"),
+        F.when(is_header, F.size(F.filter(header, lambda name: ~F.array_contains(known, name)))).alias("unknown"),
+    )
+    # Counting first leaves two rows per file for the aggregate over text, which needs a sort.
+    counts = records.groupBy("file_name", "missing", "unknown").agg(
+        F.count("is_ragged").alias("records"), F.count_if("is_ragged").alias("ragged")
+    )
+    parsed = counts.groupBy("file_name").agg(*(F.max(name).alias(name) for name in counts.columns[1:]))
+
+    is_read = F.col("file_name").endswith(CSV_ENDING)
+    findings = {
+        "record_count": F.coalesce("records", F.lit(0)),
+        "ragged_records": F.coalesce("ragged", F.lit(0)),
+        "missing_columns": F.coalesce("missing", F.array_join(known, ",")),
+        "unknown_columns": F.coalesce("unknown", F.lit(0)),
+    }
+    return (
+        _files_in(spark, path)
+        .join(parsed, "file_name", "left")
+        .select(
+            F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            "size_bytes",
+            is_read.alias("is_read"),
+            *(F.when(is_read, finding).alias(name) for name, finding in findings.items()),
+        )
+    )
+
+
+def _files_in(spark: SparkSession, path: str) -> DataFrame:
+    """Names, escaped as in a URI, and sizes. Spark's listing has the empty files too, but its scans skip them."""
+    files = spark.read.format("binaryFile").load(path)
+    names = literal_table(spark, [(posixpath.basename(uri),) for uri in files.inputFiles()], "file_name string")
+    sizes = files.select("_metadata.file_name", F.col("length").alias("size_bytes"))
+    return names.join(sizes, "file_name", "left").fillna(0)

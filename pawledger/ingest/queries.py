@@ -1,25 +1,25 @@
-"""The ingest jobs and audits over the tables of a data folder. Output is stored in the workspace."""
+"""The ingest jobs and audits over the tables of a data folder. Output is stored in the output folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from pawledger.ingest import deliveries, page_log
 from pawledger.ingest.collector import collect_to_csv
 from pawledger.ingest.raw_table import RawTable
 from pawledger.operators.dedup import drop_later_duplicates
 from pawledger.schema import NOTICE_KEY, NOTICE_SCHEMA
-from pawledger.sources.csv_folder import land_csv_files, read_csv_folder, read_notices_csv, write_notices_csv
-from pawledger.sources.csv_text import csv_records
+from pawledger.sources.csv_folder import land_csv_files, read_csv_records, read_notices_csv, write_notices_csv
+from pawledger.sources.csv_text import csv_records, notices_of_records
 from pawledger.sources.pages import page_records
 from pawledger.sources.tables import empty_table, read_spread, read_table
-from pawledger.storage.workspace import new_folder
+from pawledger.storage.workspace import new_folder, new_output
 
 
 def collect_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the landed pages into the raw CSV, one record per notice, and read it back."""
-    path = new_folder(spark, "raw")
+    path = new_output(spark, "raw")
     delivery = collect_to_csv(read_spread(spark, data_dir, "api_pages"), path)
     return read_notices_csv(spark, path) if delivery.rows else empty_table(spark, NOTICE_SCHEMA)
 
@@ -31,7 +31,7 @@ def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_new_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the notices that only the landed pages have to the stored raw table, and list them."""
-    table = RawTable(spark, new_folder(spark, "raw-table"))
+    table = RawTable(spark, new_output(spark, "raw-table"))
     table.load(read_spread(spark, data_dir, "notices"))
     return table.append_new(read_spread(spark, data_dir, "api_pages"))
 
@@ -80,12 +80,13 @@ def copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the CSV files and read them, whatever their headers, into one all-text table."""
     path = new_folder(spark, "raw")
-    land_csv_files(read_spread(spark, data_dir, "csv_files"), path, keep_ids=True)
-    return read_csv_folder(spark, path).to(StructType.fromDDL(f"file_id bigint, {NOTICE_SCHEMA}"))
+    land_csv_files(read_spread(spark, data_dir, "csv_files"), path)
+    file_id = F.substring_index("file_name", ".", 1).cast("bigint")
+    return notices_of_records(read_csv_records(spark, path).withColumn("file_id", file_id), keep=["file_id"])
 
 
 def export_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw table as CSV that other tools can read, and return what reads back."""
-    path = new_folder(spark, "export")
+    path = new_output(spark, "export")
     write_notices_csv(read_spread(spark, data_dir, "notices"), path)
     return read_notices_csv(spark, path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -62,8 +63,8 @@ def run_from_csv(spark: SparkSession, raw_path: str, output: str, database: str
 
 
 def run_from_texts(files: DataFrame, output: str, database: str | None = None) -> dict[str, DataFrame]:
-    """Like `run_from_csv`, for files that a table holds as `csv_text`. They are landed under `output` first."""
-    raw_path = Layout(output).raw
+    """Like `run_from_csv`, for files that a table holds as `csv_text`. Each run lands them in a new folder."""
+    raw_path = posixpath.join(Layout(output).raw, f"delivery-{uuid.uuid4().hex}")
     with _step("landing"):
         land_csv_files(files, raw_path)
     return run_from_csv(files.sparkSession, raw_path, output, database)

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import posixpath
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.schema import NOTICE_COLUMNS, NOTICE_SCHEMA, SOURCE_NAMES, require_columns, text_schema
-from pawledger.sources.csv_lines import (
-    LINE_ORDER,
-    has_open_quote,
-    located,
-    read_lines,
-    records_of_lines,
-    without_return,
-)
-from pawledger.sources.csv_text import BYTE_ORDER_MARK, notices_of_records, pick_notice_columns, with_header
+from pawledger.schema import NOTICE_COLUMNS, NOTICE_SCHEMA, SOURCE_NAMES, require_columns
+from pawledger.sources.csv_lines import records_of_lines
+from pawledger.sources.csv_text import BYTE_ORDER_MARK, notices_of_records, records_of_texts
+from pawledger.storage.files import Folder
 from pawledger.storage.outputs import replacing_writer
-from pawledger.storage.workspace import materialize
+
+CSV_ENDING = ".csv"
 
 # Spark's defaults take a backslash for an escape, trim what they write, and turn CRLF into LF
 # even within quotes. With these options every value stays as it is.
@@ -30,58 +31,67 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Reading a file as lines is about three times the work. It pays for a large file that also exceeds
-# two of the shares that the cores would get of the whole folder.
-_TOLERATED_SHARES = 2
-_MIN_SPLIT_BYTES = 128 * 1024 * 1024
+# One task holds a file up to this size in memory. Sharing a file between tasks is several times the work.
+SPLIT_ABOVE_BYTES = 32 * 1024 * 1024
 
-# The paths and column positions of so many files take about 150 MB. With more, the records are shuffled.
-_MAX_BROADCAST_FILES = 500_000
+_FILE_COLUMNS = ("file_path", "file_name", "file_size")
 
 
-def land_csv_files(files: DataFrame, path: str, keep_ids: bool = False) -> None:
-    """Write each `csv_text` as a file of its own, in place of an earlier landing.
+def land_files(files: DataFrame, name: Column, path: str) -> None:
+    """Write each `csv_text` as a file of its own, under a distinct name, into a new or empty folder.
 
-    With `keep_ids` each file goes into a subfolder `file_id=<id>`, which `read_csv_folder` turns
-    back into a column. A flat folder is quicker to write and to list.
+    Spark's writers cannot name files, so the tasks write them through Arrow's file systems. A file
+    gets its name only once it is whole, and a retried task writes the same files again.
     """
-    ids = ["file_id"] if keep_ids else []
-    writer = replacing_writer(files.select(*ids, "csv_text"), path, "txt")
-    writer.partitionBy(*ids).option("maxRecordsPerFile", 1).text(path)
+    folder = Folder(files.sparkSession, path)
+    if folder.count("*"):
+        raise FileExistsError(f"{path} is not empty; land each delivery in a folder of its own")
+    # Hadoop and Arrow have different names for the scheme of S3.
+    uri = folder.create().replace("s3a://", "s3://", 1)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(uri)
+        draft = posixpath.join(root, f"_draft-{TaskContext.get().taskAttemptId()}")
+        for batch in batches:
+            for file_name, text in zip(*batch.columns):
+                with file_system.open_output_stream(draft, compression=None) as stream:
+                    stream.write(text.as_buffer() or b"")
+                file_system.move(draft, posixpath.join(root, posixpath.basename(file_name.as_py())))
+            yield batch.select(["name"])
 
+    files.select(name.alias("name"), "csv_text").mapInArrow(write, "name string").write.save(format="noop", mode="append")
 
-def read_csv_folder(spark: SparkSession, path: str, split_above_bytes: int | None = None) -> DataFrame:
-    """Read CSV files with differing headers: any partition columns, then the all-text notice columns.
 
-    Spark applies one schema to all files by position. The files are therefore read by position,
-    and each record is joined with the positions that its own file's header gives. The plan is the
-    same however many layouts there are. `path` is a folder or a glob.
+def land_csv_files(files: DataFrame, path: str) -> None:
+    """Land each row's `csv_text` as `<file_id>.csv`."""
+    land_files(files, F.concat_ws("", "file_id", F.lit(CSV_ENDING)), path)
 
-    Files above `split_above_bytes` are read as lines, by many tasks. By default these are the
-    files so large that one task would still be at them long after all others have finished.
+
+def read_csv_records(spark: SparkSession, path: str, split_above_bytes: int = SPLIT_ABOVE_BYTES) -> DataFrame:
+    """The records of a folder's `*.csv` files, or of the files that a path or glob names.
+
+    The rows are those of `records_of_texts`, with any partition columns, `file_path`, `file_name` and
+    `file_size`. Files are read in one pass and without a shuffle. Only those above `split_above_bytes`
+    are read as lines, by many tasks; that gives the same records.
     """
-    lines = read_lines(spark, path)
-    partitions = lines.columns[1:]
-    layouts = materialize(_file_layouts(located(lines)), "csv-layouts")
-    size, regular = F.col("file_size"), F.col("regular")
-    summary = layouts.agg(F.count("*"), F.max("width"), F.sum(size), F.max(size), F.max(F.when(~regular, size)))
-    files, width, total_size, largest, largest_irregular = (value or 0 for value in summary.first())
-    if split_above_bytes is None:
-        fair_share = total_size // spark.sparkContext.defaultParallelism
-        split_above_bytes = max(_MIN_SPLIT_BYTES, _TOLERATED_SHARES * fair_share)
-
-    fits_one_task = regular & (size <= split_above_bytes)
-    positions = layouts.filter(fits_one_task).select("file_path", "positions")
-    if files <= _MAX_BROADCAST_FILES:
-        positions = F.broadcast(positions)
-    notices = _read_by_position(spark, path, positions, max(width, 1), partitions, split_above_bytes)
-    if not largest_irregular and largest <= split_above_bytes:
-        return notices
-
-    # A condition on the size spares opening most files that the join would turn away.
-    candidates = lines.filter(~F.col("_metadata.file_size").between(largest_irregular + 1, split_above_bytes))
-    others = located(candidates).join(layouts.filter(~fits_one_task).select("file_path"), "file_path", "left_semi")
-    return notices.unionByName(notices_of_records(records_of_lines(others), keep=partitions))
+    folder = Folder(spark, path)
+    only = f"*{CSV_ENDING}" if folder.exists() and not folder.is_file() else None
+    is_large = F.col("_metadata.file_size") > split_above_bytes
+    origin = [f"_metadata.{name}" for name in _FILE_COLUMNS]
+
+    whole = spark.read.schema("csv_text string").text(path, wholetext=True, pathGlobFilter=only)
+    records = records_of_texts(whole.filter(~is_large).select("*", *origin))
+    if not whole.filter(is_large).rdd.getNumPartitions():
+        return records
+    lines = spark.read.schema("line string").text(path, lineSep="\n", pathGlobFilter=only).filter(is_large)
+    place = [F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line_no")]
+    return records.unionByName(records_of_lines(lines.select("*", *origin, *place)))
+
+
+def read_csv_folder(spark: SparkSession, path: str, split_above_bytes: int = SPLIT_ABOVE_BYTES) -> DataFrame:
+    """Read CSV files with differing headers: any partition columns, then the all-text notice columns."""
+    records = read_csv_records(spark, path, split_above_bytes)
+    return notices_of_records(records, keep=records.columns[: records.columns.index(_FILE_COLUMNS[0])])
 
 
 def write_notices_csv(notices: DataFrame, path: str, byte_order_mark: bool = False) -> None:
@@ -101,41 +111,3 @@ def write_notices_csv(notices: DataFrame, path: str, byte_order_mark: bool = Fal
 def read_notices_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read back what `write_notices_csv` wrote. The layout is known, so one pass is enough."""
     return spark.read.schema(NOTICE_SCHEMA).options(**DIALECT).csv(path)
-
-
-def _file_layouts(lines: DataFrame) -> DataFrame:
-    """One row per file: its size, the width and column positions of its header, and `regular`.
-
-    Spark's CSV reader is right only for regular files: their first line is their whole header, and
-    none of their quoted values ends in CR, which would look like the end of a record.
-    """
-    files = lines.groupBy("file_path", "file_size").agg(
-        F.min(F.struct(*LINE_ORDER, "line"))["line"].alias("line"),
-        F.max(F.col("line").contains('\r"')).alias("has_quoted_return"),
-    )
-    return with_header(files.withColumn("line", without_return(F.col("line"))), "line").select(
-        "file_path",
-        "file_size",
-        F.array_size("header").alias("width"),
-        "positions",
-        (F.isnotnull("header") & ~has_open_quote("line") & ~F.col("has_quoted_return")).alias("regular"),
-    )
-
-
-def _read_by_position(
-    spark: SparkSession, path: str, positions: DataFrame, width: int, partitions: list[str], max_bytes: int
-) -> DataFrame:
-    slots = [f"field_{index}" for index in range(width)]
-    # With one declared column left unread, the parser pads and cuts records to the right width
-    # instead of treating each record of another width as malformed, which is slow.
-    records = (
-        spark.read.schema(text_schema([*slots, "unread"]))
-        .options(**DIALECT)
-        .csv(path)
-        .filter(F.col("_metadata.file_size") <= max_bytes)
-        .select(*partitions, "_metadata.file_path", F.array(*slots).alias("fields"))
-        .join(positions, "file_path")
-    )
-    # Records are split at LF, so CRLF leaves a CR at the end of the last field or alone on a blank line.
-    filled = records.filter(~F.get("fields", 0).eqNullSafe("\r"))
-    return pick_notice_columns(filled, partitions, without_return)

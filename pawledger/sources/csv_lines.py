@@ -1,112 +1,122 @@
-"""CSV files read as plain lines, so that many tasks can share one file.
+"""Join the lines of CSV files into records, so that many tasks can share one large file.
 
-Values can hold line breaks, so Spark's CSV reader must give a whole file to one task. Lines can be
-read from anywhere, though, and counting quotes tells which of them belong together: a record of
-several lines opens with a line that has an odd number of quotes, and ends with the next such line.
+Lines can be read from anywhere, but whether one continues a quoted value depends on all before it.
+So each line is judged both ways, by the dialect of `csv_text`: does it end inside quotes if it starts
+outside (`from_outside`), and if it starts inside (`from_inside`)? These answers are chained first within
+stretches of lines and then across the stretches, so only one row per stretch meets in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pawledger.functions.columns import holds
 from pawledger.operators.dedup import first_per_key
-from pawledger.sources.csv_text import with_header
+from pawledger.sources.csv_text import BYTE_ORDER_MARK, OPENING_QUOTE, QUOTED_TEXT, with_header
 from pawledger.storage.workspace import materialize, materialize_result
 
 # Where a line stands in its file: the first byte of the block that a task read, then its place in that.
-LINE_ORDER = ("block", "line_no")
-
+_ORDER = ("block", "line_no")
+_STRETCH = ["file_path", "block", "stretch"]
 _LINES_PER_STRETCH = 10_000
+_WAYS = ("from_outside", "from_inside")
 
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per `line` of the files in a folder or glob, with any partition columns. A CR stays on its line."""
-    return spark.read.schema("line string").text(path, lineSep="\n")
-
-
-def located(lines: DataFrame) -> DataFrame:
-    """Add to `read_lines` the `file_path` and `file_size` of each line's file, and its `LINE_ORDER`."""
-    return lines.select(
-        "*",
-        "_metadata.file_path",
-        "_metadata.file_size",
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-    )
-
-
-def has_open_quote(line: str) -> Column:
-    """Whether the named column has an odd number of quotes."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))).bitwiseAND(1) == 1
-
-
-def without_return(text: Column) -> Column:
-    """The text without the CR that splitting at LF leaves of a CRLF. Testing first is much faster than trimming."""
-    return F.when(text.endswith("\r"), F.rtrim(text, F.lit("\r"))).otherwise(text)
+_LEAVES_OPEN = rf'(?:[^"]++|{OPENING_QUOTE}{QUOTED_TEXT}"|(?!{OPENING_QUOTE})")*+"'
 
 
 def records_of_lines(lines: DataFrame) -> DataFrame:
-    """Join `located` lines into records. The rows are shaped like those of `csv_records`."""
+    """Rows like those of `records_of_texts`, from each `line` with its `file_path`, `block` and `line_no`."""
     records = materialize_result(lines.sparkSession, lambda: _joined_lines(lines), "csv-records")
-    first_records = first_per_key(records.select("file_path", *LINE_ORDER, "record"), ["file_path"], LINE_ORDER)
+    blocks = materialize(records.groupBy("file_path", "block").agg(F.min("line_no").alias("line_no")), "csv-blocks")
+    starts = materialize(first_per_key(blocks, ["file_path"], _ORDER), "csv-starts")
+    first_records = records.join(starts, ["file_path", *_ORDER], "left_semi")
     headers = with_header(first_records, "record").select(
-        "file_path", "header", "positions", F.struct(*LINE_ORDER).alias("header_place")
+        "file_path", "header", "positions", F.struct(*_ORDER).alias("header_place")
     )
     # With a copy of the header for each block, the join stays as evenly divided as the reading was.
-    per_block = records.select("file_path", "block").distinct().join(headers, "file_path")
+    per_block = materialize(blocks.drop("line_no").join(headers, "file_path"), "csv-headers")
     return (
-        records.join(materialize(per_block, "csv-headers"), ["file_path", "block"])
-        .withColumn("record", F.when(F.struct(*LINE_ORDER) != F.col("header_place"), F.col("record")))
-        .drop(*LINE_ORDER, "header_place")
+        records.join(per_block, ["file_path", "block"])
+        .withColumn("record", F.when(F.struct(*_ORDER) != F.col("header_place"), F.col("record")))
+        .drop(*_ORDER, "header_place")
     )
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the CSV files in a folder or glob, each with its file's own header."""
-    return records_of_lines(located(read_lines(spark, path)))
-
-
 def _joined_lines(lines: DataFrame) -> DataFrame:
-    file_columns = [name for name in lines.columns if name not in ("line", *LINE_ORDER)]
+    file_columns = [name for name in lines.columns if name not in ("line", *_ORDER)]
     grouped = _with_group(lines)
-    single = grouped.filter(F.isnull("group")).select(*file_columns, *LINE_ORDER, F.col("line").alias("record"))
+    single = grouped.filter(F.isnull("group")).select(*file_columns, *_ORDER, F.col("line").alias("record"))
     multiple = (
         grouped.filter(F.isnotnull("group"))
         .groupBy(*file_columns, "group")
-        .agg(F.sort_array(F.collect_list(F.struct(*LINE_ORDER, "line"))).alias("parts"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_ORDER, "line"))).alias("parts"))
         .select(
             *file_columns,
-            *(F.get("parts", 0)[name].alias(name) for name in LINE_ORDER),
+            *(F.get("parts", 0)[name].alias(name) for name in _ORDER),
             F.array_join("parts.line", "\n").alias("record"),
         )
     )
-    records = single.unionByName(multiple).withColumn("record", without_return(F.col("record")))
-    return records.filter(F.col("record") != "")
+    record = F.col("record")
+    without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return single.unionByName(multiple).withColumn("record", without_return).filter(~record.isin("", BYTE_ORDER_MARK))
 
 
 def _with_group(lines: DataFrame) -> DataFrame:
-    """Give the lines of each record of several lines one `group` number; it is null on all other lines.
-
-    A quote that is never closed takes no further lines with it, so a broken file forms no endless group.
-    """
-    counted = lines.withColumns(
-        {"turn": has_open_quote("line").cast("int"), "stretch": F.expr(f"line_no div {_LINES_PER_STRETCH}")}
-    )
-    # Both sums below must see the same blocks, which two scans of the files would not guarantee.
-    lines = materialize(counted, "csv-lines")
-    stretch = ["file_path", "block", "stretch"]
+    """Give the lines of each record of several lines one `group` number; it is null on all other lines."""
+    line, in_stretch = F.col("line"), Window.partitionBy(*_STRETCH).orderBy("line_no")
+    has_quote = line.contains('"')
+    can_close = has_quote & line.rlike(rf'\A{QUOTED_TEXT}"')
+    judged = {
+        "stretch": F.expr(f"line_no div {_LINES_PER_STRETCH}"),
+        "can_close": can_close,
+        "from_outside": has_quote & line.rlike(rf"\A{_LEAVES_OPEN}"),
+        "from_inside": ~can_close | line.rlike(rf'\A{QUOTED_TEXT}"{_LEAVES_OPEN}'),
+    }
+    # Both uses below must see the same blocks, which two scans of the files would not guarantee.
+    lines = materialize(_chained(lines.withColumns(judged), in_stretch), "csv-lines")
+
+    ends_inside = _as_started("from_inside", "from_outside")
+    continues = F.coalesce(F.lag(ends_inside).over(in_stretch), "starts_inside")
+    ended_before = F.count_if(~ends_inside).over(in_stretch) - (~ends_inside).cast("int")
+    # A quote that no later line closes opens nothing.
+    is_joined = (continues | ends_inside) & holds(F.struct(*_ORDER) <= F.col("last_closer"))
+    group = F.when(is_joined, F.col("earlier_ends") + ended_before)
+    return lines.join(_stretches(lines), _STRETCH).withColumn("group", group)
+
+
+def _stretches(lines: DataFrame) -> DataFrame:
+    """Per stretch: whether it starts inside quotes, the records ended before it, and its file's last closing line."""
     file = Window.partitionBy("file_path")
-    totals = (
-        lines.groupBy(*stretch)
-        .agg(F.sum("turn").alias("own_turns"))
-        .withColumn("earlier_turns", F.sum("own_turns").over(file.orderBy("block", "stretch")) - F.col("own_turns"))
-        .withColumn("file_turns", F.sum("own_turns").over(file))
+    in_file = file.orderBy("block", "stretch")
+    totals = lines.groupBy(*_STRETCH).agg(
+        *(F.max_by(way, "line_no").alias(way) for way in _WAYS),
+        *(F.count_if(~F.col(way)).alias(f"ends_{way}") for way in _WAYS),
+        F.max(F.when(F.col("can_close"), F.col("line_no"))).alias("line_no"),
     )
-    turns = F.col("earlier_turns") + F.col("turns_in_stretch")
-    ends_in_quotes = (turns.bitwiseAND(1) == 1) & (turns < F.col("file_turns"))
+    ends = _as_started("ends_from_inside", "ends_from_outside")
     return (
-        lines.withColumn("turns_in_stretch", F.sum("turn").over(Window.partitionBy(*stretch).orderBy("line_no")))
-        .join(totals, stretch)
-        .withColumn("group", F.when((F.col("turn") == 1) | ends_in_quotes, F.ceil(turns / 2)))
+        _chained(totals, in_file)
+        .withColumn("starts_inside", F.lag("from_outside", default=False).over(in_file))
+        .select(
+            *_STRETCH,
+            "starts_inside",
+            (F.sum(ends).over(in_file) - ends).alias("earlier_ends"),
+            F.max(F.when(F.isnotnull("line_no"), F.struct(*_ORDER))).over(file).alias("last_closer"),
+        )
     )
+
+
+def _chained(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Restate `from_outside` and `from_inside` as seen from the start of the window.
+
+    A step keeps the state, flips it, or settles it either way; only the flips since it was last settled count.
+    """
+    outside, inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
+    settled = F.last(F.when(outside == inside, outside.cast("int") + flips), ignorenulls=True).over(in_order)
+    states = {way: (F.coalesce(settled, F.lit(start)) + flips) % 2 == 1 for start, way in enumerate(_WAYS)}
+    return steps.withColumn("flips", F.count_if(outside & ~inside).over(in_order)).withColumns(states).drop("flips")
+
+
+def _as_started(if_inside: str, if_outside: str) -> Column:
+    return F.when(F.col("starts_inside"), F.col(if_inside)).otherwise(F.col(if_outside))

@@ -1,13 +1,14 @@
-"""CSV files that are held whole in a text column, each with its own header.
+"""The CSV dialect, and files that are held whole in a text column, each with its own header.
 
-The dialect: an optional byte-order mark, records that end in LF or CRLF, blank lines skipped, and
-values with commas, quotes or line breaks in quotes, with quotes doubled. Spark's `from_csv` takes
-one record of a known width, so it cannot read these; patterns split them instead.
+Records end in LF or CRLF, blank lines are skipped, and a byte-order mark may come first. A quote opens
+a value only at the start of a field, and only if another one closes it; within that value, quotes are
+doubled and commas and line breaks are text. Any other quote is an ordinary character, so a stray one
+costs no other record. Spark's own reader takes one layout for all files, so patterns split them instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,26 +20,29 @@ from pawledger.schema import NOTICE_COLUMNS
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # All quantifiers are possessive, so neither long values nor broken quoting cause backtracking.
-_RECORD = rf'(?:\A{BYTE_ORDER_MARK}|(?!\A{BYTE_ORDER_MARK}))((?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))++)'
-_FIELD = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)[^,]*+'
+OPENING_QUOTE = rf'(?:(?<![^,\n])|(?<=(?<![^\n]){BYTE_ORDER_MARK}))"'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_RECORD = rf'(?!{BYTE_ORDER_MARK}\r?(?:\n|\z))(?:[^"\r\n]++|{OPENING_QUOTE}{QUOTED_TEXT}"|"|\r(?!\n|\z))++'
+_FIELD = rf',((?:"{QUOTED_TEXT}")?+[^,]*+)'
 
 _LARGE_TEXT_BYTES = 8 * 1024 * 1024
 
 
 def split_fields(record: ColumnOrName) -> Column:
-    """The fields of one record as an array, without their outer quotes. Inner ones are still doubled."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    """The values of one record, as an array."""
 
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"') & (field != '"'), inner).otherwise(field)
 
-def undouble_quotes(field: Column) -> Column:
-    """The value that an element of `split_fields` stands for."""
-    return F.replace(field, F.lit('""'), F.lit('"'))
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    return F.when(as_column(record).contains('"'), F.transform(fields, unquoted)).otherwise(F.split(record, ","))
 
 
 def header_names(text: ColumnOrName) -> Column:
     """The lower-cased names in the first record of a file's text; null if it has no record."""
-    first_record = empty_to_null(F.regexp_extract(text, _RECORD, 1))
-    return F.transform(split_fields(first_record), lambda field: F.lower(undouble_quotes(field)))
+    first_record = empty_to_null(F.regexp_extract(text, _RECORD, 0))
+    return split_fields(F.lower(F.ltrim(first_record, F.lit(BYTE_ORDER_MARK))))
 
 
 def record_count(text: ColumnOrName) -> Column:
@@ -57,40 +61,44 @@ def with_header(files: DataFrame, text: str) -> DataFrame:
     return files.withColumn("header", header_names(text)).withColumn("positions", column_positions("header"))
 
 
-def csv_records(files: DataFrame, spread_above_bytes: int = _LARGE_TEXT_BYTES) -> DataFrame:
+def records_of_texts(files: DataFrame) -> DataFrame:
     """One row per `record` of `csv_text`, with the file's other columns and those of `with_header`.
 
-    Each file also has one row with a null `record`, which stands for its header. The records of a
-    text above `spread_above_bytes` are dealt out to all tasks; no others are shuffled.
+    Each file also has one row with a null `record`, which stands for its header.
     """
-    records = F.posexplode_outer(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1)).alias("record_no", "record")
+    return _unnumbered(_numbered_records(files))
+
+
+def csv_records(files: DataFrame, spread_above_bytes: int = _LARGE_TEXT_BYTES) -> DataFrame:
+    """Like `records_of_texts`, but the records of a text above `spread_above_bytes` are dealt out to all tasks."""
     is_large = holds(F.octet_length("csv_text") > spread_above_bytes)
-    ordinary, large = (
-        with_header(files.filter(chosen), "csv_text").select("*", records).drop("csv_text")
-        for chosen in (~is_large, is_large)
-    )
-    numbered = ordinary.unionByName(large.repartition("record_no"))
-    return numbered.withColumn("record", F.when(F.col("record_no") > 0, F.col("record"))).drop("record_no")
+    large = _numbered_records(files.filter(is_large)).repartition("record_no")
+    return records_of_texts(files.filter(~is_large)).unionByName(_unnumbered(large))
 
 
 def notices_of_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The columns in `keep` and the notice columns, for each record of rows shaped like `csv_records`."""
-    split = records.filter(F.isnotnull("record")).withColumn("fields", split_fields("record"))
-    return pick_notice_columns(split, keep, undouble_quotes)
-
+    """The columns in `keep` and the notice columns, for each record of rows shaped like `csv_records`.
 
-def pick_notice_columns(records: DataFrame, keep: Sequence[str], tidy: Callable[[Column], Column]) -> DataFrame:
-    """Take each notice column out of `fields` according to `positions`; absent and empty values are null."""
-    values = [
-        empty_to_null(tidy(F.expr(f"get(fields, get(positions, {index}))"))).alias(name)
-        for index, name in enumerate(NOTICE_COLUMNS)
-    ]
-    return records.select(*keep, computed_once(*values))
+    Columns match by name, ignoring case. Unknown ones are dropped; absent and empty values are null.
+    """
+    values = [F.expr(f"get(picked, {index}) AS {name}") for index, name in enumerate(NOTICE_COLUMNS)]
+    return (
+        records.filter(F.isnotnull("record"))
+        .select(*keep, "positions", computed_once(split_fields("record").alias("fields")))
+        .withColumn("picked", F.transform("positions", lambda position: empty_to_null(F.get("fields", position))))
+        .select(*keep, computed_once(*values))
+    )
 
 
 def csv_notices(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per record of `csv_text`: the file's columns in `keep`, then the notice columns.
-
-    Columns match by name, ignoring case. Unknown ones are dropped; absent and empty values are null.
-    """
+    """One row per record of `csv_text`: the file's columns in `keep`, then the notice columns."""
     return notices_of_records(csv_records(files), keep)
+
+
+def _numbered_records(files: DataFrame) -> DataFrame:
+    records = F.posexplode_outer(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)).alias("record_no", "record")
+    return with_header(files, "csv_text").select("*", records).drop("csv_text")
+
+
+def _unnumbered(records: DataFrame) -> DataFrame:
+    return records.withColumn("record", F.when(F.col("record_no") > 0, F.col("record"))).drop("record_no")

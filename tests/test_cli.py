@@ -5,11 +5,13 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.ml import PipelineModel
 
 from pawledger.cli import main
+from pawledger.marts.definitions import MARTS
 from pawledger.registry import all_queries
 from pawledger.schema import SOURCE_NAMES
-from tests.building import csv_text, envelope, notice, table, update, values, write_data_folder
+from tests.building import csv_file, csv_text, envelope, notice, table, update, values, write_data_folder
 
 
 @pytest.fixture
@@ -90,3 +92,16 @@ def test_stream_reads_a_folder_of_the_data(spark, run, tmp_path):
 def test_a_failed_job_ends_with_status_one(spark, tmp_path, caplog):
     assert main(["run", f"{tmp_path}/absent", f"{tmp_path}/output"]) == 1
     assert "step cleaning failed" in caplog.text
+
+
+@pytest.mark.parametrize("name", ["publish_marts", "run_all_marts"])
+def test_published_tables_outlast_the_command(spark, run, tmp_path, name):
+    rows = [notice(processstate="종료(입양)")]
+    run("query", name, write_data_folder(tmp_path, notices=rows, csv_files=[csv_file(1, rows)]))
+    assert [len(spark.table(mart.table_name).collect()) for mart in MARTS] == [1] * len(MARTS)
+
+
+def test_a_model_outlasts_the_command_in_the_folder_given(run, tmp_path):
+    run("query", "adoption_model", write_data_folder(tmp_path), "--output", tmp_path / "output")
+    (stored,) = tmp_path.glob("output/adoption-model-*")
+    assert PipelineModel.load(str(stored)).stages

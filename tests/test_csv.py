@@ -5,13 +5,18 @@ from random import Random
 
 import pytest
 
-from pawledger.ingest.deliveries import check_volume, folder_sizes, profile_records
+from pawledger.ingest.deliveries import audit_folder, check_volume, folder_sizes, profile_records
 from pawledger.schema import NOTICE_COLUMNS, SOURCE_NAMES
-from pawledger.sources.csv_folder import read_csv_folder, read_notices_csv, write_notices_csv
-from pawledger.sources.csv_lines import read_csv_records
-from pawledger.sources.csv_text import BYTE_ORDER_MARK, csv_records, notices_of_records
+from pawledger.sources.csv_folder import (
+    land_csv_files,
+    read_csv_folder,
+    read_csv_records,
+    read_notices_csv,
+    write_notices_csv,
+)
+from pawledger.sources.csv_text import BYTE_ORDER_MARK, csv_notices, csv_records, notices_of_records
 from tests.awkward import awkward_tables
-from tests.building import csv_file, csv_text, notice, table, values
+from tests.building import csv_file, csv_text, files_under, notice, table, values
 from tests.comparing import assert_matches_statement, assert_same_rows
 
 # Made-up remarks, strung together from everything that a CSV reader can trip over.
@@ -49,7 +54,7 @@ def test_files_held_in_a_table(spark, two_layouts, spread_above_bytes):
     assert_same_rows(notices_of_records(csv_records(files, spread_above_bytes)).collect(), as_rows(notices))
 
 
-@pytest.mark.parametrize("split_above_bytes", [None, 10_000, 0], ids=["none split", "one split", "both split"])
+@pytest.mark.parametrize("split_above_bytes", [10**9, 10_000, 0], ids=["none split", "one split", "both split"])
 def test_files_in_a_folder_with_blocks_that_end_inside_values(
     spark, tmp_path, set_option, monkeypatch, two_layouts, split_above_bytes
 ):
@@ -80,6 +85,49 @@ def test_broken_files_cause_no_error_and_spoil_no_other_file(spark, tmp_path):
     assert {("01", "1"), ("02", None)} <= set(values(read_csv_folder(spark, str(tmp_path)), "desertionno", "age"))
 
 
+def read_every_way(spark, folder, texts):
+    files = table(spark, "csv_files", [csv_file(*numbered) for numbered in enumerate(texts)])
+    land_csv_files(files, str(folder))
+    ways = [csv_notices(files), read_csv_folder(spark, str(folder)), read_csv_folder(spark, str(folder), 0)]
+    return [values(notices, "desertionno", "specialmark", "age") for notices in ways]
+
+
+def test_a_stray_quote_is_text_for_every_reader(spark, tmp_path):
+    rows = [("01", '5" cut', "1"), ("02", "ok", "2"), ("03", "ok", "3"), ("04", '2" scar', "4"), ("05", 'a""b', "5")]
+    rows += [("06", '"never closed', "6"), ("07", "ok", "7")]
+    text = "\n".join(["desertionNo,specialMark,age", *map(",".join, rows)])
+    assert read_every_way(spark, tmp_path, [text]) == [rows] * 3
+
+
+def test_all_readers_agree_on_any_text(spark, tmp_path, set_option, monkeypatch):
+    # Made-up files of random characters, nearly all with broken quoting.
+    monkeypatch.setattr("pawledger.sources.csv_lines._LINES_PER_STRETCH", 3)
+    set_option("spark.sql.files.openCostInBytes", 0)
+    set_option("spark.sql.files.maxPartitionBytes", 400)
+    random, pieces = Random(1), ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "개", BYTE_ORDER_MARK]
+    headers = ["desertionNo,specialMark,age\n", f'{BYTE_ORDER_MARK}"x\n",age,desertionNo\r\n', f"{BYTE_ORDER_MARK}\nage,"]
+    texts = [random.choice(headers) + "".join(random.choices(pieces, k=size)) for size in [*range(60), 1_000, 3_000]]
+    held, whole, split = read_every_way(spark, tmp_path, texts)
+    assert len(held) > 500 and held == whole == split
+
+
+def test_leftovers_in_a_raw_folder_are_listed_but_not_read(spark, tmp_path):
+    files = {"a 1+.csv": "desertionNo,memo\n01,x\n02\n03,x,y\n", "empty.csv": "", "a.csv.bak": "age\n1\n", "b.CSV": ""}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    before, everything = files_under(tmp_path), ",".join(sorted(NOTICE_COLUMNS))
+    assert values(read_csv_folder(spark, str(tmp_path)), "desertionno") == [("01",), ("02",), ("03",)]
+    assert values(audit_folder(spark, str(tmp_path))) == [
+        ("a 1+.csv", 32, True, 3, 2, everything.replace("desertionno,", ""), 1),
+        ("a.csv.bak", 6, False, None, None, None, None),
+        ("b.CSV", 0, False, None, None, None, None),
+        ("empty.csv", 0, True, 0, 0, everything, 0),
+    ]
+    with pytest.raises(FileExistsError):
+        land_csv_files(table(spark, "csv_files", [csv_file(1, "")]), str(tmp_path))
+    assert files_under(tmp_path) == before
+
+
 def test_a_folder_has_the_same_profile_and_volume_as_its_table(spark, tmp_path, awkward_data):
     for file in awkward_tables()["csv_files"]:
         (tmp_path / file["file_name"]).write_bytes(file["csv_text"].encode())
