@@ -20,8 +20,9 @@ TABLE_PREFIX = "hive_"
 class Mart:
     """A mart: its typed `keys`, the count of cases in the column `count`, and its `figures` as text.
 
-    `scope` narrows down the groups to show. Rows are sorted by the SQL expression `ranked_by`, if
-    there is one, and then by the keys.
+    `scope` narrows down the groups to show, and `needs` is a condition that all their cases meet, for
+    the scan to skip the others by. Rows are sorted by `ranked_by`, an SQL expression over the unrounded
+    sums, if there is one, and then by the keys.
     """
 
     name: str
@@ -29,6 +30,7 @@ class Mart:
     count: str
     figures: dict[str, Callable[[], Column]]
     scope: Callable[[DataFrame], DataFrame] | None = None
+    needs: Callable[[], Column] | None = None
     ranked_by: str | None = None
 
     @property
@@ -44,24 +46,21 @@ class Mart:
 
     def build(self, cleaned: DataFrame, unknown_ages_apart: bool = False) -> DataFrame:
         """Compute the mart from the cleaned table, in its published types and order."""
-        cases = measures.labelled(cleaned, unknown_ages_apart)
+        cases = measures.labelled(cleaned.filter(self.needs()) if self.needs else cleaned, unknown_ages_apart)
         return self.from_sums(cases.groupBy(*self.keys).agg(*measures.sums()))
 
     def from_sums(self, groups: DataFrame) -> DataFrame:
         """The mart, given `measures.sums` for each value of its keys."""
         shown = self.scope(groups) if self.scope else groups
         figures = [figure().cast("string").alias(name) for name, figure in self.figures.items()]
-        return self._in_order(shown.select(*self.keys, F.col("total_cases").alias(self.count), *figures))
+        rank = [F.expr(self.ranked_by)] if self.ranked_by else []
+        return shown.orderBy(*rank, *self.keys).select(*self.keys, F.col("total_cases").alias(self.count), *figures)
 
     def store(self, cleaned: DataFrame, path: str) -> DataFrame:
         """Write the mart to its own Parquet folder, in place of earlier output, and return it in order."""
         stored = replace_parquet(self.build(cleaned), path)
         reads_as_written = len(stored.inputFiles()) == stored.rdd.getNumPartitions() == 1
-        return stored if reads_as_written else self._in_order(stored)
-
-    def _in_order(self, rows: DataFrame) -> DataFrame:
-        rank = [F.expr(self.ranked_by)] if self.ranked_by else []
-        return rows.orderBy(*rank, *self.keys)
+        return stored if reads_as_written else stored.orderBy("_metadata.file_name", "_metadata.row_index")
 
 
 REGION_STATS = Mart(
@@ -107,7 +106,7 @@ KEYWORD_STATS = Mart(
         "adoption_rate": lambda: measures.rate(ADOPTION),
         "euthanasia_probability": lambda: measures.rate(EUTHANASIA),
     },
-    ranked_by="double(avg_stay_days)",
+    ranked_by="period_days / total_cases",
 )
 
 TIMELINE_STATS = Mart(
@@ -116,6 +115,7 @@ TIMELINE_STATS = Mart(
     count="animal_count",
     figures={},
     scope=measures.decided,
+    needs=measures.is_decided,
 )
 
 LEGAL_ZONE_STATS = Mart(

@@ -12,4 +12,4 @@ SELECT
     printf('%.2f', (20000 * sum(is_euthanised) + count(*)) // (2 * count(*)) / 100) AS euthanasia_probability
 FROM ({{cases}})
 GROUP BY detailed_trait
-ORDER BY avg_stay_days::DOUBLE, detailed_trait
+ORDER BY avg(stay_days), detailed_trait

@@ -9,6 +9,7 @@ from pawledger.functions.labels import band, classify, first_label
 from pawledger.functions.notice import is_mixed_breed
 from pawledger.functions.numbers import rounded_quotient
 from pawledger.functions.outcomes import outcome_flags, outcome_label, summed_counts
+from pawledger.functions.text import contains_any
 from pawledger.operators.joins import join_null_safe
 from pawledger.vocabulary import (
     AGE_BANDS,
@@ -86,6 +87,11 @@ def in_busiest_regions(groups: DataFrame) -> DataFrame:
     return join_null_safe(groups, F.broadcast(busiest), ["orgnm"])
 
 
+def is_decided() -> Column:
+    """Whether a case ended in adoption or euthanasia, in a form that Parquet can test."""
+    return contains_any("processstate", [outcome.word for outcome in MAIN_OUTCOMES])
+
+
 def decided(groups: DataFrame) -> DataFrame:
     """The groups of adoptions and of euthanasia."""
     return groups.filter(F.col("status_group") != OTHER_OUTCOME)

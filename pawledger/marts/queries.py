@@ -1,4 +1,4 @@
-"""The marts over the notices of a data folder. Each is stored in the workspace and read back."""
+"""The marts over the notices of a data folder. Each is stored in the output folder and read back."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pawledger.cleaning.clean import clean
 from pawledger.marts import definitions, publishing
 from pawledger.sources.tables import read_spread, read_table
-from pawledger.storage.workspace import new_folder
+from pawledger.storage.workspace import new_output
 
 
 def region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,11 @@ def legal_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the six marts as external tables of the current database, and describe their columns."""
     cleaned = clean(read_spread(spark, data_dir, "notices"))
-    return publishing.describe(publishing.publish(cleaned, new_folder(spark, "marts")))
+    return publishing.describe(publishing.publish(cleaned, new_output(spark, "marts")))
 
 
 def _stored(mart: definitions.Mart, spark: SparkSession, data_dir: str) -> DataFrame:
-    return mart.store(clean(read_table(spark, data_dir, "notices")), new_folder(spark, mart.name))
+    notices = read_table(spark, data_dir, "notices")
+    # Once cleaning has filled the nulls, the condition could no longer be handed to the scan.
+    needed = notices.filter(mart.needs()) if mart.needs else notices
+    return mart.store(clean(needed), new_output(spark, mart.name))

@@ -71,3 +71,15 @@ def test_files_with_another_schema_do_not_replace_a_table(spark, tmp_path, datab
     with pytest.raises(SchemaError, match="id:bigint"):
         register_external_table(spark, "ids", f"{tmp_path}/ids", "id string", database)
     assert spark.table(f"{database}.ids").count() == 3
+
+
+@pytest.mark.parametrize("in_one_file", [True, False])
+def test_traits_are_sorted_by_their_unrounded_mean(spark, tmp_path, set_option, in_one_file):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", in_one_file)
+    # Means of 10.33 and 10.25 days, which are both published as 10.3.
+    ends = {"입질": ["11", "11", "12"], "보통": ["11", "11", "11", "12"], "온순": ["10"]}
+    rows = [notice(specialmark=remark, noticeedt=f"202403{day}") for remark, days in ends.items() for day in days]
+    cleaned = clean(table(spark, "notices", rows))
+    for mart in (KEYWORD_STATS.build(cleaned), KEYWORD_STATS.store(cleaned, str(tmp_path))):
+        assert column(mart, "detailed_trait") == ["Socialized", "Normal_Status", "Behavioral_Issue"]
+        assert column(mart, "avg_stay_days") == ["9.0", "10.3", "10.3"]
