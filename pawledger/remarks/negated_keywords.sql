@@ -1,14 +1,22 @@
-WITH undenied AS (
+WITH marked AS (
+    -- A bar goes after every verb ending, and is taken back where a negation follows.
     SELECT
         *,
         regexp_replace(
-            specialmark,
-            '(사나움|입질|경계|짖음|피부병|골절|외상|질병|온순|애교|친화|사람좋아)[가-힣]{0,2} ?(없|않|안 ?함|아님)',
-            ' ',
-            'g'
-        ) AS affirmed
+            regexp_replace(replace(specialmark, '|', '#'), '([음함움됨림김킴님고며]|으나|지만|없이|없어|편|의심) +', '\1|', 'g'),
+            '\|((전혀 |거의 |별로 )?(없|않|아님|아니|[못안] ?[함하]|안 ?보[임이]|음성|\(-\)))', ' \1', 'g'
+        ) AS remark
     FROM ({{cases}})
 ),
+undenied AS (
+    SELECT
+        * EXCLUDE (remark),
+        array_to_string([
+            clause FOR clause IN regexp_split_to_array(remark, '[|,./;!?\r\n]')
+            IF NOT regexp_matches(clause, '없|않|아님|아니|[못안] ?[함하]|안 ?보[임이]|음성|\(-\)|(^|[^가-힣])[안못] [가-힣]')
+        ], ',') AS affirmed
+    FROM marked
+),
 classified AS (
     SELECT
         *,

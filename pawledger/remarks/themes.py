@@ -1,93 +1,107 @@
 """Recurring themes in the remarks, found without a keyword list.
 
-A remark is a short list of unrelated observations, such as "red collar, matted coat". Words that
-merely share a remark therefore say little, and topic models blend them arbitrarily. Words that
-keep standing next to each other do belong together: "red", "blue", "collar", "wears", "harness".
+A remark is a short list of unrelated observations, such as "red collar, matted coat", so topic models
+blend them arbitrarily. But each clause has a word that says what it is about, in Korean usually its
+last: "wears" in "red collar wears". Clauses with the same such head form a theme. Sharing another
+word, as "wary of people" and "likes people" do, joins nothing, and a denied clause is a theme apart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.cleaning.clean import cases
-from pawledger.functions.labels import classify
+from pawledger.functions.labels import first_label
 from pawledger.functions.numbers import percent
-from pawledger.functions.outcomes import outcome_counts, outcome_rates, summed_counts
-from pawledger.functions.text import adjacent_pairs, terms
-from pawledger.operators.components import connected_components
+from pawledger.functions.outcomes import count_columns, outcome_counts, outcome_rates, summed_counts
+from pawledger.functions.text import contains_any, terms
 from pawledger.operators.joins import join_lookup
 from pawledger.operators.ranking import top_k_per_group
+from pawledger.remarks.clauses import NEGATION, clauses, is_denied
 from pawledger.storage.workspace import materialize
 from pawledger.vocabulary import OUTCOMES, TRAIT_KEYWORDS
 
-# Words that only hold a phrase together: "has", "had", "has not", "does", "not", "very", "slightly",
-# "much", "severe", "suspected", "rather", and three for "while".
-FILLER_WORDS = ("있음", "있었음", "없음", "함", "안", "매우", "조금", "많음", "심함", "의심", "편", "중", "채", "때")
+# Words that only hold a phrase together: "has", "had", "does", "is done", "not", "cannot", "very", "slightly",
+# "at all", "much", "severe", "strong", "good", "well", "suspected", "sign", "rather", and three for "while".
+FILLER_WORDS = "있음 있었음 함 되어 안 못 매우 조금 전혀 많음 심함 강함 좋음 잘함 의심 소견 편 중 채 때".split()
+
+# What may follow a stem of two syllables or more: forms of "to be", or a suffix such as "-ness" and a particle.
+_ENDING = "(?<=[가-힣]{2})(?:함|한|하고|하며|하지|해요|합니다|[심력적]?(?:[은는이을를도과에]|에서)?)$"
+
+_DENIED_SUFFIX = " 없음"
+_THEME = ["head", "denied"]
+
+# A word that makes up a whole clause this often names a thing by itself, as "cpv" does in "cpv positive".
+_SELF_CONTAINED_SHARE = 0.2
 
 
 def find_themes(notices: DataFrame, min_share: float = 0.002, min_cases: int = 5, words_shown: int = 8) -> DataFrame:
-    """One row per theme, named by its commonest word, with its words, cases and outcome rates.
+    """One row per theme, named by its head, with its commonest words, its cases and their outcome rates.
 
-    Words count if at least `min_cases` and `min_share` of all cases have them. Two are in one theme
-    if they are neighbours in most cases of the rarer one, directly or through a chain. A case counts
-    once for each theme that it mentions. `known_trait` is null if the trait keywords miss the theme.
+    Themes, and words within a theme, recur if at least `min_cases` and `min_share` of all cases have
+    them. A case counts once for each theme whose head it mentions. `known_trait` is the trait that the
+    keywords give to any of the theme's words; it is null for a `denied` theme.
     """
     remarks = materialize(_distinct_remarks(notices), "distinct-remarks")
     all_cases = remarks.agg(F.sum("total_cases")).first()[0] or 0
     enough = max(min_cases, min_share * all_cases)
 
-    mentions = remarks.withColumn("word", F.explode(F.array_distinct("words"))).drop("words")
-    counts = mentions.groupBy("word").agg(F.sum("total_cases").alias("word_cases"))
-    words = materialize(counts.filter(F.col("word_cases") >= enough), "frequent-words")
-    groups = connected_components(_close_neighbours(remarks, words, enough)).withColumnRenamed("node", "word")
-    themed = materialize(
-        words.join(groups, "word", "left").select(*words.columns, F.coalesce("component", "word").alias("theme")),
-        "themed-words",
-    )
-    return (
-        join_lookup(mentions, themed.select("word", "theme"), ["word"])
-        .drop("word")
-        .distinct()
-        .groupBy("theme")
+    usage = materialize(_usage(remarks), "word-usage")
+    word, is_head = F.col("word"), F.col("word") == F.col("head")
+    heads = usage.groupBy(word.alias("name")).agg(F.sum(F.when(is_head, 1).otherwise(-1) * F.col("uses")).alias("lead"))
+    mentioned = F.flatten(F.transform("clauses", _mentions))
+    themes = (
+        remarks.select(F.inline(F.array_distinct(mentioned)), *count_columns(OUTCOMES))
+        .groupBy(*_THEME)
         .agg(*summed_counts(OUTCOMES))
-        .join(_leading_words(themed, words_shown), "theme")
-        .select(
-            F.get("leading", 0).alias("topic"),
-            F.array_join("leading", ", ").alias("top_words"),
-            classify(F.array_join("leading", " "), TRAIT_KEYWORDS).alias("known_trait"),
-            "total_cases",
-            percent("total_cases", F.lit(all_cases)).alias("case_share"),
-            *outcome_rates(OUTCOMES),
-        )
+        .filter(F.col("total_cases") >= enough)
+        .join(heads.filter("lead > 0"), F.col("head") == F.col("name"), "left_semi")
+    )
+    return themes.join(_descriptions(usage.filter(is_head | (F.col("uses") >= enough)), words_shown), _THEME).select(
+        F.concat("head", F.when(F.col("denied"), _DENIED_SUFFIX).otherwise("")).alias("topic"),
+        "denied",
+        "top_words",
+        "known_trait",
+        "total_cases",
+        percent("total_cases", F.lit(all_cases)).alias("case_share"),
+        *outcome_rates(OUTCOMES),
     )
 
 
 def _distinct_remarks(notices: DataFrame) -> DataFrame:
-    """Each remark once, with its counts and its words in order. The ids are settled by storing the rows."""
-    words = F.filter(terms("specialmark"), lambda word: ~word.isin(*FILLER_WORDS))
+    """Each remark once, with its counts and its `clauses`: the stems of their `words`, and whether `denied`."""
+
+    def parsed(clause: Column) -> Column:
+        words = F.filter(terms(clause), lambda word: ~word.isin(FILLER_WORDS) & ~word.rlike(f"^(?:{NEGATION})"))
+        stems = F.transform(words, lambda word: F.regexp_replace(word, f"(?:{NEGATION}).*|{_ENDING}", ""))
+        return F.struct(F.array_distinct(stems).alias("words"), is_denied(clause).alias("denied"))
+
     remarks = cases(notices).groupBy("specialmark").agg(*outcome_counts(OUTCOMES))
-    return remarks.withColumns({"remark_id": F.monotonically_increasing_id(), "words": words}).drop("specialmark")
+    return remarks.withColumn("clauses", F.array_distinct(F.transform(clauses("specialmark"), parsed))).drop("specialmark")
 
 
-def _close_neighbours(remarks: DataFrame, words: DataFrame, enough: float) -> DataFrame:
-    """The pairs of frequent words that follow each other in more than half of the rarer one's cases."""
-    pairs = (
-        remarks.withColumn("pair", F.explode(F.array_distinct(adjacent_pairs("words"))))
-        .groupBy("pair")
-        .agg(F.sum("total_cases").alias("pair_cases"))
-        .filter(F.col("pair_cases") * 2 > enough)
-        .withColumns({"first": F.substring_index("pair", " ", 1), "second": F.substring_index("pair", " ", -1)})
-    )
-    return (
-        pairs.join(words.toDF("first", "first_cases"), "first")
-        .join(words.toDF("second", "second_cases"), "second")
-        .filter(F.col("pair_cases") * 2 > F.least("first_cases", "second_cases"))
-        .select("first", "second")
-    )
+def _mentions(clause: Column) -> Column:
+    return F.transform(clause["words"], lambda word: F.struct(word.alias("head"), clause["denied"].alias("denied")))
+
+
+def _usage(remarks: DataFrame) -> DataFrame:
+    """How often each `word` is used in clauses of each theme. A self-contained word is head before the last one."""
+    distinct = remarks.select(F.inline("clauses"), "total_cases").groupBy("words", "denied")
+    numbered = distinct.agg(F.sum("total_cases").alias("uses")).withColumn("clause_id", F.monotonically_increasing_id())
+    words = numbered.select("*", (F.size("words") == 1).alias("is_alone"), F.posexplode("words").alias("place", "word"))
+    words = materialize(words.drop("words"), "clause-words")
+
+    share_alone = F.sum(F.col("uses") * F.col("is_alone").cast("int")) / F.sum("uses")
+    kinds = words.groupBy("word").agg((share_alone >= _SELF_CONTAINED_SHARE).alias("is_self_contained"))
+    head = F.max(F.struct("is_self_contained", "place", "word"))["word"]
+    heads = join_lookup(words, kinds, ["word"]).groupBy("clause_id").agg(head.alias("head"))
+    return words.join(heads, "clause_id").groupBy(*_THEME, "word").agg(F.sum("uses").alias("uses"))
 
 
-def _leading_words(themed: DataFrame, count: int) -> DataFrame:
-    best = top_k_per_group(themed, ["theme"], [F.desc("word_cases"), "word"], count)
+def _descriptions(usage: DataFrame, words_shown: int) -> DataFrame:
+    fitting = {trait: F.bool_or(contains_any("word", keywords)) for trait, keywords in TRAIT_KEYWORDS.items()}
+    traits = usage.groupBy(*_THEME).agg(F.when(~F.col("denied"), first_label(fitting)).alias("known_trait"))
+    best = top_k_per_group(usage, _THEME, [F.desc("uses"), "word"], words_shown)
     ranked = F.sort_array(F.collect_list(F.struct("rank_no", "word")))
-    return best.groupBy("theme").agg(ranked["word"].alias("leading"))
+    return best.groupBy(*_THEME).agg(F.array_join(ranked["word"], ", ").alias("top_words")).join(traits, _THEME)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from itertools import chain
 
 from pyspark.sql import DataFrame
@@ -13,11 +12,9 @@ from pawledger.functions.labels import classify
 from pawledger.functions.numbers import share_within
 from pawledger.functions.outcomes import outcome_counts, outcome_rates, summed_counts
 from pawledger.functions.text import terms
+from pawledger.remarks.clauses import affirmed
 from pawledger.vocabulary import NO_TRAIT, TRAIT_KEYWORDS
 
-# What follows a word to deny it: "has none", "is not", "does not" in two spellings, and "is no".
-NEGATIONS = ("없", "않", "안 함", "안함", "아님")
-
 MIN_TERM_CASES = 20
 
 _KEYWORDS = sorted(chain.from_iterable(TRAIT_KEYWORDS.values()))
@@ -46,13 +43,11 @@ def keyword_pairs(notices: DataFrame) -> DataFrame:
 def denied_traits(notices: DataFrame) -> DataFrame:
     """Cases and outcome rates by the published trait and the trait left once denied keywords are ignored.
 
-    The trait mart takes "no biting" for a behaviour problem. A keyword is denied if a negation
-    follows it, after at most two more syllables such as a particle.
+    The trait mart takes "no biting" for a behaviour problem. A keyword is denied if its clause is.
     """
-    denied = f"(?:{'|'.join(map(re.escape, _KEYWORDS))})[가-힣]{{0,2}} ?(?:{'|'.join(NEGATIONS)})"
     groups = (
         cases(notices)
-        .withColumn("affirmed", F.regexp_replace("specialmark", denied, " "))
+        .withColumn("affirmed", affirmed("specialmark"))
         .groupBy(
             classify("specialmark", TRAIT_KEYWORDS, NO_TRAIT).alias("published_trait"),
             classify("affirmed", TRAIT_KEYWORDS, NO_TRAIT).alias("affirmed_trait"),
