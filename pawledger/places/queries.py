@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pawledger.places import hot_spots
-from pawledger.places.spellings import merge_spellings
-from pawledger.sources.tables import read_table
+from pawledger.places.spellings import locate_reports, merge_spellings
+from pawledger.sources.tables import read_table, read_tables
 
 
 def place_topk(spark: SparkSession, data_dir: str, k: int = hot_spots.TOP_PLACES) -> DataFrame:
@@ -22,3 +22,8 @@ def approx_frequent_places(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge differently written descriptions of the same place, so that hot spots can be mapped."""
     return merge_spellings(read_table(spark, data_dir, "notices"))
+
+
+def located_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which place each resident's report means despite its slips, and whether notices name that place."""
+    return locate_reports(*read_tables(spark, data_dir, "found_reports", "notices"))

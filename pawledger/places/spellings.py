@@ -1,10 +1,14 @@
 """Merge the differently written descriptions of one finding place.
 
-A description is split into a street address and a landmark: `도담샘길 178` and `하천변`. Within a
-jurisdiction, descriptions are one place if they agree apart from spacing, punctuation, case,
-Unicode form and words for "nearby", or if they have the same address and landmarks that are one
-slip of the pen apart. Addresses are never matched loosely: neighbouring streets and houses differ
-by a single character too.
+Within a jurisdiction, descriptions have one *form* if they agree apart from spacing, punctuation, case,
+Unicode form and words for "nearby". A form is also taken for a slip of another, if
+
+- they differ within one syllable, by at most two of its letters (jamo),
+- the other is at least as frequent there, and far more familiar everywhere, and
+- no number, Latin letter or telling word such as "back gate" is lost.
+
+A form is as familiar as its rarest pair of adjacent syllables is frequent in all descriptions. A slip
+nearly always makes a rare pair, whereas two real names that look alike are both familiar.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from pawledger.functions.text import all_filled, empty_to_null
+from pawledger.functions.text import empty_to_null
 from pawledger.operators.components import connected_components
 from pawledger.operators.joins import join_lookup
 from pawledger.storage.workspace import materialize
@@ -25,56 +29,90 @@ NEARBY_WORDS = ("인근", "부근", "근처", "주변", "일대")
 # Words that name no spot: "within the district", "unknown", "unclear" and "handed over".
 VAGUE_WORDS = ("관내", "미상", "불명", "인계")
 
+# Words that tell neighbouring places apart: schools, gates, ways in and out, car park and wash, blocks, sides.
+TELLING_WORDS = (
+    "초등학교 중학교 고등학교 대학교 정문 후문 동문 서문 남문 북문 입구 출구 주차장 세차장 "
+    "가동 나동 다동 라동 지하 지상 앞 뒤 옆"
+).split()
+
+# How many times more familiar a form must be than its slip. Neighbouring streets are often named alike.
+MIN_ODDS = 3
+MIN_ODDS_ACROSS_STREETS = 20
+_MAX_WRONG_LETTERS = 2
+
+# Shorter forms that differ in one syllable are different words more often than slips.
+_MIN_FORM_LENGTH = 3
+
 # A street, neighbourhood or village, then a house or lot number, optionally marked as such by 번지.
 _ADDRESS = r"\A(.*?(?:길|로|동|리) ?[0-9]++(?:-[0-9]++)?+)(?! ?번?길(?![가-힣]))(?: ?번지)?"
 
-# Shorter landmarks that differ in one character are different words more often than slips.
-_MIN_LANDMARK_LENGTH = 3
+_DESCRIPTION = ["orgnm", "happenplace"]
 
 
-def merge_spellings(notices: DataFrame) -> DataFrame:
-    """One row per jurisdiction and description as stored, with the place that it belongs to.
+def merge_spellings(descriptions: DataFrame) -> DataFrame:
+    """One row per `orgnm` and `happenplace` as stored, with the place that it belongs to.
 
-    `canonical_place` is the place's commonest description, tidied, and `address` the part of it to
-    geocode. `is_vague` marks descriptions that cannot be mapped. `spelling_rows` counts the notices
-    with this description; `place_rows` and `spellings` describe the whole place.
+    `canonical_place` is the commonest description of the place's most familiar form, tidied, and `address`
+    the part of it to geocode. `is_vague` marks descriptions that cannot be mapped. `spelling_rows` counts
+    the rows with this description; `place_rows` and `spellings` describe the whole place.
     """
-    spellings = materialize(_spellings(notices), "place-spellings")
-    slips = connected_components(_slips(spellings)).withColumnRenamed("node", "form")
-    placed = spellings.join(slips, "form", "left").withColumn("place_id", F.coalesce("component", "form"))
-    commonest = F.min(F.struct(-F.col("spelling_rows"), "tidy", "address", "is_vague"))
+    spellings = materialize(_spellings(descriptions), "place-spellings")
+    forms = materialize(_forms(spellings), "place-forms")
+    slips = connected_components(_slips(forms)).withColumnRenamed("node", "form_id")
+    placed = (
+        spellings.join(forms.select("form_id", "familiarity"), "form_id")
+        .join(slips, "form_id", "left")
+        .withColumn("place_id", F.coalesce("component", "form_id"))
+    )
+    placed = materialize(placed, "placed-spellings")
+    best = F.min(F.struct(-F.col("familiarity"), -F.col("spelling_rows"), "tidy", "address", "is_vague"))
     places = placed.groupBy("place_id").agg(
-        commonest["tidy"].alias("canonical_place"),
-        commonest["address"].alias("address"),
-        commonest["is_vague"].alias("is_vague"),
+        best["tidy"].alias("canonical_place"),
+        best["address"].alias("address"),
+        best["is_vague"].alias("is_vague"),
         F.sum("spelling_rows").alias("place_rows"),
         F.count("*").alias("spellings"),
     )
-    return join_lookup(placed.select("orgnm", "happenplace", "spelling_rows", "place_id"), places, ["place_id"])
+    return join_lookup(placed.select(*_DESCRIPTION, "spelling_rows", "place_id"), places, ["place_id"])
+
+
+def locate_reports(reports: DataFrame, notices: DataFrame) -> DataFrame:
+    """Every resident's report with the place that it means, and the notices of animals found there.
 
+    Outer spaces of jurisdictions are ignored. A report that names nothing has no place and 0 `place_notices`.
+    """
+    reports, notices = (rows.withColumn("orgnm", F.trim("orgnm")) for rows in (reports, notices.select(*_DESCRIPTION)))
+    spellings = materialize(merge_spellings(notices.unionByName(reports.select(*_DESCRIPTION))), "known-places")
+    noticed = join_lookup(notices.groupBy(*_DESCRIPTION).count(), spellings, _DESCRIPTION)
+    per_place = noticed.groupBy("place_id").agg(F.sum("count").alias("place_notices"))
+    located = join_lookup(reports, materialize(spellings.join(per_place, "place_id", "left"), "places"), _DESCRIPTION, "left")
+    columns = ["place_id", "canonical_place", "is_vague", "place_notices"]
+    return located.select(*reports.columns, *columns).fillna(0, ["place_notices"])
 
-def _spellings(notices: DataFrame) -> DataFrame:
-    """The distinct descriptions. Those with equal `form` differ only in ways that never matter."""
 
+def _normalised(text: str, unicode_form: str) -> Column:
     @F.pandas_udf(StringType())
-    def unicode_normalised(text: pd.Series) -> pd.Series:
-        return text.str.normalize("NFKC")
+    def normalised(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize(unicode_form)
+
+    return normalised(text)
 
+
+def _spellings(descriptions: DataFrame) -> DataFrame:
     nearby = f"(?:{'|'.join(NEARBY_WORDS)})(?![가-힣])"
     return (
-        notices.filter(F.col("happenplace").rlike(r"[\p{L}\p{N}]"))
-        .groupBy("orgnm", "happenplace")
+        descriptions.filter(F.col("happenplace").rlike(r"[\p{L}\p{N}]"))
+        .groupBy(*_DESCRIPTION)
         .agg(F.count("*").alias("spelling_rows"))
-        .withColumn("tidy", F.trim(F.regexp_replace(unicode_normalised("happenplace"), r"(?U)\s+", " ")))
+        .withColumn("tidy", F.trim(F.regexp_replace(_normalised("happenplace", "NFKC"), r"(?U)\s+", " ")))
         .withColumn("address", empty_to_null(F.regexp_extract("tidy", _ADDRESS, 1)))
+        .withColumn("form", _folded(F.regexp_replace("tidy", f"(?<=[0-9]) ?번지|{nearby}", " ")))
         .withColumns(
             {
-                "site": F.to_json(F.array("orgnm", _folded(F.col("address")))),
-                "landmark": _folded(F.regexp_replace("tidy", f"{_ADDRESS}|{nearby}", "")),
-                "is_vague": F.isnull("address") & F.col("tidy").rlike(f"(?:^| )(?:{'|'.join(VAGUE_WORDS)})$"),
+                "form_id": F.md5(F.to_json(F.array("orgnm", "form"))),
+                "is_vague": F.isnull("address") & F.col("form").rlike(f"(?:{'|'.join(VAGUE_WORDS)})$"),
             }
         )
-        .withColumn("form", F.md5(F.concat("site", "landmark")))
     )
 
 
@@ -84,27 +122,52 @@ def _folded(text: Column) -> Column:
     return F.regexp_replace(separated, "(?<![0-9])-|-(?![0-9])", "")
 
 
-def _slips(spellings: DataFrame) -> DataFrame:
-    """Links between forms at one address whose landmarks agree once each loses at most one letter.
-
-    Every form is filed under digests of those shortened landmarks and linked to the smallest form
-    filed with it. The work grows with the length of the texts, not with the number of pairs.
-    """
-    landmark = F.col("landmark")
+def _forms(spellings: DataFrame) -> DataFrame:
+    """Each form with its `rows`, its `street`, its `letters` and its `familiarity`."""
+    forms = spellings.groupBy("form_id", "orgnm", "form").agg(
+        F.sum("spelling_rows").alias("rows"), F.min(_folded(F.col("address"))).alias("street")
+    )
+    framed = F.concat(F.lit("^"), F.regexp_replace("form", "[0-9-]+", "0"), F.lit("$"))
+    pairs = F.array_distinct(F.regexp_extract_all(framed, F.lit("(?=(..))."), 1))
+    held = spellings.select("form_id", "spelling_rows", F.explode(pairs).alias("pair"))
+    frequencies = materialize(held.groupBy("pair").agg(F.sum("spelling_rows").alias("frequency")), "syllable-pairs")
+    rarest = held.join(frequencies, "pair").groupBy("form_id").agg(F.min("frequency").alias("familiarity"))
+    return forms.join(rarest, "form_id").withColumn("letters", _normalised("form", "NFD"))
 
-    def stem(text: Column) -> Column:
-        return F.when(F.length(text) >= _MIN_LANDMARK_LENGTH, F.xxhash64(text))
 
-    def without_letter(position: Column) -> Column:
-        is_letter = ~landmark.substr(position, F.lit(1)).between("0", "9")
-        return F.when(is_letter, stem(F.overlay(landmark, F.lit(""), position, 1)))
+def _slips(forms: DataFrame) -> DataFrame:
+    """Link each slip to the one form that it most likely stands for.
 
-    stems = F.array_append(F.transform(F.sequence(F.lit(1), F.length(landmark)), without_letter), stem(landmark))
-    filed = (
-        spellings.filter(all_filled("address", landmark))
-        .select("form", "site", F.explode(F.array_distinct(stems)).alias("stem"))
-        .filter(F.isnotnull("stem"))
+    Every form is filed under itself and under each text that it leaves when it loses one syllable.
+    Within a file, only the unfamiliar forms are compared with the few familiar ones.
+    """
+    form = F.col("form")
+
+    def without_syllable(position: Column) -> Column:
+        is_syllable = form.substr(position, F.lit(1)).between("가", "힣")
+        return F.xxhash64("orgnm", F.when(is_syllable, F.overlay(form, F.lit(""), position, 1)).otherwise(form))
+
+    stems = F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(form) + 1), without_syllable))
+    telling = F.filter(F.lit(TELLING_WORDS), lambda word: form.contains(word))
+    entry = F.struct("form_id", "rows", "street", "letters", "familiarity", telling.alias("telling"))
+    filed = forms.filter(F.length(form) >= _MIN_FORM_LENGTH).withColumn("entry", entry)
+    filed = filed.select("entry", "familiarity", F.explode(stems).alias("stem"))
+
+    files = filed.groupBy("stem").agg(F.min("familiarity").alias("least"), F.max("familiarity").alias("most"))
+    files = materialize(files.filter(F.col("least") * MIN_ODDS <= F.col("most")), "uneven-files")
+    filed = materialize(filed.join(files, "stem"), "filed-forms")
+    is_unfamiliar = F.col("familiarity") * MIN_ODDS <= F.col("most")
+    slips = filed.filter(is_unfamiliar).select("stem", F.col("entry").alias("slip"))
+    meanings = filed.filter(~is_unfamiliar).select("stem", F.col("entry").alias("meant"))
+
+    slip, meant = F.col("slip"), F.col("meant")
+    wrong_letters = F.levenshtein(slip["letters"], meant["letters"], _MAX_WRONG_LETTERS)
+    odds = F.when(slip["street"] != meant["street"], MIN_ODDS_ACROSS_STREETS).otherwise(MIN_ODDS)
+    is_likely = (meant["familiarity"] >= odds * slip["familiarity"]) & (meant["rows"] >= slip["rows"])
+    loses_nothing = F.size(F.array_except(slip["telling"], meant["telling"])) == 0
+    return (
+        slips.join(meanings, "stem")
+        .filter(is_likely & loses_nothing & (wrong_letters > 0))
+        .groupBy(slip["form_id"])
+        .agg(F.min_by(meant["form_id"], F.struct(wrong_letters, -meant["rows"], meant["form_id"])))
     )
-    shared = filed.groupBy("site", "stem").agg(F.min("form").alias("smallest"), F.max("form").alias("largest"))
-    shared = materialize(shared.filter(F.col("smallest") != F.col("largest")), "shared-stems")
-    return filed.join(shared, ["site", "stem"]).select("form", "smallest")

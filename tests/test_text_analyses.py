@@ -1,15 +1,16 @@
 """Rules, themes and negations in the remarks, and spellings of places."""
 
 import unicodedata
+from collections import Counter
 from random import Random
 
 import pytest
 
-from pawledger.places.spellings import merge_spellings
+from pawledger.places.spellings import locate_reports, merge_spellings
 from pawledger.remarks.rules import apply_rules
 from pawledger.remarks.themes import find_themes
 from pawledger.remarks.words import denied_traits
-from pawledger.sources.tables import read_tables
+from pawledger.sources.tables import read_table, read_tables
 from tests.building import notice, table, values
 from tests.comparing import assert_matches_statement
 
@@ -30,13 +31,40 @@ def test_only_the_denied_mention_is_ignored(spark):
     ]
 
 
+def test_a_negation_covers_its_clause_and_no_other(spark):
+    denied = ["질병 소견 없음", "안 짖음", "짖음 전혀 없음", "입질이나 경계 없음", "탈수 심함 외상 없음", "피부병(-)"]
+    affirmed = ["피부병 있음 기력 없음", "뒷다리 골절 의심 일어서지 못함", "상자 안에서 발견 얼굴 외상", "외상. 특이사항 없음"]
+    traits = denied_traits(table(spark, "notices", [notice(specialmark=remark) for remark in denied + affirmed]))
+    assert values(traits, "published_trait", "affirmed_trait", "total_cases") == [
+        ("Behavioral_Issue", "Normal_Status", 3),
+        ("Medical_Issue", "Medical_Issue", 4),
+        ("Medical_Issue", "Normal_Status", 3),
+    ]
+
+
+@pytest.mark.parametrize("words_shown", [1, 8])
+def test_opposite_statements_share_no_theme(spark, words_shown):
+    remarks = ["입질 있음", "만지면 입질", "입질 없음", "낯선 사람 경계", "경계심 많음", "사람 좋아함", "온순함", "매우 온순"]
+    remarks += ["피부병 치료 중", "치료 중"]
+    rows = [notice(specialmark=remark) for remark in remarks * 6]
+    themes = find_themes(table(spark, "notices", rows), words_shown=words_shown)
+    assert values(themes, "topic", "total_cases", "known_trait") == [
+        ("경계", 12, "Behavioral_Issue"),
+        ("온순", 12, "Socialized"),
+        ("입질", 12, "Behavioral_Issue"),
+        ("입질 없음", 6, None),
+        ("좋아", 6, None),
+        ("치료", 12, "Medical_Issue"),
+    ]
+
+
 def test_planted_themes_are_found_with_their_exact_cases_and_rates(spark):
     planted = {
         "착용": ["빨간 목줄 착용", "파란 목줄 착용", "하네스 착용"],
         "골절": ["뒷다리 골절 의심", "골절 골절"],
         "탈수": ["탈수 의심"],
         "cpv": ["CPV 양성", "cpv"],
-        "얌전함": ["매우 얌전함"],
+        "얌전": ["매우 얌전함", "얌전"],
     }
     random = Random(5)
     remarks = [", ".join(map(random.choice, random.sample([*planted.values()], 1 + n % 3))) for n in range(300)]
@@ -45,7 +73,7 @@ def test_planted_themes_are_found_with_their_exact_cases_and_rates(spark):
 
     expected = {}
     for topic, phrases in planted.items():
-        words = set(" ".join(phrases).lower().split()) - {"의심", "매우"}
+        words = set(" ".join(phrases).lower().split()) - {"의심", "매우", "얌전함"}
         states = [row["processstate"] for row in rows if any(part in (row["specialmark"] or "") for part in phrases)]
         expected[topic] = (words, len(states), pytest.approx(100 * states.count("종료(입양)") / len(states)))
     themes = find_themes(table(spark, "notices", rows)).collect()
@@ -82,3 +110,40 @@ def test_spellings_of_one_place_merge_and_neighbouring_places_do_not(spark):
         (None, "abc마트", "abc마트", 1, False),
         *sorted(expected),
     ]
+
+
+def test_a_slip_merges_without_an_address_and_a_rare_neighbour_does_not(spark):
+    # Made-up places; 주챠장 is a deliberate slip.
+    common = ["가람길 5 초등학교", "가람길 5 아파트 정문", "중앙공원 주차장", "물류센터 A동"]
+    rare = ["가람길 5 고등학교", "가람길 5 아파트 후문", "중앙공원 세차장", "물류센터 B동"]
+    rows = [notice(happenplace=text) for text in [*common * 30, *rare, "중앙공원 주챠장"]]
+    merged = dict(values(merge_spellings(table(spark, "notices", rows)), "happenplace", "canonical_place"))
+    assert merged == {**{text: text for text in common + rare}, "중앙공원 주챠장": "중앙공원 주차장"}
+
+
+def misspelt(text: str, random: Random) -> str:
+    """The text with one letter of one syllable changed: its first consonant, its vowel or its final consonant."""
+    place = random.choice([place for place, character in enumerate(text) if "가" <= character <= "힣"])
+    unit, letters = random.choice([(588, 19), (28, 21), (1, 28)])
+    old = (ord(text[place]) - ord("가")) // unit % letters
+    new = (old + random.randrange(1, letters)) % letters
+    return text[:place] + chr(ord(text[place]) + (new - old) * unit) + text[place + 1 :]
+
+
+def test_slips_planted_in_stored_places_are_traced_back(spark, small_data):
+    notices, random = read_table(spark, small_data, "notices"), Random(3)
+    tidy = notices.filter("orgnm = trim(orgnm) AND happenplace RLIKE '^[가-힣]+길 [0-9]+( [가-힣]+)+$'")
+    places = random.sample(values(tidy.filter("happenplace NOT LIKE '%인근'").distinct(), "orgnm", "happenplace"), 400)
+    # Made-up reports, each with a deliberate slip.
+    reports = [
+        {"report_id": number, "orgnm": f"{name} ", "happenplace": misspelt(text, random)}
+        for number, (name, text) in enumerate(places)
+    ]
+    located = locate_reports(table(spark, "found_reports", [*reports, {"report_id": -1}]), notices)
+    nowhere, *found = values(located, "report_id", "canonical_place", "place_notices")
+    assert nowhere == (-1, None, 0) and len(found) == len(reports)
+    is_right = Counter(
+        place.replace(" ", "") == places[number][1].replace(" ", "") for number, place, noticed in found if noticed
+    )
+    assert is_right[True] >= 0.99 * is_right.total(), "precision"
+    assert is_right[True] >= 0.9 * len(reports), "recall"
