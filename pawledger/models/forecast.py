@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
@@ -18,18 +19,16 @@ from pawledger.storage.workspace import materialize
 
 HOLIDAY_KINDS = ("festival", "holiday", "vacation")
 
-# A month with less than this share of a usual recent month's rows was not collected: its dates are mistyped.
-_MIN_MONTH_SHARE = 0.1
-
 
 def forecast_intake(
     notices: DataFrame, jurisdictions: DataFrame, holidays: DataFrame, year: int = FIRST_SCORED_YEAR
 ) -> DataFrame:
     """Each province's forecast and actual intake in the months of `year`, learnt from earlier years only.
 
-    A Poisson regression explains the nation's daily intake by month, weekday, holidays and yearly
-    growth. Provinces share that pattern in proportion to their past intake, since most are too
-    small to show seasons of their own.
+    A Poisson regression explains the nation's daily intake by month, weekday and holidays, on top of
+    a level for each year. Every row counts, and a few misdated ones only give their own year a low level.
+    Provinces share that pattern in proportion to their past intake, since most are too small to show
+    seasons of their own.
     """
     daily = materialize(
         daily_cases(notices, "orgnm")
@@ -56,30 +55,46 @@ def forecast_intake(
 
 
 def _national_forecast(past: DataFrame, holidays: DataFrame, year: int) -> DataFrame:
-    monthly = past.groupBy("month_start").agg(F.sum("cases").alias("cases"))
-    usual = overall(monthly.orderBy(F.desc("month_start")).limit(12), F.median("cases"))
-    collected_days = monthly.filter(F.col("cases") >= usual * _MIN_MONTH_SHARE).select(
-        F.explode(each_day("month_start", F.last_day("month_start"))).alias("found_on")
-    )
-    counts = past.groupBy("found_on").agg(F.sum("cases").alias("label"))
-    history = collected_days.join(counts, "found_on", "left").fillna(0, ["label"])
-    history = materialize(_with_calendar_features(history, holidays, year), "intake-history")
+    history = materialize(_with_calendar_features(_every_past_day(past), holidays), "intake-history")
+    last_years = history.select(F.year("found_on").alias("year"), "level").distinct().orderBy(F.desc("year")).take(2)
 
     coming_days = past.sparkSession.tvf.explode(each_day(F.lit(date(year, 1, 1)), F.lit(date(year, 12, 31))))
-    coming = _with_calendar_features(coming_days.toDF("found_on"), holidays, year)
-    if history.isEmpty():
-        predicted = coming.withColumn("prediction", F.lit(0.0))
+    coming = _with_calendar_features(coming_days.toDF("found_on"), holidays)
+    if last_years:
+        model = GeneralizedLinearRegression(family="poisson", offsetCol="level", regParam=1e-4, tol=1e-4).fit(history)
+        predicted = model.transform(coming.withColumn("level", F.lit(_next_level(dict(last_years)))))
     else:
-        model = GeneralizedLinearRegression(family="poisson", regParam=1e-4, tol=1e-4).fit(history)
-        predicted = model.transform(coming)
+        predicted = coming.withColumn("prediction", F.lit(0.0))
     by_month = predicted.groupBy(F.trunc("found_on", "month").alias("month_start"))
     return by_month.agg(F.sum("prediction").alias("national"))
 
 
-def _with_calendar_features(days: DataFrame, holidays: DataFrame, year: int) -> DataFrame:
+def _every_past_day(past: DataFrame) -> DataFrame:
+    """The days of all years with rows, from the first month with any to the last.
+
+    `label` is the day's intake, and `level` the logarithm of its year's mean daily intake.
+    """
+    year_start = F.trunc("found_on", "year")
+    first = F.greatest("year_start", overall(past, F.min("month_start")))
+    last = F.least(F.add_months("year_start", 12) - 1, F.last_day(overall(past, F.max("month_start"))))
+    years = past.groupBy(year_start.alias("year_start")).agg(F.sum("cases").alias("cases"))
+    days = years.withColumn("days", each_day(first, last)).select(
+        F.explode("days").alias("found_on"), F.ln(F.col("cases") / F.size("days")).alias("level")
+    )
+    counts = past.groupBy("found_on").agg(F.sum("cases").alias("label"))
+    return days.join(counts, "found_on", "left").fillna(0, ["label"])
+
+
+def _next_level(levels: dict[int, float]) -> float:
+    """Carry the last year's growth on, damped the more the steeper it was: a leap marks the start of collection."""
+    last = max(levels)
+    growth = levels[last] - levels.get(last - 1, levels[last])
+    return levels[last] + growth * math.exp(-abs(growth))
+
+
+def _with_calendar_features(days: DataFrame, holidays: DataFrame) -> DataFrame:
     kinds = holiday_days(holidays).groupBy("found_on").pivot("period_kind", list(HOLIDAY_KINDS)).count()
     features = [
-        F.year("found_on") - year,
         *(F.month("found_on") == month for month in range(1, 13)),
         *(F.weekday("found_on") == weekday for weekday in range(7)),
         *(holds(F.col(kind) > 0) for kind in HOLIDAY_KINDS),

@@ -6,20 +6,21 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The vocabulary is broadcast with the model, so its size is fixed. Rarer tokens carry no weight.
-MAX_VOCABULARY = 2**17
-
-_MIN_TOKEN_ROWS = 5
+# With this many slots per distinct token, few tokens share a weight. The widest model still fits any driver.
+_SLOTS_PER_TOKEN = 4
+_MIN_HASH_WIDTH = 2**13
+_MAX_HASH_WIDTH = 2**20
 
 
 @dataclass(frozen=True)
 class TokenModel:
     """A learner for rows with `tokens` and a `label`.
 
+    Every token is hashed to one of `hash_width` weights, by default a number that suits the data.
     `penalty` is the ridge penalty in units of rows, so it fades as the data grows. With nothing
     to learn from, the stored model gives a `prediction` of 0 and no other column.
     """
@@ -27,20 +28,16 @@ class TokenModel:
     learner: type[Estimator]
     penalty: float
     options: dict[str, Any] = field(default_factory=dict)
+    hash_width: int | None = None
 
     def fit(self, examples: DataFrame, path: str) -> None:
         """Learn from the rows that have a label, and store the model at a path that is not yet in use."""
-        labelled = _with_common_token(examples.filter(F.isnotnull("label")))
+        labelled = examples.filter(F.isnotnull("label"))
         rows = labelled.count()
         if rows:
-            vocabulary = CountVectorizer(
-                inputCol="tokens",
-                outputCol="features",
-                binary=True,
-                minDF=min(_MIN_TOKEN_ROWS, rows),
-                vocabSize=MAX_VOCABULARY,
-            )
-            stages = [vocabulary, self.learner(regParam=self.penalty / rows, standardization=False, **self.options)]
+            width = self.hash_width or _suitable_width(labelled)
+            hasher = HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=width)
+            stages = [hasher, self.learner(regParam=self.penalty / rows, standardization=False, **self.options)]
         else:
             stages = [SQLTransformer(statement="SELECT *, 0d AS prediction FROM __THIS__")]
         Pipeline(stages=stages).fit(labelled).save(path)
@@ -48,9 +45,9 @@ class TokenModel:
 
 def apply_stored_model(rows: DataFrame, path: str) -> DataFrame:
     """Add the output columns of the model stored at the path to rows that have `tokens`."""
-    return PipelineModel.load(path).transform(_with_common_token(rows))
+    return PipelineModel.load(path).transform(rows)
 
 
-def _with_common_token(rows: DataFrame) -> DataFrame:
-    """Give every row the empty token, so that the vocabulary is never empty."""
-    return rows.withColumn("tokens", F.array_append("tokens", ""))
+def _suitable_width(labelled: DataFrame) -> int:
+    tokens = labelled.select(F.explode("tokens").alias("token")).agg(F.approx_count_distinct("token")).first()[0]
+    return min(max(1 << (tokens * _SLOTS_PER_TOKEN).bit_length(), _MIN_HASH_WIDTH), _MAX_HASH_WIDTH)

@@ -8,13 +8,15 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import LinearRegression
 
 from pawledger.models import outcomes, queries
 from pawledger.models.forecast import forecast_intake
 from pawledger.models.segments import segment_shelters
 from pawledger.models.shrinkage import fit_prior
 from pawledger.models.weights import estimate_weights
-from pawledger.sources.tables import literal_table, read_tables
+from pawledger.models.token_model import TokenModel, apply_stored_model
+from pawledger.sources.tables import literal_table, literal_table, read_tables
 from pawledger.statements import statement
 from tests.awkward import awkward_tables
 from tests.building import notice, table, update, values
@@ -117,6 +119,24 @@ def test_neither_a_mass_rescue_nor_a_mistyped_year_distorts_other_months(spark):
     assert other_months == pytest.approx([30.5] * 11, rel=0.2)
 
 
+@pytest.mark.parametrize("quiet", [0, 27, 29])
+def test_a_quiet_month_is_forecast_as_quiet(spark, quiet):
+    months = [(year, month) for year in (2023, 2024) for month in range(1, 13)]
+    days = [f"{year}{month:02}{n % 28 + 1:02}" for year, month in months for n in range(quiet if month == 2 else 280)]
+    notices = table(spark, "notices", [notice(happendt=day) for day in days])
+    jurisdictions = table(spark, "jurisdictions", [{"orgnm": "가도 나시", "province": "가도"}])
+    forecast = forecast_intake(notices, jurisdictions, table(spark, "holiday_periods", []))
+    expected = [280, quiet, *[280] * 10]
+    assert [cases for _, cases in values(forecast, "month_start", "forecast_cases")] == pytest.approx(expected, abs=5)
+
+
+def test_even_a_token_seen_once_carries_weight(spark, tmp_path):
+    rows = [(["common"], 0.0)] * 50 + [(["common", "rare"], 10.0)]
+    examples, path = literal_table(spark, rows, "tokens array<string>, label double"), f"{tmp_path}/model"
+    TokenModel(LinearRegression, penalty=0.01, hash_width=64).fit(examples, path)
+    assert apply_stored_model(examples, path).filter("label > 0").first().prediction == pytest.approx(10, abs=0.5)
+
+
 def test_segments_explain_most_of_the_spread_between_shelters(spark, data):
     shelters = queries.shelter_segments(spark, data).toPandas()
     points = shelters.filter(like="_rate")
