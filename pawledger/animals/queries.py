@@ -38,9 +38,11 @@ def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.usual_weights(read_table(spark, data_dir, "notices"))
 
 
-def weight_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def weight_outliers(
+    spark: SparkSession, data_dir: str, factor: float = weights.OUTLIER_FACTOR, min_peers: int = weights.MIN_PEERS
+) -> DataFrame:
     """List implausible weights, which distort the published means, with a correction where one is evident."""
-    return weights.implausible_weights(read_table(spark, data_dir, "notices"))
+    return weights.implausible_weights(read_table(spark, data_dir, "notices"), factor, min_peers)
 
 
 def litter_groups(spark: SparkSession, data_dir: str, min_animals: int = related.MIN_LITTER_ANIMALS) -> DataFrame:

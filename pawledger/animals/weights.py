@@ -14,8 +14,12 @@ from pawledger.operators.ranking import median, with_positions_in_slices
 from pawledger.schema import NOTICE_KEY
 from pawledger.storage.workspace import materialize
 
+OUTLIER_FACTOR = 10.0
+MIN_PEERS = 20
+
 _QUANTILES = {"p05_kg": 0.05, "p50_kg": 0.5, "p95_kg": 0.95}
 _PEERS = ("upkindnm", "kindnm", "age_group")
+_PEER_GROUPS = {"breed_and_age": _PEERS, "species_and_age": ("upkindnm", "age_group"), "species": ("upkindnm",)}
 _GRAMS_PER_KG = 1_000
 
 
@@ -50,21 +54,16 @@ def usual_weights(notices: DataFrame, accuracy: int = 1_000) -> DataFrame:
     return breeds.filter(F.col("total_cases") > 0).select("upkindnm", "kindnm", "total_cases", *quantiles)
 
 
-def implausible_weights(notices: DataFrame, factor: float = 10, min_peers: int = 20) -> DataFrame:
+def implausible_weights(notices: DataFrame, factor: float = OUTLIER_FACTOR, min_peers: int = MIN_PEERS) -> DataFrame:
     """The cases whose weight is over `factor` times, or under 1 / `factor` of, their peers' median.
 
-    Peers have the same species, breed and age band. A few such weights are enough to move a
-    published mean. `suggested_kg` reads a comma as the decimal point, or else the number as grams,
-    if that gives a plausible weight.
+    Peers have the same species, breed and age band. Where those are fewer than `min_peers`, the breed
+    and then the age band are disregarded, so every weighed case is checked; `peers` tells which were
+    used. A few such weights are enough to move a published mean. `suggested_kg` reads a comma as the
+    decimal point, or else the number as grams, if that gives a plausible weight.
     """
     parsed = cases(notices).withColumns({"age_group": age_group(), "kg": weight_kg()})
     weighed = materialize(parsed.select(NOTICE_KEY, *_PEERS, "weight", "kg"), "weights").filter(F.isnotnull("kg"))
-    medians = (
-        with_positions_in_slices(weighed.groupBy(*_PEERS, "kg").count(), _PEERS, "kg", "count")
-        .filter(F.col("observations") >= min_peers)
-        .groupBy(*_PEERS)
-        .agg(median("kg").alias("median_kg"))
-    )
 
     def if_plausible(kg: Column) -> Column:
         return F.when((kg <= F.col("median_kg") * factor) & (kg * factor >= F.col("median_kg")), kg)
@@ -72,7 +71,24 @@ def implausible_weights(notices: DataFrame, factor: float = 10, min_peers: int =
     with_point = first_decimal(F.translate("weight", ",", "."))
     suggested = F.coalesce(if_plausible(with_point), if_plausible(F.col("kg") / _GRAMS_PER_KG))
     return (
-        join_lookup(weighed, materialize(medians, "median-weights"), _PEERS)
+        join_lookup(weighed, materialize(_peer_medians(weighed, min_peers), "median-weights"), _PEERS)
         .filter(if_plausible(F.col("kg")).isNull())
-        .select(NOTICE_KEY, *_PEERS, "weight", "kg", "median_kg", suggested.alias("suggested_kg"))
+        .select(NOTICE_KEY, *_PEERS, "weight", "kg", "peers", "median_kg", suggested.alias("suggested_kg"))
+    )
+
+
+def _peer_medians(weighed: DataFrame, min_peers: int) -> DataFrame:
+    """For each species, breed and age band, the median of the narrowest group of peers that is large enough."""
+    groups = F.posexplode(F.array(*(F.array(*columns) for columns in _PEER_GROUPS.values()))).alias("width", "group")
+    bars = materialize(weighed.groupBy(*_PEERS, "kg").count(), "weight-counts")
+    histograms = bars.select("*", groups).groupBy("width", "group", "kg").agg(F.sum("count").alias("count"))
+    medians = (
+        with_positions_in_slices(histograms, ["width", "group"], "kg", "count")
+        .filter((F.col("observations") >= min_peers) | (F.col("width") == len(_PEER_GROUPS) - 1))
+        .groupBy("width", "group")
+        .agg(median("kg").alias("median_kg"))
+    )
+    options = bars.select(*_PEERS).distinct().select("*", groups).join(medians, ["width", "group"])
+    return options.groupBy(*_PEERS).agg(
+        F.get(F.lit(list(_PEER_GROUPS)), F.min("width")).alias("peers"), F.min_by("median_kg", "width").alias("median_kg")
     )

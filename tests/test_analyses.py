@@ -50,8 +50,15 @@ def test_clusters_follow_chains_but_not_placeholders(spark):
 def test_implausible_weights_get_a_correction_where_one_is_evident(spark):
     rows = [notice(weight=weight) for weight in [*["1(Kg)"] * 5, "10(Kg)", "0,6(Kg)", "450(g)", "50(Kg)", "미상"]]
     rare_breed = [notice(kindnm="푸들", weight=weight) for weight in ("1", "1", "900")]
-    found = implausible_weights(table(spark, "notices", rows + rare_breed), min_peers=5)
-    assert values(found, "weight", "suggested_kg") == [("0,6(Kg)", 0.6), ("450(g)", 0.45), ("50(Kg)", None)]
+    rare_age = notice(age="2010(년생)", weight="70")
+    found = implausible_weights(table(spark, "notices", [*rows, *rare_breed, rare_age]), min_peers=5)
+    assert values(found, "weight", "peers", "suggested_kg") == [
+        ("0,6(Kg)", "breed_and_age", 0.6),
+        ("450(g)", "breed_and_age", 0.45),
+        ("50(Kg)", "breed_and_age", None),
+        ("70", "species", None),
+        ("900", "species_and_age", 0.9),
+    ]
 
 
 def test_rows_without_a_key_are_no_repeats_of_each_other(spark):
