@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pawledger.ingest.deliveries import BYTES_PER_MB, VOLUME_TARGET_MB
-from pawledger.ingest.page_log import RUN_YEAR, last_attempts
-from pawledger.operators.dedup import first_per_key
+from pawledger.ingest.page_log import RUN_YEAR
+from pawledger.operators.dedup import first_per_key, last_per_key
 from pawledger.schema import NOTICE_KEY
 from pawledger.sources.csv_folder import write_notices_csv
-from pawledger.sources.pages import page_records
+from pawledger.sources.pages import explode_records, parse_pages, record_columns, record_type
 from pawledger.storage.files import Folder
 from pawledger.storage.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
+_PAGE_FACTS = ("page_id", *RUN_YEAR, "page_no", "num_rows", "page_status", "record_count")
+_ARRIVAL = (*RUN_YEAR, "page_no", "record_no")
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -53,12 +56,14 @@ def collect_to_csv(
     """
     spark = pages.sparkSession
     with scratch_scope():
-        wanted = materialize(pages_to_read(pages), "pages-to-read")
+        parsed = parse_pages(pages, record_type()).select(*_PAGE_FACTS, "records")
+        parsed = materialize(parsed, "parsed-pages")
+        wanted = materialize(pages_to_read(parsed), "pages-to-read")
         if wanted.isEmpty():
             delivery = Delivery(0, 0, target_mb)
         else:
-            records = page_records(pages.join(wanted, "page_id", "left_semi")).drop("page_id")
-            notices = first_per_key(records, [NOTICE_KEY], [*RUN_YEAR, "page_no", "record_no"])
+            records = explode_records(parsed.join(wanted, "page_id", "left_semi"))
+            notices = first_per_key(records.select(*_ARRIVAL, *record_columns()), [NOTICE_KEY], _ARRIVAL)
             written = Observation()
             write_notices_csv(notices.observe(written, F.count("*").alias("rows")), path, byte_order_mark)
             delivery = Delivery(written.get["rows"], Folder(spark, path).size("part-*"), target_mb)
@@ -66,14 +71,14 @@ def collect_to_csv(
     return delivery
 
 
-def pages_to_read(pages: DataFrame) -> DataFrame:
-    """The `page_id` of each page with records that paging through its run and year reaches.
+def pages_to_read(parsed: DataFrame) -> DataFrame:
+    """The `page_id` of each parsed page with records that paging through its run and year reaches.
 
     Paging starts at 1, takes the last attempt at each page, and ends with the first page that is
     missing, failed or not full. That page is found by aggregation: it is the lowest number that is
     1 or follows a full page, and is not full itself.
     """
-    attempts = materialize(last_attempts(pages.filter(F.col("page_no") >= 1)), "last-attempts")
+    attempts = last_per_key(parsed.select(*_PAGE_FACTS).filter("page_no >= 1"), [*RUN_YEAR, "page_no"], ["page_id"])
     is_full = F.col("page_status").isin("empty", "full") & (F.col("record_count") >= F.col("num_rows"))
     page_no = F.col("page_no").cast("bigint")
     ends = (
@@ -84,5 +89,5 @@ def pages_to_read(pages: DataFrame) -> DataFrame:
         .groupBy(*RUN_YEAR)
         .agg(F.min("end_page").alias("end_page"))
     )
-    reached = attempts.join(materialize(ends, "year-ends"), list(RUN_YEAR)).filter(page_no <= F.col("end_page"))
+    reached = attempts.join(ends, list(RUN_YEAR)).filter(page_no <= F.col("end_page"))
     return reached.filter(F.col("record_count") > 0).select("page_id")

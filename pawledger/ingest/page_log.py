@@ -25,8 +25,9 @@ def last_attempts(pages: DataFrame) -> DataFrame:
 
 def request_log(pages: DataFrame) -> DataFrame:
     """Every request with its status, its records, and the run's running total by year and page."""
+    ends = parse_pages(pages).select("page_id", *RUN_YEAR, "page_no", "page_status", "record_count")
     return scan_in_order(
-        parse_pages(pages).select("page_id", *RUN_YEAR, "page_no", "page_status", "record_count"),
+        materialize(ends, "request-ends"),
         ["run_id"],
         ["request_year", "page_no", "page_id"],
         lambda requests, scan: scan.running_sum(requests, "running_total", F.col("record_count")),

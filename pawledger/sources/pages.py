@@ -7,7 +7,8 @@ at all.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,11 @@ FAILED_STATUSES = ("timeout", "http_error", "unparsable")
 
 _SOURCE_NAME = dict(zip(NOTICE_COLUMNS, SOURCE_NAMES))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
-_ANY_OBJECT = "struct<_:string>"
+
+# Spark's JSON parsers stop after the first value. So a page is parsed as the first of a list of exactly two,
+# before a seal, which makes trailing text an error. No page can know the seal, or imitate the frame.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_LAST_IN_FRAME = f'{{"{_SEAL}":true}}'
 
 
 def record_type(columns: Sequence[str] = NOTICE_COLUMNS) -> str:
@@ -38,26 +43,27 @@ def parse_pages(pages: DataFrame, element_type: str = record_type([NOTICE_KEY]))
     Spark moves a filter on these columns below the parser and parses again for it. Aggregate
     conditionally, or store or cache the parsed pages, instead of filtering them.
     """
-    # Spark's JSON parsers stop after the first value. The frame makes trailing text an error.
-    framed = F.when(F.col("http_status") == 200, F.concat(F.lit('{"page":['), "response_text", F.lit('],"end":true}')))
-    envelope = (
-        f"page array<struct<response: struct<body: struct<items: struct<item: array<{element_type}>>, "
-        "totalCount: bigint>>>>, end boolean, misfit string"
+    is_object = F.ltrim("response_text", F.lit(" \t\r\n")).startswith("{")
+    text = F.when((F.col("http_status") == 200) & is_object, F.col("response_text"))
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{_LAST_IN_FRAME}]}}"))
+    body_type = f"struct<items: struct<item: array<{element_type}>>, totalCount: bigint>"
+
+    # Most pages fit the declared envelope. Only the others are parsed again, with no type that could misfit.
+    typed, loose, loose_body = F.col("_typed"), F.col("_loose"), F.col("_body")
+    fits = _is_sealed(typed, lambda last: last[_SEAL])
+    is_loose = _is_sealed(loose, lambda last: last == _LAST_IN_FRAME)
+    parsed = (
+        pages.withColumn("_typed", _unframed(framed, f"struct<response: struct<body: {body_type}>, {_SEAL}: boolean>"))
+        .withColumn("_loose", F.when(~fits, _unframed(framed, "string")))
+        .withColumn("_body", F.when(is_loose, F.get_json_object("response_text", "$.response.body")))
     )
-    # Most pages fit the declared envelope. Only the others need the slower, schemaless parser.
-    typed, loose = F.col("_typed"), F.col("_loose")
-    page = F.get(typed["page"], 0)
-    fits = holds(typed["misfit"].isNull() & typed["end"] & (F.size(typed["page"]) == 1) & page.isNotNull())
-    parsed = pages.withColumn("_typed", F.from_json(framed, envelope, _STRICT_JSON))
-    parsed = parsed.withColumn("_loose", F.when(~fits, F.try_parse_json(framed)))
-
-    body = page["response"]["body"]
-    listed = F.when(fits, body["items"]["item"]).otherwise(_loose_records(loose, element_type))
-    records = F.when(fits | _is_one_object(loose), F.array_compact(F.coalesce(listed, F.array())))
-    total_count = F.when(fits, body["totalCount"]).otherwise(_loose_total_count(loose))
+    body = F.get(typed[_SEAL], 0)["response"]["body"]
+    listed = F.when(fits, body["items"]["item"]).otherwise(_loose_records(loose_body, element_type))
+    records = F.when(fits | is_loose, F.array_compact(F.coalesce(listed, F.array())))
+    total_count = F.when(fits, body["totalCount"]).otherwise(F.from_json(loose_body, "totalCount bigint")["totalCount"])
     return (
         parsed.withColumns({"records": records, "total_count": total_count})
-        .drop("_typed", "_loose")
+        .drop("_typed", "_loose", "_body")
         .withColumn("record_count", F.coalesce(F.array_size("records"), F.lit(0)).cast("bigint"))
         .withColumn("page_status", _page_status())
     )
@@ -81,23 +87,22 @@ def page_records(pages: DataFrame, columns: Sequence[str] = NOTICE_COLUMNS) -> D
     return records.select("page_id", "run_id", "request_year", "page_no", "record_no", *record_columns(columns))
 
 
-def _is_one_object(framed: Column) -> Column:
-    return (
-        F.try_variant_get(framed, "$.end", "boolean")
-        & F.try_variant_get(framed, "$.page[0]", _ANY_OBJECT).isNotNull()
-        & F.try_variant_get(framed, "$.page[1]", "variant").isNull()
-    )
+def _unframed(framed: Column, page_type: str) -> Column:
+    return F.from_json(framed, f"{_SEAL} array<{page_type}>, misfit string", _STRICT_JSON)
+
 
+def _is_sealed(frame: Column, is_seal: Callable[[Column], Column]) -> Column:
+    """The one test of a well-formed page: its frame parsed to the end, and holds one value and the seal."""
+    return holds(frame["misfit"].isNull() & (F.size(frame[_SEAL]) == 2) & is_seal(F.get(frame[_SEAL], 1)))
 
-def _loose_records(framed: Column, element_type: str) -> Column:
-    path = "$.page[0].response.body.items.item"
-    lone_record = F.array(F.try_variant_get(framed, path, element_type))
-    return F.coalesce(F.try_variant_get(framed, path, f"array<{element_type}>"), lone_record)
 
+def _loose_records(body: Column, element_type: str) -> Column:
+    def item_as(item_type: str) -> Column:
+        return F.from_json(body, f"items struct<item: {item_type}>")["items"]["item"]
 
-def _loose_total_count(framed: Column) -> Column:
-    # Only a whole number is written as bare digits: a quoted one keeps its quotes and fails the cast.
-    return F.to_json(F.try_variant_get(framed, "$.page[0].response.body.totalCount", "variant")).try_cast("bigint")
+    objects = F.filter(item_as("array<string>"), lambda element: element.startswith("{"))
+    listed = F.transform(objects, lambda element: F.from_json(element, element_type))
+    return F.coalesce(listed, F.array(item_as(element_type)))
 
 
 def _page_status() -> Column:

@@ -9,7 +9,7 @@ from pawledger.ingest.page_log import pages_to_refetch, request_log
 from pawledger.ingest.raw_table import RawTable
 from pawledger.sources.csv_folder import read_notices_csv
 from pawledger.sources.page_files import read_page_files
-from pawledger.sources.pages import page_records
+from pawledger.sources.pages import page_records, parse_pages
 from tests.building import at, csv_file, envelope, files_under, notice, page, table, values
 
 
@@ -35,6 +35,16 @@ def test_every_way_a_request_can_end(spark):
     ]
 
 
+def test_well_formed_pages_are_good_in_every_shape_and_no_others(spark):
+    # Made-up responses with a repeated key, and with text after their end.
+    items = [{"item": [{"age": "1"}]}, {"item": {"age": "1"}}, {"item": [7, {"age": "1"}, "x", None]}, ""]
+    good = ['\n {"code":1,"code":2,' + envelope(shape)[1:] + " " for shape in items]
+    bad = [text + tail for text in good for tail in ('],"x":[1', "]}", ",{}", " x", "}")] + ['"{}"', "[{}]", "null", ""]
+    log = request_log(table(spark, "api_pages", [page(*numbered) for numbered in enumerate(good + bad)]))
+    statuses = ["short", "short", "short", "empty", *["unparsable"] * len(bad)]
+    assert values(log, "page_id", "page_status") == list(enumerate(statuses))
+
+
 def test_record_values_become_untrimmed_text(spark):
     record = {"desertionNo": 7, "age": "", "weight": None, "KINDNM": "other case", "orgNm": " 가도 ", "new": [1]}
     records = page_records(table(spark, "api_pages", [page(1, envelope({"item": record}))]))
@@ -54,7 +64,7 @@ def test_paging_ends_at_the_first_missing_failed_or_short_page(spark):
         for run, made in requests.items()
         for attempt, (number, content) in enumerate(made)
     ]
-    assert values(pages_to_read(table(spark, "api_pages", pages))) == [(10,), (20,), (21,), (31,)]
+    assert values(pages_to_read(parse_pages(table(spark, "api_pages", pages)))) == [(10,), (20,), (21,), (31,)]
 
 
 def test_the_collector_takes_page_files_in_numeric_order_and_reports_its_volume(spark, tmp_path):
