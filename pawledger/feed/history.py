@@ -56,7 +56,7 @@ class StateHistory:
 
     def __init__(self, spark: SparkSession, path: str):
         log_schema = f"{VERSION_SCHEMA}, processstate string, careregno string"
-        self.log = BatchTable(spark, posixpath.join(path, "versions"), log_schema)
+        self.log = BatchTable(spark, posixpath.join(path, "versions"), log_schema, looked_up_by=NOTICE_KEY)
         self.spells = BatchTable(
             spark, posixpath.join(path, "spells"), _SPELL_SCHEMA, [NOTICE_KEY, "spell_no"], newest_batch_wins
         )
@@ -104,8 +104,9 @@ def _moves(updates: DataFrame, value: Column) -> DataFrame:
         return scan.neighbours(entries, F.struct("target", "changed_at")).filter(F.isnotnull("previous"))
 
     days = (F.unix_micros("changed_at") - F.unix_micros("previous.changed_at")) / MICROS_PER_DAY
+    targets = materialize(versions(updates, value.alias("target")), "version-targets")
     return (
-        scan_in_order(versions(updates, value.alias("target")), [NOTICE_KEY], VERSION_ORDER, steps)
+        scan_in_order(targets, [NOTICE_KEY], VERSION_ORDER, steps)
         .groupBy(F.col("previous.target").alias("origin"), "target")
         .agg(
             F.count("*").alias("moves"),

@@ -14,56 +14,61 @@ from pawledger.functions.notice import has_valid_period
 from pawledger.functions.outcomes import count_columns, outcome_flags, summed_counts
 from pawledger.operators.ranking import overall
 from pawledger.schema import NOTICE_KEY
-from pawledger.storage.batches import BatchTable, newest_batch_wins
+from pawledger.storage.batches import BatchTable, batches_add_up, newest_batch_wins
 from pawledger.storage.workspace import materialize, scratch_scope
 from pawledger.vocabulary import OUTCOMES
 
 _CELL = ("batch_month", "orgnm")
+_NOTICE_MONTH = (NOTICE_KEY, "batch_month")
 _COUNTS = count_columns(OUTCOMES)
 
 
 class RegionCounts:
     """Cases and outcomes per jurisdiction as they stood after each UTC month of arrivals.
 
-    Beside the counts, a narrow table remembers where each notice stands, so that a notice that
-    closes, moves or turns invalid can be taken out of its earlier counts.
+    Beside the counts and each month's change to them, a narrow table remembers each notice's last version
+    per month, so that a notice that closes, moves or turns invalid can be taken out of its earlier counts.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        standing = f"{VERSION_SCHEMA}, orgnm string, processstate string, is_case boolean"
+        monthly = f"{VERSION_SCHEMA}, batch_month date, orgnm string, processstate string, is_case boolean"
         counts = "batch_month date, orgnm string, " + ", ".join(f"{name} bigint" for name in _COUNTS)
-        self.standing = BatchTable(spark, posixpath.join(path, "standing"), standing, [NOTICE_KEY], last_versions)
+        self.standing = BatchTable(
+            spark, posixpath.join(path, "standing"), monthly, _NOTICE_MONTH, last_versions, looked_up_by=NOTICE_KEY
+        )
+        self.changes = BatchTable(spark, posixpath.join(path, "changes"), counts, _CELL, batches_add_up)
         self.counts = BatchTable(spark, posixpath.join(path, "counts"), counts, _CELL, newest_batch_wins)
 
     def apply(self, batch_id: int, updates: DataFrame) -> None:
-        """Merge a delivery of the feed, which may cover part of a month or, in one pass, many months.
+        """Merge a delivery of the feed. It may cover any months, and deliveries may come in any order.
 
-        The last stored month stays open for further deliveries. Earlier months are final; a message
-        received in one of them counts from the open month on.
+        What its notices had contributed is replaced by what they contribute now, and the counts are
+        restated from the delivery's first month on.
         """
-        stored = self.counts.read(before=batch_id)
-        open_month = self.counts.entries(before=batch_id).agg(F.max("batch_month")).first()[0]
-        month = F.greatest(utc_month("received_at"), F.lit(open_month).cast("date")).alias("batch_month")
-        arrived = versions(updates, month, "orgnm", "processstate", has_valid_period().alias("is_case"))
+        month = utc_month("received_at").alias("batch_month")
+        offered = versions(updates, month, "orgnm", "processstate", has_valid_period().alias("is_case"))
+        arrived = self.standing.add(batch_id, last_versions(offered, _NOTICE_MONTH))
         with scratch_scope():
-            monthly = materialize(last_versions(arrived, [NOTICE_KEY, "batch_month"]), "monthly-versions")
-            known = self.standing.lookup(monthly.select(NOTICE_KEY), before=batch_id)
-            changes = _count_changes(replacements(monthly.unionByName(known, allowMissingColumns=True), "batch_month"))
-            opening = stored.filter(F.col("batch_month") == open_month)
-            self.standing.add(batch_id, last_versions(monthly.drop("batch_month")))
-            self.counts.add(batch_id, _levels(opening.unionByName(changes), monthly))
+            known = materialize(self.standing.lookup(arrived.select(NOTICE_KEY), before=batch_id), "known-versions")
+            now = last_versions(arrived.unionByName(known), _NOTICE_MONTH)
+            # A month that changes nothing is a month all the same.
+            unchanged = arrived.select(*_CELL, *(F.lit(0).alias(name) for name in _COUNTS))
+            changes = _contributions(now, 1).unionByName(_contributions(known, -1)).unionByName(unchanged)
+            self.changes.add(batch_id, changes.groupBy(*_CELL).agg(*summed_counts(OUTCOMES)))
+        first_month = overall(arrived, F.min("batch_month"))
+        self.counts.add(batch_id, _levels(self.changes.entries()).filter(F.col("batch_month") >= first_month))
 
     def read(self) -> DataFrame:
         """The counts of every month, for the jurisdictions that had a case then."""
         return self.counts.read().filter(F.col("total_cases") > 0)
 
 
-def _count_changes(signed: DataFrame) -> DataFrame:
-    counted = signed.filter("is_case").select(*_CELL, "sign", *outcome_flags(OUTCOMES))
-    return counted.select(*_CELL, *((F.col("sign") * F.col(name)).alias(name) for name in _COUNTS))
+def _contributions(monthly: DataFrame, sign: int) -> DataFrame:
+    counted = replacements(monthly, "batch_month").filter("is_case").select(*_CELL, "sign", *outcome_flags(OUTCOMES))
+    return counted.select(*_CELL, *((sign * F.col("sign") * F.col(name)).alias(name) for name in _COUNTS))
 
 
-def _levels(changes: DataFrame, arrivals: DataFrame) -> DataFrame:
+def _levels(changes: DataFrame) -> DataFrame:
     """Accumulate each jurisdiction's changes, and repeat each level for the months until its next change."""
     by_month = Window.partitionBy("orgnm").orderBy("batch_month")
     levels = (
@@ -71,7 +76,7 @@ def _levels(changes: DataFrame, arrivals: DataFrame) -> DataFrame:
         .agg(*summed_counts(OUTCOMES))
         .withColumns({name: F.sum(name).over(by_month) for name in _COUNTS})
         .withColumn("next_change", F.lead("batch_month").over(by_month))
-        .withColumn("months", overall(arrivals, F.collect_set("batch_month")))
+        .withColumn("months", overall(changes, F.collect_set("batch_month")))
     )
     since, until = F.col("batch_month"), F.col("next_change")
     lasts_for = F.filter("months", lambda month: (month >= since) & ~holds(month >= until))

@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
+import json
 import posixpath
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pawledger.functions.columns import all_of
 from pawledger.operators.dedup import last_per_key
 from pawledger.operators.joins import join_null_safe
 from pawledger.sources.tables import empty_table
-from pawledger.storage.files import SUCCESS_MARKER, Folder
+from pawledger.storage.files import Folder
 from pawledger.storage.outputs import replacing_writer
 
 BATCH_ID = "batch_id"
 
 _BASE_TO_BATCHES = 10
 
+# Keys that differ only in their last characters form a block: numbers are issued, and updated, in runs.
+_BLOCK = "key_block"
+_BLOCK_DIGITS = 3
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
+# A lookup of more blocks than this would skip little, and reads the whole table.
+_MAX_BLOCKS_NAMED = 20_000
+
 MergeRule = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
@@ -33,82 +45,104 @@ def batches_add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*sums, F.max(BATCH_ID).alias(BATCH_ID))
 
 
+class _Part(NamedTuple):
+    kind: str
+    number: int
+    size: int
+
+
 class BatchTable:
     """An optional base plus one Parquet folder per batch.
 
     Applying a batch writes only that batch, however large the table is. Readers combine the rows
-    of a key by the table's merge rule; a table without one is append-only. A folder counts once
-    Spark has marked it complete, so a stopped write leaves the table as it was, and a batch id
-    that is already there is not written again. Batch ids must rise, and there is one writer.
+    of a key by the table's merge rule; a table without one is append-only. A folder counts once a
+    numbered file in `_contents` lists it, so a stopped write leaves the table as it was, and nothing
+    ever lists the folders of the past. Batch ids must rise, and there is one writer.
 
     `compact` folds the batches into a new base. Folders numbered up to the newest base's are then
     no longer read, and can be expired once running readers have finished.
+
+    A table that is `looked_up_by` a text column keeps similar keys together, or rows of a similar
+    `sorted_by`, so that Parquet's statistics and dictionaries let a lookup skip all other row groups.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str] = (), merge: MergeRule | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str] = (),
+        merge: MergeRule | None = None,
+        *,
+        looked_up_by: str | None = None,
+        sorted_by: str = _BLOCK,
     ):
-        self._spark = spark
-        self._folder = Folder(spark, path)
+        self._spark, self._path = spark, str(path)
+        self._contents = Folder(spark, posixpath.join(path, "_contents"))
         self._schema = StructType.fromDDL(f"{schema}, {BATCH_ID} bigint")
         self._columns = self._schema.names[:-1]
-        self._keys = list(keys)
-        self._merge = merge
+        self._keys, self._merge = list(keys), merge
+        self._looked_up_by, self._sorted_by = looked_up_by, sorted_by
+        self._versions_seen = 0
 
     def load(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with, as they are. A table that has begun is left alone."""
-        if not self._numbers("*"):
-            self._write("base", -1, rows)
+        if not self._live():
+            self._commit([self._write("base", -1, rows)])
 
     def next_batch_id(self) -> int:
         """The lowest batch id above all that are stored."""
-        return max(self._numbers("*"), default=-1) + 1
+        return max((part.number for part in self._live()), default=-1) + 1
 
     def has_batch(self, batch_id: int) -> bool:
         """Tell whether the batch is stored, on its own or within a base."""
-        return batch_id in self._numbers("batch") or batch_id <= max(self._numbers("base"), default=-1)
+        return any(batch_id == number or (kind == "base" and batch_id < number) for kind, number, _ in self._live())
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch unless it is there already, and return its rows as stored."""
+        """Store a batch unless it is there already, and return its rows as stored; none once it is compacted."""
         if not self.has_batch(batch_id):
             if batch_id < self.next_batch_id():
-                raise ValueError(f"batch {batch_id} comes after a higher batch id in {self._folder.path}")
-            self._write("batch", batch_id, rows)
-        return self._scan("batch", {batch_id} & self._numbers("batch")).select(*self._columns)
+                raise ValueError(f"batch {batch_id} comes after a higher batch id in {self._path}")
+            self._commit([*self._live(), self._write("batch", batch_id, rows)])
+        return self._scan([part for part in self._live() if part[:2] == ("batch", batch_id)]).select(*self._columns)
 
     def entries(self, before: int | None = None) -> DataFrame:
         """The stored rows without merging them, optionally only those from before a batch."""
-        bases, batches = self._live(before)
-        return self._scan("base", bases).unionByName(self._scan("batch", batches))
+        return self._scan(self._live(before))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a batch.
 
         Only keys that occur in a batch are merged; the rest of the base is passed through.
         """
-        bases, batches = self._live(before)
-        base, added = self._scan("base", bases).drop(BATCH_ID), self._scan("batch", batches)
+        bases, batches = _by_kind(self._live(before))
+        base, added = self._scan(bases).drop(BATCH_ID), self._scan(batches)
         if self._merge and bases:
+            # Rows without a key would all meet in one task. They join only if a batch has such a row too.
+            is_keyless = all_of(F.isnull(key) for key in self._keys)
+            passes = is_keyless & F.lit(added.filter(is_keyless).isEmpty())
             # Both joins take the same columns of the base, so they share one scan and shuffle of it.
-            touched = added.select(*self._keys)
-            contested = join_null_safe(base, touched, self._keys, "left_semi")
-            added = added.unionByName(contested.withColumn(BATCH_ID, F.lit(max(bases))))
-            base = join_null_safe(base, touched, self._keys, "left_anti")
+            touched, joining = added.select(*self._keys), base.filter(~passes)
+            contested = join_null_safe(joining, touched, self._keys, "left_semi")
+            added = added.unionByName(contested.withColumn(BATCH_ID, F.lit(bases[0].number)))
+            base = join_null_safe(joining, touched, self._keys, "left_anti").unionByName(base.filter(passes))
         return base.unionByName(self._merged(added))
 
     def lookup(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """Like `read`, for the rows that match `keys` on its columns. Only those are merged."""
-        return self._merged(join_null_safe(self.entries(before), keys, keys.columns, "left_semi"))
+        parts, blocks = self._live(before), None
+        if self._looked_up_by in keys.columns and _size(parts) > _ROW_GROUP_BYTES:
+            named = keys.select(_block_of(self._looked_up_by)).distinct().take(_MAX_BLOCKS_NAMED + 1)
+            blocks = [block for (block,) in named] if len(named) <= _MAX_BLOCKS_NAMED else None
+        return self._merged(join_null_safe(self._scan(parts, blocks), keys, keys.columns, "left_semi"))
 
     def needs_compacting(self, max_batches: int) -> bool:
         """Whether there are more than `max_batches`, and they are large enough to be worth rewriting the base.
 
         With this rule the bytes that compacting ever writes are a fixed multiple of those added.
         """
-        bases, batches = self._live(None)
-        if len(batches) <= max_batches:
-            return False
-        return self._size("batch", batches) * _BASE_TO_BATCHES >= self._size("base", bases)
+        bases, batches = _by_kind(self._live())
+        return len(batches) > max_batches and _size(batches) * _BASE_TO_BATCHES >= _size(bases)
 
     def compact(self) -> None:
         """Fold all batches but the newest into a new base.
@@ -116,37 +150,63 @@ class BatchTable:
         The newest stays apart because a restarted stream may deliver it again, and must then see
         the table as it stood before.
         """
-        _, batches = self._live(None)
+        _, batches = _by_kind(self._live())
         if len(batches) > 1:
-            *_, last_folded, newest = sorted(batches)
-            self._write("base", last_folded, self.read(before=newest))
+            *_, last_folded, newest = batches
+            self._commit([self._write("base", last_folded.number, self.read(before=newest.number)), newest])
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return (self._merge(rows, self._keys) if self._merge else rows).select(*self._columns)
 
-    def _live(self, before: int | None) -> tuple[set[int], set[int]]:
-        """The number of the base in force, if any, and those of the batches on top of it."""
+    def _versions(self) -> int:
+        """The number of files in `_contents`. They are numbered without gaps, so a few probes tell it."""
+        beyond = 1
+        while self._contents.exists(str(self._versions_seen + beyond - 1)):
+            beyond *= 2
+        unseen = range(self._versions_seen, self._versions_seen + beyond - 1)
+        self._versions_seen += bisect_left(unseen, True, key=lambda number: not self._contents.exists(str(number)))
+        return self._versions_seen
+
+    def _live(self, before: int | None = None) -> list[_Part]:
+        """The base in force, if any, and the batches on top of it, in order."""
         end = float("inf") if before is None else before
-        bases = sorted(number for number in self._numbers("base") if number < end)[-1:]
-        start = max(bases, default=-1)
-        return set(bases), {number for number in self._numbers("batch") if start < number < end}
-
-    def _numbers(self, kind: str) -> set[int]:
-        markers = self._folder.find(f"{kind}_*/{SUCCESS_MARKER}")
-        return {int(posixpath.dirname(marker).rpartition("_")[2]) for marker in markers}
+        for version in reversed(range(self._versions())):
+            parts = [_Part(*part) for part in json.loads(self._contents.read_text(str(version)))]
+            if parts[0].kind == "batch" or parts[0].number < end:
+                return [part for part in parts if part.number < end]
+        return []
 
-    def _size(self, kind: str, numbers: set[int]) -> int:
-        return sum(self._folder.size(f"{kind}_{number}/part-*") for number in numbers)
+    def _commit(self, parts: list[_Part]) -> None:
+        self._contents.add_text(str(self._versions()), json.dumps(parts))
 
-    def _path(self, kind: str, number: int) -> str:
-        return posixpath.join(self._folder.path, f"{kind}_{number}")
+    def _folder(self, kind: str, number: int) -> str:
+        return posixpath.join(self._path, f"{kind}_{number}")
 
-    def _scan(self, kind: str, numbers: set[int]) -> DataFrame:
-        if not numbers:
+    def _scan(self, parts: list[_Part], blocks: list[int] | None = None) -> DataFrame:
+        if not parts or blocks == []:
             return empty_table(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(self._path(kind, number) for number in sorted(numbers)))
+        reader = self._spark.read.schema(StructType([*self._schema]).add(_BLOCK, "long"))
+        rows = reader.parquet(*(self._folder(kind, number) for kind, number, _ in parts))
+        return (rows.filter(f"{_BLOCK} IN ({', '.join(f'{block}L' for block in blocks)})") if blocks else rows).drop(_BLOCK)
+
+    def _write(self, kind: str, number: int, rows: DataFrame) -> _Part:
+        path, options = self._folder(kind, number), {}
+        rows = rows.select(*self._columns, F.lit(number).alias(BATCH_ID)).to(self._schema)
+        if self._looked_up_by:
+            rows = rows.withColumn(_BLOCK, _block_of(self._looked_up_by))
+            rows = rows.orderBy(self._sorted_by) if kind == "base" else rows.sortWithinPartitions(self._sorted_by)
+            options = {"parquet.block.size": _ROW_GROUP_BYTES}
+        replacing_writer(rows, path).options(**options).parquet(path)
+        return _Part(kind, number, Folder(self._spark, path).size("part-*"))
+
+
+def _block_of(key: str) -> Column:
+    return F.xxhash64(F.left(key, F.length(key) - _BLOCK_DIGITS))
+
+
+def _by_kind(parts: list[_Part]) -> tuple[list[_Part], list[_Part]]:
+    return [part for part in parts if part.kind == "base"], [part for part in parts if part.kind == "batch"]
+
 
-    def _write(self, kind: str, number: int, rows: DataFrame) -> None:
-        path = self._path(kind, number)
-        stamped = rows.select(*self._columns, F.lit(number).alias(BATCH_ID)).to(self._schema)
-        replacing_writer(stamped, path).parquet(path)
+def _size(parts: list[_Part]) -> int:
+    return sum(part.size for part in parts)

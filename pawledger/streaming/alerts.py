@@ -39,8 +39,10 @@ class OverdueAlerts(StreamJob):
             "opened_at timestamp, due_at timestamp, closed_at timestamp, stands boolean"
         )
         self.clock = self._table("clock", "micros bigint")
-        self.courses = self._table("courses", course, [NOTICE_KEY], self._openings_and_closings)
-        self.alerts = self._table("alerts", alert, [NOTICE_KEY], newest_batch_wins)
+        self.courses = self._table(
+            "courses", course, [NOTICE_KEY], self._openings_and_closings, looked_up_by=NOTICE_KEY, sorted_by="changed_at"
+        )
+        self.alerts = self._table("alerts", alert, [NOTICE_KEY], newest_batch_wins, looked_up_by=NOTICE_KEY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         news = versions(batch, "orgnm", "careregno", F.when(is_closed(), F.col("changed_at")).alias("closed_at"))
@@ -93,7 +95,8 @@ class FailedAdoptions(StreamJob):
             f"adoption_update_id bigint, comeback_update_id bigint, {NOTICE_KEY} string, "
             "adopted_at timestamp, back_at timestamp, careregno string"
         )
-        self.messages = self._table("messages", f"{VERSION_SCHEMA}, careregno string, is_adoption boolean")
+        message = f"{VERSION_SCHEMA}, careregno string, is_adoption boolean"
+        self.messages = self._table("messages", message, looked_up_by=NOTICE_KEY)
         self.matches = self._table("matches", match)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -71,8 +71,10 @@ class StreamJob(ABC):
         self.start(source_path, files_per_batch).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: str, keys: Sequence[str] = (), merge: MergeRule | None = None) -> BatchTable:
-        self._tables.append(BatchTable(self.spark, posixpath.join(self.path, name), schema, keys, merge))
+    def _table(
+        self, name: str, schema: str, keys: Sequence[str] = (), merge: MergeRule | None = None, **layout: str
+    ) -> BatchTable:
+        self._tables.append(BatchTable(self.spark, posixpath.join(self.path, name), schema, keys, merge, **layout))
         return self._tables[-1]
 
     def _prepare(self, stream: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ class ShelterCensus(StreamJob):
         self._capacities = known_capacities(shelters)
         standing = f"{VERSION_SCHEMA}, careregno string, is_closed boolean"
         census = "careregno string, in_care bigint, closed_cases bigint"
-        self.standing = self._table("standing", standing, [NOTICE_KEY], last_versions)
+        self.standing = self._table("standing", standing, [NOTICE_KEY], last_versions, looked_up_by=NOTICE_KEY)
         self.census = self._table("census", census, ["careregno"], batches_add_up)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

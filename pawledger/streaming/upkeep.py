@@ -43,6 +43,6 @@ def state_history(spark: SparkSession, path: str) -> Upkeep:
 
 
 def region_counts(spark: SparkSession, path: str) -> Upkeep:
-    """Keep each jurisdiction's counts by month of arrival. Its files must come in order of `received_at`."""
+    """Keep each jurisdiction's counts by month of arrival. Its files may come in any order."""
     table = RegionCounts(spark, path)
-    return Upkeep(spark, path, table, table.standing, table.counts)
+    return Upkeep(spark, path, table, table.standing, table.changes, table.counts)

@@ -14,6 +14,7 @@ from pawledger.sources.csv_text import csv_notices
 from pawledger.sources.pages import page_records
 from pawledger.sources.tables import read_spread, read_table
 from pawledger.storage.batches import BatchTable, newest_batch_wins
+from pawledger.storage.workspace import materialize
 from tests.building import csv_file, notice, table
 
 
@@ -72,8 +73,20 @@ def test_the_code_for_cleaning_csv_is_short_enough_for_the_jvm_to_compile(spark,
 
 
 def test_each_page_is_parsed_once(spark, plan, small_data):
-    records = page_records(read_table(spark, small_data, "api_pages")).filter("desertionno IS NOT NULL")
-    assert plan(records).count("from_json") == 1
+    records = page_records(read_table(spark, small_data, "api_pages"))
+    text = plan(records.filter("desertionno IS NOT NULL"))
+    assert text.count("StructField(response,") == 1 and text.count("from_json") == plan(records).count("from_json")
+
+
+def test_a_csv_folder_is_read_once_without_sorting_or_shuffling(spark, plan, tmp_path):
+    (tmp_path / "raw.csv").write_bytes(csv_file(1, [notice()])["csv_text"].encode())
+    text = plan(clean(read_csv_folder(spark, str(tmp_path))))
+    assert text.count("FileScan") == 1 and "Sort" not in text and "Exchange" not in text
+
+
+def test_the_timeline_hands_its_filter_on_the_state_to_parquet(plan, cleaned):
+    stored = materialize(cleaned, "cleaned")
+    assert re.search(r"PushedFilters: [^\n]*StringContains\(processstate", plan(TIMELINE_STATS.build(stored)))
 
 
 def test_top_places_are_cut_before_their_shuffle(spark, plan, small_data):
@@ -97,7 +110,7 @@ def test_a_stored_table_is_shuffled_once_and_its_hot_key_is_split(spark, tmp_pat
     set_option("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     set_option("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 10_000)
     set_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", 10_000)
-    rows = spark.range(50_000, numPartitions=8).selectExpr("if(id % 9 = 0, id, NULL) AS key", "id AS amount")
+    rows = spark.range(50_000, numPartitions=8).selectExpr("if(id % 9 = 0, id, -1) AS key", "id AS amount")
     stored = BatchTable(spark, str(tmp_path), "key bigint, amount bigint", ["key"], newest_batch_wins)
     stored.load(rows)
     stored.add(0, rows.filter("amount < 90"))
@@ -106,3 +119,11 @@ def test_a_stored_table_is_shuffled_once_and_its_hot_key_is_split(spark, tmp_pat
     merged.explain()
     final_plan, _ = capsys.readouterr().out.split("Initial Plan")
     assert (final_plan.count("skew=true"), final_plan.count("ReusedExchange")) == (2, 2)
+
+
+def test_stored_rows_without_a_key_pass_by_the_join(spark, plan, tmp_path):
+    rows = spark.range(20).selectExpr("if(id < 9, id, NULL) AS key", "id AS amount")
+    stored = BatchTable(spark, str(tmp_path), "key bigint, amount bigint", ["key"], newest_batch_wins)
+    stored.load(rows)
+    stored.add(0, rows.filter("amount < 3"))
+    assert "PushedFilters: [IsNull(key)]" in plan(stored.read()) and stored.read().count() == 20

@@ -7,6 +7,7 @@ import pytest
 
 from pawledger.sources.tables import literal_table
 from pawledger.storage.batches import BatchTable, batches_add_up, newest_batch_wins
+from pawledger.storage.files import Folder
 from pawledger.storage.outputs import replace_parquet
 from pawledger.storage.workspace import SHARED_FOLDER_SETTING, materialize, scratch_scope, shared_root
 from tests.building import files_under, values
@@ -58,6 +59,31 @@ def test_compacting_keeps_the_table_and_its_state_before_the_newest_batch(spark,
     assert stored.has_batch(0) and not stored.needs_compacting(2)
 
 
+def test_adding_a_batch_looks_at_no_past_folder(spark, tmp_path, monkeypatch, rows):
+    BatchTable(spark, str(tmp_path), SCHEMA).add(1_999, rows(("a", 1)))
+    # A made-up past, as 2,000 compacted batches would leave it.
+    for number in range(1, 2_000):
+        (tmp_path / f"batch_{number - 1}").mkdir()
+        (tmp_path / "_contents" / str(number)).write_text((tmp_path / "_contents" / "0").read_text())
+    touched, locate = [], Folder._locate
+    monkeypatch.setattr(Folder, "_locate", lambda folder, *names: touched.append(folder.path) or locate(folder, *names))
+    reopened = BatchTable(spark, str(tmp_path), SCHEMA)
+    reopened.add(reopened.next_batch_id(), rows(("a", 2)))
+    assert len(touched) < 60 and {Path(path).name for path in touched} == {"_contents", "batch_2000"}
+    assert values(reopened.read()) == [("a", 1), ("a", 2)]
+
+
+def test_a_lookup_reads_only_the_row_groups_of_its_keys(spark, tmp_path, monkeypatch, set_option):
+    monkeypatch.setattr("pawledger.storage.batches._ROW_GROUP_BYTES", 64 * 1024)
+    stored = BatchTable(spark, str(tmp_path), SCHEMA, looked_up_by="name")
+    stored.load(spark.range(500_000).selectExpr("lpad(id * 7 % 500000, 15, '0') AS name", "id AS amount"))
+    set_option("spark.sql.adaptive.enabled", False)
+    found = stored.lookup(literal_table(spark, [(f"{7:015}",), (f"{350_000:015}",), (None,)], "name string"))
+    assert sorted(row.amount for row in found.collect()) == [1, 50_000]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 20_000
+
+
 @pytest.mark.parametrize("name", ["notes.txt", "part-00000.csv"])
 def test_a_folder_with_foreign_files_is_not_replaced(tmp_path, rows, name):
     (tmp_path / name).write_text("keep me")

@@ -19,6 +19,7 @@ STATEMENTS = {
     **{name: f"stream_{name}" for name in JOBS if has_statement(f"stream_{name}")},
     "latest_notices": "upsert_latest_notices",
     "state_history": "state_history",
+    "region_counts": "refresh_region_stats",
 }
 
 
@@ -48,6 +49,17 @@ def test_region_counts_take_many_months_in_one_batch(spark, tmp_path, awkward_da
     assert_matches_statement(counts, "refresh_region_stats", awkward_data)
 
 
+def test_region_counts_restate_later_months_when_an_earlier_file_comes_late(spark, tmp_path):
+    job, source = JOBS["region_counts"](spark, f"{tmp_path}/job", ""), tmp_path / "feed"
+    source.mkdir()
+    may, march = update(1, "a", "2024-05-02", orgnm="나"), update(2, "a", "2024-03-01", orgnm="가")
+    for message in (may, march, update(3, "b", "2024-04-01", orgnm="가")):
+        pq.write_table(arrow_table("notice_updates", [message]), source / f"{message['update_id']}.parquet")
+        counts = job.catch_up(str(source), files_per_batch=1)
+    found = [(month.month, name, cases) for month, name, cases in values(counts, "batch_month", "orgnm", "total_cases")]
+    assert found == [(3, "가", 1), (4, "가", 2), (5, "가", 1), (5, "나", 1)]
+
+
 def test_an_alert_is_raised_by_the_passing_of_time_and_withdrawn_by_late_news(spark, tmp_path):
     job, source = OverdueAlerts(spark, f"{tmp_path}/job"), tmp_path / "feed"
     job.compact_every = 1
