@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pawledger.quality import distortions, keys, values
-from pawledger.sources.tables import read_table
+from pawledger.cleaning.clean import clean
+from pawledger.quality import distortions, drift, keys, values
+from pawledger.sources.csv_text import csv_notices
+from pawledger.sources.tables import read_spread, read_table
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +43,9 @@ def age_band_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far repeated notices inflate each jurisdiction's published cases and shift its adoption rate."""
     return distortions.repeats_by_region(read_table(spark, data_dir, "notices"))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str, max_distance: float = drift.MAX_DISTANCE) -> DataFrame:
+    """Check year by year whether the CSV delivery would shift the make-up of the marts."""
+    delivered = csv_notices(read_spread(spark, data_dir, "csv_files"))
+    return drift.compare_deliveries(clean(read_table(spark, data_dir, "notices")), clean(delivered), max_distance)

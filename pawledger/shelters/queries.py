@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pawledger.shelters import catchments, occupancy, performance
+from pawledger.schema import NOTICE_KEY
+from pawledger.shelters import catchments, ledger, matching, occupancy, performance
 from pawledger.sources.tables import read_table, read_tables
+from pawledger.storage.workspace import new_output
 
 
 def shelter_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +38,15 @@ def crowding_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def shelter_catchments(spark: SparkSession, data_dir: str, min_animals: int = catchments.MIN_ANIMALS) -> DataFrame:
     """Group the jurisdictions that are tied together by shared shelters."""
     return catchments.tied_jurisdictions(read_table(spark, data_dir, "notices"), min_animals)
+
+
+def match_shelters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every notice with its registered shelter, found by number or by name, phone and address."""
+    paths = new_output(spark, "matched-notices"), new_output(spark, "shelters-to-review")
+    stored = matching.store_matched(*read_tables(spark, data_dir, "notices", "shelters"), *paths)
+    return stored.select(NOTICE_KEY, *matching.SHELTER_COLUMNS, *matching.MATCH_COLUMNS)
+
+
+def shelter_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep each shelter's monthly ledger of animals carried over, taken in, closed and passed on."""
+    return ledger.monthly_ledger(read_table(spark, data_dir, "notice_updates"))
