@@ -6,10 +6,11 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 BLOCK_TYPE = (
     "struct<text string, tag string, link_share double, in_article boolean, beside_article boolean, "
-    "in_content_box boolean, in_furniture boolean, parent int, distance int>"
+    "in_content_box boolean, beside_main_box boolean, in_furniture boolean, parent int, distance int>"
 )
 
 _VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -52,10 +53,18 @@ class _Element:
     # Inherited from the ancestors.
     in_article: bool = False
     in_content_box: bool = False
+    in_main_box: bool = False
     in_furniture: bool = False
     in_article_header: bool = False
 
 
+class _Block(NamedTuple):
+    text: str
+    link_share: float
+    element: _Element
+    distance: int
+
+
 def page_blocks(html: str) -> list[dict]:
     """The page's blocks that hold visible text, in order, with the fields of `BLOCK_TYPE`.
 
@@ -67,6 +76,7 @@ def page_blocks(html: str) -> list[dict]:
     parser.feed(_LONG_REFERENCE.sub(lambda number: "&#" + (number[1].lstrip("0")[:8] or "0"), html))
     parser.close()
     _settle_regions(parser.elements)
+    _settle_main_box(parser.elements, parser.blocks)
     page_has_article = any(element.in_article and not element.in_furniture for _, _, element, _ in parser.blocks)
     return [
         {
@@ -76,6 +86,7 @@ def page_blocks(html: str) -> list[dict]:
             "in_article": element.in_article,
             "beside_article": page_has_article and not element.in_article,
             "in_content_box": element.in_content_box,
+            "beside_main_box": not (element.in_main_box or page_has_article),
             "in_furniture": element.in_furniture or (element.in_article_header and element.tag not in _HEADINGS),
             "parent": element.parent.number if element.parent else -1,
             "distance": distance,
@@ -85,15 +96,24 @@ def page_blocks(html: str) -> list[dict]:
 
 
 def _settle_regions(elements: list[_Element]) -> None:
-    """Hand marks down to descendants. A mark such as `with-sidebar` on a wrapper of the article does not count."""
+    """Hand marks down to descendants. A mark such as `with-sidebar` on a wrapper of the article does not count.
+
+    If an article holds the page's title, it is the article. Others are then teasers or readers' comments.
+    """
     page, *inner = elements
+    titled = set()
     for element in reversed(inner):
-        element.has_article |= element.tag == "main" or (element.is_article and element.has_title)
+        if element.is_article and element.has_title and not element.has_article:
+            titled.add(element)
+        element.has_article |= element.tag == "main" or element in titled
         element.parent.characters += element.characters
         element.parent.has_title |= element.has_title
         element.parent.has_article |= element.has_article
     for element in inner:
         parent = element.parent
+        if titled and element.is_article and element not in titled:
+            element.is_article = False
+            element.marks |= {element.tag} & {"article"}
         holds_most = element.has_title and 2 * element.characters > page.characters
         is_header = element.marks == {"header"}
         is_furniture = bool(element.marks) and not element.has_article and (is_header or not holds_most)
@@ -103,13 +123,31 @@ def _settle_regions(elements: list[_Element]) -> None:
         element.in_furniture = parent.in_furniture or (is_furniture and not (is_header and parent.in_article))
 
 
+def _settle_main_box(elements: list[_Element], blocks: list[_Block]) -> None:
+    """Find the element whose own blocks hold the most running text, widened until it holds the title too.
+
+    On a page whose markup names nothing, this is what tells the article from the text around it.
+    """
+    running_text, has_title = Counter({elements[0]: 0}), False
+    for text, link_share, element, _ in blocks:
+        if not element.in_furniture:
+            running_text[element.parent or element] += len(text) * (1 - link_share)
+            has_title |= element.tag == "h1"
+    box = max(running_text, key=running_text.get)
+    while has_title and not box.has_title:
+        box = box.parent
+    box.in_main_box = True
+    for element in elements[box.number + 1 :]:
+        element.in_main_box = element.parent.in_main_box
+
+
 class _BlockParser(HTMLParser):
     """Keeps a stack of open tags, forgiving missing and stray end tags. Only tags that bound blocks get elements."""
 
     def __init__(self):
         super().__init__()
         self.elements = [_Element("")]
-        self.blocks: list[tuple[str, float, _Element, int]] = []
+        self.blocks: list[_Block] = []
         self._current = self.elements[0]
         self._stack: list[tuple[str, bool]] = []
         self._open = Counter()
@@ -176,7 +214,8 @@ class _BlockParser(HTMLParser):
             naming = ("class", "role") if tag in _HEADINGS else ("class", "role", "id", "itemprop")
             words = {part.lower() for name in naming for part in _NAME_PART.findall(attrs.get(name) or "")}
             marks |= words & _FURNITURE_WORDS
-            if "hidden" in attrs or attrs.get("aria-hidden") == "true" or _HIDING_STYLE.search(attrs.get("style") or ""):
+            hidden_by_style = _HIDING_STYLE.search(attrs.get("style") or "")
+            if hidden_by_style or "hidden" in attrs or attrs.get("aria-hidden") == "true":
                 marks.add("hidden")
         if tag not in _BLOCK_TAGS and not marks:
             return None
@@ -191,6 +230,6 @@ class _BlockParser(HTMLParser):
             element = self._current
             element.characters += len(text)
             distance = self._last_depth + element.depth - 2 * self._least_depth
-            self.blocks.append((text, min(self._linked / len(text), 1.0), element, distance))
+            self.blocks.append(_Block(text, min(self._linked / len(text), 1.0), element, distance))
             self._last_depth = self._least_depth = element.depth
         self._pieces, self._linked = [], 0

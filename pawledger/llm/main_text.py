@@ -30,6 +30,7 @@ BLOCK_WEIGHTS = {
     "in_article": 5.0,
     "beside_article": -4.5,
     "in_content_box": 1.5,
+    "beside_main_box": -2.5,
     "in_furniture": -18.0,
     "link_share": -5.5,
     "log_length": 0.9,
@@ -112,7 +113,8 @@ def _features(block: Column) -> dict[str, Column]:
     length = F.octet_length(text)
     features = {
         "bias": F.lit(1),
-        **{name: block[name] for name in ("in_article", "beside_article", "in_content_box", "in_furniture")},
+        **{name: block[name] for name in ("in_article", "beside_article", "in_content_box", "beside_main_box")},
+        "in_furniture": block["in_furniture"],
         "link_share": block["link_share"],
         # In units of about one word, but also for scripts that have no spaces.
         "log_length": F.log1p(F.least(length, F.lit(600)) / 6),

@@ -21,6 +21,7 @@ OTHER = "This sentence is just as long and as well formed, but it is no part of
 MENU = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "Sport", "About us"))
 BODY = f"<h1>Forty dogs</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 ARTICLE = f"Forty dogs {FIRST} Yes. {SECOND}"
+SOUP = "<p> </p> <li> <td> <tr> <a> </a> <svg> </svg> <div/> </div> <article> <h1> <br> <![ <!-- & < x".split()
 
 PAGES = [
     (
@@ -44,7 +45,10 @@ PAGES = [
         f"<div><p>{OTHER}</p></div>",
         ARTICLE,
     ),
-    ("<article><p>a&amp;b &lt;p&gt; &#233;&#x1F415;&nbsp;c\n\t d<br>un<b>bro</b>ken</p></i></div>", "a&b <p> é🐕 c d unbroken"),
+    (f"<div><div><p>{OTHER}</div><div>{BODY}</div><div><div><p>{OTHER}</div><div><p>{OTHER}</div></div>", ARTICLE),
+    (f"<main><article>{BODY}<article>{OTHER}</article></article><p>{OTHER}<article>{OTHER}</main>", ARTICLE),
+    ("<article><p>a&amp;b &lt;p&gt; &#233;&#x1F415;&nbsp;c\n\t d", "a&b <p> é🐕 c d"),
+    ("<article><p>still<br>un<b>bro</b>ken</p></i></div>", "still unbroken"),
     ('<article><pre>x = 1 <span class="comment"># one</span></pre></article>', "x = 1 # one"),
     ("<article><p>&#" + "9" * 5_000 + ";<![odd]>", "\ufffd"),
     ("<div>" * 20_000 + f"<p>{FIRST}", FIRST),
@@ -61,7 +65,7 @@ def pages(spark, values):
 
 
 def extracted(rows, **options):
-    return [row.text for row in extract_main_text(rows, **options).select("page_id", "text").orderBy("page_id").collect()]
+    return [text for _, text in sorted(extract_main_text(rows, **options).select("page_id", "text").collect())]
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -78,7 +82,7 @@ def test_no_labelling_beats_the_cut(data, gains):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <a> </a> <svg> </svg> <div/> </div> <br> <![ <!-- & < x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_tag_soup_is_parsed(parts):
     assert all(block["text"] and block["distance"] >= 0 for block in page_blocks("".join(parts)))
 
@@ -91,7 +95,7 @@ def test_layouts_and_odd_pages(spark):
 
 
 def test_neighbours_overrule_a_weak_verdict(spark):
-    page = pages(spark, [f"<div><p>{FIRST}<div>Day two</div><p>{SECOND}</div><ul>{MENU}<li>{OTHER}{MENU}</ul>"])
+    page = pages(spark, [f"<div><p>{FIRST}<div>Day two</div><p>{SECOND}<ul>{MENU}<li>{OTHER}{MENU}</ul></div>"])
     assert extracted(page) == [f"{FIRST} Day two {SECOND}"]
     assert extracted(page, smoothness=0) == [f"{FIRST} {SECOND} {OTHER}"]
 
