@@ -3,10 +3,14 @@
 Each stage takes a session, the documents that its predecessor kept, and the data folder. All but the
 last return the columns they were given. Every stage accepts nulls, repeated rows, further columns and
 an empty table; its operator's docstring says what each case gives.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +18,13 @@ from pyspark.sql import functions as F
 
 from pawledger.llm.exact_dedup import drop_exact_copies
 from pawledger.llm.jaccard_join import drop_near_duplicates
-from pawledger.llm.packing import pack_pieces
+from pawledger.llm.packing import assemble_sequences, pack_pieces
 from pawledger.llm.pii import PersonalData
 from pawledger.llm.quality import drop_low_quality
 from pawledger.llm.queries import quality_model, read_corpus_table, training_pieces
+from pawledger.session import build_session
 from pawledger.sources.tables import spread
-from pawledger.storage.workspace import materialize_result
+from pawledger.storage.workspace import materialize_result, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +71,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (name, stage) in enumerate(STAGES):
         docs = materialize_result(spark, partial(stage, spark, spread(docs) if number else docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Write one Parquet row per training sequence, and remove the intermediate results."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args(arguments)
+    with scratch_scope():
+        assemble_sequences(run(build_session(), options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -91,13 +91,14 @@ class PersonalData:
 
         @F.arrow_udf("string")
         def redact(texts: pa.Array, spans: pa.Array) -> pa.Array:
-            pairs = zip(texts, spans)
-            return pa.array([_redact(text.as_py(), own.as_py()) if own.is_valid else None for text, own in pairs], "str")
+            pairs = zip(texts.to_pylist(), spans.to_pylist())
+            return pa.array([_redact(text, own) if own else None for text, own in pairs], pa.string())
 
         text = F.coalesce(redact(F.when(F.isnotnull("spans"), text_of("text")), "spans"), "text")
         others = self._docs.drop(self._text_column)
         columns = dict(zip(others.columns, unboxed("row", others)))
-        joined = self._rows.join(self._spans, "key", "left")
+        # Hashing the spans spares sorting the texts.
+        joined = self._rows.join(self._spans.hint("shuffle_hash"), "key", "left")
         return joined.select([columns.get(name, text.alias(name)) for name in self._docs.columns])
 
 
@@ -139,8 +140,9 @@ def _pattern_graph(mentions: DataFrame, rows: DataFrame, settings: Bootstrapping
         .filter(F.col("filled") >= settings.min_confidence * occurrences)
         .select("pattern", occurrences.alias("occurrences"))
     )
+    share = (F.col("count") / F.col("occurrences")).alias("share")
     graph = edges.join(materialize(promising, "patterns"), "pattern")
-    return materialize(graph.select("pattern", "value", (F.col("count") / F.col("occurrences")).alias("share")), "edges")
+    return materialize(graph.select("pattern", "value", share), "edges")
 
 
 def _context_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

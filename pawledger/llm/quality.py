@@ -131,7 +131,8 @@ def drop_low_quality(
 
 
 def _scored(docs: DataFrame, carried: DataFrame, model: RuleEnsemble, text_column: str) -> DataFrame:
-    return _with_statistics(docs, text_column, boxed(carried)).withColumn("score", model.probability(F.col("statistics")))
+    measured = _with_statistics(docs, text_column, boxed(carried))
+    return measured.withColumn("score", model.probability(F.col("statistics")))
 
 
 def _with_statistics(docs: DataFrame, text_column: str, row: Column) -> DataFrame:

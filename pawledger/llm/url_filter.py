@@ -64,7 +64,7 @@ def train_url_model(
     sample = materialize(labelled.orderBy(F.xxhash64("url"), "label").limit(max_rows), "url-sample").coalesce(1)
     if sample.isEmpty():
         return None
-    parts = sample.select("label", host_of("url").alias("host"), path_of("url").alias("path"))
+    parts = sample.select("label", *_host_and_path("url"))
     learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
     return learner.fit(_with_features(parts, hash_width))
 
@@ -84,7 +84,7 @@ def judge_urls(
     and path and gets the model's prior. Without a model every score is 0.
     """
     others = pages.drop("host", "path", "rule", "verdict", "block_score")
-    parts = pages.select(boxed(others).alias("row"), host_of(url_column).alias("host"), path_of(url_column).alias("path"))
+    parts = pages.select(boxed(others).alias("row"), *_host_and_path(url_column))
     if model is None:
         scored = parts.withColumn("block_score", F.lit(0.0))
     else:
@@ -101,6 +101,10 @@ def judge_urls(
     )
 
 
+def _host_and_path(url: str) -> list[Column]:
+    return [host_of(url).alias("host"), path_of(url).alias("path")]
+
+
 def _extract(url: Column | str, pattern: str) -> Column:
     return F.coalesce(F.regexp_extract(url, pattern, 1), F.lit(""))
 

@@ -20,7 +20,8 @@ from tests.llm.corpora import ODD_TEXTS, as_ids, documents, prose, stored_rows,
 
 
 def ranks_in(path):
-    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
+    lines = Path(path).read_bytes().splitlines()
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
 def library_encoder(path):

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -39,13 +40,15 @@ def data_dir(tmp_path_factory, texts):
     return str(folder)
 
 
-def test_only_clean_distinct_redacted_texts_are_packed(spark, data_dir, texts, word_vocabulary):
+def test_only_clean_distinct_redacted_texts_are_packed(spark, tmp_path, data_dir, texts, word_vocabulary):
     kept = {doc_id: texts[doc_id].replace("jo@example.com", "<EMAIL>") for doc_id in [*range(1, 80), 120, 122]}
-    packed = corpus_pipeline.run(spark, data_dir).collect()
-    assert len(packed) == len(kept)
-    assert {row.doc_id: as_ids(row.ids) for row in packed} == {
-        doc_id: [*library_ids(word_vocabulary, text), 1] for doc_id, text in kept.items()
-    }
+    corpus_pipeline.main([data_dir, f"{tmp_path}/sequences"])
+    packed = [
+        (doc_id, as_ids(sequence.ids)[start:end])
+        for sequence in spark.read.parquet(f"{tmp_path}/sequences").collect()
+        for doc_id, (start, end) in zip(sequence.doc_ids, pairwise([*sequence.offsets, None]))
+    ]
+    assert sorted(packed) == [(doc_id, [*library_ids(word_vocabulary, text), 1]) for doc_id, text in kept.items()]
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

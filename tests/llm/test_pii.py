@@ -21,7 +21,7 @@ from tests.llm.corpora import (
     words,
 )
 
-FRAGMENTS = [*"ab_é@.-+ ()07", "255", "256", "1.2.3.4", "4111 1111 1111 1111", "+1 (202) 555-0100", "x@example.com", "🐕"]
+FRAGMENTS = [*"ab_é🐕@.-+ ()07", "255", "256", "1.2.3.4", "4111 1111 1111 1111", "+1 (202) 555-0100", "x@example.com"]
 
 
 def by_plain_patterns(text):
@@ -67,7 +67,8 @@ def test_identifiers_and_their_patterns():
     text = "Oh, just CALL me: (030) 555 0100, or jo_anne.k! In 2024 v2 of AB-123456."
     spans = list(other_identifiers(text, []))
     assert [text[start:end] for start, end in spans] == ["(030) 555 0100", "jo_anne.k", "AB-123456"]
-    assert patterns_around(text, *spans[0]) == ["just call me _", "call me _", "me _", "_ or", "_ or jo", "_ or jo anne"]
+    patterns = patterns_around(text, *spans[0])
+    assert patterns == ["just call me _", "call me _", "me _", "_ or", "_ or jo", "_ or jo anne"]
 
 
 @pytest.fixture(scope="module")
@@ -125,5 +126,6 @@ def test_the_stored_documents(spark, small_data):
     for doc_id, text in stored_rows(small_data, "documents", "doc_id", "text"):
         spans = by_plain_patterns(text)
         listed, counts = ",".join(":".join(map(str, span)) for span in spans), Counter(span[0] for span in spans)
-        expected.append((doc_id, *(counts[kind] for kind in KINDS), hashlib.sha256(listed.encode()).hexdigest(), listed))
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((doc_id, *(counts[kind] for kind in KINDS), digest, listed))
     assert sorted(queries.personal_data(spark, small_data).collect()) == sorted(expected)

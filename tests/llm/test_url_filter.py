@@ -74,8 +74,8 @@ def test_the_model_judges_unseen_urls(spark):
     assert 0 < verdicts[-1].block_score < 1
 
 
-@pytest.mark.parametrize(("rows", "verdict"), [([], ALLOW), ([("http://a/", False)], ALLOW), ([("http://a/", True)], BLOCK)])
-def test_too_few_labels(spark, rows, verdict):
-    model = train_url_model(labelled(spark, rows))
+@pytest.mark.parametrize(("labels", "verdict"), [([], ALLOW), ([False], ALLOW), ([True], BLOCK)])
+def test_too_few_labels(spark, labels, verdict):
+    model = train_url_model(labelled(spark, [("http://a/", blocked) for blocked in labels]))
     assert judge_urls(urls(spark, ["http://b/"]), model).first().verdict == verdict
     assert judge_urls(urls(spark, []), model).collect() == []
