@@ -63,5 +63,10 @@ def keyed(rows: DataFrame, id_column: str, **columns: Column) -> DataFrame:
     return materialize(ordered.withColumn("key", F.monotonically_increasing_id()), "numbered-rows")
 
 
+def without_keys(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose `key` is not among the dropped. Hashing the keys spares sorting the texts."""
+    return rows.join(dropped.select("key").hint("shuffle_hash"), "key", "left_anti")
+
+
 def _named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")

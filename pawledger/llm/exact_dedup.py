@@ -9,12 +9,12 @@ Stretches grow from pass to pass: most texts retire in the first, and a megabyte
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.llm.columns import boxed, keyed, unboxed
+from pawledger.llm.columns import boxed, keyed, unboxed, without_keys
 from pawledger.storage.workspace import materialize, materialize_result
 
 FIRST_DIGIT_BYTES = 64
@@ -35,31 +35,33 @@ def exact_copies(
     rows = keyed(docs, id_column, text=F.col(text_column), row=boxed(carried))
     added = ["keep_id", "group_size", "kept"]
     columns = [each for each, name in zip(unboxed("row", carried), carried.columns) if name.lower() not in added]
-    return _partition(rows, keep_text=False).select(*columns, *added)
+    return _partition(rows).select(*columns, *added)
 
 
 def drop_exact_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows that `exact_copies` keeps, with all their columns."""
-    others = docs.drop(text_column)
-    rows = keyed(docs, id_column, text=F.col(text_column), row=boxed(others))
-    columns = dict(zip(others.columns, unboxed("row", others)))
-    kept = _partition(rows, keep_text=True).filter("kept")
-    return kept.select([columns.get(name, F.col("text").alias(name)) for name in docs.columns])
-
-
-def _partition(rows: DataFrame, keep_text: bool) -> DataFrame:
-    """Split until every row has retired. The texts of kept rows are stored only if asked for."""
-    remaining = rows.withColumn("group", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
-    start, width, retired = 0, FIRST_DIGIT_BYTES, []
-    while not retired or not remaining.isEmpty():
-        split = materialize_result(rows.sparkSession, lambda: _split(remaining, start, width, keep_text), "radix-pass")
-        retired.append(split.filter("retired"))
-        remaining = split.filter(~F.col("retired")).select(*rows.columns, "group")
-        start, width = start + width, min(width * _DIGIT_GROWTH, _MAX_DIGIT_BYTES)
-    return reduce(DataFrame.unionByName, retired)
-
-
-def _split(rows: DataFrame, start: int, width: int, keep_text: bool) -> DataFrame:
+    rows = keyed(docs, id_column, text=F.col(text_column), row=boxed(docs))
+    dropped = _partition(rows.drop("row")).filter(~F.col("kept"))
+    return without_keys(rows, dropped).select(unboxed("row", docs))
+
+
+def _partition(rows: DataFrame) -> DataFrame:
+    """Split until every row has retired. Only rows that go on to another pass are stored with their text."""
+
+    def compute() -> DataFrame:
+        remaining = rows.withColumn("group", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+        start, width, retired = 0, FIRST_DIGIT_BYTES, []
+        while not retired or not remaining.isEmpty():
+            split = materialize_result(rows.sparkSession, partial(_split, remaining, start, width), "radix-pass")
+            retired.append(split.filter("retired").drop("text", "group", "retired"))
+            remaining = split.filter(~F.col("retired")).select(remaining.columns)
+            start, width = start + width, min(width * _DIGIT_GROWTH, _MAX_DIGIT_BYTES)
+        return reduce(DataFrame.unionByName, retired)
+
+    return materialize_result(rows.sparkSession, compute, "exact-copies")
+
+
+def _split(rows: DataFrame, start: int, width: int) -> DataFrame:
     """Split the groups by one digit.
 
     Groups are counted with partial aggregation and joined back from a stored table, where adaptive
@@ -79,11 +81,10 @@ def _split(rows: DataFrame, start: int, width: int, keep_text: bool) -> DataFram
     )
     retired = F.isnull("subgroup") | (F.length(content) <= start + width)
     kept = F.coalesce("keeper", "key") == F.col("key")
-    return rows.join(materialize(groups, "radix-groups"), ["group", "digit"], "left").select(
-        "key",
-        "id",
-        "row",
-        F.when(~retired | (kept & keep_text), F.col("text")).alias("text"),
+    # Digits are text, whose stored size says little about the memory it takes. So they are never broadcast.
+    return rows.join(materialize(groups, "radix-groups").hint("merge"), ["group", "digit"], "left").select(
+        *rows.drop("text", "group", "digit").columns,
+        F.when(~retired, F.col("text")).alias("text"),
         F.col("subgroup").alias("group"),
         retired.alias("retired"),
         F.coalesce("largest_id", "id").alias("keep_id"),
