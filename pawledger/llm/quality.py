@@ -28,6 +28,9 @@ from pawledger.storage.workspace import materialize
 MAX_TRAINING_ROWS = 20_000
 THRESHOLD = 0.7
 
+# Any long text repeats its words. So repeats are counted within each stretch of so many words or lines.
+_WINDOW = 100
+
 _SEED = 7
 _SPLIT = re.compile(r"( +)(?:If|Else) \(feature (\d+) (<=|>) (\S+)\)")
 
@@ -155,7 +158,11 @@ def _with_statistics(docs: DataFrame, text_column: str, row: Column) -> DataFram
         return ratio(F.length(marks) - F.length(F.regexp_replace(marks, pattern, "")), F.col("characters"))
 
     def repeated(items: Column) -> Column:
-        return ratio(F.size(items) - F.size(F.array_distinct(items)), F.size(items))
+        def add_distinct(total: Column, start: Column) -> Column:
+            return total + F.size(F.array_distinct(F.slice(items, start + 1, _WINDOW)))
+
+        distinct = F.aggregate(F.sequence(F.lit(0), F.size(items), F.lit(_WINDOW)), F.lit(0), add_distinct)
+        return ratio(F.size(items) - distinct, F.size(items))
 
     echoes = F.filter(words, lambda word, place: word == F.get(words, place + 1))
     statistics = {

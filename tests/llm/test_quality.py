@@ -26,6 +26,10 @@ def test_held_out_accuracy_with_few_rules(spark, large_data):
     recalls = judged.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int"))).collect()
     assert len(recalls) == 2 and all(recall > 0.97 for _, recall in recalls)
 
+    # Good texts strung together, far longer than any that the model has seen, are still good.
+    book = "\n".join(row.text for row in judged.filter("quality = 1").collect())
+    assert len(book) > 1_000_000 and drop_low_quality(documents(spark, [(1, book)]), model).count() == 1
+
 
 def test_odd_labels_and_partitioning_do_not_change_the_model(spark):
     rng = random.Random(1)
