@@ -105,12 +105,13 @@ def _classes(rows: DataFrame, width: int, percent: int, boundary: int | None, bl
 def _choose_boundary(sets: DataFrame) -> int:
     """Estimate both costs, in shuffled rows, for a few hundred size classes at most.
 
-    A subset is one row. An inverted list is scanned team by team, and as sets join their longest
-    list, the teams in a list tend to shrink geometrically: it costs the logarithm of its length.
+    A list is scanned team by team, and as sets join their longest list, the teams in a list tend to
+    shrink geometrically: it costs the logarithm of its length. A subset has a list too. That lacks the
+    sets that share one shingle by chance, but holds all near copies, as the rarest shingle's list does.
     """
     length = F.size("prefix").cast("double")
     costs = sets.groupBy(F.floor(8 * F.log2("size")).alias("size_class")).agg(
-        F.max("size"), F.sum(length * (length - 1) / 2), F.sum(length + F.col("prefix_bits"))
+        F.max("size"), F.sum(length * (length - 1) / 2 * F.col("rarest_bits")), F.sum("prefix_bits")
     )
     return cheapest_boundary(costs.drop("size_class").collect())
 

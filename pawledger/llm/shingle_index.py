@@ -61,7 +61,8 @@ class ShingleIndex:
 
         Returns `key`, `size`, `shingles` (only the shared ones, rarest first, in one order for all
         sets), `prefix` (so many of them that a set with this overlap has two of them in its own
-        prefix) and `prefix_bits` (the sum of the binary logarithms of their frequencies).
+        prefix), `prefix_bits` (the sum of the binary logarithms of their frequencies) and
+        `rarest_bits` (the first of those logarithms).
         """
         context, width = self._texts.sparkSession.sparkContext, self._width
         total = self.documents.agg(F.sum("size")).first()[0] or 0
@@ -82,7 +83,7 @@ class ShingleIndex:
         shared = postings.groupBy("bucket").applyInArrow(count, f"{packed}, levels array<tinyint>")
         sets = self.distinct_sets.select(_bucket_of(F.col("key"), buckets).alias("bucket"), "key", "size")
         gathered = shared.groupBy("bucket").cogroup(sets.groupBy("bucket"))
-        schema = "key long, size long, shingles array<long>, prefix array<long>, prefix_bits double"
+        schema = "key long, size long, shingles array<long>, prefix array<long>, prefix_bits double, rarest_bits double"
         return materialize(gathered.applyInArrow(gather, schema), "shared-shingles")
 
     def _hot_shingles(self) -> tuple[np.ndarray, np.ndarray]:
@@ -162,6 +163,7 @@ def _gather_sets(postings: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
             "shingles": list_array(shingles[order], lengths),
             "prefix": list_array(shingles[in_prefix], prefix_lengths),
             "prefix_bits": row_sums(levels[in_prefix], prefix_lengths) / _LEVELS_PER_DOUBLING,
+            "rarest_bits": levels[order[offsets_of(lengths)[:-1]]] / _LEVELS_PER_DOUBLING,
         }
     )
 
