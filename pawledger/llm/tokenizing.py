@@ -7,6 +7,7 @@ integers. Spark can cut, join and checksum that form itself, and a trainer can m
 from __future__ import annotations
 
 import os
+import re
 import string
 import struct
 from pathlib import Path
@@ -27,13 +28,16 @@ ID_TYPE = "<u4"
 ID_BYTES = 4
 
 _REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 1_000
+_SMALL_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha() and letter == letter.lower())
+_PLAIN_WORD = re.compile(f"[{_SMALL_LETTERS}]+")
 
 _IS_LETTER, _IS_CAPITAL, _IS_MARK = (
     np.isin(np.arange(256), list(characters.encode()))
     for characters in (string.ascii_letters, string.ascii_uppercase, string.punctuation)
 )
-_PROBE = " It's 12  Words,\tor\n\nFEWER: Café b2b \r\n" + " ".join(f"Ab{mark}{mark}cd" for mark in string.punctuation)
+_PROBE = f" It's 12  Words,\tor\n\nFEWER: Café b2b \r\n{_SMALL_LETTERS} " + " ".join(
+    f"Ab{mark}{mark}cd" for mark in string.punctuation
+)
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -78,14 +82,14 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._special = [token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
-        self._by_word = self._encode_by_word(pa.array([_PROBE])).to_pylist() == self._encode_whole([_PROBE])
+        self._known = _WordIds(self._tokenizer)
+        self._by_word = self._encode_by_word(pa.array([_PROBE])).to_pylist() == [_encoded(self._tokenizer, _PROBE)]
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The ids of each text."""
         if self._by_word:
             return self._encode_by_word(texts)
-        return pa.array([self._encode_whole([text])[0] for text in texts.to_pylist()], pa.binary())
+        return pa.array([_encoded(self._tokenizer, text) for text in texts.to_pylist()], pa.binary())
 
     def _encode_by_word(self, texts: pa.Array) -> pa.BinaryArray:
         simplified, lowered = _simplified(texts), pc.ascii_lower(texts)
@@ -95,25 +99,39 @@ class TextEncoder:
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        self._learn([word for word in distinct if word not in self._known])
-        encoded = pa.array([self._known[word] for word in distinct], pa.large_binary())
+        encoded = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
         ids, lengths = flat_binary(encoded.take(words.indices), ID_TYPE)
         return binary_array(ids, row_sums(lengths, counts))
 
-    def _learn(self, words: list[str]) -> None:
-        """A word of the letters a-z needs neither normalising nor splitting, and goes straight to the model."""
-        tokenize, others = self._tokenizer.model.tokenize, []
-        for word in words:
-            if word.isascii() and word.isalpha() and word.islower():
-                self._known[word] = _packed([token.id for token in tokenize(word)])
-            else:
-                others.append(word)
-        for start in range(0, len(others), _WORDS_PER_CALL):
-            some = others[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._encode_whole(some)))
-
-    def _encode_whole(self, texts: list[str]) -> list[bytes]:
-        return [_packed(each.ids) for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+class _WordIds(dict):
+    """The ids of each word, from the tokenizer when first asked for.
+
+    Normalising and splitting take most of its time. For a word of small Latin letters they only respell
+    each letter, so such a word goes straight to the tokenizer's model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        self._spelling = {ord(letter): self._as_model_sees(letter) for letter in _SMALL_LETTERS}
+
+    def __missing__(self, word: str) -> bytes:
+        if _PLAIN_WORD.fullmatch(word):
+            ids = _packed([token.id for token in self._tokenize(word.translate(self._spelling))])
+        else:
+            ids = _encoded(self._tokenizer, word)
+        self[word] = ids
+        return ids
+
+    def _as_model_sees(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+
+
+def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
 
 
 def _packed(ids: list[int]) -> bytes:
