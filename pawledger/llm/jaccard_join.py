@@ -22,7 +22,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pawledger.llm.arrays import flat_list
@@ -75,6 +75,45 @@ def drop_near_duplicates(
     return rows.join(dropped.select("key"), "key", "left_anti").select(unboxed("row", docs))
 
 
+def similar_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    percent: int = 80,
+    *,
+    size_boundary: int | None = None,
+    block_sets: int = BLOCK_SETS,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> tuple[DataFrame, DataFrame]:
+    """The links behind `near_duplicate_classes`, as a membership table and pairs of representatives.
+
+    Documents with the same set are represented by the smallest id among them: the membership has each
+    row's id and its `representative_id`, null for an empty set. The pairs have `first_id`, `second_id` and
+    their `similarity`. There is a pair for every link, so use the classes where near copies are very many.
+    """
+    rows = keyed(docs, id_column, text=text_of(text_column))
+    index, sets, entries = _indexed(rows, shingle_words, percent, size_boundary)
+    teams = _home_lists(entries).withColumnRenamed("signature", "team")
+    visits = _visits(entries, teams, percent).union(teams.select("team", "key", "weight"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        keys, sizes, common = tile["key"].to_numpy(), tile["size"].to_numpy(), _intersections(tile)
+        one, other = np.nonzero(_similar(common, sizes, percent) & (keys[:, None] < keys))
+        similarity = common[one, other] / (sizes[one] + sizes[other] - common[one, other])
+        return pa.table({"first": keys[one], "second": keys[other], "similarity": similarity})
+
+    pairs = _tiles(sets, teams, visits, block_sets).applyInArrow(compare, "first long, second long, similarity double")
+    pairs = pairs.distinct()
+    for side in ("first", "second"):
+        pairs = pairs.join(index.distinct_sets.select(F.col("key").alias(side), F.col("id").alias(f"{side}_id")), side)
+    representatives = index.distinct_sets.select("digest", F.col("id").alias("representative_id"))
+    membership = index.documents.join(representatives, "digest", "left")
+    return (
+        membership.select(F.col("id").alias(id_column), "representative_id"),
+        pairs.select("first_id", "second_id", "similarity"),
+    )
+
+
 def cheapest_boundary(costs: Sequence[tuple[int, float, float]]) -> int:
     """The size up to which sets should enumerate subsets, from rows of (size, subset cost, list cost)."""
     costs = [(0, 0, 0), *sorted(costs)]
@@ -83,16 +122,11 @@ def cheapest_boundary(costs: Sequence[tuple[int, float, float]]) -> int:
 
 
 def _classes(rows: DataFrame, width: int, percent: int, boundary: int | None, block_sets: int) -> DataFrame:
-    if width < 1 or not 50 < percent <= 100:
-        raise ValueError("shingles need at least one word, and the similarity must be above 50 and at most 100")
-
     def compute() -> DataFrame:
-        index = ShingleIndex(rows, width)
-        sets = index.sets_with_overlap(percent).withColumn("weight", F.ceil(F.col("size") / _SHINGLES_PER_PLACE))
-        entries = _list_entries(sets, percent, _choose_boundary(sets) if boundary is None else boundary)
-        teams = _form_teams(sets, entries, percent, block_sets)
-        across = _link_teams(sets, entries, teams.filter("at_home"), percent, block_sets)
-        components = with_components(index.distinct_sets, teams.select("key", "root").unionByName(across))
+        index, sets, entries = _indexed(rows, width, percent, boundary)
+        within = _link_within_lists(sets, _home_lists(entries), percent, block_sets)
+        across = _link_across_teams(sets, entries, _teams(within), percent, block_sets)
+        components = with_components(index.distinct_sets, within.select("key", "root").unionByName(across))
 
         linked = index.documents.join(components.select("digest", "leader", "component_id"), "digest")
         alone = index.documents.filter("size = 0").withColumns({"leader": F.col("key"), "component_id": F.col("id")})
@@ -102,6 +136,17 @@ def _classes(rows: DataFrame, width: int, percent: int, boundary: int | None, bl
     return materialize_result(rows.sparkSession, compute, "near-duplicates")
 
 
+def _indexed(
+    rows: DataFrame, width: int, percent: int, boundary: int | None
+) -> tuple[ShingleIndex, DataFrame, DataFrame]:
+    """The index, the sets that can have a partner, and their entries in the lists."""
+    if width < 1 or not 50 < percent <= 100:
+        raise ValueError("shingles need at least one word, and the similarity must be above 50 and at most 100")
+    index = ShingleIndex(rows, width)
+    sets = index.sets_with_overlap(percent).withColumn("weight", F.ceil(F.col("size") / _SHINGLES_PER_PLACE))
+    return index, sets, _list_entries(sets, percent, _choose_boundary(sets) if boundary is None else boundary)
+
+
 def _choose_boundary(sets: DataFrame) -> int:
     """Estimate both costs, in shuffled rows, for a few hundred size classes at most.
 
@@ -134,10 +179,17 @@ def _list_entries(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
     return materialize(entries.join(materialize(lists, "lists"), "signature"), "list-entries")
 
 
-def _form_teams(sets: DataFrame, entries: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """Compare sets within blocks of their longest list. Each has one row `at_home`; scouts have more."""
+def _home_lists(entries: DataFrame) -> DataFrame:
+    """The `signature` of each set's longest list."""
     longest = F.max(F.struct("list_length", "signature"))["signature"]
-    homes = materialize(entries.groupBy("key", "weight").agg(longest.alias("signature")), "home-lists")
+    return materialize(entries.groupBy("key", "weight").agg(longest.alias("signature")), "home-lists")
+
+
+def _link_within_lists(sets: DataFrame, homes: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """Compare sets within blocks of their home list. Each has one row `at_home`; scouts have more.
+
+    A set's `team` is the first scout that it reaches in the block. Sets that reach none form a team together.
+    """
     sizes = homes.groupBy("signature").agg(
         F.count("*").alias("members"), blocks_needed(F.col("weight"), block_sets).alias("blocks")
     )
@@ -152,18 +204,35 @@ def _form_teams(sets: DataFrame, entries: DataFrame, percent: int, block_sets: i
 
     def compare(block: pa.Table) -> pa.Table:
         keys, scouting = block["key"].to_numpy(), block["is_scout"].to_numpy()
-        roots = tile_roots(_similar(block, percent), keys)
+        roots = _roots(block, percent)
         teams = np.full_like(keys, keys[~np.isin(roots, roots[scouting])].min(initial=keys.max()))
         for scout, root in sorted(zip(keys[scouting], roots[scouting]), reverse=True):
             teams[roots == root] = scout
         return pa.table({"key": keys, "root": roots, "team": teams, "at_home": block["at_home"]})
 
     schema = "key long, root long, team long, at_home boolean"
-    return materialize(members.groupBy("signature", "block").applyInArrow(compare, schema), "teams")
+    return materialize(members.groupBy("signature", "block").applyInArrow(compare, schema), "linked-in-lists")
+
+
+def _teams(within: DataFrame) -> DataFrame:
+    """Each set's team. A scout's followers join the first scout that it has met in any block."""
+    met = within.filter(~F.col("at_home")).groupBy("key").agg(F.min("team").alias("met")).toDF("team", "met")
+    placed = within.filter("at_home").join(materialize(met, "scouts"), "team", "left")
+    return materialize(placed.select("key", F.coalesce("met", "team").alias("team")), "teams")
 
 
-def _link_teams(sets: DataFrame, entries: DataFrame, teams: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """Compare sets with the other teams in their lists. Of two teams, the one with fewer sets in a list visits."""
+def _link_across_teams(
+    sets: DataFrame, entries: DataFrame, teams: DataFrame, percent: int, block_sets: int
+) -> DataFrame:
+    def compare(tile: pa.Table) -> pa.Table:
+        return pa.table({"key": tile["key"], "root": _roots(tile, percent)})
+
+    visits = _visits(entries, teams, percent)
+    return _tiles(sets, teams, visits, block_sets).applyInArrow(compare, "key long, root long")
+
+
+def _visits(entries: DataFrame, teams: DataFrame, percent: int) -> DataFrame:
+    """Scan each set's lists for other teams. Of two teams, the one with fewer sets in a list visits the other."""
     entries = materialize(entries.join(teams.select("key", "team"), "key"), "team-entries")
     present = entries.groupBy("signature", "team", "list_length").agg(
         F.count("*").alias("present"), F.min("size").alias("smallest"), F.max("size").alias("largest")
@@ -175,23 +244,29 @@ def _link_teams(sets: DataFrame, entries: DataFrame, teams: DataFrame, percent:
     size = F.col("size")
     sizes_fit = (100 * size >= percent * F.col("smallest")) & (percent * size <= 100 * F.col("largest"))
     visits = visitors.join(hosts, "signature").filter((F.col("own_rank") < F.col("rank")) & sizes_fit)
+    return visits.select("place", "key", "weight").distinct()
 
-    guests = visits.select("place", "key", "weight", F.lit(True).alias("is_guest")).distinct()
-    residents = teams.join(sets, "key").select("team", "key", "weight", F.lit(False))
-    tiles = meet_in_tiles(materialize(guests.union(residents), "visits"), block_sets)
 
-    def compare(tile: pa.Table) -> pa.Table:
-        keys = tile["key"].to_numpy()
-        return pa.table({"key": keys, "root": tile_roots(_similar(tile, percent), keys)})
+def _tiles(sets: DataFrame, teams: DataFrame, visits: DataFrame, block_sets: int) -> GroupedData:
+    """Groups of sets in which every visitor meets every member of the team that it visits."""
+    hosts = teams.select("team", "key").join(sets, "key").select("team", "key", "weight", F.lit(False))
+    tiles = meet_in_tiles(materialize(visits.withColumn("is_guest", F.lit(True)).union(hosts), "visits"), block_sets)
+    return tiles.select("tile", "key").join(sets.select("key", "size", "shingles"), "key").groupBy("tile")
+
+
+def _roots(sets: pa.Table, percent: int) -> np.ndarray:
+    return tile_roots(_similar(_intersections(sets), sets["size"].to_numpy(), percent), sets["key"].to_numpy())
+
 
-    loaded = tiles.select("tile", "key").join(sets.select("key", "size", "shingles"), "key")
-    return loaded.groupBy("tile").applyInArrow(compare, "key long, root long")
+def _similar(common: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """100 * common >= percent * (a + b - common), for all pairs."""
+    return (100 + percent) * common - percent * sizes[:, None] >= percent * sizes
 
 
-def _similar(sets: pa.Table, percent: int) -> np.ndarray:
-    """The matrix that tells which of the sets are similar. Intersections are products of incidence matrices."""
+def _intersections(sets: pa.Table) -> np.ndarray:
+    """The sizes of all pairs' intersections, as products of incidence matrices."""
     shingles, lengths = flat_list(sets["shingles"])
-    count, sizes = len(sets), sets["size"].to_numpy()
+    count = len(sets)
     _, which, holders = np.unique(shingles, return_inverse=True, return_counts=True)
     varies = (holders > 1) & (holders < count)
     needed = varies[which]
@@ -204,7 +279,4 @@ def _similar(sets: pa.Table, percent: int) -> np.ndarray:
         incidence = np.zeros((count, min(step, width - first)), np.float32)
         incidence[rows[here], columns[here] - first] = 1
         common += (incidence @ incidence.T).astype(np.int32)
-    # 100 * common >= percent * (a + b - common), rearranged.
-    common *= 100 + percent
-    common -= percent * sizes[:, None]
-    return common >= percent * sizes
+    return common

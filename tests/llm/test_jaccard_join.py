@@ -4,10 +4,11 @@ import random
 import re
 import string
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
-from pawledger.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, near_duplicate_classes
+from pawledger.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, near_duplicate_classes, similar_pairs
 from pawledger.operators.joins import HOT_KEY_ROWS_SETTING
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -79,6 +80,20 @@ def test_classes_equal_those_of_all_pairs(spark, set_option, texts, width, perce
     assert sorted(map(tuple, found.collect())) == by_all_pairs(texts, width, percent)
 
 
+@pytest.mark.parametrize("options", [{}, {"size_boundary": 66, "block_sets": 9}])
+def test_pairs_are_all_the_links_between_different_sets(spark, texts, options):
+    sets = [frozenset(shingles(text, 3)) for text in texts]
+    first = {each: sets.index(each) for each in sets if each}
+    links = [
+        (first[one], first[other], len(one & other) / len(one | other))
+        for one, other in combinations(first, 2)
+        if 10 * len(one & other) >= 8 * (len(one) + len(other) - len(one & other))
+    ]
+    membership, pairs = similar_pairs(documents(spark, list(enumerate(texts))), 3, 80, **options)
+    assert sorted(membership.collect()) == [(place, first.get(each)) for place, each in enumerate(sets)]
+    assert sorted(pairs.collect()) == sorted(links)
+
+
 def test_the_threshold_itself_links(spark):
     rng = random.Random(2)
     one, other = words(rng, 102), words(rng, 102)
