@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.llm.columns import boxed, unboxed
-from pawledger.storage.workspace import materialize
+from pawledger.storage.workspace import materialize, new_folder, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 GRAM_SIZES = (3, 4, 5)
@@ -66,7 +66,11 @@ def train_url_model(
         return None
     parts = sample.select("label", *_host_and_path("url"))
     learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=40, tol=1e-4)
-    return learner.fit(_with_features(parts, hash_width))
+    # A fresh model refers to its session through its training summary, which cannot be sent to tasks.
+    with scratch_scope():
+        path = new_folder(labelled.sparkSession, "url-model")
+        learner.fit(_with_features(parts, hash_width)).save(path)
+        return LogisticRegressionModel.load(path)
 
 
 def judge_urls(

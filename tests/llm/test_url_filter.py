@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from pawledger.llm.queries import URL_RULES, url_verdicts
 from pawledger.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls, train_url_model
@@ -65,6 +67,8 @@ def test_a_block_wins_a_tie_and_other_verdicts_are_refused(spark):
 
 
 def test_the_model_judges_unseen_urls(spark):
+    # Once a session has had an observation, whatever refers to it can no longer be serialised.
+    spark.range(1).observe(Observation(), F.count("*")).collect()
     rng = random.Random(1)
     known = labelled(spark, [*examples(rng, 400), (None, False), ("https://unlabelled.example/", None)])
     unseen = [*examples(rng, 300), ("https://big-casino.org/fr/", False), ("https://a.example/" + "b" * 100_000, False)]
