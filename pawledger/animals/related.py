@@ -57,12 +57,13 @@ def earlier_sightings(notices: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> D
     sightings = notices.filter(all_filled(NOTICE_KEY, *_DESCRIPTION) & is_day("happendt")).select(
         NOTICE_KEY, *_DESCRIPTION, found_on().alias("found_on")
     )
+    sightings = materialize(sightings.distinct(), "sightings")
     recent = Window.partitionBy(*_DESCRIPTION).orderBy(F.unix_date("found_on")).rangeBetween(-max_gap_days, -1)
     candidate = F.struct((-F.unix_date("found_on")).alias("recency"), NOTICE_KEY, "found_on")
     best = F.array_min("candidates")
     runner_up = F.array_min(F.filter("candidates", lambda other: other[NOTICE_KEY] != F.col("best")[NOTICE_KEY]))
     answers = (
-        top_k_per_group(sightings.distinct(), day, [NOTICE_KEY], 2)
+        top_k_per_group(sightings, day, [NOTICE_KEY], 2)
         .withColumn("candidates", F.collect_list(candidate).over(recent))
         .filter((F.col("rank_no") == 1) & (F.size("candidates") > 0))
         .withColumn("best", best)

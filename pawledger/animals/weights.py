@@ -90,5 +90,6 @@ def _peer_medians(weighed: DataFrame, min_peers: int) -> DataFrame:
     )
     options = bars.select(*_PEERS).distinct().select("*", groups).join(medians, ["width", "group"])
     return options.groupBy(*_PEERS).agg(
-        F.get(F.lit(list(_PEER_GROUPS)), F.min("width")).alias("peers"), F.min_by("median_kg", "width").alias("median_kg")
+        F.get(F.lit(list(_PEER_GROUPS)), F.min("width")).alias("peers"),
+        F.min_by("median_kg", "width").alias("median_kg"),
     )

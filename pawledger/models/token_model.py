@@ -10,7 +10,7 @@ from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# With this many slots per distinct token, few tokens share a weight. The widest model still fits any driver.
+# With this many slots per distinct token, few tokens share a weight. The widest model takes 8 MB per class.
 _SLOTS_PER_TOKEN = 4
 _MIN_HASH_WIDTH = 2**13
 _MAX_HASH_WIDTH = 2**20

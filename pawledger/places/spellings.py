@@ -85,7 +85,8 @@ def locate_reports(reports: DataFrame, notices: DataFrame) -> DataFrame:
     spellings = materialize(merge_spellings(notices.unionByName(reports.select(*_DESCRIPTION))), "known-places")
     noticed = join_lookup(notices.groupBy(*_DESCRIPTION).count(), spellings, _DESCRIPTION)
     per_place = noticed.groupBy("place_id").agg(F.sum("count").alias("place_notices"))
-    located = join_lookup(reports, materialize(spellings.join(per_place, "place_id", "left"), "places"), _DESCRIPTION, "left")
+    places = materialize(spellings.join(per_place, "place_id", "left"), "known-places")
+    located = join_lookup(reports, places, _DESCRIPTION, "left")
     columns = ["place_id", "canonical_place", "is_vague", "place_notices"]
     return located.select(*reports.columns, *columns).fillna(0, ["place_notices"])
 

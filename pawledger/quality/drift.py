@@ -43,7 +43,7 @@ def compare_deliveries(stored: DataFrame, delivered: DataFrame, max_distance: fl
         .agg(F.count_if("is_stored").alias("stored"), F.count_if(~F.col("is_stored")).alias("delivered")),
         "value-counts",
     )
-    totals = counts.groupBy(*_CHECK).agg(F.sum("stored").alias("stored_rows"), F.sum("delivered").alias("delivered_rows"))
+    totals = counts.groupBy(*_CHECK).agg(*(F.sum(side).alias(f"{side}_rows") for side in ("stored", "delivered")))
     stored_rows, delivered_rows = (F.col(name).cast("decimal(18,0)") for name in ("stored_rows", "delivered_rows"))
     gap, whole, limit = F.col("gap"), 2 * stored_rows * delivered_rows, Fraction(str(max_distance))
     return (

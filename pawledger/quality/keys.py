@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from pawledger.functions.columns import names_where
 from pawledger.functions.text import all_filled, empty_to_null
-from pawledger.operators.joins import join_lookup
 from pawledger.schema import NOTICE_COLUMNS, NOTICE_KEY
 from pawledger.sources.pages import page_records
 from pawledger.storage.workspace import materialize
@@ -23,7 +22,8 @@ def conflicting_keys(notices: DataFrame) -> DataFrame:
     keyed = notices.filter(F.isnotnull(NOTICE_KEY))
     sizes = keyed.groupBy(NOTICE_KEY).count()
     repeated = materialize(sizes.filter(F.col("count") > 1).select(NOTICE_KEY), "repeated-keys")
-    variants = join_lookup(keyed, repeated, [NOTICE_KEY]).groupBy(*NOTICE_COLUMNS).count()
+    # Nothing relies on this join's partitioning, so adaptive execution is free to split a hot key.
+    variants = materialize(keyed.join(repeated, NOTICE_KEY), "repeated-rows").groupBy(*NOTICE_COLUMNS).count()
 
     def varies(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)

@@ -78,7 +78,8 @@ def _distinct_remarks(notices: DataFrame) -> DataFrame:
         return F.struct(F.array_distinct(stems).alias("words"), is_denied(clause).alias("denied"))
 
     remarks = cases(notices).groupBy("specialmark").agg(*outcome_counts(OUTCOMES))
-    return remarks.withColumn("clauses", F.array_distinct(F.transform(clauses("specialmark"), parsed))).drop("specialmark")
+    distinct_clauses = F.array_distinct(F.transform(clauses("specialmark"), parsed))
+    return remarks.withColumn("clauses", distinct_clauses).drop("specialmark")
 
 
 def _mentions(clause: Column) -> Column:

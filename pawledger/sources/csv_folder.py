@@ -59,7 +59,8 @@ def land_files(files: DataFrame, name: Column, path: str) -> None:
                 file_system.move(draft, posixpath.join(root, posixpath.basename(file_name.as_py())))
             yield batch.select(["name"])
 
-    files.select(name.alias("name"), "csv_text").mapInArrow(write, "name string").write.save(format="noop", mode="append")
+    written = files.select(name.alias("name"), "csv_text").mapInArrow(write, "name string")
+    written.write.save(format="noop", mode="append")
 
 
 def land_csv_files(files: DataFrame, path: str) -> None:

@@ -187,7 +187,10 @@ class BatchTable:
             return empty_table(self._spark, self._schema)
         reader = self._spark.read.schema(StructType([*self._schema]).add(_BLOCK, "long"))
         rows = reader.parquet(*(self._folder(kind, number) for kind, number, _ in parts))
-        return (rows.filter(f"{_BLOCK} IN ({', '.join(f'{block}L' for block in blocks)})") if blocks else rows).drop(_BLOCK)
+        if blocks:
+            # As text, thousands of values reach the JVM in one call.
+            rows = rows.filter(f"{_BLOCK} IN ({', '.join(f'{block}L' for block in blocks)})")
+        return rows.drop(_BLOCK)
 
     def _write(self, kind: str, number: int, rows: DataFrame) -> _Part:
         path, options = self._folder(kind, number), {}

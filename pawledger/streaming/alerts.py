@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.feed.versions import VERSION_ORDER, VERSION_SCHEMA, in_version_order, versions
@@ -39,9 +39,8 @@ class OverdueAlerts(StreamJob):
             "opened_at timestamp, due_at timestamp, closed_at timestamp, stands boolean"
         )
         self.clock = self._table("clock", "micros bigint")
-        self.courses = self._table(
-            "courses", course, [NOTICE_KEY], self._openings_and_closings, looked_up_by=NOTICE_KEY, sorted_by="changed_at"
-        )
+        by_time = {"looked_up_by": NOTICE_KEY, "sorted_by": "changed_at"}
+        self.courses = self._table("courses", course, [NOTICE_KEY], self._openings_and_closings, **by_time)
         self.alerts = self._table("alerts", alert, [NOTICE_KEY], newest_batch_wins, looked_up_by=NOTICE_KEY)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -54,7 +53,13 @@ class OverdueAlerts(StreamJob):
         opened_at = F.col("changed_at")
         is_due = opened_at <= days_later(now, -self._days)
         fell_due = self.courses.entries(before=batch_id).filter(is_due & (opened_at > days_later(before, -self._days)))
-        affected = arrived.select(NOTICE_KEY).unionByName(fell_due.select(NOTICE_KEY))
+        with scratch_scope():
+            affected = materialize(arrived.select(NOTICE_KEY).unionByName(fell_due.select(NOTICE_KEY)), "affected")
+            self.alerts.add(batch_id, self._verdicts(affected, is_due, batch_id))
+
+    def _verdicts(self, affected: DataFrame, is_due: Column, batch_id: int) -> DataFrame:
+        """The alerts to raise, renew or withdraw among the affected notices."""
+        opened_at = F.col("changed_at")
         alerted = self.alerts.lookup(affected, before=batch_id).select(NOTICE_KEY, F.col("stands").alias("stood"))
         verdicts = (
             self.courses.lookup(affected)
@@ -63,7 +68,7 @@ class OverdueAlerts(StreamJob):
             .withColumn("stands", ~holds(F.col("closed_at") <= F.col("due_at")))
             .join(alerted, NOTICE_KEY, "left")
         )
-        self.alerts.add(batch_id, verdicts.filter(F.col("stands") | F.col("stood")))
+        return verdicts.filter(F.col("stands") | F.col("stood"))
 
     def result(self) -> DataFrame:
         return self.alerts.read().filter("stands").drop("stands")

@@ -105,7 +105,8 @@ def test_all_readers_agree_on_any_text(spark, tmp_path, set_option, monkeypatch)
     set_option("spark.sql.files.openCostInBytes", 0)
     set_option("spark.sql.files.maxPartitionBytes", 400)
     random, pieces = Random(1), ['"', '"', '""', ",", ",", "\n", "\n", "\r\n", "\r", "a", "개", BYTE_ORDER_MARK]
-    headers = ["desertionNo,specialMark,age\n", f'{BYTE_ORDER_MARK}"x\n",age,desertionNo\r\n', f"{BYTE_ORDER_MARK}\nage,"]
+    headers = ["desertionNo,specialMark,age\n", f'{BYTE_ORDER_MARK}"x\n",age,desertionNo\r\n']
+    headers += [f"{BYTE_ORDER_MARK}\nage,"]
     texts = [random.choice(headers) + "".join(random.choices(pieces, k=size)) for size in [*range(60), 1_000, 3_000]]
     held, whole, split = read_every_way(spark, tmp_path, texts)
     assert len(held) > 500 and held == whole == split

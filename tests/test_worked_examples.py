@@ -88,14 +88,16 @@ def test_open_backlog(result):
         update(5, "moved", "2024-04-01", "2024-06-01", orgnm="나"),
         update(6, "moved", "2024-05-01", orgnm="나", processstate=EUTHANISED),
     ]
-    expected = [(date(2024, 3, 1), "가", 2, 1, 1, 0), (date(2024, 4, 1), "나", 1, 0, 0, 1), (date(2024, 5, 1), "가", 1, 0, 0, 1)]
+    march, april, may = (date(2024, month, 1) for month in (3, 4, 5))
+    expected = [(march, "가", 2, 1, 1, 0), (april, "나", 1, 0, 0, 1), (may, "가", 1, 0, 0, 1)]
     assert_same_rows(result("open_backlog", notice_updates=feed), expected)
 
 
 def test_time_to_outcome(result):
     # Notices start on March 1, so the adoptions took 1, 2, 4 and 13 days. Only a notice's first closing counts.
     feed = [update(day, str(day), f"2024-03-{day:02}T12:00", processstate=ADOPTED) for day in (2, 3, 5, 14)]
-    feed += [update(20, "2", "2024-03-20", processstate=EUTHANISED), update(21, "early", "2024-02-29", processstate=ADOPTED)]
+    feed += [update(20, "2", "2024-03-20", processstate=EUTHANISED)]
+    feed += [update(21, "early", "2024-02-29", processstate=ADOPTED)]
     feed += [update(22, "open", "2024-03-09"), update(23, "given", "2024-03-01", processstate="종료(기증)")]
     expected = [("개", "Adoption", 4, 5.0, 10.0, 2, 13), ("개", "Other", 1, 0.0, 10.0, 0, 0)]
     assert_same_rows(result("time_to_outcome", notice_updates=feed), expected)
@@ -104,8 +106,9 @@ def test_time_to_outcome(result):
 def test_crowding_outcomes(result):
     # Shelter 01 has room for 2. It holds 3 animals on March 5, and only c on March 11.
     early = {"noticeedt": "20240305"}
-    rows = [*[notice("a", processstate=ADOPTED, **early)] * 2, notice("b", processstate=EUTHANISED, **early), notice("c")]
-    rows += [notice("d", careregno="unlisted", processstate=ADOPTED), notice(None), notice("e", careregno=None)]
+    rows = [*[notice("a", processstate=ADOPTED, **early)] * 2, notice("b", processstate=EUTHANISED, **early)]
+    rows += [notice("c"), notice("d", careregno="unlisted", processstate=ADOPTED)]
+    rows += [notice(None), notice("e", careregno=None)]
     found = result("crowding_outcomes", notices=rows, shelters=[{"careregno": "01", "capacity": 2}])
     assert_same_rows(found, [(6, 3, 200 / 3, 100 / 3), (2, 1, 0.0, 0.0), (None, 1, 100.0, 0.0)])
 
@@ -146,7 +149,8 @@ def test_delivery_drift(result):
 
 def test_match_shelters(result):
     columns = "careregno carenm caretel careaddr"
-    shelters = rows_of(columns, ("01", "Paw Inn", "01-23", "Elm 1"), ("02", "Paw Inn", "01-23", "Oak 2"), ("03", "", "", "Fir"))
+    shelters = rows_of(columns, ("01", "Paw Inn", "01-23", "Elm 1"), ("02", "Paw Inn", "01-23", "Oak 2"))
+    shelters += rows_of(columns, ("03", "", "", "Fir"))
     named = {
         ("03", "Paw Inn", "01-23", "Elm 1"): ("03", "number"),
         (None, "PawInn", "(01) 23", "Oak2 (yard)"): ("02", "details"),
