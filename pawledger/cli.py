@@ -82,6 +82,11 @@ def _audit(spark: SparkSession, options: Options) -> None:
     _deliver(page_log.year_completeness(_pages(spark, options)).orderBy("is_complete", *page_log.RUN_YEAR), options)
 
 
+def _files(spark: SparkSession, options: Options) -> None:
+    """Show which files of a raw folder are read, and whose headers or records don't fit the schema."""
+    _deliver(deliveries.audit_folder(spark, options.raw).orderBy("is_read", "file_name"), options)
+
+
 def _profile(spark: SparkSession, options: Options) -> None:
     """Show the volume of raw CSV files, their columns, and the ids that type inference would damage."""
     records = read_csv_records(spark, options.raw)
@@ -190,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     appending.add_argument("table", help="folder of the stored raw table")
     appending.add_argument("--start-with", metavar="NOTICES", help="Parquet notices to begin a new table with")
     command("audit", _audit, pages, result)
+    command("files", _files, result).add_argument("raw", help="folder of raw files")
     command("profile", _profile, raw, volume, result)
 
     cleaning = command("clean", _clean, raw)

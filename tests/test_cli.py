@@ -105,3 +105,9 @@ def test_a_model_outlasts_the_command_in_the_folder_given(run, tmp_path):
     run("query", "adoption_model", write_data_folder(tmp_path), "--output", tmp_path / "output")
     (stored,) = tmp_path.glob("output/adoption-model-*")
     assert PipelineModel.load(str(stored)).stages
+
+
+def test_files_tells_leftovers_from_what_is_read(run, raw):
+    (raw / "animals.csv.bak").write_text("age")
+    printed = run("files", raw).replace(" ", "")
+    assert "|animals.csv.bak|3|false|NULL|" in printed and "|true|2|0|careregno,happenyear,upkindnm|0|" in printed
