@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 
 # Tasks work on this much text at a time, which bounds their memory whatever the size of Spark's batches.
 SLICE_BYTES = 4 << 20
+TOKENIZED_SLICE_BYTES = SLICE_BYTES // 2
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -50,12 +51,13 @@ def flat_list(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
 def binary_array(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     """An Arrow binary column whose rows hold the raw bytes of so many values each."""
     offsets = pa.array(offsets_of(lengths) * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, pa.py_buffer(values.tobytes())])
+    content = pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, content])
 
 
 def flat_binary(column: pa.Array, dtype: str = "u1") -> tuple[np.ndarray, np.ndarray]:
     """The values and row lengths of a string or binary column, read as numbers of a type. Null is empty."""
-    column = column.cast(pa.large_binary()).fill_null(b"")
+    column = (column.fill_null(b"") if column.null_count else column).cast(pa.large_binary())
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset :][: len(column) + 1]
     values = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]].view(dtype)
@@ -63,15 +65,19 @@ def flat_binary(column: pa.Array, dtype: str = "u1") -> tuple[np.ndarray, np.nda
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a column into stretches of whole rows, each of at most `max_bytes` and one more row."""
+    """Cut a column into stretches of whole rows, each of at most `max_bytes` and one more row.
+
+    Arrow's allocator holds on to freed memory, so it is told to hand that back after each stretch.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     starts, _ = runs(offsets_of(sizes)[:-1] // max_bytes)
     for start, end in pairwise([*starts.tolist(), len(texts)]):
         yield slice(start, end)
+        pa.default_memory_pool().release_unused()
 
 
-def sliced_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sliced_batches(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a bounded amount of `text`."""
     for batch in batches:
-        for part in slices(batch["text"]):
+        for part in slices(batch["text"], max_bytes):
             yield batch[part]

@@ -18,7 +18,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.llm.arrays import binary_array, flat_binary, offsets_of, ranges, row_sums
+from pawledger.functions.columns import as_column
+from pawledger.llm.arrays import TOKENIZED_SLICE_BYTES, binary_array, flat_binary, offsets_of, ranges, row_sums
 from pawledger.llm.columns import Converter, convert_in_slices, text_of
 from pawledger.llm.tokenizing import ID_TYPE
 
@@ -28,7 +29,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A row takes time by the square of its width. Wider matches make the same merges from a heap.
 MAX_MATRIX_WIDTH = 1_024
 
-_SLICE_BYTES = 2 << 20
 _NONE = np.iinfo(np.int32).max
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
@@ -53,7 +53,7 @@ class BytePairCodec:
         def make_encoder() -> Converter:
             return lambda texts: encode_texts(texts, pattern, Merger(*tables.value))
 
-        return convert_in_slices(text_of(text), make_encoder, "binary", _SLICE_BYTES)
+        return convert_in_slices(text_of(text), make_encoder, "binary", TOKENIZED_SLICE_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that the ids stand for. Null gives none, and so does an id that the vocabulary lacks."""
@@ -64,7 +64,7 @@ class BytePairCodec:
             content, lengths = flat_binary(tokens.value.take(np.minimum(values, len(tokens.value) - 1)))
             return binary_array(content, row_sums(lengths, counts))
 
-        return convert_in_slices(F.col(ids) if isinstance(ids, str) else ids, lambda: decode, "binary", _SLICE_BYTES)
+        return convert_in_slices(as_column(ids), lambda: decode, "binary", TOKENIZED_SLICE_BYTES)
 
 
 def merge_tables(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

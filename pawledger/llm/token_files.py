@@ -28,10 +28,10 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawledger.llm.arrays import binary_array, flat_binary, offsets_of, sliced_batches, slices
+from pawledger.llm.arrays import TOKENIZED_SLICE_BYTES, binary_array, flat_binary, offsets_of, sliced_batches
 from pawledger.llm.columns import text_of
 from pawledger.llm.elias_fano import EliasFano, encode
-from pawledger.llm.tokenizing import ID_BYTES, ID_TYPE, TextEncoder, share_tokenizer
+from pawledger.llm.tokenizing import ID_TYPE, TextEncoder, share_tokenizer
 from pawledger.storage.files import Folder
 
 SHARD_TOKENS = 4_000_000
@@ -54,6 +54,12 @@ class _Header(NamedTuple):
     first_doc_id: int
 
 
+class _Tokenized(NamedTuple):
+    doc_ids: np.ndarray
+    lengths: np.ndarray
+    ids: np.ndarray
+
+
 class Shard:
     """One file, read in place from its bytes or from a memory map of it."""
 
@@ -105,10 +111,10 @@ def write_token_files(
     spark = docs.sparkSession
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     ordered = rows.withColumn("tie", F.xxhash64("text")).orderBy("id", "tie")
-    definition = share_tokenizer(spark, tokenizer_path)
+    definition, slice_bytes = share_tokenizer(spark, tokenizer_path), min(TOKENIZED_SLICE_BYTES, shard_tokens)
 
     def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _shard_contents(_tokenized(batches, definition, end_id), shard_tokens)
+        return _shard_contents(_tokenized(sliced_batches(batches, slice_bytes), definition, end_id), shard_tokens)
 
     shards = ordered.select("id", text_of("text").alias("text")).mapInArrow(encode_part, "content binary")
     # The text sink writes a value's bytes as they are. It reaches any file system and commits each task once.
@@ -153,40 +159,34 @@ def _read_header(content: bytes | memoryview) -> _Header:
     return _Header(*struct.unpack_from(_LAYOUT, content))
 
 
-def _tokenized(batches: Iterator[pa.RecordBatch], definition: Broadcast[str], end_id: int) -> Iterator[pa.RecordBatch]:
+def _tokenized(batches: Iterator[pa.RecordBatch], definition: Broadcast[str], end_id: int) -> Iterator[_Tokenized]:
     encoder = None
-    for batch in sliced_batches(batches):
+    for batch in batches:
         encoder = encoder or TextEncoder(definition.value)
         ids, lengths = flat_binary(encoder.encode(batch["text"]), ID_TYPE)
-        ended = binary_array(np.insert(ids, np.cumsum(lengths), end_id), lengths + 1)
-        yield pa.record_batch({"id": batch["id"], "ids": ended})
+        ids = np.insert(ids, np.cumsum(lengths), end_id)
+        narrowed = ids.astype("<u2") if ids.max() < 2**16 else ids
+        yield _Tokenized(batch["id"].drop_null().to_numpy(), lengths + 1, narrowed)
 
 
-def _shard_contents(batches: Iterator[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.RecordBatch]:
+def _shard_contents(tokenized: Iterator[_Tokenized], shard_tokens: int) -> Iterator[pa.RecordBatch]:
     part, start = TaskContext.get().partitionId(), 0
-    for documents in _in_shards(batches, shard_tokens * ID_BYTES):
-        ids, lengths = flat_binary(documents["ids"], ID_TYPE)
-        ids = ids.astype("<u2") if ids.max() < 2**16 else ids
-        doc_ids = documents["id"].drop_null().to_numpy()
+    for doc_ids, lengths, ids in _in_shards(tokenized, shard_tokens):
         first_id = int(doc_ids[0]) if len(doc_ids) else 0
-        boundaries = encode(offsets_of(lengths))
-        header = _Header(_MAGIC, ids.itemsize, len(documents), len(boundaries), part, start, len(ids), first_id)
-        id_steps = encode((doc_ids - first_id).view(np.uint64))
-        yield pa.record_batch({"content": [b"".join([struct.pack(_LAYOUT, *header), ids.data, boundaries, id_steps])]})
+        boundaries, id_steps = encode(offsets_of(lengths)), encode((doc_ids - first_id).view(np.uint64))
+        header = _Header(_MAGIC, ids.itemsize, len(lengths), len(boundaries), part, start, len(ids), first_id)
+        content = b"".join([struct.pack(_LAYOUT, *header), ids.data, boundaries, id_steps])
+        yield pa.record_batch({"content": binary_array(np.frombuffer(content, np.uint8), [len(content)])})
         start += len(ids)
 
 
-def _in_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    waiting, size = [], 0
-    for batch in batches:
-        for part in slices(batch["ids"], max(shard_bytes // 8, 1)):
-            waiting.append(batch[part])
-            size += waiting[-1]["ids"].total_values_length
-            if size >= shard_bytes:
-                yield pa.concat_batches(waiting)
-                waiting, size = [], 0
-    if waiting:
-        yield pa.concat_batches(waiting)
+def _in_shards(tokenized: Iterator[_Tokenized], shard_tokens: int) -> Iterator[_Tokenized]:
+    for first in tokenized:
+        parts, tokens = [first], len(first.ids)
+        while tokens < shard_tokens and (more := next(tokenized, None)):
+            parts.append(more)
+            tokens += len(more.ids)
+        yield _Tokenized(*map(np.concatenate, zip(*parts)))
 
 
 def _documents(shard: Shard, shard_start: int) -> Iterator[pa.RecordBatch]:

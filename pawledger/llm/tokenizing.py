@@ -20,7 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pawledger.llm.arrays import binary_array, flat_binary, offsets_of, row_sums
+from pawledger.llm.arrays import TOKENIZED_SLICE_BYTES, binary_array, flat_binary, offsets_of, row_sums
 from pawledger.llm.columns import convert_in_slices, text_of
 from pawledger.llm.words import split_words
 
@@ -30,11 +30,7 @@ ID_BYTES = 4
 _REMEMBERED_WORDS = 400_000
 _SMALL_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha() and letter == letter.lower())
 _PLAIN_WORD = re.compile(f"[{_SMALL_LETTERS}]+")
-
-_IS_LETTER, _IS_CAPITAL, _IS_MARK = (
-    np.isin(np.arange(256), list(characters.encode()))
-    for characters in (string.ascii_letters, string.ascii_uppercase, string.punctuation)
-)
+_IS_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
 _PROBE = f" It's 12  Words,\tor\n\nFEWER: Café b2b \r\n{_SMALL_LETTERS} " + " ".join(
     f"Ab{mark}{mark}cd" for mark in string.punctuation
 )
@@ -64,7 +60,7 @@ def token_ids(spark: SparkSession, text: Column | str, tokenizer_path: str, end_
     A null or empty text gives the end id alone.
     """
     definition = share_tokenizer(spark, tokenizer_path)
-    ids = convert_in_slices(text_of(text), lambda: TextEncoder(definition.value).encode, "binary")
+    ids = convert_in_slices(text_of(text), lambda: TextEncoder(definition.value).encode, "binary", TOKENIZED_SLICE_BYTES)
     return F.concat(ids, F.lit(end_id.to_bytes(ID_BYTES, "little")))
 
 
@@ -81,7 +77,8 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._special = [token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        added_tokens = self._tokenizer.get_added_tokens_decoder().values()
+        self._special = [token.content.encode().lower() for token in added_tokens]
         self._known = _WordIds(self._tokenizer)
         self._by_word = self._encode_by_word(pa.array([_PROBE])).to_pylist() == [_encoded(self._tokenizer, _PROBE)]
 
@@ -92,10 +89,7 @@ class TextEncoder:
         return pa.array([_encoded(self._tokenizer, text) for text in texts.to_pylist()], pa.binary())
 
     def _encode_by_word(self, texts: pa.Array) -> pa.BinaryArray:
-        simplified, lowered = _simplified(texts), pc.ascii_lower(texts)
-        for token in self._special:
-            simplified = pc.if_else(pc.match_substring(lowered, token), texts, simplified)
-        words, counts = split_words(simplified)
+        words, counts = split_words(_simplified(texts, self._special))
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
@@ -138,14 +132,19 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-def _simplified(texts: pa.Array) -> pa.Array:
+def _simplified(texts: pa.Array, special_tokens: list[bytes]) -> pa.Array:
     """Lower-case A-Z and part punctuation from the letter before it, which leaves fewer distinct words.
 
-    A capital before a non-ASCII character stays: with a combining mark, it may compose unlike its small letter.
+    A capital before a non-ASCII character stays: with a combining mark, it may compose unlike its small
+    letter. A text in which this could make or break a special token stays as it is altogether.
     """
     content, lengths = flat_binary(texts)
-    lowered = np.where(_IS_CAPITAL[content] & (np.roll(content, -1) < 0x80), content | 0x20, content)
-    parted = _IS_MARK[content] & np.roll(_IS_LETTER[content], 1)
-    places = np.flatnonzero(parted)
+    following, is_letter = np.roll(content, -1), (content | 0x20) - ord("a") < 26
+    lowered = content | (is_letter & (following < 0x80)) * np.uint8(0x20)
+    word_ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:])
+    places = word_ends[_IS_MARK[following[word_ends]]] + 1
     added = np.diff(np.searchsorted(places, offsets_of(lengths)))
-    return binary_array(np.insert(lowered, places, ord(" ")), lengths + added).view(pa.string())
+    simplified = binary_array(np.insert(lowered, places, ord(" ")), lengths + added).view(pa.string())
+    for token in filter(content.tobytes().lower().__contains__, special_tokens):
+        simplified = pc.if_else(pc.match_substring(pc.ascii_lower(texts), token), texts, simplified)
+    return simplified
