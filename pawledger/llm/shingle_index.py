@@ -14,6 +14,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,6 +134,8 @@ def _post(batch: pa.RecordBatch, width: int, buckets: int, hot: np.ndarray) -> p
 
 def _keep_shared(postings: pa.Table, buckets: int, hot: np.ndarray, hot_holders: np.ndarray) -> pa.Table:
     """Count one bucket's shingles and send those with several holders back to them."""
+    # In a fixed order, a retried task packs the very same rows, however its input was fetched.
+    postings = postings.take(pc.sort_indices(pc.list_element(postings["keys"], 0)))
     keys, shingles = _unpack(postings, "shingles")
     _, which, holders = np.unique(shingles, return_inverse=True, return_counts=True)
     holders = holders[which]
