@@ -1,10 +1,11 @@
 """Link embeddings with a high cosine by an exact metric range join.
 
 On the unit sphere a cosine threshold is a Euclidean radius. Every vector lives in the cell of its
-nearest pivot, and is copied as a guest to each other cell in which the triangle inequality cannot
-rule out a partner. Cells then join independently, in tiles of bounded size. The same inequality
-shows that vectors within half the radius of their pivot, the cell's core, all link with each other,
-so a dense clump is counted without comparing its members.
+nearest pivot. By the triangle inequality, of two partners in different cells at least one lies within
+half the radius of the boundary between them, so only such vectors are copied across, as guests. Cells
+then join independently, in tiles of bounded size. The same inequality shows that vectors within half
+the radius of their pivot, the cell's core, all link with each other, so a dense clump is counted
+without comparing its members.
 
 Pivots come from a bounded sample and decide only how much is compared, never the result. How much
 they save depends on the data: vectors spread evenly over many dimensions are near most cells.
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pawledger.llm.arrays import flat_list
+from pawledger.llm.arrays import flat_list, list_array
 from pawledger.llm.columns import keyed
 from pawledger.llm.linking import meet_in_tiles, tile_roots, with_components
 from pawledger.storage.workspace import materialize, materialize_result
@@ -88,7 +89,10 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _assign_cells(distinct: DataFrame, min_cosine: float, pivot_sample: int) -> DataFrame:
-    """One row per vector and cell (`place`) that it takes part in, with its `role` there."""
+    """One row per vector and cell (`place`) that it takes part in, with its `role` there and its `home` cell.
+
+    At home, `lower_visits` lists the cells with lower numbers of which the vector is a guest.
+    """
     angle = math.acos(min_cosine)
     spaced = distinct.withColumn("length", F.size("vector"))
     spaces = spaced.groupBy("label", "length").agg(
@@ -107,8 +111,9 @@ def _assign_cells(distinct: DataFrame, min_cosine: float, pivot_sample: int) ->
                     yield _cells_of(part.slice(start, _ASSIGNED_AT_ONCE), own_pivots, angle)
 
     located = spaced.join(materialize(spaces, "spaces"), ["label", "length"]).drop("label", "id")
-    cells = located.mapInArrow(assign, "space long, cell long, key long, copies long, role long")
-    return materialize(cells.select(F.struct("space", "cell").alias("place"), "key", "copies", "role"), "cells")
+    schema = "space long, key long, copies long, cell long, home long, role long, lower_visits array<long>"
+    cells = located.mapInArrow(assign, schema).withColumn("place", F.struct("space", "cell"))
+    return materialize(cells.drop("space", "cell"), "cells")
 
 
 def _choose_pivots(sample: np.ndarray, angle: float) -> np.ndarray:
@@ -129,18 +134,23 @@ def _cells_of(batch: pa.RecordBatch, pivots: np.ndarray, angle: float) -> pa.Rec
     distances = np.where(numbers < cells, _distances(_units(batch), pivots), np.inf)
     home, nearest = distances.argmin(axis=1, keepdims=True), distances.min(axis=1, keepdims=True)
 
-    # A partner is at most the radius away and at least as near to its own pivot as to this vector's.
-    reachable = distances - nearest <= 2 * radius
-    # It thus lies beyond the plane halfway between the two pivots, which bounds the distance more tightly.
-    reachable &= distances**2 - nearest**2 <= 2 * radius * _distances(pivots[home[:, 0]], pivots) + _SLACK
-    # Of two cells only one visits the other. Parity shares out the visits evenly.
-    visits = (numbers > home) == ((numbers + home) % 2 == 0)
+    # The triangle inequality puts the boundary at least half the difference of the two distances away.
+    takes_part = distances - nearest <= radius
+    # Where that leaves doubt, the true distance to the plane halfway between the two pivots decides.
+    takes_part &= distances**2 - nearest**2 <= radius * _distances(pivots[home[:, 0]], pivots) + _SLACK
 
-    row, cell = np.nonzero((numbers == home) | (reachable & visits))
+    row, cell = np.nonzero(takes_part)
+    at_home, lower_visits = cell == home[row, 0], takes_part & (numbers < home)
     home_role = np.where(nearest[row, 0] <= 2 * math.sin(angle / 4) - _SLACK, _CORE, _RIM)
-    taken = batch.select(["space", "key", "copies"]).take(row)
-    role = np.where(cell == home[row, 0], home_role, _GUEST)
-    return taken.add_column(1, "cell", pa.array(cell)).append_column("role", pa.array(role))
+    return pa.record_batch(
+        {
+            **{name: batch[name].take(row) for name in ("space", "key", "copies")},
+            "cell": cell,
+            "home": home[row, 0],
+            "role": np.where(at_home, home_role, _GUEST),
+            "lower_visits": list_array(np.nonzero(lower_visits)[1], lower_visits.sum(axis=1)[row] * at_home),
+        }
+    )
 
 
 def _core_links(cells: DataFrame) -> DataFrame:
@@ -175,6 +185,12 @@ def _compare(tile: pa.Table, min_cosine: float) -> pa.Table:
     # Two rim vectors meet twice, once each way round.
     on_rim = roles == _RIM
     found = (cosines >= min_cosine) & ~(np.outer(on_rim[hosts], on_rim[guests]) & (keys[hosts, None] >= keys[guests]))
+    # So do two that are each a guest of the other's cell. The cell with the lower number counts them.
+    homes, (cells, counts) = tile["home"].to_numpy(), flat_list(tile["lower_visits"])
+    visited = np.zeros((len(tile), homes.max() + 1), bool)
+    visited[np.repeat(np.arange(len(tile)), counts), cells] = True
+    found &= ~visited[hosts, homes[guests]]
+
     links = np.concatenate([found @ copies[guests], copies[hosts] @ found])
     linked = np.zeros((len(tile), len(tile)), bool)
     linked[hosts, guests], linked[guests, hosts] = found, found.T
