@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from pawledger.llm.arrays import flat_list
-from pawledger.llm.columns import boxed, keyed, text_of, unboxed
+from pawledger.llm.columns import boxed, keyed, text_of, unboxed, without_keys
 from pawledger.llm.linking import block_of, blocks_needed, meet_in_tiles, tile_roots, with_components
 from pawledger.llm.shingle_index import ShingleIndex
 from pawledger.storage.workspace import materialize, materialize_result
@@ -72,7 +72,7 @@ def drop_near_duplicates(
     """The rows that `near_duplicate_classes` keeps, with all their columns."""
     rows = keyed(docs, id_column, text=text_of(text_column), row=boxed(docs))
     dropped = _classes(rows, shingle_words, percent, None, BLOCK_SETS).filter(~F.col("kept"))
-    return rows.join(dropped.select("key"), "key", "left_anti").select(unboxed("row", docs))
+    return without_keys(rows, dropped).select(unboxed("row", docs))
 
 
 def similar_pairs(
