@@ -108,8 +108,10 @@ def train_quality_model(
     if not rules:
         return RuleEnsemble(math.log((good + 1) / (rows - good + 1)))
     holding = F.array(*(_holds(rule, F.col("statistics")) for rule in rules)).cast("array<double>")
+    # Stored, the rules are no longer part of the plan that every iteration sends to its tasks.
+    table = materialize(sample.select("label", holding.alias("holding")), "quality-rules").coalesce(1)
     lasso = LogisticRegression(regParam=penalty, elasticNetParam=1.0, maxIter=80, tol=1e-5)
-    fitted = lasso.fit(sample.select("label", array_to_vector(holding).alias("features")))
+    fitted = lasso.fit(table.select("label", array_to_vector("holding").alias("features")))
     weighted = [(rule, weight) for rule, weight in zip(rules, fitted.coefficients.toArray().tolist()) if weight]
     return RuleEnsemble(fitted.intercept, tuple(sorted(weighted, key=lambda entry: -abs(entry[1]))))
 
