@@ -7,9 +7,10 @@ integers. Spark can cut, join and checksum that form itself, and a trainer can m
 from __future__ import annotations
 
 import os
-import re
 import string
-import struct
+from array import array
+from collections.abc import Iterable
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -26,10 +27,11 @@ from pawledger.llm.words import split_words
 
 ID_TYPE = "<u4"
 ID_BYTES = 4
+REMEMBERED_WORDS = 800_000
 
-_REMEMBERED_WORDS = 400_000
+_token_id = attrgetter("id")
 _SMALL_LETTERS = "".join(letter for letter in map(chr, range(256)) if letter.isalpha() and letter == letter.lower())
-_PLAIN_WORD = re.compile(f"[{_SMALL_LETTERS}]+")
+_PLAIN_WORD = f"^[{_SMALL_LETTERS}]+$"
 _IS_MARK = np.isin(np.arange(256), list(string.punctuation.encode()))
 _PROBE = f" It's 12  Words,\tor\n\nFEWER: Café b2b \r\n{_SMALL_LETTERS} " + " ".join(
     f"Ab{mark}{mark}cd" for mark in string.punctuation
@@ -69,54 +71,72 @@ class TextEncoder:
 
     A tokenizer that lower-cases, drops white space and splits off punctuation gives a word the same ids
     wherever it stands. It is asked only once per distinct word, which is several times faster. A probe
-    text tells whether the tokenizer is of that kind; any other gets whole texts.
+    text tells whether the tokenizer is of that kind; any other gets whole texts. `remembered_words`
+    bounds the memory that this takes, and never changes an id.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         added_tokens = self._tokenizer.get_added_tokens_decoder().values()
         self._special = [token.content.encode().lower() for token in added_tokens]
-        self._known = _WordIds(self._tokenizer)
-        self._by_word = self._encode_by_word(pa.array([_PROBE])).to_pylist() == [_encoded(self._tokenizer, _PROBE)]
+        self._known = _WordIds(self._tokenizer, remembered_words)
+        probe = pa.array([_PROBE])
+        self._by_word = self._encode_by_word(probe).equals(_encoded(self._tokenizer, probe))
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The ids of each text."""
-        if self._by_word:
-            return self._encode_by_word(texts)
-        return pa.array([_encoded(self._tokenizer, text) for text in texts.to_pylist()], pa.binary())
+        return self._encode_by_word(texts) if self._by_word else _encoded(self._tokenizer, texts)
 
     def _encode_by_word(self, texts: pa.Array) -> pa.BinaryArray:
         words, counts = split_words(_simplified(texts, self._special))
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        encoded = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
+        encoded = self._known.ids_of(words.dictionary.cast(pa.string()))
         ids, lengths = flat_binary(encoded.take(words.indices), ID_TYPE)
         return binary_array(ids, row_sums(lengths, counts))
 
 
-class _WordIds(dict):
-    """The ids of each word, from the tokenizer when first asked for.
+class _WordIds:
+    """The ids of words, from the tokenizer when first asked for. They are remembered in Arrow arrays.
 
     Normalising and splitting take most of its time. For a word of small Latin letters they only respell
     each letter, so such a word goes straight to the tokenizer's model.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+    def __init__(self, tokenizer: Tokenizer, capacity: int):
+        self._tokenizer, self._capacity = tokenizer, capacity
         self._spelling = {ord(letter): self._as_model_sees(letter) for letter in _SMALL_LETTERS}
-
-    def __missing__(self, word: str) -> bytes:
-        if _PLAIN_WORD.fullmatch(word):
-            ids = _packed([token.id for token in self._tokenize(word.translate(self._spelling))])
-        else:
-            ids = _encoded(self._tokenizer, word)
-        self[word] = ids
-        return ids
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int32)
+
+    def ids_of(self, distinct: pa.Array) -> pa.BinaryArray:
+        """The ids of each of these distinct words."""
+        if len(self._words) > self._capacity:
+            self._forget_rare_words()
+        # Hashing the few words asked for is cheaper than hashing the many remembered.
+        asked = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        remembered = np.flatnonzero(asked >= 0)
+        places = np.full(len(distinct), -1)
+        places[asked[remembered]] = remembered
+
+        new = np.flatnonzero(places < 0)
+        plain = pc.match_substring_regex(distinct.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        places[np.concatenate([new[plain], new[~plain]])] = len(self._words) + np.arange(len(new))
+        self._learn(distinct.take(new[plain]), distinct.take(new[~plain]))
+        self._uses[places] += 1
+        return self._ids.take(places)
+
+    def _learn(self, plain: pa.Array, others: pa.Array) -> None:
+        respelt = " ".join(plain.to_numpy(zero_copy_only=False)).translate(self._spelling).split(" ")[: len(plain)]
+        modelled = _packed(map(_token_id, tokens) for tokens in map(self._tokenizer.model.tokenize, respelt))
+        self._words = pa.concat_arrays([self._words, plain, others])
+        self._ids = pa.concat_arrays([self._ids, modelled, _encoded(self._tokenizer, others)])
+        self._uses = np.pad(self._uses, (0, len(plain) + len(others)))
+
+    def _forget_rare_words(self) -> None:
+        kept = np.sort(np.argsort(-self._uses, kind="stable")[: self._capacity // 2])
+        self._words, self._ids, self._uses = self._words.take(kept), self._ids.take(kept), self._uses[kept]
 
     def _as_model_sees(self, text: str) -> str:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -124,12 +144,16 @@ class _WordIds(dict):
         return text if splitter is None else "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
 
 
-def _encoded(tokenizer: Tokenizer, text: str) -> bytes:
-    return _packed(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.BinaryArray:
+    return _packed(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts.to_pylist())
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+def _packed(sequences: Iterable[Iterable[int]]) -> pa.BinaryArray:
+    ids, offsets = array("I"), [0]
+    for sequence in sequences:
+        ids.extend(sequence)
+        offsets.append(len(ids))
+    return binary_array(np.asarray(ids, ID_TYPE), np.diff(offsets))
 
 
 def _simplified(texts: pa.Array, special_tokens: list[bytes]) -> pa.Array:

@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pawledger.llm import queries
 from pawledger.llm.elias_fano import EliasFano, encode
 from pawledger.llm.token_files import Shard, read_token_files, write_token_files
-from pawledger.llm.tokenizing import TextEncoder, vocabulary_path
+from pawledger.llm.tokenizing import REMEMBERED_WORDS, TextEncoder, vocabulary_path
 from tests.llm.corpora import ODD_TEXTS, as_ids, documents, library_ids, prose, stored_rows, with_clashing_columns
 
 
@@ -38,10 +38,11 @@ def test_select_across_samples_in_near_minimal_space():
         encode(values[::-1])
 
 
+@pytest.mark.parametrize("remembered_words", [6, REMEMBERED_WORDS])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_encoding_word_by_word_changes_no_id(name):
+def test_encoding_word_by_word_changes_no_id(name, remembered_words):
     path = vocabulary_path(name)
-    encoder = TextEncoder(Path(path).read_text(encoding="utf-8"))
+    encoder = TextEncoder(Path(path).read_text(encoding="utf-8"), remembered_words)
 
     tricky = st.lists(st.sampled_from([*" \n\x01aJSΣ\u0301\u030c\u0338'=.s1", "<|ENDOFTEXT|>", *ODD_TEXTS[1:]]))
 
