@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pawledger.llm.arrays import flat_list, list_array
 from pawledger.llm.columns import keyed
 from pawledger.llm.linking import meet_in_tiles, tile_roots, with_components
+from pawledger.llm.salting import join_salted
 from pawledger.storage.workspace import materialize, materialize_result
 
 PIVOT_SAMPLE = 2_048
@@ -76,7 +77,8 @@ def near_duplicate_vectors(
 
         n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
         kept = F.col("key") == F.col("leader")
-        linked = rows.join(nodes, ["label", "vector"]).select("id", n_links, "component_id", kept)
+        linked = join_salted(rows, nodes, ["label", "vector"], load=F.col("copies"))
+        linked = linked.select("id", n_links, "component_id", kept)
         alone = rows.filter(F.isnull("vector")).select("id", F.lit(0), "id", F.lit(True))
         return linked.union(alone).toDF(id_column, "n_links", "component_id", "kept")
 
@@ -96,7 +98,9 @@ def _assign_cells(distinct: DataFrame, min_cosine: float, pivot_sample: int) ->
     angle = math.acos(min_cosine)
     spaced = distinct.withColumn("length", F.size("vector"))
     spaces = spaced.groupBy("label", "length").agg(
-        F.min("key").alias("space"), F.ceil(F.sqrt(F.count("*") / _CELL_DIVISOR)).alias("cells")
+        F.min("key").alias("space"),
+        F.count("*").alias("vectors"),
+        F.ceil(F.sqrt(F.count("*") / _CELL_DIVISOR)).alias("cells"),
     )
     sample = materialize(spaced.orderBy(F.xxhash64("key")).limit(pivot_sample).select("length", "vector"), "sample")
     pivots = distinct.sparkSession.sparkContext.broadcast(
@@ -110,7 +114,8 @@ def _assign_cells(distinct: DataFrame, min_cosine: float, pivot_sample: int) ->
                 for start in range(0, len(part), _ASSIGNED_AT_ONCE):
                     yield _cells_of(part.slice(start, _ASSIGNED_AT_ONCE), own_pivots, angle)
 
-    located = spaced.join(materialize(spaces, "spaces"), ["label", "length"]).drop("label", "id")
+    located = join_salted(spaced, materialize(spaces, "spaces"), ["label", "length"], load=F.col("vectors"))
+    located = located.drop("label", "id", "vectors")
     schema = "space long, key long, copies long, cell long, home long, role long, lower_visits array<long>"
     cells = located.mapInArrow(assign, schema).withColumn("place", F.struct("space", "cell"))
     return materialize(cells.drop("space", "cell"), "cells")
@@ -157,7 +162,7 @@ def _core_links(cells: DataFrame) -> DataFrame:
     core = cells.filter(F.col("role") == _CORE)
     totals = core.groupBy("place").agg(F.sum("copies").alias("total"), F.min("key").alias("root"))
     links = (F.col("total") - F.col("copies")).alias("links")
-    return core.join(materialize(totals, "cores"), "place").select("key", links, "root")
+    return join_salted(core, materialize(totals, "cores"), ["place"], load=F.col("total")).select("key", links, "root")
 
 
 def _compared_links(cells: DataFrame, distinct: DataFrame, min_cosine: float, block_vectors: int) -> DataFrame:

@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pawledger.llm.columns import boxed, keyed, unboxed, without_keys
+from pawledger.llm.salting import join_salted
 from pawledger.storage.workspace import materialize, materialize_result
 
 FIRST_DIGIT_BYTES = 64
 _DIGIT_GROWTH = 32
 _MAX_DIGIT_BYTES = 4 << 20
 
+# Towards the load of its group, a row counts once more for every so many bytes of its text.
+_ROW_BYTES = 1_024
+
 
 def exact_copies(
     docs: DataFrame, *, carry: Sequence[str] = (), id_column: str = "doc_id", text_column: str = "text"
@@ -64,8 +68,8 @@ def _partition(rows: DataFrame) -> DataFrame:
 def _split(rows: DataFrame, start: int, width: int) -> DataFrame:
     """Split the groups by one digit.
 
-    Groups are counted with partial aggregation and joined back from a stored table, where adaptive
-    execution splits a huge one. No task ever needs all rows of a group.
+    Groups are counted with partial aggregation and joined back from a stored table, a huge one
+    under several salts. No task ever needs all rows of a group.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
     rows = rows.withColumn("digit", F.substring(content, start + 1, width))
@@ -73,6 +77,7 @@ def _split(rows: DataFrame, start: int, width: int) -> DataFrame:
         rows.groupBy("group", "digit")
         .agg(
             F.count("*").alias("members"),
+            F.max(F.length(content)).alias("bytes"),
             F.max("id").alias("largest_id"),
             F.coalesce(F.max(F.when(F.isnotnull("id"), F.col("key"))), F.max("key")).alias("keeper"),
         )
@@ -81,8 +86,10 @@ def _split(rows: DataFrame, start: int, width: int) -> DataFrame:
     )
     retired = F.isnull("subgroup") | (F.length(content) <= start + width)
     kept = F.coalesce("keeper", "key") == F.col("key")
+    load = F.col("members") * (1 + F.col("bytes") / _ROW_BYTES)
     # Digits are text, whose stored size says little about the memory it takes. So they are never broadcast.
-    return rows.join(materialize(groups, "radix-groups").hint("merge"), ["group", "digit"], "left").select(
+    joined = join_salted(rows, materialize(groups, "radix-groups"), ["group", "digit"], "left", load=load, hint="merge")
+    return joined.select(
         *rows.drop("text", "group", "digit").columns,
         F.when(~retired, F.col("text")).alias("text"),
         F.col("subgroup").alias("group"),

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pawledger.llm.arrays import flat_list
 from pawledger.llm.columns import boxed, keyed, text_of, unboxed, without_keys
 from pawledger.llm.linking import block_of, blocks_needed, meet_in_tiles, tile_roots, with_components
+from pawledger.llm.salting import join_salted
 from pawledger.llm.shingle_index import ShingleIndex
 from pawledger.storage.workspace import materialize, materialize_result
 
@@ -106,8 +107,9 @@ def similar_pairs(
     pairs = pairs.distinct()
     for side in ("first", "second"):
         pairs = pairs.join(index.distinct_sets.select(F.col("key").alias(side), F.col("id").alias(f"{side}_id")), side)
-    representatives = index.distinct_sets.select("digest", F.col("id").alias("representative_id"))
-    membership = index.documents.join(representatives, "digest", "left")
+    representatives = index.distinct_sets.select("digest", "copies", F.col("id").alias("representative_id"))
+    membership = join_salted(index.documents, representatives, ["digest"], load=F.col("copies"))
+    membership = membership.unionByName(index.documents.filter("size = 0"), allowMissingColumns=True)
     return (
         membership.select(F.col("id").alias(id_column), "representative_id"),
         pairs.select("first_id", "second_id", "similarity"),
@@ -128,10 +130,10 @@ def _classes(rows: DataFrame, width: int, percent: int, boundary: int | None, bl
         across = _link_across_teams(sets, entries, _teams(within), percent, block_sets)
         components = with_components(index.distinct_sets, within.select("key", "root").unionByName(across))
 
-        linked = index.documents.join(components.select("digest", "leader", "component_id"), "digest")
+        linked = join_salted(index.documents, components.drop("key", "id", "size"), ["digest"], load=F.col("copies"))
         alone = index.documents.filter("size = 0").withColumns({"leader": F.col("key"), "component_id": F.col("id")})
-        kept = F.col("key") == F.col("leader")
-        return linked.unionByName(alone).select("key", "id", "size", "component_id", kept.alias("kept"))
+        kept = (F.col("key") == F.col("leader")).alias("kept")
+        return linked.drop("copies").unionByName(alone).select("key", "id", "size", "component_id", kept)
 
     return materialize_result(rows.sparkSession, compute, "near-duplicates")
 
@@ -176,7 +178,8 @@ def _list_entries(sets: DataFrame, percent: int, boundary: int) -> DataFrame:
     heavy = post(F.slice(prefix, 1, F.size(prefix) - 1), 100 * size >= percent * (boundary + 1))
     entries = light.unionByName(heavy)
     lists = entries.groupBy("signature").agg(F.count("*").alias("list_length")).filter("list_length > 1")
-    return materialize(entries.join(materialize(lists, "lists"), "signature"), "list-entries")
+    listed = join_salted(entries, materialize(lists, "lists"), ["signature"], load=F.col("list_length"))
+    return materialize(listed, "list-entries")
 
 
 def _home_lists(entries: DataFrame) -> DataFrame:
@@ -196,7 +199,7 @@ def _link_within_lists(sets: DataFrame, homes: DataFrame, percent: int, block_se
     own_block, every_block = block_of("key", "blocks"), F.sequence(F.lit(0), F.col("blocks") - 1)
     is_scout = (F.col("blocks") > 1) & (F.pmod(F.xxhash64("key", "signature"), "members") < _SCOUTS)
     members = (
-        homes.join(materialize(sizes, "home-sizes"), "signature")
+        join_salted(homes, materialize(sizes, "home-sizes"), ["signature"], load=F.col("members"))
         .join(sets.select("key", "size", "shingles"), "key")
         .withColumn("block", F.explode(F.when(is_scout, every_block).otherwise(F.array(own_block))))
         .withColumns({"is_scout": is_scout, "at_home": F.col("block") == own_block})
@@ -217,7 +220,7 @@ def _link_within_lists(sets: DataFrame, homes: DataFrame, percent: int, block_se
 def _teams(within: DataFrame) -> DataFrame:
     """Each set's team. A scout's followers join the first scout that it has met in any block."""
     met = within.filter(~F.col("at_home")).groupBy("key").agg(F.min("team").alias("met")).toDF("team", "met")
-    placed = within.filter("at_home").join(materialize(met, "scouts"), "team", "left")
+    placed = join_salted(within.filter("at_home"), materialize(met, "scouts"), ["team"], "left")
     return materialize(placed.select("key", F.coalesce("met", "team").alias("team")), "teams")
 
 
@@ -239,12 +242,12 @@ def _visits(entries: DataFrame, teams: DataFrame, percent: int) -> DataFrame:
     )
     present = materialize(present.filter(F.col("present") < F.col("list_length")), "mixed-lists")
     rank = F.struct("present", "team")
-    visitors = entries.join(present.select("signature", "team", rank.alias("own_rank")), ["signature", "team"])
-    hosts = present.select("signature", F.col("team").alias("place"), rank.alias("rank"), "smallest", "largest")
+    visitors = join_salted(entries, present.select("signature", "team", rank.alias("own_rank")), ["signature", "team"])
+    hosts = present.withColumn("rank", rank).withColumnsRenamed({"team": "place", "list_length": "scanned_by"})
     size = F.col("size")
     sizes_fit = (100 * size >= percent * F.col("smallest")) & (percent * size <= 100 * F.col("largest"))
-    visits = visitors.join(hosts, "signature").filter((F.col("own_rank") < F.col("rank")) & sizes_fit)
-    return visits.select("place", "key", "weight").distinct()
+    visits = join_salted(visitors, hosts, ["signature"], load=F.col("scanned_by"))
+    return visits.filter((F.col("own_rank") < F.col("rank")) & sizes_fit).select("place", "key", "weight").distinct()
 
 
 def _tiles(sets: DataFrame, teams: DataFrame, visits: DataFrame, block_sets: int) -> GroupedData:

@@ -6,9 +6,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pawledger.llm.salting import join_salted
 from pawledger.operators.components import connected_components
 from pawledger.storage.workspace import materialize
 
+_BLOCK_COUNTS = ["host_blocks", "guest_blocks"]
+
 
 def blocks_needed(weight: Column, block_weight: int) -> Column:
     """Aggregate: into how many blocks a group's rows must be dealt."""
@@ -31,6 +34,7 @@ def meet_in_tiles(rows: DataFrame, block_weight: int) -> DataFrame:
     grids = rows.groupBy("place").agg(
         blocks_needed(F.when(~is_guest, F.col("weight")), block_weight).alias("host_blocks"),
         blocks_needed(F.when(is_guest, F.col("weight")), block_weight).alias("guest_blocks"),
+        F.count("*").alias("attending"),
     )
 
     def blocks(count: str, is_own_side: Column) -> Column:
@@ -38,7 +42,8 @@ def meet_in_tiles(rows: DataFrame, block_weight: int) -> DataFrame:
         return F.explode(F.when(is_own_side, F.array(block_of("key", count))).otherwise(every_block))
 
     return (
-        rows.join(materialize(grids.dropna(), "tile-grids"), "place")
+        join_salted(rows, materialize(grids.fillna(0, _BLOCK_COUNTS), "tile-grids"), ["place"], load=F.col("attending"))
+        .filter(F.least(*_BLOCK_COUNTS) > 0)
         .withColumn("host_block", blocks("host_blocks", ~is_guest))
         .withColumn("guest_block", blocks("guest_blocks", is_guest))
         .select(*rows.columns, F.struct("place", "host_block", "guest_block").alias("tile"))
@@ -62,7 +67,10 @@ def tile_roots(linked: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give nodes with a `key` and an `id` the smallest key they reach (`leader`) and its id (`component_id`)."""
-    reached = connected_components(edges).select(F.col("node").alias("key"), F.col("component").alias("leader"))
-    led = nodes.join(reached, "key", "left").withColumn("leader", F.coalesce("leader", "key"))
+    reached = connected_components(edges).withColumnsRenamed({"node": "key", "component": "leader"})
+    reached = materialize(reached.select("key", "leader"), "leaders")
     leaders = nodes.select(F.col("key").alias("leader"), F.col("id").alias("component_id"))
-    return materialize(led.join(leaders, "leader"), "components")
+    led = nodes.join(join_salted(reached, leaders, ["leader"]), "key", "left")
+    component_id = F.when(F.isnull("leader"), F.col("id")).otherwise(F.col("component_id"))
+    led = led.withColumns({"component_id": component_id, "leader": F.coalesce("leader", "key")})
+    return materialize(led, "components")

@@ -23,6 +23,7 @@ from pyspark.sql.types import DataType
 from pawledger.llm.arrays import binary_array, flat_binary, offsets_of, ranges, sliced_batches
 from pawledger.llm.columns import boxed, convert_in_slices, keyed, text_of, unboxed
 from pawledger.llm.pii_mentions import CONTEXT_WORDS, KINDS, formatted_spans, other_identifiers, patterns_around
+from pawledger.llm.salting import join_salted
 from pawledger.llm.words import phrase_hashes, word_hashes
 from pawledger.storage.workspace import materialize
 
@@ -68,7 +69,7 @@ class PersonalData:
         mentions = self._found.select("key", F.inline("mentions"))
         self.patterns, values = _bootstrap(mentions, _pattern_graph(mentions, self._rows, settings), settings)
 
-        discovered = mentions.filter(F.isnull("kind")).drop("kind").join(values, "value")
+        discovered = join_salted(mentions.filter(F.isnull("kind")).drop("kind"), values, ["value"])
         spans = mentions.dropna(subset="kind").select("key", _span(False)).union(discovered.select("key", _span(True)))
         in_order = F.transform(F.sort_array(F.collect_list("span")), lambda span: span.dropFields("turn"))
         self._spans = materialize(spans.groupBy("key").agg(in_order.alias("spans")), "spans")
@@ -141,7 +142,7 @@ def _pattern_graph(mentions: DataFrame, rows: DataFrame, settings: Bootstrapping
         .select("pattern", occurrences.alias("occurrences"))
     )
     share = (F.col("count") / F.col("occurrences")).alias("share")
-    graph = edges.join(materialize(promising, "patterns"), "pattern")
+    graph = join_salted(edges, materialize(promising, "patterns"), ["pattern"], dealt_by="value")
     return materialize(graph.select("pattern", "value", share), "edges")
 
 
@@ -204,7 +205,8 @@ def _score_patterns(graph: DataFrame, values: DataFrame, settings: Bootstrapping
 
 def _score_values(graph: DataFrame, patterns: DataFrame) -> DataFrame:
     """A value is as trustworthy as its best pattern. Patterns overlap, so their evidence is not added up."""
-    best = graph.join(patterns, "pattern").groupBy("value").agg(_strongest("confidence").alias("best"))
+    filled = join_salted(graph, patterns, ["pattern"], dealt_by="value")
+    best = filled.groupBy("value").agg(_strongest("confidence").alias("best"))
     return best.select("value", "best.kind", "best.confidence")
 
 

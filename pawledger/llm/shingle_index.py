@@ -40,7 +40,7 @@ class ShingleIndex:
     """The word shingles of rows with `key`, `id` and `text`. Building it takes one pass over the texts.
 
     `documents` has `key`, `id`, `size` and `digest`, a 128-bit hash of the set (null if it is empty).
-    `distinct_sets` has the same columns for the first document of each digest.
+    `distinct_sets` has the same columns for the first document of each digest, and its number of `copies`.
     """
 
     def __init__(self, rows: DataFrame, width: int):
@@ -55,7 +55,8 @@ class ShingleIndex:
         )
         self.documents = self._batches.select(F.inline("documents"))
         first = [F.min(column).alias(column) for column in ("key", "id", "size")]
-        self.distinct_sets = materialize(self.documents.filter("size > 0").groupBy("digest").agg(*first), "sets")
+        sets = self.documents.filter("size > 0").groupBy("digest").agg(*first, F.count("*").alias("copies"))
+        self.distinct_sets = materialize(sets, "sets")
 
     def sets_with_overlap(self, percent: int) -> DataFrame:
         """The distinct sets that share `percent` of their shingles, and two at least, with other documents.

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pawledger.llm import queries
 from pawledger.llm.pii import Bootstrapping, PersonalData
 from pawledger.llm.pii_mentions import KINDS, formatted_spans, other_identifiers, patterns_around
+from pawledger.operators.joins import HOT_KEY_ROWS_SETTING
 from tests.llm.corpora import (
     ODD_TEXTS,
     assert_clashing_columns_survive,
@@ -90,11 +91,12 @@ def discovered(found, texts):
     )
 
 
-def test_trusted_patterns_discover_unseen_identifiers(spark, contact_texts):
+def test_trusted_patterns_discover_unseen_identifiers(spark, set_option, contact_texts):
     docs = documents(spark, list(enumerate(contact_texts)))
     local_numbers = {("phone", f"030 555 02{number:02}"): 2 + (number == 1) for number in range(5)}
     assert discovered(PersonalData(docs, Bootstrapping(iterations=1)), contact_texts) == local_numbers
 
+    set_option(HOT_KEY_ROWS_SETTING, 2)
     found = PersonalData(docs)
     assert discovered(found, contact_texts) == {**local_numbers, ("phone", "040/5550300"): 1}
     assert {row.pattern for row in found.patterns.collect()} == {"call me on _", "me on _", "mobile _"}
