@@ -6,14 +6,17 @@ an executor loses nothing that a retried task cannot read again.
 
 from __future__ import annotations
 
+import atexit
 import logging
 import posixpath
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,8 +37,8 @@ _made_in_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("made_in_sc
 def shared_root(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    A local session that names none gets a temporary one. On a cluster that would be a different
-    folder on every machine, so there the setting is required.
+    A local session that names none gets a temporary one, whose working folders go when Python exits.
+    On a cluster that would be a different folder on every machine, so there the setting is required.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -43,10 +46,27 @@ def shared_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pawledger-"))
+    temporary = _TemporaryRoot()
+    atexit.register(temporary.tidy)
+    context.setCheckpointDir(str(temporary.path))
     return context.getCheckpointDir()
 
 
+class _TemporaryRoot:
+    """A new local folder. Spark puts the session's checkpoint folder directly within it."""
+
+    def __init__(self):
+        self.path = Path(tempfile.mkdtemp(prefix="pawledger-"))
+
+    def tidy(self) -> None:
+        """Remove the working folders, and then the root unless it still holds something, such as output."""
+        for working in self.path.glob("*/*-" + "[0-9a-f]" * 32):
+            shutil.rmtree(working, ignore_errors=True)
+        for folder in [*self.path.glob("*"), self.path]:
+            with suppress(OSError):
+                folder.rmdir()
+
+
 class _ScratchFolder(Folder):
     """A folder whose name is made up here, which makes it the only kind that is safe to remove."""
 

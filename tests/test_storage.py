@@ -1,5 +1,7 @@
 """Tables that grow by batch, output folders and the workspace."""
 
+import atexit
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -104,6 +106,25 @@ def test_a_scratch_scope_removes_only_its_own_folders(spark, rows):
     assert values(outside) == [("a", 1)]
 
 
+@pytest.mark.parametrize("lasting", [[], ["output/marts/part-0.parquet"]])
+def test_a_temporary_root_keeps_only_output_after_exit(monkeypatch, tmp_path, lasting):
+    at_exit, named = [], []
+    monkeypatch.setattr(atexit, "register", at_exit.append)
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    context = SimpleNamespace(
+        master="local[2]", setCheckpointDir=named.append, getCheckpointDir=lambda: named and f"{named[0]}/session"
+    )
+    root = Path(shared_root(SimpleNamespace(sparkContext=context, conf={})))
+    for name in [f"sums-{'a1' * 16}/part-0.parquet", *lasting]:
+        (root / name).parent.mkdir(parents=True)
+        (root / name).touch()
+
+    (tidy,) = at_exit
+    tidy()
+    assert list(tmp_path.rglob("*.parquet")) == [root / name for name in lasting]
+    assert root.parent.exists() == bool(lasting)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_root(SimpleNamespace(sparkContext=context, conf={SHARED_FOLDER_SETTING: "/shared"})) == "/shared"
