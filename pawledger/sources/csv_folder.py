@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pawledger.schema import NOTICE_COLUMNS, NOTICE_SCHEMA, SOURCE_NAMES, require_columns
+from pawledger.session import defaults
 from pawledger.sources.csv_lines import records_of_lines
 from pawledger.sources.csv_text import BYTE_ORDER_MARK, notices_of_records, records_of_texts
 from pawledger.storage.files import Folder
@@ -34,6 +35,9 @@ DIALECT = {
 # One task holds a file up to this size in memory. Sharing a file between tasks is several times the work.
 SPLIT_ABOVE_BYTES = 32 * 1024 * 1024
 
+# Values can hold line breaks, so Spark's reader gives each file whole to one task. Usual notices make these 24 MB.
+_SHORT_FILES = {"spark.sql.files.maxRecordsPerFile": "50000"}
+
 _FILE_COLUMNS = ("file_path", "file_name", "file_size")
 
 
@@ -100,13 +104,15 @@ def write_notices_csv(notices: DataFrame, path: str, byte_order_mark: bool = Fal
 
     Null and the empty string are both written as an empty field. Spreadsheet programs need the
     byte-order mark to show Korean text; most other readers are better off without it.
+    A file holds a limited number of records, so that many tasks can share the reading of a large export.
     """
     require_columns(notices, NOTICE_COLUMNS, "the CSV export")
     header = list(SOURCE_NAMES)
     if byte_order_mark:
         header[0] = BYTE_ORDER_MARK + header[0]
     renamed = notices.select(*NOTICE_COLUMNS).toDF(*header)
-    replacing_writer(renamed, path, "csv").options(**DIALECT, emptyValue="").csv(path)
+    with defaults(notices.sparkSession, _SHORT_FILES):
+        replacing_writer(renamed, path, "csv").options(**DIALECT, emptyValue="").csv(path)
 
 
 def read_notices_csv(spark: SparkSession, path: str) -> DataFrame:

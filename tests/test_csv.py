@@ -4,6 +4,7 @@ import csv
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from pawledger.ingest.deliveries import audit_folder, check_volume, folder_sizes, profile_records
 from pawledger.schema import NOTICE_COLUMNS, SOURCE_NAMES
@@ -156,3 +157,24 @@ def test_rows_without_any_value_survive_the_export(spark, tmp_path):
     blank = [dict.fromkeys(NOTICE_COLUMNS, value) for value in (None, "")]
     write_notices_csv(table(spark, "notices", blank), str(tmp_path))
     assert values(read_notices_csv(spark, str(tmp_path))) == as_rows(blank[:1]) * 2
+
+
+def test_a_large_partition_is_exported_as_files_that_several_tasks_read_back(spark, tmp_path, set_option):
+    set_option("spark.sql.files.maxPartitionBytes", "1m")
+    remark = 'a "quoted",\r\nremark'
+    keys = spark.range(120_000, numPartitions=1).select(F.col("id").cast("string").alias("desertionno"))
+    notices = keys.crossJoin(table(spark, "notices", [notice(specialmark=remark)]).drop("desertionno")).coalesce(1)
+    write_notices_csv(notices, str(tmp_path), byte_order_mark=True)
+    read = read_notices_csv(spark, str(tmp_path))
+    assert values(read.groupBy(F.spark_partition_id()).count(), "count") == [(20_000,), (50_000,), (50_000,)]
+    assert notices.exceptAll(read).isEmpty()
+    headers = [file.read_text(encoding="utf-8").partition("\n")[0] for file in tmp_path.glob("part-*")]
+    assert headers == [BYTE_ORDER_MARK + ",".join(SOURCE_NAMES)] * 3
+
+
+def test_the_export_keeps_to_a_file_length_that_the_session_sets(spark, tmp_path, set_option):
+    set_option("spark.sql.files.maxRecordsPerFile", 10)
+    notices = tricky_notices(40)
+    write_notices_csv(table(spark, "notices", notices).coalesce(1), str(tmp_path))
+    assert len(list(tmp_path.glob("part-*"))) == 4
+    assert_same_rows(read_notices_csv(spark, str(tmp_path)).collect(), as_rows(notices))
