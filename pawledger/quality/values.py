@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,20 @@ from pawledger.functions.columns import any_of, holds
 from pawledger.functions.dates import is_day
 from pawledger.functions.notice import age_years, has_valid_period, weight_kg
 from pawledger.schema import NOTICE_COLUMNS, NOTICE_KEY
+from pawledger.session import in_tasks
+from pawledger.storage.workspace import materialize
+
+# A task holds every distinct value that it counts, and numbers and photo links differ on nearly every row.
+_ROWS_PER_TASK = 200_000
 
 
 def profile_columns(notices: DataFrame) -> DataFrame:
     """One row per notice column: missing and distinct values, longest length and commonest value.
 
     One scan and one shuffle of value counts serve all columns. Ties go to the smallest value.
+    The rows are counted first, so that a longer table gets more tasks instead of larger ones.
     """
+    spark = notices.sparkSession
     cells = notices.unpivot([], list(NOTICE_COLUMNS), "column_name", "value")
     frequencies = cells.groupBy("column_name", "value").agg(F.count("*").alias("rows"))
     value, rows = F.col("value"), F.col("rows")
@@ -29,7 +38,9 @@ def profile_columns(notices: DataFrame) -> DataFrame:
         top["value"].alias("top_value"),
         (-top["negated_rows"]).alias("top_count"),
     )
-    every_column = notices.sparkSession.tvf.explode(F.lit(list(NOTICE_COLUMNS))).toDF("column_name")
+    with in_tasks(spark, math.ceil(notices.count() / _ROWS_PER_TASK)):
+        profile = materialize(profile, "column-profile")
+    every_column = spark.tvf.explode(F.lit(list(NOTICE_COLUMNS))).toDF("column_name")
     counts = [name for name in profile.columns if name.endswith("_count")]
     return every_column.join(profile, "column_name", "left").fillna(0, counts)
 

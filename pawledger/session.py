@@ -66,3 +66,26 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+@contextmanager
+def in_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Within the block, cut file scans and shuffles into about this many tasks, and no fewer than there are cores."""
+    pieces = str(max(tasks, spark.sparkContext.defaultParallelism))
+    settings = {
+        "spark.sql.files.minPartitionNum": pieces,
+        "spark.sql.shuffle.partitions": pieces,
+        # Coalescing goes by compressed bytes, and would put the pieces together again.
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    originals = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in originals.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

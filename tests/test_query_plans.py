@@ -9,13 +9,14 @@ from pawledger.cleaning.clean import clean
 from pawledger.marts.definitions import REGION_HEATMAP, REGION_STATS, TIMELINE_STATS
 from pawledger.marts.publishing import sums_of_all_marts
 from pawledger.places.queries import place_topk
+from pawledger.quality.values import profile_columns
 from pawledger.sources.csv_folder import read_csv_folder
 from pawledger.sources.csv_text import csv_notices
 from pawledger.sources.pages import page_records
 from pawledger.sources.tables import read_spread, read_table
 from pawledger.storage.batches import BatchTable, newest_batch_wins
 from pawledger.storage.workspace import materialize
-from tests.building import csv_file, notice, table
+from tests.building import csv_file, notice, table, values
 
 
 @pytest.fixture
@@ -31,6 +32,21 @@ def plan(capsys, set_option):
     return physical_plan
 
 
+@pytest.fixture
+def tasks_per_stage(spark, request):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def completed() -> list[int]:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(request.node.name))
+        stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+        return [stage.numCompletedTasks for stage in stages if stage]
+
+    context.setLocalProperty("spark.jobGroup.id", request.node.name)
+    yield completed
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.fixture
 def cleaned(spark, small_data):
     return clean(read_table(spark, small_data, "notices"))
@@ -127,3 +143,16 @@ def test_stored_rows_without_a_key_pass_by_the_join(spark, plan, tmp_path):
     stored.load(rows)
     stored.add(0, rows.filter("amount < 3"))
     assert "PushedFilters: [IsNull(key)]" in plan(stored.read()) and stored.read().count() == 20
+
+
+def test_the_tasks_that_count_values_follow_the_length_of_the_table(spark, monkeypatch, set_option, tasks_per_stage):
+    monkeypatch.setattr("pawledger.quality.values._ROWS_PER_TASK", 10)
+    set_option("spark.sql.files.maxRecordsPerFile", 10)
+    set_option("spark.sql.shuffle.partitions", 2)
+    tasks, settings = 4 * spark.sparkContext.defaultParallelism, spark.conf.getAll
+    keys = [None, "", "7", *map(str, range(10 * tasks - 3))]
+    profile = profile_columns(materialize(table(spark, "notices", map(notice, keys)).coalesce(1), "notices"))
+    assert ("desertionno", len(keys), 1, 1, len(keys) - 2, len(keys[-1]), "7", 2) in values(profile)
+    # The scan, the sums per value and the sums per column.
+    assert tasks_per_stage().count(tasks) == 3
+    assert spark.conf.getAll == settings
