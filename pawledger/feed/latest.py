@@ -28,7 +28,9 @@ class LatestNotices:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{NOTICE_SCHEMA}, update_id bigint, changed_at timestamp"
-        self.notices = BatchTable(spark, posixpath.join(path, "notices"), schema, [NOTICE_KEY], last_versions)
+        self.notices = BatchTable(
+            spark, posixpath.join(path, "notices"), schema, [NOTICE_KEY], last_versions, batches_beat_loaded=True
+        )
         self.set_aside = BatchTable(spark, posixpath.join(path, "set_aside"), TABLE_SCHEMAS["notice_updates"])
 
     def load(self, notices: DataFrame) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from pawledger.functions.columns import all_of
 from pawledger.operators.dedup import last_per_key
 from pawledger.operators.joins import join_null_safe
+from pawledger.session import defaults
 from pawledger.sources.tables import empty_table
 from pawledger.storage.files import Folder
 from pawledger.storage.outputs import replacing_writer
@@ -23,6 +24,15 @@ BATCH_ID = "batch_id"
 
 _BASE_TO_BATCHES = 10
 
+# The number of the base that `load` writes.
+_LOADED = -1
+
+# Loaded rows without a key get files of their own, so that Parquet's statistics let their scan skip all others.
+_KEYLESS = "keyless"
+
+# A task sorts its rows by folder unless it may open more files than it needs, which is two.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 # Keys that differ only in their last characters form a block: numbers are issued, and updated, in runs.
 _BLOCK = "key_block"
 _BLOCK_DIGITS = 3
@@ -64,6 +74,9 @@ class BatchTable:
 
     A table that is `looked_up_by` a text column keeps similar keys together, or rows of a similar
     `sorted_by`, so that Parquet's statistics and dictionaries let a lookup skip all other row groups.
+
+    `batches_beat_loaded` promises that every row of a batch has a key, and that the merge rule prefers
+    it to any row given to `load`. Reading then drops the loaded rows of such keys without merging them.
     """
 
     def __init__(
@@ -76,6 +89,7 @@ class BatchTable:
         *,
         looked_up_by: str | None = None,
         sorted_by: str = _BLOCK,
+        batches_beat_loaded: bool = False,
     ):
         self._spark, self._path = spark, str(path)
         self._contents = Folder(spark, posixpath.join(path, "_contents"))
@@ -83,12 +97,14 @@ class BatchTable:
         self._columns = self._schema.names[:-1]
         self._keys, self._merge = list(keys), merge
         self._looked_up_by, self._sorted_by = looked_up_by, sorted_by
+        self._batches_beat_loaded = batches_beat_loaded
         self._versions_seen = 0
 
     def load(self, rows: DataFrame) -> None:
         """Store the rows that the table starts with, as they are. A table that has begun is left alone."""
         if not self._live():
-            self._commit([self._write("base", -1, rows)])
+            with defaults(self._spark, _WRITE_UNSORTED):
+                self._commit([self._write("base", _LOADED, rows)])
 
     def next_batch_id(self) -> int:
         """The lowest batch id above all that are stored."""
@@ -119,12 +135,13 @@ class BatchTable:
         base, added = self._scan(bases).drop(BATCH_ID), self._scan(batches)
         if self._merge and bases:
             # Rows without a key would all meet in one task. They join only if a batch has such a row too.
-            is_keyless = all_of(F.isnull(key) for key in self._keys)
-            passes = is_keyless & F.lit(added.filter(is_keyless).isEmpty())
-            # Both joins take the same columns of the base, so they share one scan and shuffle of it.
+            is_keyless = self._is_keyless()
+            passes = is_keyless & F.lit(self._batches_beat_loaded or added.filter(is_keyless).isEmpty())
             touched, joining = added.select(*self._keys), base.filter(~passes)
-            contested = join_null_safe(joining, touched, self._keys, "left_semi")
-            added = added.unionByName(contested.withColumn(BATCH_ID, F.lit(bases[0].number)))
+            if not (self._batches_beat_loaded and bases[0].number == _LOADED):
+                # Both joins take the same columns of the base, so they share one scan and shuffle of it.
+                contested = join_null_safe(joining, touched, self._keys, "left_semi")
+                added = added.unionByName(contested.withColumn(BATCH_ID, F.lit(bases[0].number)))
             base = join_null_safe(joining, touched, self._keys, "left_anti").unionByName(base.filter(passes))
         return base.unionByName(self._merged(added))
 
@@ -155,6 +172,9 @@ class BatchTable:
             *_, last_folded, newest = batches
             self._commit([self._write("base", last_folded.number, self.read(before=newest.number)), newest])
 
+    def _is_keyless(self) -> Column:
+        return all_of(F.isnull(key) for key in self._keys)
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return (self._merge(rows, self._keys) if self._merge else rows).select(*self._columns)
 
@@ -186,21 +206,23 @@ class BatchTable:
         if not parts or blocks == []:
             return empty_table(self._spark, self._schema)
         reader = self._spark.read.schema(StructType([*self._schema]).add(_BLOCK, "long"))
-        rows = reader.parquet(*(self._folder(kind, number) for kind, number, _ in parts))
+        rows = reader.parquet(*(self._folder(kind, number) for kind, number, _ in parts), recursiveFileLookup=True)
         if blocks:
             # As text, thousands of values reach the JVM in one call.
             rows = rows.filter(f"{_BLOCK} IN ({', '.join(f'{block}L' for block in blocks)})")
         return rows.drop(_BLOCK)
 
     def _write(self, kind: str, number: int, rows: DataFrame) -> _Part:
-        path, options = self._folder(kind, number), {}
+        path, options, partition_by = self._folder(kind, number), {}, None
         rows = rows.select(*self._columns, F.lit(number).alias(BATCH_ID)).to(self._schema)
         if self._looked_up_by:
             rows = rows.withColumn(_BLOCK, _block_of(self._looked_up_by))
             rows = rows.orderBy(self._sorted_by) if kind == "base" else rows.sortWithinPartitions(self._sorted_by)
             options = {"parquet.block.size": _ROW_GROUP_BYTES}
-        replacing_writer(rows, path).options(**options).parquet(path)
-        return _Part(kind, number, Folder(self._spark, path).size("part-*"))
+        if self._merge and number == _LOADED:
+            rows, partition_by = rows.withColumn(_KEYLESS, self._is_keyless()), _KEYLESS
+        replacing_writer(rows, path).options(**options).parquet(path, partitionBy=partition_by)
+        return _Part(kind, number, Folder(self._spark, path).size("*/part-*" if partition_by else "part-*"))
 
 
 def _block_of(key: str) -> Column:

@@ -23,6 +23,27 @@ def test_a_late_older_version_never_overwrites_a_newer_one(spark, tmp_path):
     assert values(latest.set_aside.read(), "update_id") == [(2,), (4,)]
 
 
+def test_loaded_rows_stay_unless_a_version_has_their_very_key(spark, tmp_path):
+    latest, keys = LatestNotices(spark, str(tmp_path)), [None, None, "", "", " a", "a", "a", "b", "b"]
+    latest.load(table(spark, "notices", map(notice, keys)))
+    assert values(latest.read(), "desertionno") == [(key,) for key in keys]
+    latest.apply(0, feed(spark))
+    messages = [update(number, key, "2024-03-05") for number, key in enumerate([None, "", "a", "new"])]
+    latest.apply(1, feed(spark, *messages, *messages))
+    expected = [*[(None, None)] * 2, ("", 1), (" a", None), ("a", 2), *[("b", None)] * 2, ("new", 3)]
+    assert values(latest.read(), "desertionno", "update_id") == expected
+
+
+def test_a_compacted_version_still_beats_a_late_older_one(spark, tmp_path):
+    latest = LatestNotices(spark, str(tmp_path))
+    latest.load(table(spark, "notices", [notice("a"), notice(None)]))
+    latest.apply(0, feed(spark, update(1, "a", "2024-03-05")))
+    latest.apply(1, feed(spark, update(2, "a", "2024-03-01")))
+    latest.notices.compact()
+    for before in (None, 1):
+        assert values(latest.notices.read(before), "desertionno", "update_id") == [(None, None), ("a", 1)]
+
+
 def test_a_late_version_splits_a_stored_spell(spark, tmp_path):
     history = StateHistory(spark, str(tmp_path))
     history.apply(0, feed(spark, update(1, "a", "2024-03-01"), update(2, "a", "2024-03-09")))

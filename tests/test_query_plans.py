@@ -1,11 +1,13 @@
 """Properties of the plans that decide how the core jobs scale."""
 
 import re
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from pawledger.cleaning.clean import clean
+from pawledger.feed.latest import LatestNotices
 from pawledger.marts.definitions import REGION_HEATMAP, REGION_STATS, TIMELINE_STATS
 from pawledger.marts.publishing import sums_of_all_marts
 from pawledger.places.queries import place_topk
@@ -16,7 +18,7 @@ from pawledger.sources.pages import page_records
 from pawledger.sources.tables import read_spread, read_table
 from pawledger.storage.batches import BatchTable, newest_batch_wins
 from pawledger.storage.workspace import materialize
-from tests.building import csv_file, notice, table, values
+from tests.building import csv_file, notice, table, update, values
 
 
 @pytest.fixture
@@ -47,6 +49,25 @@ def tasks_per_stage(spark, request):
     context.setLocalProperty("spark.jobGroup.id", None)
 
 
+@pytest.fixture
+def cost(spark):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    store = context._jsc.sc().statusStore()
+    counters = ("inputRecords", "shuffleReadRecords", "shuffleWriteBytes", "peakExecutionMemory")
+
+    def summed_over_tasks(action) -> dict[str, int]:
+        group = uuid.uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        action()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+        return {name: sum(getattr(stage, name)() for stage in stages) for name in counters}
+
+    yield summed_over_tasks
+    context.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.fixture
 def cleaned(spark, small_data):
     return clean(read_table(spark, small_data, "notices"))
@@ -145,6 +166,23 @@ def test_stored_rows_without_a_key_pass_by_the_join(spark, plan, tmp_path):
     assert "PushedFilters: [IsNull(key)]" in plan(stored.read()) and stored.read().count() == 20
 
 
+def test_loaded_notices_are_read_and_joined_once(spark, tmp_path, set_option, cost):
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    latest = LatestNotices(spark, str(tmp_path))
+    latest.load(table(spark, "notices", [notice(str(number) if number % 5 else None) for number in range(1_000)]))
+    latest.apply(0, table(spark, "notice_updates", [update(1, "1", "2024-03-05")]))
+    reading = cost(lambda: latest.read().collect())
+    # The batch counts twice, for its key and for its row. The 200 rows without a key are not shuffled.
+    assert (reading["inputRecords"], reading["shuffleReadRecords"]) == (1_002, 802)
+
+
+def test_loading_notices_takes_no_sort_or_shuffle(spark, tmp_path, cost):
+    notices, settings = table(spark, "notices", map(notice, ["a", None] * 100)), spark.conf.getAll
+    loading = cost(lambda: LatestNotices(spark, str(tmp_path)).load(notices))
+    assert (loading["peakExecutionMemory"], loading["shuffleWriteBytes"]) == (0, 0)
+    assert spark.conf.getAll == settings
+
+
 def test_the_tasks_that_count_values_follow_the_length_of_the_table(spark, monkeypatch, set_option, tasks_per_stage):
     monkeypatch.setattr("pawledger.quality.values._ROWS_PER_TASK", 10)
     set_option("spark.sql.files.maxRecordsPerFile", 10)

@@ -1,6 +1,7 @@
 """Tables that grow by batch, output folders and the workspace."""
 
 import atexit
+import json
 import tempfile
 from pathlib import Path
 from types import SimpleNamespace
@@ -32,6 +33,16 @@ def test_a_batch_replaces_only_its_own_keys_and_counts_once(spark, tmp_path, row
     assert values(stored.read()) == [(None, 3), ("a", 1), ("a", 1), ("b", 3)]
 
 
+@pytest.mark.parametrize("loaded", [[], [("b", 1)], [(None, 1)], [(None, 1), ("b", 1)]])
+def test_a_base_is_whole_with_or_without_keyless_rows(spark, tmp_path, rows, loaded):
+    stored = BatchTable(spark, str(tmp_path), SCHEMA, ["name"], newest_batch_wins, batches_beat_loaded=True)
+    stored.load(rows(*loaded))
+    [(_, _, size)] = json.loads((tmp_path / "_contents" / "0").read_text())
+    assert size == sum(file.stat().st_size for file in tmp_path.rglob("part-*"))
+    stored.add(0, rows(("c", 2)))
+    assert values(stored.read()) == [*loaded, ("c", 2)]
+
+
 def test_a_half_written_batch_is_ignored_and_then_replaced(spark, tmp_path, rows):
     stored = BatchTable(spark, str(tmp_path), SCHEMA)
     stored.add(0, rows(("a", 1)))
