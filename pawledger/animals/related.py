repeat_intakes: shuffle each animal's description only once

Symptom: Linking repeat intakes shuffled about seven times the size of the notices table.
Evidence: For 45 MB of notices, five shuffles of 51 to 68 MB each carried the six description texts of over 910,000 sightings, though only 62,045 links result.
Fix: The first shuffle gathers each description, drops sightings that can have no link, and replaces the texts by a number for all later steps. Very frequent descriptions, 1,000 at most, get their number by broadcast instead, which takes two more scans when there are any.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 725 -> 419 s, shuffle 3.43 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.40 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 277 -> 201 MB; at 6 GB of input CPU 3244 -> 1361 s, shuffle 19.88 -> 6.18 GB, spill 3.36 -> 0.00 GB, read 4.69 -> 2.59 GB, longest task 48 -> 12 s, peak JVM execution memory of a task 1007 -> 403 MB; with hot keys, at 1 GB of input CPU 718 -> 432 s, shuffle 3.42 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.40 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 277 -> 201 MB.

@@ -5,15 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pawledger.functions.columns import holds
 from pawledger.functions.dates import is_day
 from pawledger.functions.notice import found_on
 from pawledger.functions.outcomes import has_outcome
 from pawledger.functions.text import all_filled
 from pawledger.operators.components import connected_components
 from pawledger.operators.dedup import first_per_key
-from pawledger.operators.joins import join_lookup
+from pawledger.operators.joins import MAX_HOT_KEYS, hot_keys, join_lookup, join_null_safe
 from pawledger.operators.ranking import top_k_per_group
 from pawledger.schema import NOTICE_KEY
+from pawledger.session import defaults
 from pawledger.storage.workspace import materialize
 from pawledger.vocabulary import ADOPTION, NATURAL_DEATH
 
@@ -25,6 +27,12 @@ _LITTER = ("orgnm", "found_on", "happenplace", "kindnm", "age")
 _DESCRIPTION = ("orgnm", "happenplace", "kindnm", "colornm", "sexcd", "age")
 _LINKING_COLUMNS = ("noticeno", "popfile")
 
+# However large the table is, a twentieth of these buckets at most are searched for hot descriptions.
+_BUCKETS = 20 * MAX_HOT_KEYS
+
+# Spark deals out files by their bytes. Numbered sightings take so few that long files would crowd a task.
+_SHORT_FILES = {"spark.sql.files.maxRecordsPerFile": "100000"}
+
 
 def litters(notices: DataFrame, min_animals: int = MIN_LITTER_ANIMALS) -> DataFrame:
     """Groups of like animals found at one place on one day, with their outcomes and `members`.
@@ -53,12 +61,13 @@ def earlier_sightings(notices: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> D
     description and day is the best earlier sighting or, if that is the asker's own, the best one
     with another key. Two sightings per day are enough to find both.
     """
-    day = (*_DESCRIPTION, "found_on")
+    day = ("description_no", "found_on")
     sightings = notices.filter(all_filled(NOTICE_KEY, *_DESCRIPTION) & is_day("happendt")).select(
         NOTICE_KEY, *_DESCRIPTION, found_on().alias("found_on")
     )
-    sightings = materialize(sightings.distinct(), "sightings")
-    recent = Window.partitionBy(*_DESCRIPTION).orderBy(F.unix_date("found_on")).rangeBetween(-max_gap_days, -1)
+    with defaults(notices.sparkSession, _SHORT_FILES):
+        sightings = materialize(_linkable(sightings, max_gap_days), "sightings")
+    recent = Window.partitionBy("description_no").orderBy(F.unix_date("found_on")).rangeBetween(-max_gap_days, -1)
     candidate = F.struct((-F.unix_date("found_on")).alias("recency"), NOTICE_KEY, "found_on")
     best = F.array_min("candidates")
     runner_up = F.array_min(F.filter("candidates", lambda other: other[NOTICE_KEY] != F.col("best")[NOTICE_KEY]))
@@ -84,6 +93,42 @@ def earlier_sightings(notices: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> D
     return first_per_key(links, [NOTICE_KEY, "found_on"], ["gap_days", "earlier_desertionno"])
 
 
+def _linkable(sightings: DataFrame, max_gap_days: int) -> DataFrame:
+    """The distinct sightings that could be part of a link, with a `description_no` in place of their description.
+
+    One shuffle gathers each description and numbers it. That drops sightings with no other within `max_gap_days`,
+    and descriptions of a single day. Sightings with a hot description get their number by broadcast instead.
+    The numbers can differ from run to run, so the result must be stored before it is used twice.
+    """
+    hot = F.broadcast(_hot_descriptions(sightings))
+    alike = Window.partitionBy(*_DESCRIPTION)
+    in_order = alike.orderBy("found_on", NOTICE_KEY)
+    days_since = F.datediff("found_on", F.lag("found_on").over(in_order))
+    days_until = F.datediff(F.lead("found_on").over(in_order), "found_on")
+    is_repeat = holds((days_since == 0) & (F.lag(NOTICE_KEY).over(in_order) == F.col(NOTICE_KEY)))
+    ordinary = (
+        join_null_safe(sightings, hot, _DESCRIPTION, "left_anti")
+        .withColumn("is_kept", ~is_repeat & (F.least(days_since, days_until) <= max_gap_days))
+        .filter("is_kept")
+        .withColumn("row_no", F.monotonically_increasing_id())
+        .withColumn("description_no", F.min("row_no").over(alike))
+        .withColumn("has_several_days", F.min("found_on").over(alike) < F.max("found_on").over(alike))
+        .filter("has_several_days")
+        .select(NOTICE_KEY, "description_no", "found_on")
+    )
+    return ordinary.unionByName(join_null_safe(sightings, hot, _DESCRIPTION).select(*ordinary.columns).distinct())
+
+
+def _hot_descriptions(sightings: DataFrame) -> DataFrame:
+    """The descriptions with too many sightings for one task, `MAX_HOT_KEYS` at most, numbered below zero.
+
+    Buckets of their hash are counted first, so that only the texts in hot buckets are shuffled.
+    """
+    bucketed = sightings.withColumn("bucket", F.pmod(F.xxhash64(*_DESCRIPTION), F.lit(_BUCKETS)))
+    suspects = bucketed.join(hot_keys(bucketed, ["bucket"]), "bucket", "left_semi")
+    return hot_keys(suspects, _DESCRIPTION).withColumn("description_no", -1 - F.monotonically_increasing_id())
+
+
 def linked_clusters(notices: DataFrame, max_sharers: int = MAX_SHARERS) -> DataFrame:
     """Cluster notices that are connected, through chains of any length, by a notice number or photo.
 

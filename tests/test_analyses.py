@@ -1,9 +1,13 @@
 """Worked examples for the analyses of animals, shelters and regions."""
 
-from datetime import date
+import random
+from datetime import date, timedelta
+
+import pytest
 
 from pawledger.animals.related import earlier_sightings, linked_clusters, litters
 from pawledger.animals.weights import implausible_weights
+from pawledger.operators.joins import HOT_KEY_ROWS_SETTING
 from pawledger.quality.distortions import repeats_by_region
 from pawledger.quality.keys import serial_gaps
 from pawledger.regions.seasons import spikes
@@ -40,6 +44,35 @@ def test_an_animal_is_never_its_own_earlier_sighting(spark):
     assert values(links, "desertionno", "earlier_desertionno", "gap_days") == [("c", "a", 2), ("c", "a", 5)]
 
 
+@pytest.mark.parametrize("hot_key_rows", [1, 100])
+def test_repeated_and_incomplete_rows_change_no_earlier_sighting(spark, set_option, hot_key_rows):
+    set_option(HOT_KEY_ROWS_SETTING, hot_key_rows)
+    days = [("b", "01"), ("c", "01"), ("b", "05"), (None, "04"), ("", "04"), ("a", "32")]
+    rows = [notice(key, happendt=f"202403{day}") for key, day in days] + [notice("a", happendt=None)]
+    rows += [notice(day, happendt=f"202403{day}", colornm=blank) for day in ("02", "03") for blank in (None, "")]
+    rows += [notice("d", kindnm="xy", colornm="z"), notice("e", kindnm="x", colornm="yz", happendt="20240302")]
+    assert values(earlier_sightings(table(spark, "notices", rows * 3))) == [("b", march(5), "c", march(1), 4)]
+    assert values(earlier_sightings(table(spark, "notices", []))) == []
+
+
+@pytest.mark.parametrize("hot_key_rows", [0, 30, 1_000])
+def test_earlier_sightings_are_the_best_of_all_pairs(spark, set_option, monkeypatch, hot_key_rows):
+    monkeypatch.setattr("pawledger.animals.related._BUCKETS", 3)
+    set_option(HOT_KEY_ROWS_SETTING, hot_key_rows)
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", False)
+    pick = random.Random(1).randrange
+    seen = [(str(pick(12)), march(1) + timedelta(pick(60)), str(pick(40 if pick(2) else 2))) for _ in range(400)]
+    best = {}
+    for key, day, place in seen:
+        for other, other_day, other_place in seen:
+            if other != key and other_place == place and 1 <= (gap := (day - other_day).days) <= 5:
+                best[key, day] = min(best.get((key, day), (gap, other)), (gap, other))
+    rows = [notice(key, happendt=f"{day:%Y%m%d}", happenplace=place) for key, day, place in seen]
+    links = earlier_sightings(table(spark, "notices", rows), max_gap_days=5)
+    found = values(links, "desertionno", "found_on", "gap_days", "earlier_desertionno")
+    assert found == sorted((*later, *earlier) for later, earlier in best.items())
+
+
 def test_clusters_follow_chains_but_not_placeholders(spark):
     links = {"a": ("1", "none.jpg"), "b": ("1", "b.jpg"), "c": ("", "b.jpg"), "d": ("", "none.jpg")}
     rows = [notice(key, noticeno=number, popfile=photo) for key, (number, photo) in links.items()]

@@ -1,15 +1,18 @@
 """Properties of the plans that decide how the core jobs scale."""
 
+import random
 import re
 import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
+from pawledger.animals.related import earlier_sightings
 from pawledger.cleaning.clean import clean
 from pawledger.feed.latest import LatestNotices
 from pawledger.marts.definitions import REGION_HEATMAP, REGION_STATS, TIMELINE_STATS
 from pawledger.marts.publishing import sums_of_all_marts
+from pawledger.operators.joins import HOT_KEY_ROWS_SETTING
 from pawledger.places.queries import place_topk
 from pawledger.quality.values import profile_columns
 from pawledger.sources.csv_folder import read_csv_folder
@@ -183,6 +186,20 @@ def test_loading_notices_takes_no_sort_or_shuffle(spark, tmp_path, cost):
     assert spark.conf.getAll == settings
 
 
+def test_descriptions_are_shuffled_once_even_if_every_animal_is_found_again(spark, cost):
+    places = [random.Random(seed).randbytes(1_000).hex() for seed in range(500)]
+    rows = [notice(day, happendt=day, happenplace=place) for day in ("20240301", "20240302") for place in places]
+    notices = materialize(table(spark, "notices", rows), "notices")
+    once = cost(lambda: notices.repartition("happenplace").collect())["shuffleWriteBytes"]
+    assert cost(lambda: earlier_sightings(notices).collect())["shuffleWriteBytes"] < 1.5 * once
+
+
+def test_a_flood_of_one_sighting_is_not_shuffled(spark, set_option, cost):
+    set_option(HOT_KEY_ROWS_SETTING, 100)
+    notices = materialize(table(spark, "notices", [notice()] * 5_000).coalesce(2), "notices")
+    assert cost(lambda: earlier_sightings(notices).collect())["shuffleReadRecords"] < 100
+
+
 def test_the_tasks_that_count_values_follow_the_length_of_the_table(spark, monkeypatch, set_option, tasks_per_stage):
     monkeypatch.setattr("pawledger.quality.values._ROWS_PER_TASK", 10)
     set_option("spark.sql.files.maxRecordsPerFile", 10)
